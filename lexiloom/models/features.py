@@ -1,0 +1,26 @@
+"""MLlib feature vectors from long tables."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_SPARSE = 0
+
+
+def feature_vectors(cells: DataFrame, document: str, slot: Column, value: Column, size: int) -> DataFrame:
+    """One sparse vector ``features`` per document; values that share a slot add up and zeros are left out.
+
+    However long a document is, its vector holds at most ``size`` entries.
+    """
+    summed = cells.groupBy(document, slot.cast("int").alias("slot")).agg(F.sum(value).cast("double").alias("value"))
+    entries = F.sort_array(F.collect_list(F.when(F.col("value") != 0, F.struct("slot", "value"))))
+    vector = F.struct(
+        F.lit(_SPARSE).alias("type"),
+        F.lit(size).alias("size"),
+        entries["slot"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    # Spark cannot cast a struct to a vector but can parse one from JSON, which spares a Python UDF.
+    parsed = F.from_json(F.to_json(F.struct(vector.alias("features"))), StructType().add("features", VectorUDT()))
+    return summed.groupBy(document).agg(parsed["features"].alias("features"))

@@ -1,0 +1,72 @@
+"""The few file operations that PySpark lacks, for any store that Spark can read (HDFS, S3, local)."""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        return self._store.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._store.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._store.getContentSummary(self._path).getLength()
+
+    def signature(self) -> str:
+        """A short text that changes when files are added here, removed or rewritten."""
+        summary = self._store.getContentSummary(self._path)
+        modified = self._store.getFileStatus(self._path).getModificationTime()
+        return f"{self.uri}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._store.listStatus(self._path))
+
+    def read_text(self) -> str:
+        stream = self._store.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create this file so that readers find either all of it or no file."""
+        draft = self._path.suffix(".draft")
+        stream = self._store.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if not self._store.rename(draft, self._path):
+            raise OSError(f"could not publish {self.uri}")
+
+    def create_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application exits."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self._store.mkdirs(self._path)
+        self._store.deleteOnExit(self._path)
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _store(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,0 +1,51 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lexiloom.sources.filesystem import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_run_folders: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def scratch_location(spark: SparkSession) -> Location:
+    """An unused path in a folder of this run's own, which is removed when the application exits."""
+    shared = shared_folder(spark)
+    folders = _run_folders.setdefault(spark, {})
+    if shared not in folders:
+        folder = Location(spark, shared) / f"lexiloom-{uuid.uuid4().hex}"
+        folder.create_temporary_folder()
+        folders[shared] = folder.uri
+    return Location(spark, folders[shared]) / uuid.uuid4().hex
+
+
+def output_location(spark: SparkSession, output_dir: str | None) -> Location:
+    """Where a job stores its tables: the caller's folder, or else one that lasts only for this run."""
+    return Location(spark, str(output_dir)) if output_dir else scratch_location(spark)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and return them as a stored table, which cuts their lineage.
+
+    Unlike a checkpoint, the table is columnar and has a true size. Later steps read only the columns
+    they need, and Spark broadcasts the table only if it really is small.
+    """
+    spark = rows.sparkSession
+    uri = scratch_location(spark).uri
+    rows.write.parquet(uri)
+    return spark.read.schema(rows.schema).parquet(uri)
