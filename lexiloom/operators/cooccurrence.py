@@ -78,7 +78,8 @@ def _presence(tokens: DataFrame, min_count: int, min_share: float) -> DataFrame:
     if share:
         with_total = with_summary(recurring, striped, ["book"], total=F.sum("n"))
         recurring = with_total.where(F.col("n") * share.denominator >= F.col("total") * share.numerator)
-    kept = materialize(attach(striped, recurring.select("book", "word", "holders", "debut"), ["book", "word"]))
+    recurring = recurring.select("book", "word", "holders", "debut")
+    kept = materialize(attach(striped, recurring, ["book", "word"], "inner"))
 
     covered = kept.groupBy("book", "stripe").agg(_bits([F.bit_or(mask) for mask in _MASKS]).alias("covered"))
     # Every word gets a row in stripe 0, blank if need be, so that words that never meet are paired too.
@@ -94,6 +95,7 @@ def _correlate(firsts: DataFrame, seconds: DataFrame, wanted: Column) -> DataFra
         seconds.select("book", "stripe", "sections", entry.alias("second")),
         firsts.select("book", "stripe", entry.alias("first")),
         ["book", "stripe"],
+        "inner",
     ).where(wanted)
     shared = _bits([F.col("first")[mask].bitwiseAND(F.col("second")[mask]) for mask in _MASKS])
     pairs = met.groupBy(
@@ -128,7 +130,7 @@ def post_correlations(
         .where(F.col("occurrences") >= min_count)
     )
     posts = (
-        attach(cells, recurring, [*per, "word"])
+        attach(cells, recurring, [*per, "word"], "inner")
         .groupBy(*per, "id")
         .agg(F.sort_array(F.collect_list(F.struct("word", "holders"))).alias("entries"))
     )

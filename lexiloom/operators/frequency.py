@@ -6,8 +6,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexiloom.functions.text import words
 from lexiloom.operators.joins import attach, with_summary
 from lexiloom.operators.ranking import number_rows
+from lexiloom.sources.scratch import materialize
 
 # The customary Zipf line for English novels: log10(frequency) = intercept + slope * log10(rank).
 ZIPF_INTERCEPT = -0.62
@@ -38,6 +40,26 @@ def tf_idf(counts: DataFrame, document: str, term: str, per: Sequence[str] = ())
     return weighted.select(*counts.columns, tf.alias("tf"), "idf", (tf * F.col("idf")).alias("tf_idf"))
 
 
+def text_tf_idf(texts: DataFrame, document: str) -> DataFrame:
+    """``tf_idf`` of the words of documents that are one row each: ``document``, ``word``, ``n``, ``tf_idf``.
+
+    Such a row knows its own length, and has exactly one first word, which saves every shuffle by document.
+    """
+    split = texts.select(document, words("text").alias("words")).withColumn("total", F.size("words"))
+    counts = materialize(
+        split.select(document, "total", F.posexplode_outer("words").alias("offset", "word"))
+        .where(F.col("word").isNotNull())
+        .groupBy(document, "total", "word")
+        .agg(F.count("*").alias("n"), F.some(F.col("offset") == 0).alias("is_first"))
+    )
+    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    rarity = with_summary(holders, counts, [], documents=F.count_if("is_first")).select(
+        "word", F.log(F.col("documents") / F.col("holders")).alias("idf")
+    )
+    weight = F.col("n") / F.col("total") * F.col("idf")
+    return attach(counts, rarity, ["word"]).select(document, "word", "n", weight.alias("tf_idf"))
+
+
 def frequency_histogram(counts: DataFrame, document: str, upper: float, bins: int) -> DataFrame:
     """How many ``words`` of each document fall in each of ``bins`` equal frequency bins from 0 to ``upper``.
 

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table with few rows per key onto ``rows``, in which a key may be hot. Null keys match.
 
     No strategy is forced: Spark broadcasts ``lookup`` if it measures small, and otherwise splits the hot
     partitions of ``rows``. It refuses to split when the join shares a shuffle with an aggregate on the
     same key, as it would in "sum by key, then join back". A null-safe join never shares one.
+
+    The default is a left join even where every row has a match. In an inner join Spark may broadcast
+    ``rows`` instead, and then does all that follows in the few tasks of ``lookup``.
     """
     aliases = {key: f"_lookup_{key}" for key in on}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

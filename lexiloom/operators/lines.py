@@ -61,10 +61,10 @@ def _accumulate(
         F.col("_slot").alias("_stretch"),
         F.struct(*[(F.col(name) - own[name]).alias(name) for name in steps]).alias("_before"),
     )
-    joined = rows.withColumns(within).join(before, keys)
-    return joined.withColumns({name: F.col(name) + F.col("_before")[name] for name in steps}).drop(
-        "_stretch", "_before"
-    )
+    # The join and the window share one shuffle. It is an outer join so that the rows are never broadcast.
+    joined = rows.withColumns(within).join(before, keys, "left")
+    totals = {name: F.col(name) + F.zeroifnull(F.col("_before")[name]) for name in steps}
+    return joined.withColumns(totals).drop("_stretch", "_before")
 
 
 def _stretch(position: str, bits: int) -> Column:

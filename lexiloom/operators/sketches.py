@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # 2**13 registers give HyperLogLog a standard error of about 1.2%.
@@ -15,14 +15,19 @@ _MAX_SLOTS = 1_000_000
 _MERGE_TASKS = 256
 
 
-def distinct_sketch(value: Column | str) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values. Hashing first lets empty text count too."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _REGISTER_BITS)
+def distinct_sketches(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """For each group: its rows, as ``occurrences``, and a HyperLogLog ``sketch`` of its non-null values.
+
+    Hashing first keeps the rows narrow on their way into the sketch, and lets empty text count too.
+    """
+    hashed = rows.select(*keys, F.when(F.isnotnull(value), F.xxhash64(value)).alias("_hash"))
+    sketch = F.hll_sketch_agg("_hash", _REGISTER_BITS)
+    return hashed.groupBy(*keys).agg(F.count("*").alias("occurrences"), sketch.alias("sketch"))
 
 
 def distinct_per_part_and_overall(rows: DataFrame, value: str, part: str, per: Sequence[str]) -> DataFrame:
     """Exact ``occurrences`` and a ``distinct_estimate`` for each part, and with a null part for all of them."""
-    parts = rows.groupBy(part, *per).agg(F.count("*").alias("occurrences"), distinct_sketch(value).alias("sketch"))
+    parts = distinct_sketches(rows, value, [part, *per])
     merged = parts.groupingSets([[part, *per], list(per)], part, *per)
     return merged.agg(
         F.sum("occurrences").alias("occurrences"),
@@ -31,13 +36,13 @@ def distinct_per_part_and_overall(rows: DataFrame, value: str, part: str, per: S
 
 
 def distinct_to_date(rows: DataFrame, value: str, period: str, per: Sequence[str]) -> DataFrame:
-    """For each calendar period: its rows ``n``, its distinct values ``in_period`` and those ``to_date``."""
-    periods = rows.groupBy(*per, period).agg(F.count("*").alias("n"), distinct_sketch(value).alias("sketch"))
+    """For each calendar period: ``occurrences``, its distinct values ``in_period`` and those ``to_date``."""
+    periods = distinct_sketches(rows, value, [*per, period])
     so_far = Window.partitionBy(*per).orderBy(period)
     return periods.select(
         *per,
         period,
-        "n",
+        "occurrences",
         F.hll_sketch_estimate("sketch").alias("in_period"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("to_date"),
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiloom.functions.arrays import sliding
+from lexiloom.functions.arrays import sliding, word_columns
 from lexiloom.functions.text import words
 
 
@@ -27,13 +27,17 @@ def ngrams(rows: DataFrame, n: int, text: str = "text") -> DataFrame:
     return runs.select(*carried, (F.col("pos") + 1).alias("pos"), "_run.*")
 
 
-def phrases(rows: DataFrame) -> DataFrame:
-    """For rows of ``words`` and a length ``n``, one row per run: ``pos`` and the space-joined ``ngram``."""
+def phrases(rows: DataFrame, longest: int) -> DataFrame:
+    """For rows of ``words`` and a length ``n`` up to ``longest``: each run's ``pos`` and space-joined ``ngram``."""
     carried = [name for name in rows.columns if name != "words"]
-    last_start = F.size("words") - F.col("n") + 1
-    starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start))
-    runs = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, F.col("n"))))
-    return rows.select(*carried, F.posexplode(runs).alias("pos", "ngram")).withColumn("pos", F.col("pos") + 1)
+    count = F.greatest(F.size("words") - F.col("n") + 1, F.lit(0))
+    # Places beyond n get an empty slice, which zips as nulls that the joining skips.
+    shifted = [
+        F.slice("words", place, F.when(F.col("n") >= place, count).otherwise(0)).alias(name)
+        for place, name in enumerate(word_columns(longest), 1)
+    ]
+    runs = rows.select(*carried, F.posexplode(F.arrays_zip(*shifted)).alias("pos", "_run"))
+    return runs.select(*carried, (F.col("pos") + 1).alias("pos"), F.concat_ws(" ", "_run.*").alias("ngram"))
 
 
 def drop_stop_words(

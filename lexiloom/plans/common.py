@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexiloom.operators.sentiment import AFINN, BING, NRC
 from lexiloom.operators.tokens import count_by, tokenize
@@ -31,7 +32,8 @@ def read_topic_words(spark: SparkSession, data_dir: str, hashtags: Sequence[str]
 
 
 def read_book_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokenize(read_for_tokenizing(spark, data_dir, "book_lines"))
+    # Neighbouring lines repeat each other's words, so counting shrinks them best in the same task.
+    return tokenize(read_for_tokenizing(spark, data_dir, "book_lines", "book", F.shiftright("line_pos", 14)))
 
 
 def read_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloom.functions.numeric import comparable
-from lexiloom.operators.frequency import tf_idf
+from lexiloom.operators.frequency import text_tf_idf, tf_idf
 from lexiloom.operators.ranking import number_rows, top_with_ties, with_levels
-from lexiloom.operators.tokens import count_by, tokenize
 from lexiloom.plans.common import read_book_counts
 from lexiloom.sources.inputs import read_for_tokenizing, read_input
 from lexiloom.sources.scratch import output_location
@@ -38,12 +37,11 @@ def refresh_tf_idf(spark: SparkSession, data_dir: str, output_dir: str | None =
     counts = StoredWordCounts(output_location(spark, output_dir))
     if not counts.exists():
         counts.seed(read_book_counts(spark, data_dir))
-    counts.apply_files(read_for_tokenizing(spark, data_dir, "book_files"))
+    counts.apply_files(read_input(spark, data_dir, "book_files"))
     return tf_idf(counts.read(), "book", "word")
 
 
 def document_keywords(spark: SparkSession, data_dir: str, *, top: int = 15) -> DataFrame:
     """Find the most characteristic words of every document in a general text table, with ties."""
-    counts = count_by(tokenize(read_for_tokenizing(spark, data_dir, "documents")), "doc_id", "word")
-    weights = tf_idf(counts, "doc_id", "word").select("doc_id", "word", "n", "tf_idf")
+    weights = text_tf_idf(read_for_tokenizing(spark, data_dir, "documents", "doc_id"), "doc_id")
     return top_with_ties(weights, top, comparable("tf_idf"), ["doc_id"])

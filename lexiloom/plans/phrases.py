@@ -49,7 +49,7 @@ def approx_ngram_vocabulary(spark: SparkSession, data_dir: str, *, sizes: Sequen
 
     The rows with a null book are for the whole corpus.
     """
-    runs = phrases(word_runs(read_input(spark, data_dir, "book_lines"), sizes))
+    runs = phrases(word_runs(read_input(spark, data_dir, "book_lines"), sizes), max(sizes))
     return distinct_per_part_and_overall(runs, "ngram", "book", ["n"])
 
 

@@ -24,7 +24,7 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_ngrams(spark: SparkSession, data_dir: str, *, sizes: Sequence[int] = (2, 4)) -> DataFrame:
     """Slide windows of two and of four words over each post separately."""
     split = read_posts(spark, data_dir).select("id", words("text").alias("words"))
-    return phrases(split.withColumn("n", F.explode(F.lit(list(sizes)))))
+    return phrases(split.withColumn("n", F.explode(F.lit(list(sizes)))), max(sizes))
 
 
 def load_stop_words(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexiloom.functions.numeric import total
 from lexiloom.functions.times import utc_day
 from lexiloom.operators.sentiment import (
     EMOTIONS,
@@ -16,8 +17,8 @@ from lexiloom.operators.sentiment import (
     score_by_method,
     score_groups,
 )
-from lexiloom.operators.tokens import ngrams, tokenize
-from lexiloom.operators.topics import HASHTAGS, SINCE, clean_words
+from lexiloom.operators.tokens import drop_stop_words, ngrams, tokenize
+from lexiloom.operators.topics import CUSTOM_STOP_WORDS, HASHTAGS, SINCE
 from lexiloom.plans.common import read_lexicons, read_topic_posts
 from lexiloom.sources.inputs import read_input
 
@@ -97,9 +98,14 @@ def topic_word_sentiment(
 
     Covers the clean words in at least ``min_posts`` of the topic's posts that have no score of their own.
     """
-    afinn = read_input(spark, data_dir, "afinn")
-    posts = score_groups(read_topic_posts(spark, data_dir, hashtags, since), afinn, ["topic", "id", "text"])
-    tokens = clean_words(posts, read_input(spark, data_dir, "stop_words")).join(afinn, "word", "left_anti")
-    mentions = tokens.select("topic", "id", "word", "value").distinct()
-    summary = mentions.groupBy("topic", "word").agg(F.count("*").alias("posts"), F.avg("value").alias("mean_score"))
+    unscored = F.collect_set(F.when(F.col("value").isNull(), F.col("word")))
+    mentions = (
+        tokenize(read_topic_posts(spark, data_dir, hashtags, since))
+        .join(read_input(spark, data_dir, "afinn"), "word", "left")
+        .groupBy("topic", "id")
+        .agg(total("value").alias("score"), unscored.alias("words"))
+        .select("topic", "score", F.explode("words").alias("word"))
+    )
+    clean = drop_stop_words(mentions, read_input(spark, data_dir, "stop_words"), extra=CUSTOM_STOP_WORDS)
+    summary = clean.groupBy("topic", "word").agg(F.count("*").alias("posts"), F.avg("score").alias("mean_score"))
     return summary.where(F.col("posts") >= min_posts)

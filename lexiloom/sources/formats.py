@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 
 _INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# RFC 4180 quoting. Naming the line separator stops the parser from normalising breaks inside values.
+# RFC 4180 quoting. Left to its defaults, the parser would normalise line breaks inside values and take NUL
+# for an escape character.
 _CSV = {
     **_INSTANTS,
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

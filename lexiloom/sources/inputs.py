@@ -1,6 +1,6 @@
 """The input tables and their declared schemas. Each is ``<data_dir>/<name>.parquet``, a file or a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lexiloom.sources.filesystem import Location
@@ -43,11 +43,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_location(spark, data_dir, name).uri)
 
 
-def read_for_tokenizing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_for_tokenizing(spark: SparkSession, data_dir: str, name: str, *together: Column | str) -> DataFrame:
     """Read a text table so that every core gets some of it.
 
     A single file with fewer row groups than there are cores would leave most of them idle during the
-    costliest step, so its rows are dealt out first. Folders and large files are left as Spark splits them.
+    costliest step, so its rows are dealt out first, those that agree on ``together`` to the same task.
+    Folders and large files are left as Spark splits them.
     """
     rows = read_input(spark, data_dir, name)
     location = input_location(spark, data_dir, name)
@@ -55,7 +56,7 @@ def read_for_tokenizing(spark: SparkSession, data_dir: str, name: str) -> DataFr
         return rows
     cores, size = spark.sparkContext.defaultParallelism, location.size()
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(tasks, *together) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
 def check_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:

@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,8 @@ from lexiloom.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_run_folders: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+# The folder that each application has made for itself in each shared folder.
+_run_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,12 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession) -> Location:
     """An unused path in a folder of this run's own, which is removed when the application exits."""
     shared = shared_folder(spark)
-    folders = _run_folders.setdefault(spark, {})
-    if shared not in folders:
+    run = (spark.sparkContext.applicationId, shared)
+    if run not in _run_folders:
         folder = Location(spark, shared) / f"lexiloom-{uuid.uuid4().hex}"
         folder.create_temporary_folder()
-        folders[shared] = folder.uri
-    return Location(spark, folders[shared]) / uuid.uuid4().hex
+        _run_folders[run] = folder.uri
+    return Location(spark, _run_folders[run]) / uuid.uuid4().hex
 
 
 def output_location(spark: SparkSession, output_dir: str | None) -> Location:

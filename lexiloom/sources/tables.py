@@ -8,9 +8,9 @@ overwritten or deleted; ``superseded`` lists what may be expired. A table has on
 import json
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lexiloom.operators.joins import attach
@@ -24,10 +24,20 @@ _VERSION = re.compile(r"v\d{8}")
 
 @dataclass(frozen=True)
 class _Manifest:
+    """All that a reader needs: the last full write, and the upserts since then with the rule to merge them."""
+
     schema: dict
+    file_format: str
     snapshot: str
-    changes: list[str] = field(default_factory=list)
     made_from: str | None = None
+    changes: Sequence[str] = ()
+    keys: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a table that a job has stored."""
+    return Table(Location(spark, str(path))).read()
 
 
 class Table:
@@ -43,14 +53,19 @@ class Table:
 
     def read(self) -> DataFrame:
         manifest = self._required_manifest()
-        if manifest.changes:
-            raise ValueError(f"{self.location.uri} holds unmerged upserts; open it as a KeyedTable")
-        return self._read_versions(manifest, [manifest.snapshot])
+        snapshot = self._read_versions(manifest, [manifest.snapshot])
+        if not manifest.changes:
+            return snapshot
+        changes = self._read_versions(manifest, manifest.changes)
+        touched = changes.select(*manifest.keys)
+        untouched = attach(snapshot, touched, manifest.keys, "left_anti")
+        contested = attach(snapshot, touched, manifest.keys, "left_semi").unionByName(changes)
+        return untouched.unionByName(latest(contested, manifest.keys, manifest.newest_by))
 
     def replace(self, rows: DataFrame, made_from: str | None = None) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored. They may be read from the table."""
         version = self._write_version(rows)
-        manifest = _Manifest(rows.schema.jsonValue(), snapshot=version, made_from=made_from)
+        manifest = _Manifest(rows.schema.jsonValue(), self.file_format, version, made_from)
         self._publish(version, manifest)
         return self._read_versions(manifest, [version])
 
@@ -98,7 +113,7 @@ class Table:
 
     def _read_versions(self, manifest: _Manifest, versions: Sequence[str]) -> DataFrame:
         uris = [(self.location / version).uri for version in versions]
-        return read_files(self.location.spark, uris, self.file_format, StructType.fromJson(manifest.schema))
+        return read_files(self.location.spark, uris, manifest.file_format, StructType.fromJson(manifest.schema))
 
 
 class KeyedTable(Table):
@@ -114,20 +129,10 @@ class KeyedTable(Table):
         self.newest_by = newest_by
         self.max_changes = max_changes
 
-    def read(self) -> DataFrame:
-        manifest = self._required_manifest()
-        snapshot = self._read_versions(manifest, [manifest.snapshot])
-        if not manifest.changes:
-            return snapshot
-        changes = self._read_versions(manifest, manifest.changes)
-        touched = changes.select(*self.keys).distinct()
-        contested = attach(snapshot, touched, self.keys, "left_semi").unionByName(changes)
-        return attach(snapshot, touched, self.keys, "left_anti").unionByName(self._newest(contested))
-
     def upsert(self, rows: DataFrame) -> None:
         manifest = self._manifest()
         if manifest is None:
-            self.replace(self._newest(rows))
+            self.replace(latest(rows, self.keys, self.newest_by))
             return
         self._write_changes(rows, manifest, keep=manifest.changes)
         if len(manifest.changes) >= self.max_changes:
@@ -142,9 +147,6 @@ class KeyedTable(Table):
         else:
             self._write_changes(self._read_versions(manifest, manifest.changes), manifest, keep=[])
 
-    def _write_changes(self, rows: DataFrame, manifest: _Manifest, keep: list[str]) -> None:
-        version = self._write_version(self._newest(rows))
-        self._publish(version, _Manifest(manifest.schema, manifest.snapshot, [*keep, version]))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, self.newest_by)
+    def _write_changes(self, rows: DataFrame, manifest: _Manifest, keep: Sequence[str]) -> None:
+        version = self._write_version(latest(rows, self.keys, self.newest_by))
+        self._publish(version, replace(manifest, changes=[*keep, version], keys=self.keys, newest_by=self.newest_by))

@@ -6,7 +6,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from lexiloom.jobs import JOBS
 from lexiloom.sources.inputs import SCHEMAS
@@ -33,9 +32,9 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> int:
     """Assert equal columns, types and rows, in any row order, and return the number of rows."""
-    actual, expected = _in_order(result.toArrow()), _in_order(run_sql(sql, data_dir))
+    actual, expected = _in_order(result), _in_order(run_sql(sql, data_dir))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
