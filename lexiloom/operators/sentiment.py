@@ -1,8 +1,9 @@
 """Lexicon-based sentiment.
 
-Lexicons come scored (``word``, ``value``) or labelled (``word``, ``sentiment``). Both are turned into
-*weights*: one row per word and one numeric column for each thing to add up. Spark broadcasts a lexicon
-after checking its size, so words are matched where they are tokenized and only sums are shuffled.
+Lexicons come scored (``word``, ``value``) or labelled (``word``, ``sentiment``); giving a word the same label
+twice changes nothing. Both kinds are turned into *weights*: one row per word and one numeric column for each
+thing to add up. Spark broadcasts a lexicon after checking its size, so words are matched where they are
+tokenized and only sums are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -118,7 +119,7 @@ def score_with_negation(
 
 def count_matches(tokens: DataFrame, lexicon: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The lexicon entries that occur, with their count ``n``. A word counts in full under each label."""
-    return count_by(tokens.join(lexicon, "word"), *per, *lexicon.columns)
+    return count_by(tokens.join(lexicon.distinct(), "word"), *per, *lexicon.columns)
 
 
 def count_negated(

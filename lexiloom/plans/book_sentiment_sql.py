@@ -1,6 +1,6 @@
 """What the jobs in ``book_sentiment`` return, in DuckDB SQL."""
 
-from lexiloom.plans.common_sql import BOOK_STEPS, LEXICON_STEPS, PEARSON
+from lexiloom.plans.common_sql import BING, BOOK_STEPS, LEXICON_STEPS, PEARSON
 
 LEXICON_COMPARISON_SQL = f"""
 WITH {BOOK_STEPS}, {LEXICON_STEPS}
@@ -35,7 +35,7 @@ BOOK_SENTIMENT_WORDS_SQL = f"""
 WITH {BOOK_STEPS}
 SELECT book, sentiment, word, n, (dense_rank() OVER (PARTITION BY book ORDER BY n, word))::INT AS level
 FROM (
-    FROM word_counts JOIN bing USING (word)
+    FROM word_counts JOIN {BING} USING (word)
     QUALIFY rank() OVER (PARTITION BY book, sentiment ORDER BY n DESC) <= 10
 )
 """

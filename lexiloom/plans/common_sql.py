@@ -3,6 +3,8 @@
 WORDS = r"regexp_extract_all(lower(text), '(?:[\p{L}\p{M}](?:[''’.]\p{L})*|\p{Nd}(?:[.,]\p{Nd})*|_)+')"
 HASHTAGS = r"list_distinct(regexp_extract_all(lower(text), '#([\p{L}\p{N}_]+)', 1))"
 STOP_WORDS = "(SELECT word FROM stop_words WHERE word IS NOT NULL)"
+BING = "(SELECT DISTINCT * FROM bing)"
+NRC = "(SELECT DISTINCT * FROM nrc)"
 CUSTOM_STOP_PATTERN = r"'https?|rt|t\.co|amp|aber|al|el|it|th|[abcdfghimnoqtuw]'"
 PHI = "(units * c - a * b) / nullif(sqrt(a::DOUBLE * (units - a) * b * (units - b)), 0)"
 PEARSON = "CASE WHEN count(x) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END"
@@ -65,7 +67,7 @@ method_words AS (
     UNION ALL
     SELECT method, word, count(*) FILTER (sentiment = 'positive'), count(*) FILTER (sentiment = 'negative'),
            sum(CASE sentiment WHEN 'positive' THEN 1 ELSE -1 END)
-    FROM (SELECT 'Bing et al.' AS method, * FROM bing UNION ALL SELECT 'NRC', * FROM nrc)
+    FROM (SELECT 'Bing et al.' AS method, * FROM bing UNION SELECT 'NRC', * FROM nrc)
     WHERE sentiment IN ('positive', 'negative') GROUP BY method, word
 )"""
 

@@ -33,7 +33,7 @@ def lexicon_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emotion_words(spark: SparkSession, data_dir: str, *, emotion: str = "surprise") -> DataFrame:
     """List the lexicon's words for one emotion with their use in posts; unused words stay, with 0."""
-    entries = read_input(spark, data_dir, "nrc").where(F.col("sentiment") == emotion)
+    entries = read_input(spark, data_dir, "nrc").where(F.col("sentiment") == emotion).distinct()
     return with_usage(entries, read_post_words(spark, data_dir))
 
 

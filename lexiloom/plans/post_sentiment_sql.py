@@ -1,6 +1,6 @@
 """What the jobs in ``post_sentiment`` return, in DuckDB SQL."""
 
-from lexiloom.plans.common_sql import POST_STEPS
+from lexiloom.plans.common_sql import BING, NRC, POST_STEPS
 
 _CLOUD_OF_MATCHES = """
 rates AS (SELECT *, n / sum(n) OVER (PARTITION BY sentiment) AS rate FROM matches),
@@ -27,12 +27,12 @@ UNION ALL SELECT word, NULL, sentiment, 'nrc' FROM nrc
 
 EMOTION_WORDS_SQL = f"""
 WITH {POST_STEPS}
-SELECT word, sentiment, count(id) AS n FROM nrc LEFT JOIN post_words USING (word)
+SELECT word, sentiment, count(id) AS n FROM {NRC} LEFT JOIN post_words USING (word)
 WHERE sentiment = 'surprise' GROUP BY ALL
 """
 
 SENTIMENT_WORD_COUNTS_SQL = f"""
-WITH {POST_STEPS} SELECT word, sentiment, count(*) AS n FROM post_words JOIN bing USING (word) GROUP BY ALL
+WITH {POST_STEPS} SELECT word, sentiment, count(*) AS n FROM post_words JOIN {BING} USING (word) GROUP BY ALL
 """
 
 TOP_SENTIMENT_WORDS_SQL = f"""
@@ -41,18 +41,18 @@ FROM (FROM ({SENTIMENT_WORD_COUNTS_SQL}) QUALIFY rank() OVER (PARTITION BY senti
 """
 
 COMPARISON_CLOUD_SQL = f"""
-WITH matches AS (FROM ({SENTIMENT_WORD_COUNTS_SQL}) JOIN nrc USING (word, sentiment)), {_CLOUD_OF_MATCHES}
+WITH matches AS (FROM ({SENTIMENT_WORD_COUNTS_SQL}) JOIN {NRC} USING (word, sentiment)), {_CLOUD_OF_MATCHES}
 """
 
 EMOTION_CLOUD_SQL = f"""
 WITH {POST_STEPS},
-matches AS (SELECT word, sentiment, count(*) AS n FROM post_words JOIN nrc USING (word) GROUP BY ALL),
+matches AS (SELECT word, sentiment, count(*) AS n FROM post_words JOIN {NRC} USING (word) GROUP BY ALL),
 {_CLOUD_OF_MATCHES}
 """
 
 CAST_MATRIX_SQL = f"""
 WITH {POST_STEPS}
-FROM (SELECT word, sentiment FROM post_words JOIN nrc USING (word))
+FROM (SELECT word, sentiment FROM post_words JOIN {NRC} USING (word))
 PIVOT (count(*) FOR sentiment IN (
     'anger', 'anticipation', 'disgust', 'fear', 'joy', 'sadness', 'surprise', 'trust', 'negative', 'positive'
 ))

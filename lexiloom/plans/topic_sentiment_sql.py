@@ -1,6 +1,6 @@
 """What the jobs in ``topic_sentiment`` return, in DuckDB SQL."""
 
-from lexiloom.plans.common_sql import LEXICON_STEPS, POST_STEPS
+from lexiloom.plans.common_sql import LEXICON_STEPS, NRC, POST_STEPS
 
 TOPIC_LEXICON_COMPARISON_SQL = f"""
 WITH {POST_STEPS}, {LEXICON_STEPS}
@@ -27,7 +27,7 @@ cells AS (
            unnest(['anger', 'anticipation', 'disgust', 'fear', 'joy', 'sadness', 'surprise', 'trust']) AS emotion
     FROM (SELECT DISTINCT topic FROM topic_posts)
 ),
-hits AS (SELECT topic, id, sentiment AS emotion FROM topic_posts JOIN post_words USING (id) JOIN nrc USING (word))
+hits AS (SELECT topic, id, sentiment AS emotion FROM topic_posts JOIN post_words USING (id) JOIN {NRC} USING (word))
 SELECT topic, emotion, count(id) AS n, count(DISTINCT id) AS posts,
        count(id) / nullif(sum(count(id)) OVER (PARTITION BY topic), 0) AS share
 FROM cells LEFT JOIN hits USING (topic, emotion) GROUP BY topic, emotion

@@ -1,6 +1,6 @@
 """What the streams in ``posts`` have stored once all input is read, in DuckDB SQL."""
 
-from lexiloom.plans.common_sql import DELIVERY_STEPS, POST_STEPS
+from lexiloom.plans.common_sql import BING, DELIVERY_STEPS, POST_STEPS
 
 STREAM_TIDY_POSTS_SQL = f"WITH {POST_STEPS} SELECT topic, id, utc AS created, pos, word FROM topic_words"
 
@@ -11,7 +11,7 @@ WITH {POST_STEPS}
 SELECT topic, date_trunc('hour', utc) AS window_start, count(DISTINCT id) AS posts,
        count(*) FILTER (bing.sentiment = 'positive') AS positive,
        count(*) FILTER (bing.sentiment = 'negative') AS negative, positive - negative AS sentiment
-FROM topic_posts LEFT JOIN post_words USING (id) LEFT JOIN bing USING (word) GROUP BY topic, window_start
+FROM topic_posts LEFT JOIN post_words USING (id) LEFT JOIN {BING} bing USING (word) GROUP BY topic, window_start
 """
 
 STREAM_POST_UPSERTS_SQL = f"""

@@ -45,9 +45,12 @@ def write_odd_tables(folder: Path) -> str:
         ],
         stop_words=[("the", "x"), ("the", "y"), ("not", None), ("no", "x"), (None, "x"), ("", "x"), ("Tofu", "x")],
         afinn=[("good", 3), ("bad", -3), ("fine", 0), ("no", -1), ("love", 3), ("café", 1), ("Burger", 5)],
-        bing=[("good", "positive"), ("bad", "negative"), ("fine", "positive"), ("fine", "negative"), ("love", "odd")],
+        bing=[
+            *[("good", "positive"), ("bad", "negative"), ("bad", "negative")],
+            *[("fine", "positive"), ("fine", "negative"), ("love", "odd")],
+        ],
         nrc=[
-            *[("good", label) for label in ("positive", "joy", "surprise")],
+            *[("good", label) for label in ("positive", "joy", "surprise") * 2],
             *[("fine", label) for label in ("positive", "negative")],
             *[("bad", "negative"), ("love", "odd"), ("shake", "fear"), ("never used", "surprise")],
         ],
