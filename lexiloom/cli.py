@@ -6,7 +6,7 @@ import typing
 from collections.abc import Sequence
 
 from lexiloom.jobs import JOBS, Job
-from lexiloom.session import build_session
+from lexiloom.runtime.session import build_session
 from lexiloom.sources.formats import FORMATS, write_files
 
 

@@ -19,10 +19,13 @@ def tail(items: Column | str, count: Column | int) -> Column:
     return F.slice(items, F.greatest(F.size(items) - count + 1, F.lit(1)), count)
 
 
-def sliding(words: Column | str, n: int) -> Column:
-    """Every run of ``n`` consecutive words, as an array of structs with the fields ``word_columns(n)``."""
+def sliding(words: Column | str, n: int, padded: bool = False) -> Column:
+    """Every run of ``n`` consecutive words, as an array of structs with the fields ``word_columns(n)``.
+
+    With ``padded``, a run starts at every word and has nulls where it passes the end.
+    """
     if n < 1:
         raise ValueError(f"an n-gram needs at least one word, got n={n}")
-    runs = F.greatest(F.size(words) - (n - 1), F.lit(0))
+    runs = F.size(words) if padded else F.greatest(F.size(words) - (n - 1), F.lit(0))
     shifted = [F.slice(words, start, runs).alias(name) for start, name in enumerate(word_columns(n), 1)]
     return F.arrays_zip(*shifted)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.operators.joins import attach, with_summary
-from lexiloom.sources.scratch import materialize
+from lexiloom.runtime.scratch import materialize
 
 # Along a chain of ever heavier edges only the last link can merge. From this pass on, a random half of the
 # communities sits each pass out, which breaks such chains everywhere at once.

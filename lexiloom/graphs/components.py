@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.graphs.vertices import vertices
 from lexiloom.operators.joins import attach, with_summary
-from lexiloom.sources.scratch import materialize
+from lexiloom.runtime.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 

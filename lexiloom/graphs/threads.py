@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.operators.joins import attach
-from lexiloom.sources.scratch import materialize
+from lexiloom.runtime.scratch import materialize
 
 
 def trace_roots(posts: DataFrame, parent: str = "reply_to_sid") -> DataFrame:

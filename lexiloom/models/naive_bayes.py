@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lexiloom.functions.numeric import comparable, total
 from lexiloom.operators.joins import attach, with_summary
 from lexiloom.operators.tokens import count_by
-from lexiloom.sources.scratch import materialize
+from lexiloom.runtime.scratch import materialize
 
 
 def train(examples: DataFrame, tokens: DataFrame, label: str, labels: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lexiloom.models.features import feature_vectors
 from lexiloom.operators.joins import attach
 from lexiloom.operators.ranking import number_rows
-from lexiloom.sources.scratch import materialize
+from lexiloom.runtime.scratch import materialize
 
 # The model, themes by slots, is sent to every task, so its width is fixed. The most frequent words get a
 # slot each and all the rarer ones share as many again; no word is dropped.

@@ -17,7 +17,7 @@ from lexiloom.functions.arrays import head
 from lexiloom.functions.numeric import comparable, phi
 from lexiloom.operators.joins import attach, with_summary
 from lexiloom.operators.tokens import count_by
-from lexiloom.sources.scratch import materialize
+from lexiloom.runtime.scratch import materialize
 
 _MASK_BITS = 64
 _MASKS = [f"mask{place}" for place in range(8)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexiloom.functions.text import words
 from lexiloom.operators.joins import attach, with_summary
 from lexiloom.operators.ranking import number_rows
-from lexiloom.sources.scratch import materialize
+from lexiloom.runtime.scratch import materialize
 
 # The customary Zipf line for English novels: log10(frequency) = intercept + slope * log10(rank).
 ZIPF_INTERCEPT = -0.62
@@ -95,20 +95,41 @@ def rank_by_frequency(
     )
 
 
-def fit_zipf_lines(counts: DataFrame, document: str) -> DataFrame:
-    """Each document's least-squares line of log10(frequency) on log10(rank); null if all words tie.
+def frequency_spectrum(counts: DataFrame, document: str) -> DataFrame:
+    """For each document and ``frequency`` in it: the ``tied`` words that have it and the ``last`` of their ranks.
 
-    No word is sorted. Tied words take consecutive ranks, so it is enough to know how many words have
-    each count, and a document of T words has fewer than sqrt(2T) different counts.
+    A document of T words has fewer than sqrt(2T) different counts, so this is small enough for a window
+    even where the vocabulary is not.
     """
     whole = Window.partitionBy(document)
     spectrum = counts.groupBy(document, "n").agg(F.count("*").alias("tied"))
-    ties = spectrum.select(
+    return spectrum.select(
         document,
+        (F.col("n") / F.sum(F.col("n") * F.col("tied")).over(whole)).alias("frequency"),
         "tied",
-        F.log10(F.col("n") / F.sum(F.col("n") * F.col("tied")).over(whole)).alias("y"),
         F.sum("tied").over(whole.orderBy(F.desc("n"))).alias("last"),
     )
+
+
+def frequency_quantiles(counts: DataFrame, document: str, percents: Sequence[int]) -> DataFrame:
+    """For each document and ``percent``: its distinct ``words`` and that ``quantile`` of their frequencies."""
+    no_more_frequent = F.col("words") - F.col("last") + F.col("tied")
+    return (
+        frequency_spectrum(counts, document)
+        .withColumn("words", F.max("last").over(Window.partitionBy(document)))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(100 * no_more_frequent >= F.col("percent") * F.col("words"))
+        .groupBy(document, "percent", "words")
+        .agg(F.min("frequency").alias("quantile"))
+    )
+
+
+def fit_zipf_lines(counts: DataFrame, document: str) -> DataFrame:
+    """Each document's least-squares line of log10(frequency) on log10(rank); null if all words tie.
+
+    No word is sorted: tied words take consecutive ranks, so the spectrum tells all that is needed.
+    """
+    ties = frequency_spectrum(counts, document).withColumn("y", F.log10("frequency"))
     # Half of a vocabulary can tie at one occurrence, so long ties are cut up and dealt out.
     starts = F.sequence(F.col("last") - F.col("tied") + 1, F.col("last"), F.lit(_RANKS_PER_ROW))
     pieces = ties.withColumn("first", F.explode(starts)).repartition(document, "first")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiloom.functions.arrays import head, sliding, tail
+from lexiloom.functions.arrays import head, sliding, tail, word_columns
 from lexiloom.functions.text import HEADING_PATTERN, has_word, is_heading, words
 
 SECTION_LINES = 80
@@ -74,24 +74,38 @@ def _stretch(position: str, bits: int) -> Column:
 
 def ngrams_across_lines(lines: DataFrame, n: int) -> DataFrame:
     """Every run of ``n`` consecutive words of a book, wherever its lines break: ``book``, ``word1``..."""
-    return word_runs(lines, [n]).select("book", F.inline(sliding("words", n)))
+    return _word_runs(lines, n - 1).select("book", F.inline(sliding("words", n)))
 
 
-def word_runs(lines: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Rows of ``book``, ``n`` and ``words`` whose n-grams are together exactly those of the book.
+def hashed_ngrams_across_lines(lines: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The n-grams of several sizes in one pass, as 64-bit hashes in the columns ``hash<n>`` beside ``book``.
 
-    Most are passages of neighbouring lines. The rest are seams: the last n-1 words before a break between
-    stretches followed by the first n-1 after it. The text is read once and shuffled once for all sizes.
+    Each occurrence has one non-null cell; n-grams that start at the same word mostly share a row.
+    """
+    longest, offset, cut = max(sizes), F.col("offset"), F.col("cut")
+
+    def hashed(n: int) -> Column:
+        run = [F.col("run")[name] for name in word_columns(n)]
+        is_new = cut.isNull() | ((offset < cut) & (offset + n > cut))
+        return F.when(is_new & run[-1].isNotNull(), F.xxhash64(*run)).alias(f"hash{n}")
+
+    starts = F.posexplode(sliding("words", longest, padded=True)).alias("offset", "run")
+    return _word_runs(lines, longest - 1).select("book", "cut", starts).select("book", *map(hashed, sizes))
+
+
+def _word_runs(lines: DataFrame, reach: int) -> DataFrame:
+    """Arrays of ``words`` whose runs of ``reach`` + 1 words are together exactly those of their ``book``.
+
+    Most are passages of neighbouring lines. The rest are seams: up to ``reach`` words on either side of a
+    break between stretches, of which ``cut`` lie before it. The text is read once and shuffled once.
     """
-    reach = max(sizes) - 1
-    each_size = F.explode(F.lit(list(sizes))).alias("n")
     passages = (
         lines.where(has_word("text"))
         .groupBy("book", _stretch("line_pos", _PASSAGE_BITS).alias("slot"))
         .agg(F.sort_array(F.collect_list(F.struct("line_pos", "text")))["text"].alias("texts"))
     )
-    inner = passages.select("book", _words_of("texts").alias("words")).select("book", each_size, "words")
-    if not reach:
+    inner = passages.select("book", _words_of("texts").alias("words"), F.lit(None).cast("int").alias("cut"))
+    if reach < 1:
         return inner
 
     # Every line left has a word, so ``reach`` lines at either end hold enough of them.
@@ -101,10 +115,8 @@ def word_runs(lines: DataFrame, sizes: Sequence[int]) -> DataFrame:
         _words_of(head("texts", reach)).alias("opening"),
         _words_of(tail("texts", reach)).alias("closing"),
     )
-    overlap = F.col("n") - 1
-    seams = _seams(rims, reach).select("*", each_size)
-    across = F.concat(tail("before", overlap), head("after", overlap))
-    return inner.unionByName(seams.select("book", "n", across.alias("words")))
+    seams = _seams(rims, reach).select("book", F.concat("before", head("after", reach)), F.size("before"))
+    return inner.union(seams)
 
 
 def _words_of(texts: Column | str) -> Column:

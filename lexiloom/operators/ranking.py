@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.functions.numeric import comparable
 from lexiloom.operators.joins import attach
-from lexiloom.sources.scratch import materialize
+from lexiloom.runtime.scratch import materialize
 
 _SALTED_ABOVE = 100
 _SALTS = 64

@@ -1,7 +1,7 @@
 """Estimates from mergeable sketches. Tasks exchange a fixed-size summary per group, never the values."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,20 +15,21 @@ _MAX_SLOTS = 1_000_000
 _MERGE_TASKS = 256
 
 
-def distinct_sketches(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
-    """For each group: its rows, as ``occurrences``, and a HyperLogLog ``sketch`` of its non-null values.
+def distinct_per_part_and_overall(rows: DataFrame, part: str, label: str, columns: Mapping[int, str]) -> DataFrame:
+    """Exact ``occurrences`` and a ``distinct_estimate`` of the non-null hashes in each of ``columns``.
 
-    Hashing first keeps the rows narrow on their way into the sketch, and lets empty text count too.
+    There is a row for each ``part`` and ``label`` (the column's key), and one with a null part for all parts.
     """
-    hashed = rows.select(*keys, F.when(F.isnotnull(value), F.xxhash64(value)).alias("_hash"))
-    sketch = F.hll_sketch_agg("_hash", _REGISTER_BITS)
-    return hashed.groupBy(*keys).agg(F.count("*").alias("occurrences"), sketch.alias("sketch"))
-
-
-def distinct_per_part_and_overall(rows: DataFrame, value: str, part: str, per: Sequence[str]) -> DataFrame:
-    """Exact ``occurrences`` and a ``distinct_estimate`` for each part, and with a null part for all of them."""
-    parts = distinct_sketches(rows, value, [part, *per])
-    merged = parts.groupingSets([[part, *per], list(per)], part, *per)
+    summaries = [
+        F.struct(
+            F.lit(key).alias(label),
+            F.count(name).alias("occurrences"),
+            F.hll_sketch_agg(name, _REGISTER_BITS).alias("sketch"),
+        )
+        for key, name in columns.items()
+    ]
+    parts = rows.groupBy(part).agg(F.array(*summaries).alias("summaries")).select(part, F.inline("summaries"))
+    merged = parts.where(F.col("occurrences") > 0).groupingSets([[part, label], [label]], part, label)
     return merged.agg(
         F.sum("occurrences").alias("occurrences"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
@@ -37,7 +38,9 @@ def distinct_per_part_and_overall(rows: DataFrame, value: str, part: str, per: S
 
 def distinct_to_date(rows: DataFrame, value: str, period: str, per: Sequence[str]) -> DataFrame:
     """For each calendar period: ``occurrences``, its distinct values ``in_period`` and those ``to_date``."""
-    periods = distinct_sketches(rows, value, [*per, period])
+    # The sketch would skip empty text, but not its hash.
+    sketch = F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _REGISTER_BITS)
+    periods = rows.groupBy(*per, period).agg(F.count("*").alias("occurrences"), sketch.alias("sketch"))
     so_far = Window.partitionBy(*per).orderBy(period)
     return periods.select(
         *per,
@@ -74,16 +77,3 @@ def heavy_hitters(rows: DataFrame, value: str, min_share: float, min_count: int)
     estimates = merged.select(F.inline(leaders).alias(value, "n_estimate"), "total")
     threshold = F.greatest(F.floor(F.col("total") * min_share), F.lit(min_count))
     return estimates.where(F.col("n_estimate") >= threshold)
-
-
-def frequency_quantiles(counts: DataFrame, document: str, percents: Sequence[int]) -> DataFrame:
-    """For each document and ``percent``: its distinct ``words`` and that quantile of their frequencies."""
-    summary = counts.groupBy(document).agg(
-        F.count("*").alias("words"),
-        F.sum("n").alias("total"),
-        F.percentile_approx("n", [percent / 100 for percent in percents]).alias("n"),
-    )
-    quantiles = summary.select(
-        document, "words", "total", F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "n"))
-    )
-    return quantiles.select(document, "percent", "words", (F.col("n") / F.col("total")).alias("tf_estimate"))

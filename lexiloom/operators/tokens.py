@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.functions.arrays import sliding, word_columns
@@ -19,25 +19,27 @@ def tokenize(rows: DataFrame, text: str = "text", keep_wordless: bool = False) -
     return tokens.withColumn("pos", F.col("pos") + 1)
 
 
-def ngrams(rows: DataFrame, n: int, text: str = "text") -> DataFrame:
-    """Replace the text by one row per run of ``n`` words in it: ``pos`` and ``word1`` to ``word<n>``."""
+def ngrams(rows: DataFrame, n: int, text: str = "text", padded: bool = False) -> DataFrame:
+    """Replace the text by one row per run of ``n`` words in it: ``pos`` and ``word1`` to ``word<n>``.
+
+    With ``padded``, the last words start runs too, which end in nulls.
+    """
     carried = [name for name in rows.columns if name != text]
     split = rows.select(*carried, words(text).alias("_words"))
-    runs = split.select(*carried, F.posexplode(sliding("_words", n)).alias("pos", "_run"))
+    runs = split.select(*carried, F.posexplode(sliding("_words", n, padded)).alias("pos", "_run"))
     return runs.select(*carried, (F.col("pos") + 1).alias("pos"), "_run.*")
 
 
-def phrases(rows: DataFrame, longest: int) -> DataFrame:
-    """For rows of ``words`` and a length ``n`` up to ``longest``: each run's ``pos`` and space-joined ``ngram``."""
-    carried = [name for name in rows.columns if name != "words"]
-    count = F.greatest(F.size("words") - F.col("n") + 1, F.lit(0))
-    # Places beyond n get an empty slice, which zips as nulls that the joining skips.
-    shifted = [
-        F.slice("words", place, F.when(F.col("n") >= place, count).otherwise(0)).alias(name)
-        for place, name in enumerate(word_columns(longest), 1)
-    ]
-    runs = rows.select(*carried, F.posexplode(F.arrays_zip(*shifted)).alias("pos", "_run"))
-    return runs.select(*carried, (F.col("pos") + 1).alias("pos"), F.concat_ws(" ", "_run.*").alias("ngram"))
+def phrases(rows: DataFrame, sizes: Sequence[int], text: str = "text") -> DataFrame:
+    """Like ``ngrams`` for several sizes in one pass: ``n``, ``pos`` and the space-joined ``ngram``."""
+
+    def phrase(n: int) -> Column:
+        names = word_columns(n)
+        return F.when(F.isnotnull(names[-1]), F.struct(F.lit(n).alias("n"), F.concat_ws(" ", *names).alias("ngram")))
+
+    carried = [name for name in rows.columns if name != text]
+    sized = ngrams(rows, max(sizes), text, padded=True).select(*carried, "pos", F.inline(F.array(*map(phrase, sizes))))
+    return sized.where(F.col("n").isNotNull()).select(*carried, "n", "pos", "ngram")
 
 
 def drop_stop_words(

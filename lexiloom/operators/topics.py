@@ -32,7 +32,7 @@ def topic_names(hashtags: Sequence[str]) -> list[str]:
 
 def unique_posts(posts: DataFrame) -> DataFrame:
     """One row per id. Repeated loads leave exact copies, which each task collapses before the shuffle."""
-    return posts.dropDuplicates(["id"])
+    return _one_copy(posts, ["id"])
 
 
 def topics_of_post(hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> Column:
@@ -43,7 +43,7 @@ def topics_of_post(hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> Co
 def topic_posts(posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> DataFrame:
     """One row per ``topic`` and post in it. Hashtags match whole and in any case; reposts count."""
     members = posts.where(_is_recent(since)).select(F.explode(_mentioned(hashtags)).alias("topic"), "*")
-    return members.dropDuplicates(["topic", "id"])
+    return _one_copy(members, ["topic", "id"])
 
 
 def studied_posts(posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> DataFrame:
@@ -65,6 +65,14 @@ def with_topic_share(counts: DataFrame, name: str) -> DataFrame:
     return joined.select(*counts.columns, (F.col("n") / F.col("_total")).alias(name))
 
 
+def _one_copy(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """In a batch, ``dropDuplicates`` would keep the branches of a plan from sharing any later shuffle."""
+    others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
+    if rows.isStreaming or not others:
+        return rows.dropDuplicates(keys)
+    return rows.groupBy(*keys).agg(*others).select(*rows.columns)
+
+
 def _is_recent(since: str) -> Column:
     return F.col("created") >= utc_midnight(since)
 

@@ -13,16 +13,16 @@ from lexiloom.operators.frequency import (
     ZIPF_SLOPE,
     fit_zipf_lines,
     frequency_histogram,
+    frequency_quantiles,
     rank_by_frequency,
     with_totals,
 )
 from lexiloom.operators.lines import number_lines
 from lexiloom.operators.ranking import number_rows
-from lexiloom.operators.sketches import frequency_quantiles
 from lexiloom.operators.tokens import count_by, drop_stop_words, tokenize
 from lexiloom.plans.common import read_book_counts, read_book_words
+from lexiloom.runtime.scratch import output_location
 from lexiloom.sources.inputs import read_input
-from lexiloom.sources.scratch import output_location
 from lexiloom.sources.tables import Table
 
 
@@ -68,8 +68,12 @@ def tf_histogram(spark: SparkSession, data_dir: str, *, upper: float = 0.001, bi
 def approx_tf_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 75, 90, 99)
 ) -> DataFrame:
-    """Summarise each book's term frequencies by approximate quantiles, to help choose frequency cutoffs."""
-    return frequency_quantiles(read_book_counts(spark, data_dir), "book", percents)
+    """Summarise each book's term frequencies by quantiles, to help choose frequency cutoffs.
+
+    They are read off a count of counts, which is smaller than a quantile sketch and has no error.
+    """
+    quantiles = frequency_quantiles(read_book_counts(spark, data_dir), "book", percents)
+    return quantiles.withColumnRenamed("quantile", "tf_estimate")
 
 
 def zipf_ranks(

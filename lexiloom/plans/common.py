@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from lexiloom.operators.sentiment import AFINN, BING, NRC
 from lexiloom.operators.tokens import count_by, tokenize
 from lexiloom.operators.topics import clean_words, topic_posts, unique_posts
-from lexiloom.sources.inputs import read_for_tokenizing, read_input
+from lexiloom.sources.inputs import read_input, read_spread
 
 _LEXICON_TABLES = {AFINN: "afinn", BING: "bing", NRC: "nrc"}
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_spread(spark, data_dir, "status_feed", "delivery_id")
+
+
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_posts(read_input(spark, data_dir, "posts"))
 
@@ -33,7 +37,7 @@ def read_topic_words(spark: SparkSession, data_dir: str, hashtags: Sequence[str]
 
 def read_book_words(spark: SparkSession, data_dir: str) -> DataFrame:
     # Neighbouring lines repeat each other's words, so counting shrinks them best in the same task.
-    return tokenize(read_for_tokenizing(spark, data_dir, "book_lines", "book", F.shiftright("line_pos", 14)))
+    return tokenize(read_spread(spark, data_dir, "book_lines", "book", F.shiftright("line_pos", 14)))
 
 
 def read_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:

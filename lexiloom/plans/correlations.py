@@ -18,8 +18,8 @@ from lexiloom.operators.cooccurrence import both_orders, section_correlations, s
 from lexiloom.operators.lines import SECTION_LINES, number_lines, section_of
 from lexiloom.operators.ranking import top_with_ties, with_levels
 from lexiloom.operators.tokens import drop_stop_words, tokenize
+from lexiloom.runtime.scratch import output_location
 from lexiloom.sources.inputs import read_input
-from lexiloom.sources.scratch import output_location
 from lexiloom.sources.tables import Table
 
 MIN_COUNT = 10

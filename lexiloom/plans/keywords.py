@@ -7,8 +7,8 @@ from lexiloom.functions.numeric import comparable
 from lexiloom.operators.frequency import text_tf_idf, tf_idf
 from lexiloom.operators.ranking import number_rows, top_with_ties, with_levels
 from lexiloom.plans.common import read_book_counts
-from lexiloom.sources.inputs import read_for_tokenizing, read_input
-from lexiloom.sources.scratch import output_location
+from lexiloom.runtime.scratch import output_location
+from lexiloom.sources.inputs import read_input, read_spread
 from lexiloom.sources.word_counts import StoredWordCounts
 
 
@@ -43,5 +43,5 @@ def refresh_tf_idf(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def document_keywords(spark: SparkSession, data_dir: str, *, top: int = 15) -> DataFrame:
     """Find the most characteristic words of every document in a general text table, with ties."""
-    weights = text_tf_idf(read_for_tokenizing(spark, data_dir, "documents", "doc_id"), "doc_id")
+    weights = text_tf_idf(read_spread(spark, data_dir, "documents", "doc_id"), "doc_id")
     return top_with_ties(weights, top, comparable("tf_idf"), ["doc_id"])

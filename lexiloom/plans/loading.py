@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from lexiloom.operators.joins import union_tagged
 from lexiloom.operators.topics import HASHTAGS, SINCE
-from lexiloom.plans.common import read_posts, read_topic_posts
+from lexiloom.plans.common import read_feed, read_posts, read_topic_posts
+from lexiloom.runtime.scratch import output_location
 from lexiloom.sources.archive import PostArchive, admit_deliveries
 from lexiloom.sources.books import check_files, current_editions, split_lines
 from lexiloom.sources.formats import FORMATS
 from lexiloom.sources.inputs import describe_inputs, read_input
 from lexiloom.sources.lexicons import LEXICON_KINDS, lexicon_entries, parse_lexicon_lines
 from lexiloom.sources.quarantine import rejected
-from lexiloom.sources.scratch import output_location
 from lexiloom.sources.tables import Table
 
 
@@ -24,7 +24,7 @@ def flatten_posts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes ``flat_posts``, and ``rejected_deliveries`` with the payload and a reason for all the others.
     """
     output = output_location(spark, output_dir)
-    with admit_deliveries(read_input(spark, data_dir, "status_feed"), output) as deliveries:
+    with admit_deliveries(read_feed(spark, data_dir), output) as deliveries:
         return Table(output / "flat_posts").replace(deliveries)
 
 
@@ -38,7 +38,7 @@ def upsert_post_archive(spark: SparkSession, data_dir: str, output_dir: str | No
     archive = PostArchive(output / "post_archive")
     if not archive.exists():
         archive.seed(read_posts(spark, data_dir))
-    with admit_deliveries(read_input(spark, data_dir, "status_feed"), output) as deliveries:
+    with admit_deliveries(read_feed(spark, data_dir), output) as deliveries:
         archive.merge(deliveries)
     return archive.read().select(
         "id", "created", "text", "screen_name", "retweet_count", "favorite_count", "pulled_at", "action"

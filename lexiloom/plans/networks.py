@@ -8,7 +8,7 @@ from lexiloom.graphs.components import connected_components
 from lexiloom.graphs.pagerank import pagerank
 from lexiloom.graphs.vertices import degrees, vertices
 from lexiloom.plans.phrases import bigram_counts
-from lexiloom.sources.scratch import output_location
+from lexiloom.runtime.scratch import output_location
 from lexiloom.sources.tables import Table
 
 EDGE_THRESHOLD = 20

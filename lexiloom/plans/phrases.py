@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from lexiloom.functions.arrays import word_columns
 from lexiloom.operators.frequency import tf_idf
-from lexiloom.operators.lines import ngrams_across_lines, word_runs
+from lexiloom.operators.lines import hashed_ngrams_across_lines, ngrams_across_lines
 from lexiloom.operators.sketches import distinct_per_part_and_overall, heavy_hitters
-from lexiloom.operators.tokens import count_by, drop_stop_words, phrases
+from lexiloom.operators.tokens import count_by, drop_stop_words
+from lexiloom.runtime.scratch import materialize
 from lexiloom.sources.inputs import read_input
-from lexiloom.sources.scratch import materialize
 
 
 def bigram_counts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def approx_ngram_vocabulary(spark: SparkSession, data_dir: str, *, sizes: Sequen
 
     The rows with a null book are for the whole corpus.
     """
-    runs = phrases(word_runs(read_input(spark, data_dir, "book_lines"), sizes), max(sizes))
-    return distinct_per_part_and_overall(runs, "ngram", "book", ["n"])
+    hashes = hashed_ngrams_across_lines(read_input(spark, data_dir, "book_lines"), sizes)
+    return distinct_per_part_and_overall(hashes, "book", "n", {n: f"hash{n}" for n in sizes})
 
 
 def approx_frequent_quadrograms(spark: SparkSession, data_dir: str, *, min_share: float = 0.0002) -> DataFrame:

@@ -20,9 +20,9 @@ from lexiloom.operators.sentiment import (
 )
 from lexiloom.operators.tokens import with_usage
 from lexiloom.plans.common import read_post_words, read_posts
+from lexiloom.runtime.scratch import materialize
 from lexiloom.sources.inputs import read_input
 from lexiloom.sources.lexicons import LEXICON_KINDS
-from lexiloom.sources.scratch import materialize
 
 
 def lexicon_union(spark: SparkSession, data_dir: str) -> DataFrame:

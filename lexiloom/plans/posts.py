@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloom.functions.numeric import comparable
-from lexiloom.functions.text import hashtags_in, letters, words
+from lexiloom.functions.text import hashtags_in, letters
 from lexiloom.operators.cooccurrence import both_orders, post_correlations
 from lexiloom.operators.joins import labels, union_tagged
 from lexiloom.operators.ranking import top_with_ties
@@ -23,8 +23,7 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_ngrams(spark: SparkSession, data_dir: str, *, sizes: Sequence[int] = (2, 4)) -> DataFrame:
     """Slide windows of two and of four words over each post separately."""
-    split = read_posts(spark, data_dir).select("id", words("text").alias("words"))
-    return phrases(split.withColumn("n", F.explode(F.lit(list(sizes)))), max(sizes))
+    return phrases(read_posts(spark, data_dir).select("id", "text"), sizes)
 
 
 def load_stop_words(

@@ -17,9 +17,10 @@ from lexiloom.operators.lines import SECTION_LINES, ngrams_across_lines, number_
 from lexiloom.operators.ranking import latest
 from lexiloom.operators.tokens import count_by, drop_stop_words, tokenize
 from lexiloom.operators.topics import BASELINE, HASHTAGS, SINCE, clean_words, topic_name, topic_names, topic_posts
+from lexiloom.plans.common import read_feed
+from lexiloom.runtime.scratch import output_location
 from lexiloom.sources.inputs import check_inputs, describe_inputs, read_input
 from lexiloom.sources.quarantine import accepted, rejected
-from lexiloom.sources.scratch import output_location
 from lexiloom.sources.statuses import DELIVERY_COLUMNS, FRESHNESS, parse_statuses
 from lexiloom.sources.tables import Table
 
@@ -43,10 +44,10 @@ def hashtag_study(
     inputs = ("status_feed", "stop_words")
     check_inputs(spark, data_dir, *inputs)
     made_from = describe_inputs(spark, data_dir, *inputs, topics=topics, since=since, baseline=baseline)
-    feed, stop_words = (read_input(spark, data_dir, name) for name in inputs)
+    stop_words = read_input(spark, data_dir, "stop_words")
     output = output_location(spark, output_dir) / "hashtag_study"
 
-    parsed = parse_statuses(feed)
+    parsed = parse_statuses(read_feed(spark, data_dir))
     Table(output / "rejected_deliveries").ensure(lambda: rejected(parsed, DELIVERY_COLUMNS), made_from)
     posts = Table(output / "posts").ensure(
         lambda: latest(accepted(parsed).drop("payload"), ["id"], FRESHNESS), made_from

@@ -30,8 +30,8 @@ from lexiloom.operators.topics import (
     with_topic_share,
 )
 from lexiloom.plans.common import read_topic_posts, read_topic_words
+from lexiloom.runtime.scratch import materialize, output_location
 from lexiloom.sources.inputs import read_input
-from lexiloom.sources.scratch import materialize, output_location
 from lexiloom.sources.tables import Table
 
 

@@ -1,5 +1,6 @@
 """The few file operations that PySpark lacks, for any store that Spark can read (HDFS, S3, local)."""
 
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -32,6 +33,13 @@ class Location:
         modified = self._store.getFileStatus(self._path).getModificationTime()
         return f"{self.uri}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
 
+    def row_groups(self) -> int:
+        """How many pieces this Parquet file can be read in."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._store.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return len(reader.getRowGroups())
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -39,20 +47,14 @@ class Location:
         return sorted(status.getPath().getName() for status in self._store.listStatus(self._path))
 
     def read_text(self) -> str:
-        stream = self._store.open(self._path)
-        try:
+        with closing(self._store.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers find either all of it or no file."""
         draft = self._path.suffix(".draft")
-        stream = self._store.create(draft, False)
-        try:
+        with closing(self._store.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         if not self._store.rename(draft, self._path):
             raise OSError(f"could not publish {self.uri}")
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexiloom.sources.filesystem import Location
+from lexiloom.runtime.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.operators.ranking import latest
-from lexiloom.sources.filesystem import Location
+from lexiloom.runtime.filesystem import Location
+from lexiloom.runtime.scratch import materialize
 from lexiloom.sources.quarantine import accepted, rejected
-from lexiloom.sources.scratch import materialize
 from lexiloom.sources.statuses import DELIVERY_COLUMNS, FRESHNESS, parse_statuses
 from lexiloom.sources.tables import KeyedTable
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lexiloom.sources.filesystem import Location
+from lexiloom.runtime.filesystem import Location
 
 SCHEMAS = {
     "posts": (
@@ -26,8 +26,7 @@ SCHEMAS = {
     "lexicon_files": "lexicon string, line_no bigint, line string",
 }
 
-_ROW_GROUP_BYTES = 128 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
+_BYTES_WORTH_A_TASK = 128 << 10
 
 
 class InputError(ValueError):
@@ -43,20 +42,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_location(spark, data_dir, name).uri)
 
 
-def read_for_tokenizing(spark: SparkSession, data_dir: str, name: str, *together: Column | str) -> DataFrame:
-    """Read a text table so that every core gets some of it.
+def read_spread(spark: SparkSession, data_dir: str, name: str, *together: Column | str) -> DataFrame:
+    """Read a table whose rows are costly to parse so that every core gets some of them.
 
-    A single file with fewer row groups than there are cores would leave most of them idle during the
-    costliest step, so its rows are dealt out first, those that agree on ``together`` to the same task.
-    Folders and large files are left as Spark splits them.
+    A single file with fewer row groups than there are cores would leave some idle, so its rows are dealt
+    out first, those that agree on ``together`` to the same task. Anything else stays as Spark splits it.
     """
     rows = read_input(spark, data_dir, name)
     location = input_location(spark, data_dir, name)
     if not location.is_file():
         return rows
-    cores, size = spark.sparkContext.defaultParallelism, location.size()
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, *together) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    tasks = min(spark.sparkContext.defaultParallelism, location.size() // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, *together) if tasks > 1 and location.row_groups() < tasks else rows
 
 
 def check_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from lexiloom.operators.joins import attach
 from lexiloom.operators.ranking import latest
-from lexiloom.sources.filesystem import Location
+from lexiloom.runtime.filesystem import Location
 from lexiloom.sources.formats import read_files, write_files
 
 _MANIFEST = "_manifest.json"

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lexiloom.operators.joins import attach
 from lexiloom.operators.tokens import count_by, tokenize
+from lexiloom.runtime.filesystem import Location
+from lexiloom.runtime.scratch import materialize
 from lexiloom.sources.books import EDITION_ORDER, check_files, current_editions
-from lexiloom.sources.filesystem import Location
-from lexiloom.sources.scratch import materialize
 from lexiloom.sources.tables import KeyedTable, Table
 
 

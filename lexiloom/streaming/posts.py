@@ -15,10 +15,10 @@ from lexiloom.functions.times import utc_hour
 from lexiloom.operators.sentiment import polarity_weights, score_groups
 from lexiloom.operators.tokens import count_by
 from lexiloom.operators.topics import HASHTAGS, SINCE, clean_words, topic_posts, with_topic_share
+from lexiloom.runtime.scratch import output_location
 from lexiloom.sources.archive import admit_deliveries
 from lexiloom.sources.formats import read_files
 from lexiloom.sources.inputs import read_input
-from lexiloom.sources.scratch import output_location
 from lexiloom.sources.statuses import FRESHNESS, parse_statuses
 from lexiloom.sources.tables import KeyedTable
 from lexiloom.streaming.running import arriving, run

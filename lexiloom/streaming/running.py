@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from lexiloom.sources.filesystem import Location
+from lexiloom.runtime.filesystem import Location
 from lexiloom.sources.inputs import SCHEMAS, input_location
 
 # Bounding a batch also bounds how many copies of one post can reach one task.

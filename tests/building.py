@@ -28,7 +28,8 @@ def at(text: str) -> datetime:
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows are tuples or dicts; the columns they leave out are null."""
     fields = pa.schema([(name, _TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lexiloom.functions.text import WORD_PATTERN
 from lexiloom.jobs import JOBS
 from lexiloom.operators.frequency import with_totals
 
@@ -35,6 +36,11 @@ def test_the_text_is_read_once_and_stays_in_the_jvm(spark, odd_dir, configure, c
     assert not any(step in plan for step in ("EvalPython", "CartesianProduct", "NestedLoopJoin"))
 
 
+@pytest.mark.parametrize("name", ["topic_word_proportions", "topic_word_cloud", "term_frequency", "tokenize_ngrams"])
+def test_branches_share_one_tokenization(spark, odd_dir, capsys, name):
+    assert executed_plan(JOBS[name](spark, odd_dir), capsys).count(WORD_PATTERN) == 1
+
+
 def test_the_search_pushes_its_date_down_and_limits_before_shuffling(spark, odd_dir, capsys):
     plan = executed_plan(JOBS["search_posts"](spark, odd_dir), capsys)
     assert "GreaterThanOrEqual(created," in plan

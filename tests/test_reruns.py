@@ -9,7 +9,7 @@ from lexiloom.plans.keywords import refresh_tf_idf
 from lexiloom.plans.loading import export_topic_posts, flatten_posts, load_lexicons, scan_lines, upsert_post_archive
 from lexiloom.plans.studies import corpus_study, hashtag_study
 from lexiloom.plans.topics import tidy_posts
-from lexiloom.sources.filesystem import Location
+from lexiloom.runtime.filesystem import Location
 from lexiloom.sources.tables import read_table
 from tests.building import add_inputs, at, book, post, rows_of
 from tests.comparing import SQL, assert_matches_sql, sql_rows

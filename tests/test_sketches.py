@@ -74,7 +74,8 @@ def test_frequency_quantiles(spark, folder):
 
 
 def test_topic_reach(spark, folder):
-    posts = sql_rows(f"WITH {POST_STEPS} SELECT topic, date_trunc('month', utc)::DATE, screen_name FROM topic_posts", folder)
+    authors_sql = f"WITH {POST_STEPS} SELECT topic, date_trunc('month', utc)::DATE, screen_name FROM topic_posts"
+    posts = sql_rows(authors_sql, folder)
     expected = {}
     for topic, month in {row[:2] for row in posts}:
         names = [name for *key, name in posts if key == [topic, month]]

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from lexiloom.runtime.scratch import materialize, shared_folder
 from lexiloom.sources.books import check_files, read_text_files, split_lines
 from lexiloom.sources.inputs import SCHEMAS, InputError, check_inputs
 from lexiloom.sources.lexicons import bundled_stop_words, lexicon_entries, parse_lexicon_lines, read_lexicon_file
 from lexiloom.sources.quarantine import rejected
-from lexiloom.sources.scratch import materialize, shared_folder
 from lexiloom.sources.statuses import parse_statuses
 from tests.building import arrow_table, at, frame, rows_of
 

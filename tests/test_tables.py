@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lexiloom.sources.filesystem import Location
+from lexiloom.runtime.filesystem import Location
 from lexiloom.sources.formats import FORMATS
 from lexiloom.sources.tables import KeyedTable, Table, read_table
 from tests.building import arrow_table, at, frame, rows_of
@@ -63,7 +63,8 @@ def test_the_newest_version_wins_in_any_order_and_through_compaction(spark, loca
     table = KeyedTable(location, ["key"], ["version"], max_changes=2)
     table.upsert(frame(spark, VERSIONS, [("a", 5, "first"), *((f"filler{n}", 0, None) for n in range(filler))]))
     first_snapshot = table.current_folder()
-    for batch in ([("a", 4, "late"), (None, 1, "x")], [("b", 1, "x"), ("b", 2, None)], [(None, 2, "y")], [("b", 1, "x")]):
+    batches = [[("a", 4, "late"), (None, 1, "x")], [("b", 1, "x"), ("b", 2, None)], [(None, 2, "y")], [("b", 1, "x")]]
+    for batch in batches:
         table.upsert(frame(spark, VERSIONS, batch))
     stored = read_table(spark, location.uri)
     assert rows_of(stored.where("version > 0")) == [(None, 2, "y"), ("a", 5, "first"), ("b", 2, None)]

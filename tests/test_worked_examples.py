@@ -87,11 +87,16 @@ def test_words_that_never_meet_are_correlated_too(spark, folder):
 def test_networks_store_their_vertices(spark, folder, tmp_path):
     correlations.correlation_network(spark, folder, tmp_path, cutoff=0.5, section_lines=2, min_count=2)
     networks.bigram_network(spark, folder, tmp_path, above=1)
-    assert rows_of(read_table(spark, tmp_path / "correlation_vertices")) == [("A", "burger"), ("A", "good"), ("A", "tofu")]
+    correlated = read_table(spark, tmp_path / "correlation_vertices")
+    assert rows_of(correlated) == [("A", "burger"), ("A", "good"), ("A", "tofu")]
     assert rows_of(read_table(spark, tmp_path / "bigram_vertices")) == [("good",), ("tofu",)]
 
 
 def test_comparison_cloud_weights(spark):
     counts = [("good", "positive", 3), ("fine", "positive", 1), ("bad", "negative", 1), ("fine", "negative", 1)]
     cloud = distinctive_words(frame(spark, "word string, sentiment string, n bigint", counts), 100)
-    assert rows_of(cloud) == [("bad", "negative", 0.25, 2), ("fine", "negative", 0.125, 3), ("good", "positive", 0.375, 1)]
+    assert rows_of(cloud) == [
+        ("bad", "negative", 0.25, 2),
+        ("fine", "negative", 0.125, 3),
+        ("good", "positive", 0.375, 1),
+    ]
