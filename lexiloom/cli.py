@@ -2,18 +2,24 @@
 
 import argparse
 import inspect
+import sys
 import typing
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from lexiloom.jobs import JOBS, Job
 from lexiloom.runtime.session import build_session
 from lexiloom.sources.formats import FORMATS, write_files
+from lexiloom.sources.inputs import SCHEMAS, InputError, check_inputs, input_location
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, save, file_format, rows = (arguments.pop(name) for name in ("job", "save", "format", "show"))
-    result = JOBS[job](build_session(), **arguments)
+    spark = build_session()
+    _warn_about_inputs(spark, arguments["data_dir"])
+    result = JOBS[job](spark, **arguments)
     if save:
         write_files(result, save, file_format)
     else:
@@ -35,6 +41,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _warn_about_inputs(spark: SparkSession, data_dir: str) -> None:
+    """A misnamed column would read as null. It is no error, because the job may not need that column."""
+    try:
+        check_inputs(spark, data_dir, *(name for name in SCHEMAS if input_location(spark, data_dir, name).exists()))
+    except InputError as problems:
+        print(f"warning: {problems}", file=sys.stderr)
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation

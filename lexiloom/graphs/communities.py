@@ -81,5 +81,5 @@ def _accept_guests(choices: DataFrame, volume: float) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moved = attach(rows, moves.withColumnRenamed("guest", column), [column], "left")
+    moved = attach(rows, moves.withColumnRenamed("guest", column), [column])
     return moved.withColumn(column, F.coalesce("host", column)).drop("host")

@@ -26,10 +26,11 @@ def connected_components(edges: DataFrame, per: Sequence[str] = ()) -> DataFrame
     Direction is ignored. Each group ``per`` is a graph of its own.
     """
     ends = edges.select(*per, F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent"))
-    # Bringing a group's edges together first finishes every graph that fits a task in one pass.
-    links = _contract(ends, per, by=per or ["node"])
+    # Bringing a group's edges together finishes every graph that fits a task at once; Spark splits the others.
+    links = _contract(ends.hint("rebalance", *(per or ["node"])), per)
     while not _is_stars(links, per):
-        links = _contract(_skip_to_grandparents(links, per), per, by=[*per, "node"])
+        # A node now has at most one link from each task, so no key is hot.
+        links = _contract(_skip_to_grandparents(links, per).repartition(*per, "node"), per)
 
     stars = links.toDF(*per, "src", "dst").withColumn("component", F.col("dst"))
     members = vertices(stars, [*per, "component"])
@@ -37,14 +38,14 @@ def connected_components(edges: DataFrame, per: Sequence[str] = ()) -> DataFrame
     return sized.select(*per, "name", "component", "size")
 
 
-def _contract(links: DataFrame, per: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Replace each partition's links by stars. Any split is correct, so Spark may cut up hot keys."""
-    return materialize(links.hint("rebalance", *by).mapInArrow(_star_builder(list(per)), links.schema))
+def _contract(links: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Replace each partition's links by stars that connect the same vertices."""
+    return materialize(links.mapInArrow(_star_builder(list(per)), links.schema))
 
 
 def _skip_to_grandparents(links: DataFrame, per: Sequence[str]) -> DataFrame:
     smallest = links.groupBy(*per, "node").agg(F.min("parent")).toDF(*per, "parent", "grandparent")
-    extended = attach(links, smallest, [*per, "parent"], "left")
+    extended = attach(links, smallest, [*per, "parent"])
     return extended.select(*per, "node", F.coalesce("grandparent", "parent").alias("parent"))
 
 

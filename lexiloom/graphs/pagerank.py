@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiloom.functions.numeric import total
 from lexiloom.graphs.vertices import vertices
 from lexiloom.operators.joins import attach, with_summary
 from lexiloom.runtime.scratch import materialize
@@ -30,10 +31,10 @@ def pagerank(edges: DataFrame, weight: str = "n", damping: float = 0.85, toleran
         raise ValueError(f"need 0 <= damping < 1 and a positive tolerance, got {damping} and {tolerance}")
     routes = _routes(materialize(edges.select("src", "dst", weight)), weight, damping)
     state = routes.where("is_own").select("src", F.lit(0.0), F.lit(1.0)).toDF("src", "visits", _RESIDUALS[0])
+    error = 1.0
     # Scaling the visits to a sum of 1 can double their relative error.
-    allowed = tolerance / (2 + tolerance)
-    while not state.where(F.abs(_RESIDUALS[0]) > allowed).isEmpty():
-        state = _extrapolate(materialize(reduce(_flow, [routes] * _STEPS_PER_PASS, state)))
+    while error > tolerance / (2 + tolerance):
+        state, error = _extrapolate(materialize(reduce(_flow, [routes] * _STEPS_PER_PASS, state)))
     scaled = with_summary(state, state, [], all_visits=F.sum("visits"))
     return scaled.select(F.col("src").alias("name"), (F.col("visits") / F.col("all_visits")).alias("score"))
 
@@ -59,19 +60,24 @@ def _flow(state: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _extrapolate(steps: DataFrame) -> DataFrame:
-    """The best blend of the iterates, or the last of them if that is better, so progress is never lost."""
-    products = F.array(*[F.sum(F.col(left) * F.col(right)) for left in _RESIDUALS for right in _RESIDUALS])
+def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:
+    """The next state and its largest residual.
+
+    That is the best blend of the iterates, or the last of them if it is better, so progress is never lost.
+    """
+    products = F.array(*[total(F.col(left) * F.col(right)) for left in _RESIDUALS for right in _RESIDUALS])
     gram = np.reshape(steps.agg(products).first()[0], (len(_RESIDUALS), -1))
     last = np.eye(len(_RESIDUALS))[-1]
     directions = np.eye(len(_RESIDUALS))[:-1] - last
     moves = np.linalg.lstsq(directions @ gram @ directions.T, -directions @ gram @ last, rcond=1e-13)[0]
     blends = [last, last + moves @ directions]
-    errors = steps.agg(*[F.sum(F.abs(_weighted_sum(blend))) for blend in blends]).first()
-    blend = blends[int(np.argmin(errors))]
+
+    sizes = [F.abs(_weighted_sum(blend)) for blend in blends]
+    errors = steps.agg(*[F.struct(total(size).alias("sum"), F.max(size).alias("max")) for size in sizes]).first()
+    blend, error = min(zip(blends, errors), key=lambda candidate: candidate[1]["sum"])
     # Iterate j is the start plus all residuals before j, so a residual weighs as much as the later iterates.
-    gained = _weighted_sum(1 - np.cumsum(blend))
-    return steps.select("src", F.col("visits") + gained, _weighted_sum(blend)).toDF("src", "visits", _RESIDUALS[0])
+    visits = F.col("visits") + _weighted_sum(1 - np.cumsum(blend))
+    return steps.select("src", visits.alias("visits"), _weighted_sum(blend).alias(_RESIDUALS[0])), error["max"] or 0.0
 
 
 def _weighted_sum(weights: np.ndarray) -> Column:

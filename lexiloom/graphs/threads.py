@@ -24,7 +24,7 @@ def trace_roots(posts: DataFrame, parent: str = "reply_to_sid") -> DataFrame:
     while True:
         ahead = reduce(DataFrame.union, finished, climbing).toDF("ancestor", "next", "further", "next_is_root")
         advanced = materialize(
-            attach(climbing, ahead, ["ancestor"], "left").select(
+            attach(climbing, ahead, ["ancestor"]).select(
                 "id",
                 F.coalesce("next", "ancestor").alias("ancestor"),
                 (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),

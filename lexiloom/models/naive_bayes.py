@@ -53,7 +53,7 @@ def predict(model: DataFrame, tokens: DataFrame, keys: Sequence[str]) -> DataFra
     labels = [name for name in labels if priors[name] is not None]
 
     counts = count_by(tokens if prior_row else tokens.limit(0), *keys, "word")
-    known = attach(counts, model.where(F.col("word").isNotNull()), ["word"], "left")
+    known = attach(counts, model.where(F.col("word").isNotNull()), ["word"])
     scores = known.groupBy(*keys).agg(
         total(F.when(F.col("log_p").isNotNull(), F.col("n"))).alias("evidence"),
         F.array(*[priors[name] + total(F.col("n") * F.col("log_p")[name]) for name in labels]).alias("scores"),

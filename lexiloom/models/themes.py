@@ -3,22 +3,32 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiloom.models.features import feature_vectors
 from lexiloom.operators.joins import attach
-from lexiloom.operators.ranking import number_rows
+from lexiloom.operators.ranking import number_rows, top_rows
 from lexiloom.runtime.scratch import materialize
 
-# The model, themes by slots, is sent to every task, so its width is fixed. The most frequent words get a
-# slot each and all the rarer ones share as many again; no word is dropped.
-_OWN_SLOTS = 1 << 14
+# The model, themes by slots, is sent to every task, so its width is bounded. The most frequent recurring words
+# get a slot each and all the others share a tenth as many; no word is dropped.
+_MAX_OWN_SLOTS = 1 << 16
+_RECURRING = 5
 
-# Each training step sees a tenth of the documents, or about this many if that is more.
-_MIN_STEP_DOCUMENTS = 2000
+# Each training step sees a fifth of the documents, or about this many if that is more.
+_MIN_STEP_DOCUMENTS = 4000
+
+_TRAINING = {
+    # A post is short and mostly about one thing.
+    "docConcentration": [0.02],
+    "optimizeDocConcentration": False,
+    "topicConcentration": 0.5,
+    # The default offset of 1024 damps the steps so much that a short training barely leaves its start.
+    "learningOffset": 1.0,
+}
 
 
 @dataclass(frozen=True)
@@ -38,37 +48,48 @@ def learn_themes(
     k: int,
     leading: int = 10,
     ignore: Sequence[str] = (),
-    steps: int = 30,
+    steps: int = 20,
     seed: int = 0,
 ) -> Themes:
     """Learn ``k`` themes from word counts. A document with only ``ignore``d words gets an even mix."""
     counts = materialize(counts)
     totals = counts.where(~F.col("word").isin(*ignore)).groupBy("word").agg(F.sum("n").alias("n"))
-    vocabulary = materialize(number_rows(totals, "number", [F.desc("n"), "word"]).drop("n"))
-    size = min(vocabulary.count(), 2 * _OWN_SLOTS)
-    if not size:
+    vocabulary = materialize(number_rows(totals, "number", [F.desc("n"), "word"]))
+    distinct, recurring = vocabulary.agg(F.count("*"), F.count_if(F.col("n") >= _RECURRING)).first()
+    if not distinct:
         return _no_themes(counts.select(document).distinct(), k)
 
+    own = min(max(recurring, k * leading), _MAX_OWN_SLOTS)
+    shared = own // 10 + 1
+    size = min(distinct, own + shared)
     place = F.coalesce(F.col("number") - 1, F.lit(0))
-    slot = F.when(place < _OWN_SLOTS, place).otherwise(_OWN_SLOTS + place % _OWN_SLOTS)
+    slot = F.when(place < size, place).otherwise(own + place % shared)
     value = F.when(F.col("number").isNotNull(), F.col("n")).otherwise(0)
-    vectors = materialize(feature_vectors(attach(counts, vocabulary, ["word"], "left"), document, slot, value, size))
+    cells = attach(counts, vocabulary.drop("n"), ["word"])
+    vectors = materialize(feature_vectors(cells, document, slot, value, size))
 
-    rate = min(1.0, max(0.1, _MIN_STEP_DOCUMENTS / vectors.count()))
-    # MLlib's default offset of 1024 damps the steps so much that a short training barely leaves its start.
-    model = LDA(k=k, maxIter=steps, subsamplingRate=rate, learningOffset=1.0, seed=seed).fit(vectors)
+    # Copies teach nothing new, and a much reposted text would claim a theme for itself.
+    examples = materialize(vectors.select("features").distinct())
+    rate = min(1.0, max(0.2, _MIN_STEP_DOCUMENTS / examples.count()))
+    model = LDA(k=k, maxIter=steps, subsamplingRate=rate, seed=seed, **_TRAINING).fit(examples)
 
-    terms = model.describeTopics(leading).select(
-        F.col("topic").alias("theme"), F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("offset", "term")
-    )
-    words = terms.join(vocabulary, F.col("term.termIndices") + 1 == F.col("number")).select(
-        "theme", (F.col("offset") + 1).alias("rank"), "word", F.col("term.termWeights").alias("weight")
-    )
+    words = _leading_words(model, vocabulary.where(F.col("number") <= own), leading)
     inferred = model.transform(vectors).select(document, vector_to_array("topicDistribution").alias("mix"))
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / k] * k))
     return Themes(words, inferred.select(document, F.posexplode(mix).alias("theme", "weight")))
 
 
+def _leading_words(model: LDAModel, vocabulary: DataFrame, leading: int) -> DataFrame:
+    """Words lead a theme if they are likely in it and likelier than in the others, so common ones lead none."""
+    slots = model.describeTopics(model.vocabSize()).select(
+        F.col("topic").alias("theme"), F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "weight")
+    )
+    lift = F.col("weight") / F.avg("weight").over(Window.partitionBy("slot"))
+    scored = slots.withColumn("score", F.col("weight") * F.log(lift))
+    named = scored.join(vocabulary, F.col("slot") + 1 == F.col("number"))
+    return top_rows(named, leading, [F.desc("score"), "word"], ["theme"]).select("theme", "rank", "word", "weight")
+
+
 def _no_themes(documents: DataFrame, k: int) -> Themes:
     words = documents.sparkSession.createDataFrame([], "theme int, rank int, word string, weight double")
     return Themes(words, documents.select("*", F.posexplode(F.lit([1 / k] * k)).alias("theme", "weight")))

@@ -59,6 +59,7 @@ def _presence(tokens: DataFrame, min_count: int, min_share: float) -> DataFrame:
     """For each book, kept word and stripe: bit masks of the sections that hold the word.
 
     ``holders`` counts the word's sections in the whole book, and ``sections`` those with any kept word.
+    ``is_long`` tells whether the book has more than one stripe.
     """
     section = F.col("section")
     place = F.floor(F.pmod(section, F.lit(_STRIPE_SECTIONS)) / _MASK_BITS)
@@ -86,26 +87,31 @@ def _presence(tokens: DataFrame, min_count: int, min_share: float) -> DataFrame:
     blanks = kept.where((F.col("stripe") == F.col("debut")) & (F.col("debut") != 0)).withColumns(
         {name: F.lit(0).cast("bigint") for name in ["stripe", *_MASKS]}
     )
-    return with_summary(kept.unionByName(blanks), covered, ["book"], sections=F.sum("covered"))
+    is_long = F.some(F.col("stripe") != 0)
+    return with_summary(kept.unionByName(blanks), covered, ["book"], sections=F.sum("covered"), is_long=is_long)
 
 
 def _correlate(firsts: DataFrame, seconds: DataFrame, wanted: Column) -> DataFrame:
     entry = F.struct("word", "holders", *_MASKS)
     met = attach(
-        seconds.select("book", "stripe", "sections", entry.alias("second")),
+        seconds.select("book", "stripe", "sections", "is_long", entry.alias("second")),
         firsts.select("book", "stripe", entry.alias("first")),
         ["book", "stripe"],
         "inner",
-    ).where(wanted)
-    shared = _bits([F.col("first")[mask].bitwiseAND(F.col("second")[mask]) for mask in _MASKS])
-    pairs = met.groupBy(
+    )
+    stripes = met.where(wanted).select(
         "book",
+        "sections",
+        "is_long",
         F.col("first.word").alias("item1"),
         F.col("second.word").alias("item2"),
         F.col("first.holders").alias("a"),
         F.col("second.holders").alias("b"),
-        "sections",
-    ).agg(F.sum(shared).alias("shared"))
+        _bits([F.col("first")[mask].bitwiseAND(F.col("second")[mask]) for mask in _MASKS]).alias("shared"),
+    )
+    # Most books fit into one stripe. Their pairs are already complete and are never shuffled.
+    added_up = stripes.where("is_long").groupBy(stripes.drop("shared").columns).agg(F.sum("shared").alias("shared"))
+    pairs = stripes.where("NOT is_long").unionByName(added_up)
     return pairs.select("book", "item1", "item2", phi("shared", "a", "b", "sections").alias("correlation"))
 
 

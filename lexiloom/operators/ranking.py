@@ -24,13 +24,17 @@ def top_rows(rows: DataFrame, k: int, order: Sequence[Column | str], per: Sequen
     """The first ``k`` rows of each group with their ``rank`` from 1. ``order`` must leave no ties.
 
     Spark applies the limit in every task before the shuffle, so a group's last task receives at most
-    ``k`` rows from each. For a large ``k`` even that adds up, so a salted step thins them out first.
+    ``k`` rows from each. For a large ``k`` even that adds up, so batches of tasks pool their rows first.
     """
     if not per:
         rows = rows.orderBy(*order).limit(k)
     elif k > _SALTED_ABOVE:
-        salted = Window.partitionBy(*per, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))).orderBy(*order)
-        rows = rows.withColumn("rank", F.row_number().over(salted)).where(F.col("rank") <= k)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        rows = _first_rows(salted, k, order, [*per, "_salt"]).drop("_salt")
+    return _first_rows(rows, k, order, per)
+
+
+def _first_rows(rows: DataFrame, k: int, order: Sequence[Column | str], per: Sequence[str]) -> DataFrame:
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
     return ranked.where(F.col("rank") <= k)
 

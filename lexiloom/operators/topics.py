@@ -1,4 +1,4 @@
-"""Hashtag communities ("topics") in a table of posts. Everything here also works on streams."""
+"""Hashtag communities ("topics") in a table of posts. Selecting and cleaning posts also works on streams."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.functions.text import hashtags_in
 from lexiloom.functions.times import utc_midnight
+from lexiloom.operators.ranking import top_rows
 from lexiloom.operators.tokens import drop_stop_words, tokenize
 
 # The default study: talk about plant-based food, compared with the #plantbased community.
@@ -42,8 +43,27 @@ def topics_of_post(hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> Co
 
 def topic_posts(posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> DataFrame:
     """One row per ``topic`` and post in it. Hashtags match whole and in any case; reposts count."""
-    members = posts.where(_is_recent(since)).select(F.explode(_mentioned(hashtags)).alias("topic"), "*")
-    return _one_copy(members, ["topic", "id"])
+    return _one_copy(_memberships(posts, hashtags, since), ["topic", "id"])
+
+
+def newest_posts(posts: DataFrame, limit: int, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> DataFrame:
+    """The ``limit`` newest of each topic's ``topic_posts``, with their ``rank``; ties go by id.
+
+    None of them is older than the topic's ``limit``-th newest distinct posting time. Finding that first
+    keeps nearly all texts out of the shuffle, and lets the second scan skip the older files.
+    """
+    times = _memberships(posts, hashtags, since).select("topic", "created").distinct()
+    newest_times = top_rows(times, limit, [F.desc("created")], ["topic"])
+    # There is one horizon for each studied hashtag.
+    horizons = dict(newest_times.groupBy("topic").agg(F.unix_micros(F.min("created"))).collect())
+
+    def is_from(micros: int) -> Column:
+        return F.col("created") >= F.timestamp_micros(F.lit(micros))
+
+    candidates = _memberships(posts.where(is_from(min(horizons.values(), default=0))), hashtags, since)
+    for topic, horizon in horizons.items():
+        candidates = candidates.where((F.col("topic") != topic) | is_from(horizon))
+    return top_rows(_one_copy(candidates, ["topic", "id"]), limit, [F.desc("created"), "id"], ["topic"])
 
 
 def studied_posts(posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> DataFrame:
@@ -65,6 +85,10 @@ def with_topic_share(counts: DataFrame, name: str) -> DataFrame:
     return joined.select(*counts.columns, (F.col("n") / F.col("_total")).alias(name))
 
 
+def _memberships(posts: DataFrame, hashtags: Sequence[str], since: str) -> DataFrame:
+    return posts.where(_is_recent(since)).select(F.explode(_mentioned(hashtags)).alias("topic"), "*")
+
+
 def _one_copy(rows: DataFrame, keys: list[str]) -> DataFrame:
     """In a batch, ``dropDuplicates`` would keep the branches of a plan from sharing any later shuffle."""
     others = [F.first(name).alias(name) for name in rows.columns if name not in keys]

@@ -1,4 +1,7 @@
-"""Jobs that bring raw deliveries, text files and lexicons in, and hand posts out."""
+"""Jobs that bring raw deliveries, text files and lexicons in, and hand posts out.
+
+They store posts, lines and lexicons under the names that the analyses read.
+"""
 
 from collections.abc import Sequence
 
@@ -31,11 +34,11 @@ def flatten_posts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def upsert_post_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a new pull into the stored post archive, keeping the freshest version of every post.
 
-    The first run seeds ``post_archive`` from ``posts``. ``action`` tells whether a row was kept from there,
-    inserted or updated. Merging the same pull again writes nothing to the archive.
+    Writes ``posts``, which the first run seeds from the input of that name, and ``rejected_deliveries``.
+    ``action`` tells whether a row was kept, inserted or updated. Merging the same pull again changes nothing.
     """
     output = output_location(spark, output_dir)
-    archive = PostArchive(output / "post_archive")
+    archive = PostArchive(output / "posts")
     if not archive.exists():
         archive.seed(read_posts(spark, data_dir))
     with admit_deliveries(read_feed(spark, data_dir), output) as deliveries:
@@ -71,13 +74,14 @@ def export_topic_posts(
 def scan_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load whole text files into a corpus of numbered lines, keeping each book's latest edition.
 
-    Writes ``lines`` and ``rejected_files``. Loading the same files again leaves both untouched.
+    Writes ``book_lines`` and ``rejected_files``. Loading the same files again leaves both untouched.
     """
     output = output_location(spark, output_dir)
     files = read_input(spark, data_dir, "book_files")
     checked, made_from = check_files(files), describe_inputs(spark, data_dir, "book_files")
     Table(output / "rejected_files").ensure(lambda: rejected(checked, files.columns), made_from)
-    return Table(output / "lines").ensure(lambda: split_lines(current_editions(checked)), made_from)
+    lines = split_lines(current_editions(checked)).withColumnRenamed("linenumber", "line_pos")
+    return Table(output / "book_lines").ensure(lambda: lines, made_from).withColumnRenamed("line_pos", "linenumber")
 
 
 def load_lexicons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

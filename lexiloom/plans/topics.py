@@ -25,6 +25,7 @@ from lexiloom.operators.topics import (
     CUSTOM_STOP_WORDS,
     HASHTAGS,
     SINCE,
+    newest_posts,
     topic_name,
     topic_names,
     with_topic_share,
@@ -39,8 +40,7 @@ def search_posts(
     spark: SparkSession, data_dir: str, *, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE, limit: int = 1000
 ) -> DataFrame:
     """Find the newest posts for each hashtag, ranked from 1; posts of the same second go by id."""
-    posts = read_topic_posts(spark, data_dir, hashtags, since)
-    newest = top_rows(posts, limit, [F.desc("created"), "id"], ["topic"])
+    newest = newest_posts(read_input(spark, data_dir, "posts"), limit, hashtags, since)
     return newest.select("topic", "id", "rank", "created", "screen_name", "text")
 
 

@@ -4,12 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be chosen before Spark starts.
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # One pass of an iterative job can generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster's configuration or spark-submit says otherwise.
+_UNLESS_SET = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A byte of shuffled text turns into far more work than a byte of an ordinary table.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -18,14 +24,14 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression makes plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under spark-submit; ``settings`` win over ours."""
-    builder = SparkSession.builder.appName("lexiloom").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("lexiloom").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -45,7 +45,10 @@ class PostArchive(KeyedTable):
 
     def merge(self, deliveries: DataFrame) -> None:
         """Store the deliveries that are new or fresher, reading only the archive's id and version columns."""
-        stored = self.read().select("id", F.struct(*FRESHNESS).alias("stored"))
+        archived = self.read()
+        if "action" not in archived.columns:
+            raise ValueError(f"{self.location.uri} was not seeded as an archive; give the stream its own folder")
+        stored = archived.select("id", F.struct(*FRESHNESS).alias("stored"))
         is_new = F.col("stored").isNull()
         changes = materialize(
             latest(deliveries, ["id"], FRESHNESS)

@@ -1,9 +1,14 @@
-"""The input tables and their declared schemas. Each is ``<data_dir>/<name>.parquet``, a file or a folder."""
+"""The input tables and their declared schemas.
+
+Each is ``<data_dir>/<name>.parquet``, a file or a folder, or failing that the table ``<data_dir>/<name>`` as
+a loading job has stored it. So the output folder of the loading jobs can be the input of the analyses.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lexiloom.runtime.filesystem import Location
+from lexiloom.sources.tables import Table
 
 SCHEMAS = {
     "posts": (
@@ -34,12 +39,17 @@ class InputError(ValueError):
 
 
 def input_location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    return Location(spark, str(data_dir)) / f"{name}.parquet"
+    folder = Location(spark, str(data_dir))
+    plain, stored = folder / f"{name}.parquet", folder / name
+    return plain if plain.exists() or not Table(stored).exists() else stored
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(input_location(spark, data_dir, name).uri)
+    """Read an input table with its declared schema. A column that plain files lack is null."""
+    location = input_location(spark, data_dir, name)
+    if _is_plain(location):
+        return spark.read.schema(SCHEMAS[name]).parquet(location.uri)
+    return Table(location).read().to(StructType.fromDDL(SCHEMAS[name]))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, *together: Column | str) -> DataFrame:
@@ -64,7 +74,7 @@ def check_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:
         if not location.exists():
             problems.append(f"{name}: nothing at {location.uri}")
             continue
-        found = dict(spark.read.parquet(location.uri).dtypes)
+        found = dict((spark.read.parquet(location.uri) if _is_plain(location) else Table(location).read()).dtypes)
         for field in StructType.fromDDL(SCHEMAS[name]):
             expected, actual = field.dataType.simpleString(), found.get(field.name, "no such column")
             if actual != expected:
@@ -77,3 +87,7 @@ def describe_inputs(spark: SparkSession, data_dir: str, *names: str, **arguments
     """Identify the state of some inputs and a job's arguments, to tell a rerun from a new run."""
     files = [input_location(spark, data_dir, name).signature() for name in names]
     return " ".join([*files, *(f"{key}={value}" for key, value in sorted(arguments.items()))])
+
+
+def _is_plain(location: Location) -> bool:
+    return location.uri.endswith(".parquet")

@@ -80,13 +80,13 @@ def stream_sentiment_windows(
 def stream_post_upserts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep every post's freshest version in ``latest_posts``, from a stream of raw statuses.
+    """Keep every post's freshest version in ``posts``, from a stream of raw statuses.
 
     Unusable deliveries go to ``rejected_deliveries``. The stream has no state of its own: the table decides
     between versions, so a late or repeated delivery cannot displace a fresher one.
     """
     output = output_location(spark, output_dir)
-    table = KeyedTable(output / "latest_posts", ["id"], FRESHNESS)
+    table = KeyedTable(output / "posts", ["id"], FRESHNESS)
     feed = arriving(spark, data_dir, "status_feed")
 
     def store(batch: DataFrame, _batch_id: int) -> None:

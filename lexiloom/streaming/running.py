@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lexiloom.runtime.filesystem import Location
-from lexiloom.sources.inputs import SCHEMAS, input_location
+from lexiloom.sources.inputs import SCHEMAS
 
 # Bounding a batch also bounds how many copies of one post can reach one task.
 _BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The files of an input table as a stream with its declared schema; a backlog comes in several batches."""
-    location = input_location(spark, data_dir, name)
+    """The files in ``<name>.parquet`` as a stream with the declared schema; a backlog comes in several batches."""
+    location = Location(spark, str(data_dir)) / f"{name}.parquet"
     # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
     path = re.sub(r"(\w)$", r"[\1]", location.uri) if location.is_file() else location.uri
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -24,7 +24,9 @@ def assert_good_communities(edges, community_of):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_components_that_span_partitions(spark):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_components_that_span_partitions(spark, configure, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
     names = random.Random(1).sample([f"v{number}" for number in range(400)], 400)
     path, spokes = list(zip(names[:200], names[1:200])), [(name, "𝐚 hub") for name in names[200:]]
     pairs = [*path, *spokes, ("ｚ", "𝐳"), ("loop", "loop"), (names[7], names[7]), ("𝐚 hub", "𝐚 hub")]

@@ -5,11 +5,14 @@ from contextlib import contextmanager
 
 import pytest
 
+from lexiloom.plans.book_sentiment import negated_words
 from lexiloom.plans.keywords import refresh_tf_idf
 from lexiloom.plans.loading import export_topic_posts, flatten_posts, load_lexicons, scan_lines, upsert_post_archive
+from lexiloom.plans.post_sentiment import post_sentiment_scores
 from lexiloom.plans.studies import corpus_study, hashtag_study
 from lexiloom.plans.topics import tidy_posts
 from lexiloom.runtime.filesystem import Location
+from lexiloom.sources.inputs import check_inputs
 from lexiloom.sources.tables import read_table
 from tests.building import add_inputs, at, book, post, rows_of
 from tests.comparing import SQL, assert_matches_sql, sql_rows
@@ -73,31 +76,47 @@ def test_the_archive_survives_a_stopped_merge_and_ignores_a_repeated_one(spark,
     output = tmp_path / "out"
 
     def archive():
-        return rows_of(read_table(spark, output / "post_archive").select("id", "text", "action"))
+        return rows_of(read_table(spark, output / "posts").select("id", "text", "action"))
 
     upsert_post_archive(spark, data_dir, output)
     merged = [("1", "tie", "updated"), ("2", "old", "kept")]
     add_inputs(tmp_path / "in", status_feed=[delivery(3, "2020-02-11", "3", "new")])
-    with stopped_before_finishing("post_archive"):
+    with stopped_before_finishing("posts"):
         upsert_post_archive(spark, data_dir, output)
     assert archive() == merged
 
     upsert_post_archive(spark, data_dir, output)
-    writes = finished_writes(output / "post_archive")
+    writes = finished_writes(output / "posts")
     upsert_post_archive(spark, data_dir, output)
     assert archive() == [*merged, ("3", "new", "inserted")]
-    assert finished_writes(output / "post_archive") == writes
+    assert finished_writes(output / "posts") == writes
 
 
 def test_lines_are_loaded_again_only_when_files_arrive(spark, tmp_path):
     data_dir = add_inputs(tmp_path / "in", book_files=[(1, "A", at("2020-01-01"), "a\nb"), (2, None, at("2020-01-01"))])
     for _ in range(2):
         scan_lines(spark, data_dir, tmp_path / "out")
-    assert finished_writes(tmp_path / "out") == ["lines", "rejected_files"]
+    assert finished_writes(tmp_path / "out") == ["book_lines", "rejected_files"]
     add_inputs(tmp_path / "in", book_files=[(0, "A", at("2020-01-02"), "c")])
     assert rows_of(scan_lines(spark, data_dir, tmp_path / "out")) == [("A", 1, 0, "c")]
 
 
+def test_the_analyses_read_what_the_loading_jobs_store(spark, tmp_path):
+    raw = add_inputs(
+        tmp_path / "raw",
+        posts=[post(1, "bad")],
+        status_feed=[delivery(1, "2020-02-11", "1", "good good")],
+        book_files=[(1, "A", at("2020-01-01"), "not\r\ngood")],
+        lexicon_files=[("afinn", 1, "good,3"), ("afinn", 2, "bad,-3")],
+    )
+    store = tmp_path / "store"
+    for load in (upsert_post_archive, scan_lines, load_lexicons):
+        load(spark, raw, store)
+    check_inputs(spark, store, "posts", "book_lines", "afinn", "bing")
+    assert rows_of(post_sentiment_scores(spark, store).select("id", "score")) == [("1", 6)]
+    assert rows_of(negated_words(spark, store)) == [("not", "good", 3, 1)]
+
+
 def test_refreshing_counts_only_newer_editions(spark, tmp_path):
     output = tmp_path / "out"
     lines = book("kept", ["one two"]) + book("revised", ["draft"])

@@ -1,6 +1,8 @@
 """Streams end with the same tables however their input is cut into batches and wherever they are stopped."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lexiloom.functions.text import letters
+from lexiloom.operators.comparison import shares_beside_baseline
 from lexiloom.sources.tables import KeyedTable, read_table
 from lexiloom.streaming.posts import (
     stream_post_upserts,
@@ -33,7 +37,8 @@ def arrivals(odd_dir, name, inbox):
     yield
     rows = pq.read_table(Path(odd_dir) / f"{name}.parquet")
     for number, half in enumerate(np.array_split(np.random.default_rng(1).permutation(len(rows)), 2)):
-        pq.write_table(rows.take(half), inbox / f"{name}.parquet" / f"{number}.parquet")
+        pq.write_table(rows.take(half), inbox / "in transit")
+        (inbox / "in transit").rename(inbox / f"{name}.parquet" / f"{number}.parquet")
         yield
 
 
@@ -63,3 +68,26 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, odd_
     if job is stream_post_upserts:
         unusable = len(run_sql("FROM status_feed", odd_dir)) - len(run_sql(SQL["flatten_posts"], odd_dir))
         assert read_table(spark, tmp_path / "out" / "rejected_deliveries").count() == unusable
+
+
+def test_batch_operators_read_the_streamed_words(spark, odd_dir, tmp_path):
+    stream_tidy_posts(spark, odd_dir, tmp_path)
+    words = spark.read.parquet(str(tmp_path / "arrived_words")).withColumn("word", letters("word"))
+    shares = shares_beside_baseline(words, "topic", ["vegetarian", "protein"], "plantbased")
+    assert_matches_sql(shares.toArrow(), SQL["topic_word_proportions"], odd_dir)
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, odd_dir, tmp_path):
+    steps = arrivals(odd_dir, "posts", tmp_path / "in")
+    next(steps)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_sentiment_windows, spark, tmp_path / "in", tmp_path / "out", every="1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for _ in steps:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result().toArrow(), SQL["stream_sentiment_windows"], odd_dir)

@@ -54,6 +54,15 @@ def test_search_arguments(spark, folder):
     assert topics.search_posts(spark, folder, since="2020-02-11").isEmpty()
 
 
+@pytest.mark.parametrize("limit", [2, 3])
+def test_the_search_looks_further_back_for_a_quiet_topic(spark, tmp_path, limit):
+    busy = [post(f"busy{day}", "#busy", f"2020-01-0{day}") for day in range(1, 10)]
+    quiet = [post(f"quiet{day}", "#quiet", f"2016-01-0{day}") for day in range(1, 5)]
+    data_dir = add_inputs(tmp_path, posts=busy + quiet + [busy[-1]] * 20)
+    found = topics.search_posts(spark, data_dir, hashtags=["busy", "quiet", "unused"], limit=limit)
+    assert rows_of(found.select("id")) == [(row["id"],) for row in busy[-limit:] + quiet[-limit:]]
+
+
 def test_sparse_vectors_and_their_vocabulary(spark, folder, tmp_path):
     vectors = topics.cast_dtm(spark, folder, tmp_path, hashtags=["protein"])
     vocabulary = read_table(spark, tmp_path / "vocabulary").select("index", "word")
