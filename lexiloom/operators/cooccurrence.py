@@ -33,6 +33,8 @@ def section_correlations(tokens: DataFrame, min_count: int, min_share: float) ->
     needs ``min_share`` of its book's tokens, so a book keeps at most 1 / min_share words however long it
     is. That bounds both the result and the work on each stripe of sections.
     """
+    if min_share <= 0:
+        raise ValueError("min_share must be positive, or the pairs of a long book would have no bound")
     presence = _presence(tokens, min_count, min_share)
     return _correlate(presence, presence, F.col("first.word") < F.col("second.word"))
 

@@ -23,6 +23,11 @@ _PASSAGE_BITS = 12
 _SEAM_BITS = (17, 17)
 
 
+def only_books(rows: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """The rows of the named books, or all rows if none is named. The filter reaches the scan."""
+    return rows.where(F.col("book").isin(*titles)) if titles else rows
+
+
 def number_lines(lines: DataFrame, heading: str = HEADING_PATTERN) -> DataFrame:
     """Add ``linenumber``, from 1 in each book, and ``chapter``, the headings up to and including the line."""
     steps = {"linenumber": F.lit(1), "chapter": is_heading("text", heading).cast("int")}

@@ -1,6 +1,7 @@
 """Sentiment through the course of books. Stop words stay, and lexicon entries match exactly as stored.
 
 A trajectory scores blocks of ``block_lines`` lines, numbered by ``index``. Blocks without a match are absent.
+Jobs cover all books unless ``books`` names some.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiloom.functions.numeric import DECIMALS, pearson
-from lexiloom.operators.lines import SECTION_LINES, ngrams_across_lines, number_lines, section_of
+from lexiloom.operators.lines import SECTION_LINES, ngrams_across_lines, number_lines, only_books, section_of
 from lexiloom.operators.ranking import number_rows
 from lexiloom.operators.sentiment import (
     AFINN,
@@ -30,29 +31,37 @@ from lexiloom.plans.common import read_book_words, read_lexicons
 from lexiloom.sources.inputs import read_input
 
 
-def lexicon_comparison(spark: SparkSession, data_dir: str, *, block_lines: int = SECTION_LINES) -> DataFrame:
+def lexicon_comparison(
+    spark: SparkSession, data_dir: str, *, books: Sequence[str] = (), block_lines: int = SECTION_LINES
+) -> DataFrame:
     """Trace sentiment through every book under three lexicons, side by side.
 
     AFINN sums scores and has no counts; the other two count positive and negative words.
     """
-    blocks = _score_blocks(spark, data_dir, [AFINN, BING, NRC], block_lines).where(F.col("matched") > 0)
+    blocks = _score_blocks(spark, data_dir, [AFINN, BING, NRC], books, block_lines).where(F.col("matched") > 0)
     counts = [F.when(F.col("method") != AFINN, F.col(name)).alias(name) for name in POLARITIES]
     return blocks.select("book", "method", "index", *counts, "sentiment")
 
 
-def afinn_trajectory(spark: SparkSession, data_dir: str, *, block_lines: int = SECTION_LINES) -> DataFrame:
+def afinn_trajectory(
+    spark: SparkSession, data_dir: str, *, books: Sequence[str] = (), block_lines: int = SECTION_LINES
+) -> DataFrame:
     """Trace the summed word score through every book. Needs only the scored lexicon."""
-    blocks = _score_blocks(spark, data_dir, [AFINN], block_lines).where(F.col("matched") > 0)
+    blocks = _score_blocks(spark, data_dir, [AFINN], books, block_lines).where(F.col("matched") > 0)
     return blocks.select("book", "method", "index", "sentiment")
 
 
-def net_sentiment_trajectory(spark: SparkSession, data_dir: str, *, block_lines: int = SECTION_LINES) -> DataFrame:
+def net_sentiment_trajectory(
+    spark: SparkSession, data_dir: str, *, books: Sequence[str] = (), block_lines: int = SECTION_LINES
+) -> DataFrame:
     """Trace positive minus negative words through every book. Needs only the two labelled lexicons."""
-    blocks = _score_blocks(spark, data_dir, [BING, NRC], block_lines).where(F.col("matched") > 0)
+    blocks = _score_blocks(spark, data_dir, [BING, NRC], books, block_lines).where(F.col("matched") > 0)
     return blocks.select("book", "method", "index", *POLARITIES, "sentiment")
 
 
-def trajectory_agreement(spark: SparkSession, data_dir: str, *, block_lines: int = SECTION_LINES) -> DataFrame:
+def trajectory_agreement(
+    spark: SparkSession, data_dir: str, *, books: Sequence[str] = (), block_lines: int = SECTION_LINES
+) -> DataFrame:
     """Measure for every book how well each two lexicons' trajectories agree, over the blocks both score."""
     methods = sorted([AFINN, BING, NRC])
     score = F.when(F.col("matched") > 0, F.col("sentiment"))
@@ -63,7 +72,7 @@ def trajectory_agreement(spark: SparkSession, data_dir: str, *, block_lines: int
 
     pairs = F.array(*[pair(*both) for both in combinations(methods, 2)])
     return (
-        _score_blocks(spark, data_dir, methods, block_lines)
+        _score_blocks(spark, data_dir, methods, books, block_lines)
         .groupBy("book", "index")
         .agg(pairs.alias("pairs"))
         .select("book", F.inline("pairs"))
@@ -72,9 +81,10 @@ def trajectory_agreement(spark: SparkSession, data_dir: str, *, block_lines: int
     )
 
 
-def book_sentiment_words(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+def book_sentiment_words(spark: SparkSession, data_dir: str, *, books: Sequence[str] = (), top: int = 10) -> DataFrame:
     """List every book's most common positive and negative words, with ties and in chart order."""
-    matches = count_matches(read_book_words(spark, data_dir), read_input(spark, data_dir, "bing"), ["book"])
+    tokens = only_books(read_book_words(spark, data_dir), books)
+    matches = count_matches(tokens, read_input(spark, data_dir, "bing"), ["book"])
     return leading_words(matches, top, ["book"])
 
 
@@ -111,7 +121,9 @@ def negation_contribution(
     return leaders.select("word1", "word2", "value", "n", "contribution", is_positive, "rank", level.alias("level"))
 
 
-def _score_blocks(spark: SparkSession, data_dir: str, methods: Sequence[str], block_lines: int) -> DataFrame:
-    lines = number_lines(read_input(spark, data_dir, "book_lines"))
+def _score_blocks(
+    spark: SparkSession, data_dir: str, methods: Sequence[str], books: Sequence[str], block_lines: int
+) -> DataFrame:
+    lines = number_lines(only_books(read_input(spark, data_dir, "book_lines"), books))
     blocks = lines.withColumn("index", section_of("linenumber", block_lines))
     return score_by_method(blocks, read_lexicons(spark, data_dir, methods), ["book", "index"])

@@ -1,4 +1,4 @@
-"""Which words of a book appear in the same passages.
+"""Which words of a book appear in the same passages. Jobs cover all books unless ``books`` names some.
 
 Each book is cut into sections of ``section_lines`` lines. The first, which holds the front matter, is
 skipped, and so are stop words and words seen fewer than ``min_count`` times. ``correlation`` is the phi
@@ -15,7 +15,7 @@ from lexiloom.functions.numeric import comparable
 from lexiloom.graphs.components import connected_components
 from lexiloom.graphs.vertices import vertices
 from lexiloom.operators.cooccurrence import both_orders, section_correlations, seed_correlations
-from lexiloom.operators.lines import SECTION_LINES, number_lines, section_of
+from lexiloom.operators.lines import SECTION_LINES, number_lines, only_books, section_of
 from lexiloom.operators.ranking import top_with_ties, with_levels
 from lexiloom.operators.tokens import drop_stop_words, tokenize
 from lexiloom.runtime.scratch import output_location
@@ -26,9 +26,11 @@ MIN_COUNT = 10
 MIN_SHARE = 0.001
 
 
-def section_words(spark: SparkSession, data_dir: str, *, section_lines: int = SECTION_LINES) -> DataFrame:
+def section_words(
+    spark: SparkSession, data_dir: str, *, books: Sequence[str] = (), section_lines: int = SECTION_LINES
+) -> DataFrame:
     """Give every word occurrence, other than stop words, with the section of its book that it falls in."""
-    lines = number_lines(read_input(spark, data_dir, "book_lines"))
+    lines = number_lines(only_books(read_input(spark, data_dir, "book_lines"), books))
     sections = lines.select("book", section_of("linenumber", section_lines).alias("section"), "text")
     tokens = tokenize(sections.where(F.col("section") > 0)).drop("pos")
     return drop_stop_words(tokens, read_input(spark, data_dir, "stop_words"))
@@ -38,12 +40,13 @@ def word_correlations(
     spark: SparkSession,
     data_dir: str,
     *,
+    books: Sequence[str] = (),
     section_lines: int = SECTION_LINES,
     min_count: int = MIN_COUNT,
     min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """Correlate every ordered pair of a book's frequent words, including those that never meet."""
-    tokens = section_words(spark, data_dir, section_lines=section_lines)
+    tokens = section_words(spark, data_dir, books=books, section_lines=section_lines)
     return both_orders(section_correlations(tokens, min_count, min_share))
 
 
@@ -52,11 +55,13 @@ def correlated_with(
     data_dir: str,
     *,
     word: str = "jane",
+    books: Sequence[str] = (),
     section_lines: int = SECTION_LINES,
     min_count: int = MIN_COUNT,
 ) -> DataFrame:
     """Look up how one word correlates with every other recurring word, in each book where it recurs."""
-    return seed_correlations(section_words(spark, data_dir, section_lines=section_lines), [word], min_count)
+    tokens = section_words(spark, data_dir, books=books, section_lines=section_lines)
+    return seed_correlations(tokens, [word], min_count)
 
 
 def top_correlates(
@@ -65,12 +70,13 @@ def top_correlates(
     *,
     words: Sequence[str] = ("jane", "letter", "garden"),
     top: int = 6,
+    books: Sequence[str] = (),
     section_lines: int = SECTION_LINES,
     min_count: int = MIN_COUNT,
 ) -> DataFrame:
     """List the words most correlated with each chosen word in each book, with ties and in chart order."""
-    pairs = seed_correlations(section_words(spark, data_dir, section_lines=section_lines), words, min_count)
-    defined = pairs.where(F.col("correlation").isNotNull())
+    tokens = section_words(spark, data_dir, books=books, section_lines=section_lines)
+    defined = seed_correlations(tokens, words, min_count).where(F.col("correlation").isNotNull())
     closest = top_with_ties(defined, top, comparable("correlation"), ["book", "item1"])
     return with_levels(closest, "item2", F.avg("correlation"), ["book"])
 
@@ -81,6 +87,7 @@ def correlation_network(
     output_dir: str | None = None,
     *,
     cutoff: float = 0.15,
+    books: Sequence[str] = (),
     section_lines: int = SECTION_LINES,
     min_count: int = MIN_COUNT,
     min_share: float = MIN_SHARE,
@@ -90,8 +97,9 @@ def correlation_network(
     Writes ``correlation_edges`` and ``correlation_vertices``.
     """
     output = output_location(spark, output_dir)
-    pairs = both_orders(_pairs_above(spark, data_dir, cutoff, section_lines, min_count, min_share))
-    edges = Table(output / "correlation_edges").replace(pairs.toDF("book", "src", "dst", "correlation"))
+    tokens = section_words(spark, data_dir, books=books, section_lines=section_lines)
+    pairs = section_correlations(tokens, min_count, min_share).where(comparable("correlation") > cutoff)
+    edges = Table(output / "correlation_edges").replace(_as_edges(both_orders(pairs)))
     Table(output / "correlation_vertices").replace(vertices(edges, ["book"]))
     return edges
 
@@ -101,18 +109,17 @@ def correlation_clusters(
     data_dir: str,
     *,
     cutoff: float = 0.5,
+    books: Sequence[str] = (),
     section_lines: int = SECTION_LINES,
     min_count: int = MIN_COUNT,
     min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """Group each book's strongly correlated words into clusters that show its subjects."""
-    pairs = _pairs_above(spark, data_dir, cutoff, section_lines, min_count, min_share)
-    clusters = connected_components(pairs.toDF("book", "src", "dst", "correlation"), ["book"])
-    return clusters.toDF("book", "word", "cluster", "size")
+    tokens = section_words(spark, data_dir, books=books, section_lines=section_lines)
+    pairs = section_correlations(tokens, min_count, min_share).where(comparable("correlation") > cutoff)
+    clusters = connected_components(_as_edges(pairs), ["book"])
+    return clusters.withColumnsRenamed({"name": "word", "component": "cluster"})
 
 
-def _pairs_above(
-    spark: SparkSession, data_dir: str, cutoff: float, section_lines: int, min_count: int, min_share: float
-) -> DataFrame:
-    tokens = section_words(spark, data_dir, section_lines=section_lines)
-    return section_correlations(tokens, min_count, min_share).where(comparable("correlation") > cutoff)
+def _as_edges(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumnsRenamed({"item1": "src", "item2": "dst"})

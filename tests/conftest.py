@@ -56,3 +56,9 @@ def data_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def folder(request):
+    """The sample tables, then the awkward ones."""
+    return request.getfixturevalue(request.param)

@@ -41,9 +41,9 @@ def test_components_keep_groups_apart(spark):
     assert rows_of(connected_components(edges, ["book"])) == expected
 
 
-def test_pagerank_of_the_sample_network(spark, data_dir):
-    expected = brute_force.pagerank(sql_rows(BIGRAM_NETWORK_SQL, data_dir))
-    scores = dict(bigram_pagerank(spark, data_dir).collect())
+def test_pagerank_of_the_bigram_network(spark, folder):
+    expected = brute_force.pagerank(sql_rows(BIGRAM_NETWORK_SQL, folder))
+    scores = dict(bigram_pagerank(spark, folder).collect())
     assert scores == pytest.approx(expected, rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)
 
@@ -55,8 +55,8 @@ def test_pagerank_with_loops_cycles_dead_ends_and_a_hub(spark):
     assert dict(pagerank(frame(spark, EDGES, edges)).collect()) == pytest.approx(brute_force.pagerank(edges), rel=1e-3)
 
 
-def test_communities_of_the_sample_network(spark, data_dir):
-    assert_good_communities(sql_rows(BIGRAM_NETWORK_SQL, data_dir), dict(word_communities(spark, data_dir).collect()))
+def test_communities_of_the_bigram_network(spark, folder):
+    assert_good_communities(sql_rows(BIGRAM_NETWORK_SQL, folder), dict(word_communities(spark, folder).collect()))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from lexiloom.models.segments import find_segments
 from lexiloom.plans.audience import author_segments, post_themes, predict_topics, topic_classifier
@@ -28,17 +29,15 @@ SELECT screen_name, word FROM unique_posts JOIN clean_words USING (id) WHERE NOT
 """
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_the_classifier_is_naive_bayes(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_the_classifier_is_naive_bayes(spark, folder):
     training, held_out = [], {}
-    for post_id, topic, text, is_earlier in sql_rows(EXAMPLES_SQL, data_dir):
+    for post_id, topic, text, is_earlier in sql_rows(EXAMPLES_SQL, folder):
         words = brute_force.words(regex.sub(r"#[\p{L}\p{N}_]+", " ", text))
         if is_earlier:
             training.append((topic, words))
         else:
             held_out[post_id, topic] = words
-    rows = topic_classifier(spark, data_dir).collect()
+    rows = topic_classifier(spark, folder).collect()
     expected = dict(zip(held_out, brute_force.naive_bayes(training, held_out.values())))
     assert expected and {(row.id, row.topic): row.predicted for row in rows} == expected
     assert all(1 / 3 - 1e-9 <= row.confidence <= 1 for row in rows)
@@ -59,9 +58,9 @@ def test_without_training_posts_nothing_is_predicted(spark, tmp_path):
     assert topic_classifier(spark, add_inputs(tmp_path, posts=[post(1, "whey #protein", "2020-01-01")])).isEmpty()
 
 
-def test_segments_are_stable_and_about_as_tight_as_many_restarts(spark, data_dir, tmp_path):
-    members = author_segments(spark, data_dir, tmp_path).toArrow().to_pandas().set_index("screen_name").sort_index()
-    tokens = run_sql(AUTHOR_WORDS_SQL, data_dir).to_pandas()
+def test_segments_are_stable_and_about_as_tight_as_many_restarts(spark, folder, tmp_path):
+    members = author_segments(spark, folder, tmp_path).toArrow().to_pandas().set_index("screen_name").sort_index()
+    tokens = run_sql(AUTHOR_WORDS_SQL, folder).to_pandas()
     counts = tokens.value_counts().unstack(fill_value=0).sort_index()
     assert members.tokens.to_dict() == counts.sum(axis=1).to_dict()
 
@@ -95,6 +94,12 @@ def test_fewer_different_authors_than_segments(spark, tmp_path, authors):
     assert rows_of(members) == [(name, 1, 0, 0.0) for name in authors if name]
 
 
+def test_every_post_with_a_clean_word_gets_a_mix_of_themes(spark, odd_dir):
+    totals = post_themes(spark, odd_dir).groupBy("topic", "id").agg(F.count("*"), F.sum("weight"))
+    posts = sql_rows(f"WITH {POST_STEPS} SELECT DISTINCT topic, id FROM topic_words ORDER BY ALL", odd_dir)
+    assert rows_of(totals) == [(*key, 8, pytest.approx(1)) for key in posts]
+
+
 def test_themes_recover_planted_subjects(spark, tmp_path):
     chance = random.Random(1)
     subjects = [[f"{subject}{number}" for number in range(12)] for subject in ("gym", "soup")]

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lexiloom.functions.text import WORD_PATTERN
 from lexiloom.jobs import JOBS
 from lexiloom.operators.frequency import with_totals
 
@@ -38,7 +37,7 @@ def test_the_text_is_read_once_and_stays_in_the_jvm(spark, odd_dir, configure, c
 
 @pytest.mark.parametrize("name", ["topic_word_proportions", "topic_word_cloud", "term_frequency", "tokenize_ngrams"])
 def test_branches_share_one_tokenization(spark, odd_dir, capsys, name):
-    assert executed_plan(JOBS[name](spark, odd_dir), capsys).count(WORD_PATTERN) == 1
+    assert executed_plan(JOBS[name](spark, odd_dir), capsys).count("Generate posexplode") == 1
 
 
 def test_the_search_pushes_its_date_down_and_limits_before_shuffling(spark, odd_dir, capsys):
@@ -47,6 +46,12 @@ def test_the_search_pushes_its_date_down_and_limits_before_shuffling(spark, odd_
     assert "row_number(), 1000, Partial" in plan
 
 
+def test_choosing_a_book_reaches_every_scan_of_the_corpus(spark, odd_dir, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = executed_plan(JOBS["section_words"](spark, odd_dir, books=["dense"]), capsys)
+    assert plan.count("EqualTo(book,dense)") == plan.count("/book_lines.parquet") == 2
+
+
 def test_a_hot_key_is_split_when_its_total_is_joined_back(spark, configure, capsys):
     configure(
         {

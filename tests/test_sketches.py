@@ -17,11 +17,6 @@ from tests.building import add_inputs
 from tests.comparing import sql_rows
 
 
-@pytest.fixture(params=["data_dir", "odd_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def near(count):
     return pytest.approx(count, rel=0.05, abs=3)
 

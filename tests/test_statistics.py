@@ -14,11 +14,9 @@ from tests.building import add_inputs, frame, post, rows_of
 from tests.comparing import sql_rows
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_topic_correlation_agrees_with_the_formulas(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    shared = sql_rows(TOPIC_DIVERGENCE_SQL, data_dir)
-    results = rows_of(topic_correlation(spark, data_dir))
+def test_topic_correlation_agrees_with_the_formulas(spark, folder):
+    shared = sql_rows(TOPIC_DIVERGENCE_SQL, folder)
+    results = rows_of(topic_correlation(spark, folder))
     assert [row[0] for row in results] == ["protein", "vegetarian"]
     for topic, n, r, t, df, p_value, low, high in results:
         x, y = zip(*(row[2:4] for row in shared if row[0] == topic))

@@ -23,7 +23,7 @@ def about(*values):
 
 
 @pytest.fixture(scope="module")
-def folder(tmp_path_factory):
+def examples(tmp_path_factory):
     return add_inputs(
         tmp_path_factory.mktemp("examples"),
         posts=[post(number, text) for number, text in enumerate(POSTS, 1)],
@@ -33,14 +33,14 @@ def folder(tmp_path_factory):
     )
 
 
-def test_correlation_of_communities(spark, folder):
-    protein, vegetarian = rows_of(topics.topic_correlation(spark, folder))
+def test_correlation_of_communities(spark, examples):
+    protein, vegetarian = rows_of(topics.topic_correlation(spark, examples))
     assert protein == about("protein", 5, -0.412514, -0.784340, 3, 0.490072, -0.949289, 0.738543)
     assert vegetarian == about("vegetarian", 4, 0.984732, 8.0, 2, 0.015268, 0.441243, 0.999695)
 
 
-def test_other_hashtags_and_baseline(spark, folder):
-    shares = topics.topic_word_proportions(spark, folder, hashtags=["#Vegetarian"], baseline="#Protein")
+def test_other_hashtags_and_baseline(spark, examples):
+    shares = topics.topic_word_proportions(spark, examples, hashtags=["#Vegetarian"], baseline="#Protein")
     assert rows_of(shares.where("word IS NULL OR word IN ('love', 'shake', 'bad')")) == [
         ("vegetarian", None, 1 / 11, None),
         ("vegetarian", "love", 1 / 11, 3 / 10),
@@ -48,10 +48,10 @@ def test_other_hashtags_and_baseline(spark, folder):
     ]
 
 
-def test_search_arguments(spark, folder):
-    found = topics.search_posts(spark, folder, hashtags=["protein"], since="2020-02-10", limit=1)
+def test_search_arguments(spark, examples):
+    found = topics.search_posts(spark, examples, hashtags=["protein"], since="2020-02-10", limit=1)
     assert rows_of(found.select("topic", "id", "rank")) == [("protein", "3", 1)]
-    assert topics.search_posts(spark, folder, since="2020-02-11").isEmpty()
+    assert topics.search_posts(spark, examples, since="2020-02-11").isEmpty()
 
 
 @pytest.mark.parametrize("limit", [2, 3])
@@ -63,39 +63,39 @@ def test_the_search_looks_further_back_for_a_quiet_topic(spark, tmp_path, limit)
     assert rows_of(found.select("id")) == [(row["id"],) for row in busy[-limit:] + quiet[-limit:]]
 
 
-def test_sparse_vectors_and_their_vocabulary(spark, folder, tmp_path):
-    vectors = topics.cast_dtm(spark, folder, tmp_path, hashtags=["protein"])
+def test_sparse_vectors_and_their_vocabulary(spark, examples, tmp_path):
+    vectors = topics.cast_dtm(spark, examples, tmp_path, hashtags=["protein"])
     vocabulary = read_table(spark, tmp_path / "vocabulary").select("index", "word")
     assert rows_of(vocabulary) == list(enumerate("burger love plantbased protein shake tofu".split()))
     assert rows_of(vectors)[1] == ("protein", "6", 6, [0, 1, 3, 4], [1, 3, 1, 1])
 
 
-def test_tf_idf_is_not_smoothed(spark, folder):
-    weights = {(row.book, row.word): row.tf_idf for row in keywords.word_tf_idf(spark, folder).collect()}
+def test_tf_idf_is_not_smoothed(spark, examples):
+    weights = {(row.book, row.word): row.tf_idf for row in keywords.word_tf_idf(spark, examples).collect()}
     assert (weights["A", "tofu"], weights["A", "good"], weights["B", "bad"]) == about(0.183102, 0.067578, 0.135155)
     assert weights["B", "not"] == weights["C", "shake"] == 0
 
 
-def test_negation_runs_across_lines_and_keeps_its_sign(spark, folder):
-    result = book_sentiment.negation_contribution(spark, folder, negators=["not"])
+def test_negation_runs_across_lines_and_keeps_its_sign(spark, examples):
+    result = book_sentiment.negation_contribution(spark, examples, negators=["not"])
     assert rows_of(result) == [("not", "bad", -3, 3, -9, False, 1, 1), ("not", "good", 3, 1, 3, True, 2, 2)]
 
 
-def test_a_trajectory_leaves_out_blocks_without_a_match(spark, folder):
-    blocks = book_sentiment.afinn_trajectory(spark, folder, block_lines=2).where("book = 'A'")
+def test_a_trajectory_leaves_out_blocks_without_a_match(spark, examples):
+    blocks = book_sentiment.afinn_trajectory(spark, examples, books=["A"], block_lines=2)
     assert rows_of(blocks.select("index", "sentiment")) == [(1, 0), (2, 3), (3, 3), (4, -3)]
 
 
-def test_words_that_never_meet_are_correlated_too(spark, folder):
-    pairs = correlations.word_correlations(spark, folder, section_lines=2, min_count=2).collect()
+def test_words_that_never_meet_are_correlated_too(spark, examples):
+    pairs = correlations.word_correlations(spark, examples, section_lines=2, min_count=2).collect()
     found = {(row.item1, row.item2): row.correlation for row in pairs}
     assert len(found) == 12
     assert (found["bad", "burger"], found["burger", "bad"], found["good", "tofu"]) == about(-1, -1, 0.577350)
 
 
-def test_networks_store_their_vertices(spark, folder, tmp_path):
-    correlations.correlation_network(spark, folder, tmp_path, cutoff=0.5, section_lines=2, min_count=2)
-    networks.bigram_network(spark, folder, tmp_path, above=1)
+def test_networks_store_their_vertices(spark, examples, tmp_path):
+    correlations.correlation_network(spark, examples, tmp_path, cutoff=0.5, section_lines=2, min_count=2)
+    networks.bigram_network(spark, examples, tmp_path, above=1)
     correlated = read_table(spark, tmp_path / "correlation_vertices")
     assert rows_of(correlated) == [("A", "burger"), ("A", "good"), ("A", "tofu")]
     assert rows_of(read_table(spark, tmp_path / "bigram_vertices")) == [("good",), ("tofu",)]
