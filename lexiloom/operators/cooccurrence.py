@@ -63,34 +63,33 @@ def _presence(tokens: DataFrame, min_count: int, min_share: float) -> DataFrame:
     ``holders`` counts the word's sections in the whole book, and ``sections`` those with any kept word.
     ``is_long`` tells whether the book has more than one stripe.
     """
+    kept = materialize(_keep_frequent(materialize(_stripe_masks(tokens)), min_count, min_share))
+    covered = kept.groupBy("book", "stripe").agg(_bits([F.bit_or(mask) for mask in _MASKS]).alias("covered"))
+    words = kept.groupBy("book", "word").agg(F.sum(_bits(_MASKS)).alias("holders"), F.min("stripe").alias("debut"))
+    # Every word gets a row in stripe 0, blank if need be, so that words that never meet are paired too.
+    blanks = words.where(F.col("debut") != 0).select("book", "word")
+    rows = kept.unionByName(blanks, allowMissingColumns=True).fillna(0)
+    counted = attach(rows, words.drop("debut"), ["book", "word"])
+    book_figures = {"sections": F.sum("covered"), "is_long": F.some(F.col("stripe") != 0)}
+    return materialize(with_summary(counted, covered, ["book"], **book_figures))
+
+
+def _stripe_masks(tokens: DataFrame) -> DataFrame:
     section = F.col("section")
     place = F.floor(F.pmod(section, F.lit(_STRIPE_SECTIONS)) / _MASK_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(section, F.lit(_MASK_BITS)).cast("int"))
-    striped = tokens.groupBy("book", "word", F.floor(section / _STRIPE_SECTIONS).alias("stripe")).agg(
+    return tokens.groupBy("book", "word", F.floor(section / _STRIPE_SECTIONS).alias("stripe")).agg(
         F.count("*").alias("n"),
         *[F.bit_or(F.when(place == index, bit).otherwise(0)).alias(mask) for index, mask in enumerate(_MASKS)],
     )
-    striped = materialize(striped)
 
-    share = Fraction(str(min_share))
-    recurring = (
-        striped.groupBy("book", "word")
-        .agg(F.sum("n").alias("n"), F.sum(_bits(_MASKS)).alias("holders"), F.min("stripe").alias("debut"))
-        .where(F.col("n") >= min_count)
-    )
-    if share:
-        with_total = with_summary(recurring, striped, ["book"], total=F.sum("n"))
-        recurring = with_total.where(F.col("n") * share.denominator >= F.col("total") * share.numerator)
-    recurring = recurring.select("book", "word", "holders", "debut")
-    kept = materialize(attach(striped, recurring, ["book", "word"], "inner"))
 
-    covered = kept.groupBy("book", "stripe").agg(_bits([F.bit_or(mask) for mask in _MASKS]).alias("covered"))
-    # Every word gets a row in stripe 0, blank if need be, so that words that never meet are paired too.
-    blanks = kept.where((F.col("stripe") == F.col("debut")) & (F.col("debut") != 0)).withColumns(
-        {name: F.lit(0).cast("bigint") for name in ["stripe", *_MASKS]}
-    )
-    is_long = F.some(F.col("stripe") != 0)
-    return with_summary(kept.unionByName(blanks), covered, ["book"], sections=F.sum("covered"), is_long=is_long)
+def _keep_frequent(striped: DataFrame, min_count: int, min_share: float) -> DataFrame:
+    frequent = striped.groupBy("book", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    if share := Fraction(str(min_share)):
+        with_total = with_summary(frequent, striped, ["book"], total=F.sum("n"))
+        frequent = with_total.where(F.col("n") * share.denominator >= F.col("total") * share.numerator)
+    return attach(striped.drop("n"), frequent, ["book", "word"], "left_semi")
 
 
 def _correlate(firsts: DataFrame, seconds: DataFrame, wanted: Column) -> DataFrame:
@@ -131,26 +130,8 @@ def post_correlations(
     """
     if cutoff is not None and cutoff < 0:
         raise ValueError("the cutoff cannot be negative: words that never share a post are not compared")
-    cells = materialize(count_by(tokens, *per, "id", "word"))
-    recurring = (
-        cells.groupBy(*per, "word")
-        .agg(F.sum("n").alias("occurrences"), F.count("*").alias("holders"))
-        .where(F.col("occurrences") >= min_count)
-    )
-    posts = (
-        attach(cells, recurring, [*per, "word"], "inner")
-        .groupBy(*per, "id")
-        .agg(F.sort_array(F.collect_list(F.struct("word", "holders"))).alias("entries"))
-    )
-    # A piece is the end of a post's word list; its first words lead the pairs with all that follow them.
-    starts = F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(_LEADS_PER_ROW)))
-    pieces = materialize(
-        posts.withColumn("start", starts)
-        .groupBy(*per, "start", F.slice("entries", F.col("start"), F.size("entries")).alias("piece"))
-        .agg(F.count("*").alias("copies"))
-    )
+    pieces = materialize(_pieces(materialize(count_by(tokens, *per, "id", "word")), min_count, per))
     pieces = with_summary(pieces, pieces.where(F.col("start") == 1), per, units=F.sum("copies"))
-
     leads = pieces.select("*", F.posexplode(head("piece", _LEADS_PER_ROW)).alias("offset", "first"))
     partners = F.explode(F.slice("piece", F.col("offset") + 2, F.size("piece")))
     met = leads.select(*per, "units", "copies", "first", partners.alias("second")).select(
@@ -174,3 +155,25 @@ def post_correlations(
         .where(qualifies(F.col("posts")))
     )
     return pairs.select(*per, "item1", "item2", "posts", phi("posts", "a", "b", "units").alias("correlation"))
+
+
+def _pieces(cells: DataFrame, min_count: int, per: Sequence[str]) -> DataFrame:
+    """The posts' sorted lists of recurring words from a ``start`` on, each distinct one with its ``copies``.
+
+    The first words of such a ``piece`` lead the pairs with all that follow them.
+    """
+    recurring = (
+        cells.groupBy(*per, "word")
+        .agg(F.sum("n").alias("occurrences"), F.count("*").alias("holders"))
+        .where(F.col("occurrences") >= min_count)
+    )
+    entry = F.when(F.col("holders").isNotNull(), F.struct("word", "holders"))
+    return (
+        attach(cells, recurring, [*per, "word"])
+        .groupBy(*per, "id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .where(F.size("entries") > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(_LEADS_PER_ROW))))
+        .groupBy(*per, "start", F.slice("entries", F.col("start"), F.size("entries")).alias("piece"))
+        .agg(F.count("*").alias("copies"))
+    )

@@ -36,11 +36,6 @@ def unique_posts(posts: DataFrame) -> DataFrame:
     return _one_copy(posts, ["id"])
 
 
-def topics_of_post(hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> Column:
-    """The topics that a post belongs to, in the order of ``hashtags``; none if it predates ``since``."""
-    return F.when(_is_recent(since), _mentioned(hashtags)).otherwise(F.array())
-
-
 def topic_posts(posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> DataFrame:
     """One row per ``topic`` and post in it. Hashtags match whole and in any case; reposts count."""
     return _one_copy(_memberships(posts, hashtags, since), ["topic", "id"])
