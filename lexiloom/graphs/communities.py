@@ -14,7 +14,7 @@ from lexiloom.operators.joins import attach, with_summary
 from lexiloom.runtime.scratch import materialize
 
 # Along a chain of ever heavier edges only the last link can merge. From this pass on, a random half of the
-# communities sits each pass out, which breaks such chains everywhere at once.
+# hosts stays put for their guests, which breaks such chains everywhere at once.
 _FIRST_RANDOM_PASS = 8
 
 
@@ -31,7 +31,8 @@ def modularity_communities(edges: DataFrame, weight: str = "n") -> DataFrame:
         if choices.isEmpty():
             break
         if step >= _FIRST_RANDOM_PASS:
-            choices = choices.where(F.hash("guest", F.lit(step)) > 0)
+            staying = choices.where(F.hash("host", F.lit(step)) > 0).select(F.col("host").alias("guest")).distinct()
+            choices = attach(choices, staying, ["guest"], "left_anti")
         moves = materialize(_accept_guests(choices, volume))
         members = _relabel(members, "group", moves)
         links = _add_up(_relabel(_relabel(links, "src", moves), "dst", moves))

@@ -31,13 +31,13 @@ def tf_idf(counts: DataFrame, document: str, term: str, per: Sequence[str] = ())
     that produced the counts instead of tokenizing the corpus again.
     """
     totals = counts.groupBy(*per, document).agg(F.sum("n").alias("_total"))
+    documents = with_summary(totals, totals, per, _documents=F.count_if(F.col("_total") > 0))
     holders = counts.groupBy(*per, term).agg(F.count_if(F.col("n") > 0).alias("_holders"))
-    rarity = with_summary(holders, totals, per, _documents=F.count_if(F.col("_total") > 0)).select(
-        *per, term, F.log(F.try_divide("_documents", "_holders")).alias("idf")
-    )
-    weighted = attach(attach(counts, rarity, [*per, term]), totals, [*per, document])
-    tf = F.try_divide("n", "_total")
-    return weighted.select(*counts.columns, tf.alias("tf"), "idf", (tf * F.col("idf")).alias("tf_idf"))
+    # Most terms, and nearly all long phrases, are in a single document and need no lookup.
+    shared = holders.where(F.col("_holders") > 1)
+    weighted = attach(attach(counts, shared, [*per, term]), documents, [*per, document])
+    tf, idf = F.try_divide("n", "_total"), F.log(F.col("_documents") / F.coalesce("_holders", F.lit(1)))
+    return weighted.select(*counts.columns, tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tf_idf"))
 
 
 def text_tf_idf(texts: DataFrame, document: str) -> DataFrame:

@@ -67,7 +67,10 @@ def parse_statuses(feed: DataFrame) -> DataFrame:
 
 
 def _is_complete_object(payload: str) -> Column:
-    """``from_json`` ignores whatever follows the first value, so count the values in a wrapping array."""
-    values = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]")))
+    """Check the syntax alone, as parsing fields would pass over errors in them and text after the object.
+
+    Read as objects without fields, the payload and an empty object must make an array of exactly two.
+    """
+    values = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), "array<struct<>>", _STRICT_JSON))
     trimmed = F.btrim(payload, F.lit(" \t\r\n"))
     return F.coalesce((values == 2) & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))

@@ -87,7 +87,8 @@ def stream_post_upserts(
     """
     output = output_location(spark, output_dir)
     table = KeyedTable(output / "posts", ["id"], FRESHNESS)
-    feed = arriving(spark, data_dir, "status_feed")
+    # A batch is often a single file, and parsing costs far more than dealing it out.
+    feed = arriving(spark, data_dir, "status_feed").repartition(spark.sparkContext.defaultParallelism, "delivery_id")
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         with admit_deliveries(batch, output) as deliveries:

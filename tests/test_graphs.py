@@ -67,6 +67,11 @@ def test_communities_find_planted_groups(spark):
     assert found == {f"{group}{i}": f"{group}0" for group in "abc" for i in range(4)}
 
 
+def test_communities_along_a_chain_of_ever_heavier_edges(spark):
+    edges = [(f"v{number}", f"v{number + 1}", 21 + number**2) for number in range(40)]
+    assert_good_communities(edges, dict(modularity_communities(frame(spark, EDGES, edges)).collect()))
+
+
 @pytest.mark.parametrize("algorithm", [connected_components, pagerank, modularity_communities])
 def test_a_graph_without_edges(spark, algorithm):
     assert algorithm(frame(spark, EDGES, [])).isEmpty()

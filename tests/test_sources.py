@@ -40,6 +40,26 @@ def test_unusable_deliveries_keep_their_payload_and_get_a_reason(spark):
     assert {row.payload: row.reason for row in parse(spark, reasons)} == reasons
 
 
+def test_a_damaged_payload_is_accepted_only_if_it_is_still_strict_json(spark):
+    whole = status(text='a "b"', user={"screen_name": "ann", "ids": [1, None]}, retweet_count=10, truncated=False)
+    start = whole.index(', "text"')
+    payloads = [
+        whole[:place] + insert + whole[place + removed :]
+        for place in range(start, len(whole) + 1)
+        for insert in ["", *"\"'\\{}[],:0x\n\t"]
+        for removed in (0, 1)
+    ]
+
+    def is_json(payload):
+        try:
+            return bool(json.loads(payload))
+        except ValueError:
+            return False
+
+    verdicts = [row.reason is None for row in parse(spark, payloads)]
+    assert [payload for payload, verdict in zip(payloads, verdicts) if verdict != is_json(payload)] == []
+
+
 def test_a_field_of_the_wrong_type_spoils_nothing_else(spark):
     wrong = {"retweet_count": "100+", "user": "ann", "coordinates": {"coordinates": ["x", {}]}, "truncated": {"a": []}}
     payloads = [status(**{name: value}, text="kept", favorite_count=3) for name, value in wrong.items()]
