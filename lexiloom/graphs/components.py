@@ -27,10 +27,10 @@ def connected_components(edges: DataFrame, per: Sequence[str] = ()) -> DataFrame
     """
     ends = edges.select(*per, F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent"))
     # Bringing a group's edges together finishes every graph that fits a task at once; Spark splits the others.
-    links = _contract(ends.hint("rebalance", *(per or ["node"])), per)
+    links = _to_stars(ends.hint("rebalance", *(per or ["node"])), per)
     while not _is_stars(links, per):
         # A node now has at most one link from each task, so no key is hot.
-        links = _contract(_skip_to_grandparents(links, per).repartition(*per, "node"), per)
+        links = _to_stars(_skip_to_grandparents(links, per).repartition(*per, "node"), per)
 
     stars = links.toDF(*per, "src", "dst").withColumn("component", F.col("dst"))
     members = vertices(stars, [*per, "component"])
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, per: Sequence[str] = ()) -> DataFrame
     return sized.select(*per, "name", "component", "size")
 
 
-def _contract(links: DataFrame, per: Sequence[str]) -> DataFrame:
+def _to_stars(links: DataFrame, per: Sequence[str]) -> DataFrame:
     """Replace each partition's links by stars that connect the same vertices."""
     return materialize(links.mapInArrow(_star_builder(list(per)), links.schema))
 

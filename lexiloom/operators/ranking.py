@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiloom.functions.numeric import comparable
-from lexiloom.operators.joins import attach
+from lexiloom.operators.joins import attach, with_summary
 from lexiloom.runtime.scratch import materialize
 
 _SALTED_ABOVE = 100
@@ -21,7 +21,7 @@ def latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame
 
 
 def top_rows(rows: DataFrame, k: int, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows of each group with their ``rank`` from 1. ``order`` must leave no ties.
+    """The first ``k`` rows of each group with their ``rank`` from 1. Ties in ``order`` fall either way.
 
     Spark applies the limit in every task before the shuffle, so a group's last task receives at most
     ``k`` rows from each. For a large ``k`` even that adds up, so batches of tasks pool their rows first.
@@ -30,22 +30,27 @@ def top_rows(rows: DataFrame, k: int, order: Sequence[Column | str], per: Sequen
         rows = rows.orderBy(*order).limit(k)
     elif k > _SALTED_ABOVE:
         salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        rows = _first_rows(salted, k, order, [*per, "_salt"]).drop("_salt")
-    return _first_rows(rows, k, order, per)
+        rows = _up_to(salted, k, F.row_number(), order, [*per, "_salt"]).select(*rows.columns)
+    return _up_to(rows, k, F.row_number(), order, per).withColumnRenamed("_rank", "rank")
 
 
-def _first_rows(rows: DataFrame, k: int, order: Sequence[Column | str], per: Sequence[str]) -> DataFrame:
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
-    return ranked.where(F.col("rank") <= k)
+def top_with_ties(rows: DataFrame, k: int, score: Column, per: Sequence[str], small_groups: bool = False) -> DataFrame:
+    """The rows with a score that fewer than ``k`` of their group exceed, so that ties at the cut all stay.
 
+    There may be any number of those, so a group never meets in one task: each task's own leaders are stored
+    and compared with the group's k-th score. Set ``small_groups`` to save that where groups have a known bound.
+    """
+    scored, order = rows.withColumn("_score", score).where(F.col("_score").isNotNull()), [F.desc("_score")]
+    if small_groups:
+        return _up_to(scored, k, F.rank(), order, per).select(*rows.columns)
+    by_task = scored.withColumn("_task", F.spark_partition_id())
+    leaders = materialize(_up_to(by_task, k, F.rank(), order, [*per, "_task"]).select(*scored.columns))
+    with_cut = with_summary(leaders, top_rows(leaders, k, order, per), per, _cut=F.min("_score"))
+    return with_cut.where(F.col("_score") >= F.col("_cut")).select(*rows.columns)
 
-def top_with_ties(rows: DataFrame, k: int, score: Column, per: Sequence[str]) -> DataFrame:
-    """The rows that fewer than ``k`` of their group outscore, so that ties at the cut all stay.
 
-    As in ``top_rows``, only each task's own leaders are shuffled.
-    """
-    ranked = rows.withColumn("_rank", F.rank().over(Window.partitionBy(*per).orderBy(score.desc())))
-    return ranked.where(F.col("_rank") <= k).drop("_rank")
+def _up_to(rows: DataFrame, k: int, ranking: Column, order: Sequence[Column | str], per: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_rank", ranking.over(Window.partitionBy(*per).orderBy(*order))).where(F.col("_rank") <= k)
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:

@@ -133,8 +133,8 @@ def count_negated(
 
 def leading_words(matches: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:
     """From ``count_matches``, the top ``k`` words of each sentiment with ties, and their chart ``level``."""
-    leaders = top_with_ties(matches, k, F.col("n"), [*per, "sentiment"])
     # A group holds no more rows than the lexicon.
+    leaders = top_with_ties(matches, k, F.col("n"), [*per, "sentiment"], small_groups=True)
     level = F.dense_rank().over(Window.partitionBy(*per).orderBy("n", "word"))
     return leaders.select(*per, "sentiment", "word", "n", level.alias("level"))
 

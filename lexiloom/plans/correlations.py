@@ -76,8 +76,8 @@ def top_correlates(
 ) -> DataFrame:
     """List the words most correlated with each chosen word in each book, with ties and in chart order."""
     tokens = section_words(spark, data_dir, books=books, section_lines=section_lines)
-    defined = seed_correlations(tokens, words, min_count).where(F.col("correlation").isNotNull())
-    closest = top_with_ties(defined, top, comparable("correlation"), ["book", "item1"])
+    pairs = seed_correlations(tokens, words, min_count)
+    closest = top_with_ties(pairs, top, comparable("correlation"), ["book", "item1"])
     return with_levels(closest, "item2", F.avg("correlation"), ["book"])
 
 

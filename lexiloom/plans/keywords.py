@@ -44,4 +44,5 @@ def refresh_tf_idf(spark: SparkSession, data_dir: str, output_dir: str | None =
 def document_keywords(spark: SparkSession, data_dir: str, *, top: int = 15) -> DataFrame:
     """Find the most characteristic words of every document in a general text table, with ties."""
     weights = text_tf_idf(read_spread(spark, data_dir, "documents", "doc_id"), "doc_id")
-    return top_with_ties(weights, top, comparable("tf_idf"), ["doc_id"])
+    # All words of a document came from one row.
+    return top_with_ties(weights, top, comparable("tf_idf"), ["doc_id"], small_groups=True)

@@ -36,9 +36,17 @@ def test_top_rows(spark, scores, k, per):
     assert dict(top.select("player", "rank").collect()) == expected
 
 
-def test_ties_at_the_cut_all_stay(spark):
-    rows = frame(spark, SCHEMA, [("a", 1, 9), ("a", 2, 5), ("a", 3, 5), ("a", 4, 4), ("b", 5, 1)])
-    assert [row[1] for row in rows_of(top_with_ties(rows, 2, F.col("score"), ["team"]))] == [1, 2, 3, 5]
+@pytest.mark.parametrize("small_groups", [False, True])
+@pytest.mark.parametrize("k", [1, 30, 200])
+def test_ties_at_the_cut_all_stay(spark, scores, k, small_groups):
+    rows = frame(spark, SCHEMA, [*scores, ("unscored", -1, None)]).repartition(5)
+    expected = {
+        player
+        for team, player, score in scores
+        if sum(other[0] == team and other[2] > score for other in scores) < k
+    }
+    top = top_with_ties(rows, k, F.col("score"), ["team"], small_groups)
+    assert sorted(row.player for row in top.collect()) == sorted(expected)
 
 
 def test_a_label_has_one_level(spark):
