@@ -65,6 +65,10 @@ class Location:
         self._store.mkdirs(self._path)
         self._store.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove this folder. Only for one that this run has made under a name of its own choosing."""
+        self._store.delete(self._path, True)
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

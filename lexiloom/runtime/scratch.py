@@ -2,22 +2,26 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiloom.runtime.filesystem import Location
+from lexiloom.runtime.session import configured
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folder that each application has made for itself in each shared folder.
 _run_folders: dict[tuple[str, str], str] = {}
+# Where each result of ``materialize`` lies.
+_stored: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
     return f"file://{tempfile.gettempdir()}"
@@ -43,9 +47,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a stored table, which cuts their lineage.
 
     Unlike a checkpoint, the table is columnar and has a true size. Later steps read only the columns
-    they need, and Spark broadcasts the table only if it really is small.
+    they need, and Spark broadcasts the table only if it really is small. The shuffle files that went
+    into it are freed at once.
     """
     spark = rows.sparkSession
-    uri = scratch_location(spark).uri
-    rows.write.parquet(uri)
-    return spark.read.schema(rows.schema).parquet(uri)
+    location = scratch_location(spark)
+    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(location.uri)
+    table = spark.read.schema(rows.schema).parquet(location.uri)
+    _stored[table] = location
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned. Nothing may read them afterwards."""
+    for table in tables:
+        _stored.pop(table).remove()

@@ -53,16 +53,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, *together: Column | str) -> DataFrame:
-    """Read a table whose rows are costly to parse so that every core gets some of them.
+    """Read a table whose rows are costly to parse so that every core gets some of them."""
+    return spread(read_input(spark, data_dir, name), input_location(spark, data_dir, name), *together)
+
+
+def spread(rows: DataFrame, location: Location, *together: Column | str) -> DataFrame:
+    """Give every core some of the ``rows`` that were read from ``location``.
 
     A single file with fewer row groups than there are cores would leave some idle, so its rows are dealt
     out first, those that agree on ``together`` to the same task. Anything else stays as Spark splits it.
     """
-    rows = read_input(spark, data_dir, name)
-    location = input_location(spark, data_dir, name)
     if not location.is_file():
         return rows
-    tasks = min(spark.sparkContext.defaultParallelism, location.size() // _BYTES_WORTH_A_TASK)
+    tasks = min(location.spark.sparkContext.defaultParallelism, location.size() // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks, *together) if tasks > 1 and location.row_groups() < tasks else rows
 
 
