@@ -2,45 +2,74 @@
 
 Edges are rewritten as links from a ``node`` to a smaller ``parent`` until every component is a star around
 its smallest name. The two alternating steps follow Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014), with the first applied to a whole partition at a time, which saves most of the passes.
+Beyond" (2014), with the first applied to a large chunk of links at a time, which saves most of the passes.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.graphs.vertices import vertices
 from lexiloom.operators.joins import attach, with_summary
-from lexiloom.runtime.scratch import materialize
+from lexiloom.runtime.scratch import materialize, release
+
+LINKS_IN_MEMORY = 500_000
 
 Batches = Iterator[pa.RecordBatch]
 
+# Task code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def connected_components(edges: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Each vertex's ``name``, its ``component`` (the smallest name in it) and that component's ``size``.
 
-    Direction is ignored. Each group ``per`` is a graph of its own.
-    """
-    ends = edges.select(*per, F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent"))
-    # Bringing a group's edges together finishes every graph that fits a task at once; Spark splits the others.
-    links = _to_stars(ends.hint("rebalance", *(per or ["node"])), per)
-    while not _is_stars(links, per):
-        # A node now has at most one link from each task, so no key is hot.
-        links = _to_stars(_skip_to_grandparents(links, per).repartition(*per, "node"), per)
-
-    stars = links.toDF(*per, "src", "dst").withColumn("component", F.col("dst"))
-    members = vertices(stars, [*per, "component"])
+def connected_components(edges: DataFrame, per: Sequence[str] = (), chunk: int = LINKS_IN_MEMORY) -> DataFrame:
+    """Each vertex's ``name``, its ``component`` (the smallest name in it) and that component's ``size``."""
+    members = label_components(edges, per, chunk)
     sized = with_summary(members, members, [*per, "component"], size=F.count("*"))
     return sized.select(*per, "name", "component", "size")
 
 
-def _to_stars(links: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Replace each partition's links by stars that connect the same vertices."""
-    return materialize(links.mapInArrow(_star_builder(list(per)), links.schema))
+def label_components(edges: DataFrame, per: Sequence[str] = (), chunk: int = LINKS_IN_MEMORY) -> DataFrame:
+    """Each vertex's ``name`` and ``component``, the smallest name that the edges ``src``, ``dst`` connect it to.
+
+    Direction is ignored. Each group ``per`` is a graph of its own. A task holds about ``chunk`` links at a time,
+    and a component takes no part in the passes after the one that finishes it.
+    """
+    ends = edges.select(*per, F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent"))
+    # Bringing a group's edges together finishes every graph that fits a chunk at once; Spark splits the others.
+    links, finished = _to_stars(ends.hint("rebalance", *(per or ["node"])), per, chunk), []
+    while not (open_stars := materialize(_open_stars(links, per))).isEmpty():
+        finished.append(materialize(attach(links, open_stars, [*per, "parent"], "left_anti")))
+        # A node now has at most one link from each chunk, so no key is hot.
+        shortened = _skip_to_grandparents(attach(links, open_stars, [*per, "parent"], "left_semi"), per)
+        superseded, links = links, _to_stars(shortened.repartition(*per, "node"), per, chunk)
+        release(superseded, open_stars)
+    release(open_stars)
+
+    stars = reduce(DataFrame.unionByName, finished, links).toDF(*per, "src", "dst")
+    return vertices(stars.withColumn("component", F.col("dst")), [*per, "component"]).select(*per, "name", "component")
+
+
+def smallest_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """For each of the numbers below ``count``, the smallest one that the given links connect it to."""
+    roots = np.arange(count)
+    while not np.array_equal(ours := roots[left], theirs := roots[right]):
+        np.minimum.at(roots, np.maximum(ours, theirs), np.minimum(ours, theirs))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots
+
+
+def _to_stars(links: DataFrame, per: Sequence[str], chunk: int) -> DataFrame:
+    """Replace each chunk of links by stars that connect the same vertices."""
+    ordered = links.sortWithinPartitions(*per, "node")
+    return materialize(ordered.mapInArrow(partial(_stars_by_chunk, per=list(per), chunk=chunk), links.schema))
 
 
 def _skip_to_grandparents(links: DataFrame, per: Sequence[str]) -> DataFrame:
@@ -49,44 +78,42 @@ def _skip_to_grandparents(links: DataFrame, per: Sequence[str]) -> DataFrame:
     return extended.select(*per, "node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
-def _is_stars(links: DataFrame, per: Sequence[str]) -> bool:
-    """Whether no vertex that has a parent takes part in any other link."""
-    ends = links.where(F.col("node") != F.col("parent")).select(
-        *per, F.posexplode(F.array("node", "parent")).alias("end", "name")
-    )
-    roles = ends.groupBy(*per, "name").agg(((F.min("end") == 0) & (F.count("*") > 1)).alias("unsettled"))
-    return roles.where("unsettled").isEmpty()
-
-
-def _star_builder(per: list[str]) -> Callable[[Batches], Batches]:
-    """A closure is sent to the executors whole, so they need not have this package installed."""
-
-    def dense_codes(values: pa.ChunkedArray) -> np.ndarray:
-        return pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int64)
-
-    def smallest_connected(nodes: np.ndarray, parents: np.ndarray, count: int) -> np.ndarray:
-        roots = np.arange(count)
-        while not np.array_equal(left := roots[nodes], right := roots[parents]):
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(jumped := roots[roots], roots):
-                roots = jumped
-        return roots
-
-    def build_stars(batches: Batches) -> Batches:
-        filled = [batch for batch in batches if batch.num_rows]
-        if not filled:
-            return
-        links = pa.Table.from_batches(filled)
-        names = pa.chunked_array(links["node"].chunks + links["parent"].chunks)
-        codes = dense_codes(names)
-        for column in per:
-            codes = dense_codes(pa.chunked_array([np.tile(dense_codes(links[column]), 2) << 32 | codes]))
-        _, first_seen, numbers = np.unique(codes, return_index=True, return_inverse=True)
-        roots = smallest_connected(*np.split(numbers, 2), len(first_seen))
-        # A root needs no link of its own, unless it is all there is of its component.
-        linked = (roots != np.arange(len(roots))) | (np.bincount(roots)[roots] == 1)
-        groups = [links[column].take(first_seen[linked] % len(links)) for column in per]
-        stars = [*groups, names.take(first_seen[linked]), names.take(first_seen[roots[linked]])]
-        yield from pa.table(stars, schema=links.schema).to_batches()
-
-    return build_stars
+def _open_stars(links: DataFrame, per: Sequence[str]) -> DataFrame:
+    """The ``parent`` of each star with a vertex that has a parent and also takes part in another link."""
+    ends = links.select(*per, "parent", F.explode(F.array("node", "parent")).alias("name"))
+    roles = ends.groupBy(*per, "name").agg(F.min("parent").alias("smallest"), F.count("*").alias("links"))
+    unsettled = roles.where((F.col("smallest") < F.col("name")) & (F.col("links") > 1)).select(*per, "name")
+    return attach(ends, unsettled, [*per, "name"], "left_semi").select(*per, "parent").distinct()
+
+
+def _stars_by_chunk(batches: Batches, per: list[str], chunk: int) -> Batches:
+    held, rows = [], 0
+    for piece in (batch.slice(start, chunk) for batch in batches for start in range(0, len(batch), chunk)):
+        if rows >= chunk:
+            stars = _stars(pa.Table.from_batches(held), per)
+            # The last node may have more links to come, so its new link joins the next chunk.
+            continues = pc.equal(stars["node"], held[-1]["node"][-1])
+            yield from stars.filter(pc.invert(continues)).to_batches()
+            held, rows = stars.filter(continues).to_batches(), 0
+        held.append(piece)
+        rows += len(piece)
+    if held:
+        yield from _stars(pa.Table.from_batches(held), per).to_batches()
+
+
+def _stars(links: pa.Table, per: list[str]) -> pa.Table:
+    names = pa.chunked_array(links["node"].chunks + links["parent"].chunks)
+    codes = _dense_codes(names)
+    for column in per:
+        codes = _dense_codes(pa.chunked_array([np.tile(_dense_codes(links[column]), 2) << 32 | codes]))
+    _, first_seen, numbers = np.unique(codes, return_index=True, return_inverse=True)
+    roots = smallest_connected(*np.split(numbers, 2), len(first_seen))
+    # A root needs no link of its own, unless it is all there is of its component.
+    linked = (roots != np.arange(len(roots))) | (np.bincount(roots)[roots] == 1)
+    groups = [links[column].take(first_seen[linked] % len(links)) for column in per]
+    stars = [*groups, names.take(first_seen[linked]), names.take(first_seen[roots[linked]])]
+    return pa.table(stars, schema=links.schema)
+
+
+def _dense_codes(values: pa.ChunkedArray) -> np.ndarray:
+    return pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int64)
