@@ -26,7 +26,8 @@ class SkipIndex:
     def __init__(self, sizes: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, percent: int):
         self.sizes, self._percent, self._bounds = sizes, percent, offsets_of(lengths)
         owners = np.repeat(np.arange(len(sizes)), lengths)
-        order = tokens.argsort(kind="stable")
+        positions = expand_ranges(sizes - lengths, sizes)
+        order = np.lexsort((sizes[owners] << 32 | positions, tokens))
         new_list = np.append(True, tokens[order[1:]] != tokens[order[:-1]])
         self._tokens = np.empty(len(tokens), np.int64)
         self._tokens[order] = lists = new_list.cumsum() - 1
@@ -36,8 +37,7 @@ class SkipIndex:
         new_block = new_list | np.append(True, held_sizes[1:] != held_sizes[:-1])
         self._block_starts = np.flatnonzero(new_block)
         self._block_keys = (lists * self._radix + held_sizes)[self._block_starts]
-        positions = held_sizes - (self._bounds[1:][self._holders] - order)
-        self._entry_keys = (new_block.cumsum() - 1) * self._radix + positions
+        self._entry_keys = (new_block.cumsum() - 1) * self._radix + positions[order]
         self._marked = np.zeros(len(self._list_starts), bool)
 
     def tokens_of(self, member: int) -> np.ndarray:
