@@ -1,6 +1,7 @@
 """Token ids of texts, by a ``tokenizers`` vocabulary."""
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,12 @@ class TextEncoder:
         settings = json.loads(definition)
         self._cache = WordCache(self._encode_words) if _splits_at_spaces(settings) else None
 
+        # Added tokens are matched before anything else, so no cut may fall in one or just ahead of one.
+        added = [token["content"].encode() for token in settings["added_tokens"]]
         self._starts_word = np.arange(256) > 0x20
-        self._starts_word[_SPACE_LEADS + [token["content"].encode()[0] for token in settings["added_tokens"]]] = False
+        self._starts_word[_SPACE_LEADS + [content[0] for content in added]] = False
+        self._ends_letters = np.arange(256) < 0x80
+        self._ends_letters[list(b"".join(added))] = False
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -46,7 +51,8 @@ class TextEncoder:
         raw = np.frombuffer(data, np.uint8, bounds[-1])
         is_cut = np.zeros(len(raw) + 1, bool)
         is_letter = (raw | 0x20) - ord("a") < 26
-        is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (raw[1:] < 0x80)
+        after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+        is_cut[after_letters] = self._ends_letters[raw[after_letters]]
         spaces = np.flatnonzero((raw[:-1] == 0x20) | (raw[:-1] == 0x0A))
         is_cut[spaces[self._starts_word[raw[spaces + 1]]]] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -76,7 +82,7 @@ def _splits_at_spaces(settings: dict) -> bool:
     byte_level = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
     decorated = any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
     plain_extras = all(
-        token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+        re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in settings["added_tokens"]
     )
     return byte_level and "merges" in model and not decorated and not settings["normalizer"] and plain_extras
