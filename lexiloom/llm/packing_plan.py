@@ -14,9 +14,9 @@ Pattern = tuple[int, ...]
 
 # The rounds of each solution of the program: the first covers all pieces, the others what rounding left.
 _PRICING_ROUNDS = (20, 10, 8, 8)
-_UPDATES_PER_ROUND = 25
+_MAX_UPDATES, _MAX_HALVINGS = 150, 10
 _FIRST_SHARPNESS, _LAST_SHARPNESS = 20, 3000
-_MOMENTUM = 0.7
+_MOMENTUM = 0.8
 
 
 def plan_sequences(counts: np.ndarray) -> Counter[Pattern]:
@@ -46,24 +46,40 @@ def solve_program(counts: np.ndarray, rounds: int = _PRICING_ROUNDS[0]) -> dict[
     singles = patterns = list(zip(np.flatnonzero(counts).tolist()))
     for number, sharpness in enumerate(np.geomspace(_FIRST_SHARPNESS, _LAST_SHARPNESS, rounds), 1):
         patterns = list({*patterns, *singles, *_dear_patterns(prices, counts, random)})
-        uses = _reweigh(patterns, prices, counts, sharpness, _UPDATES_PER_ROUND * (4 if number == rounds else 1))
+        uses = _reweigh(patterns, prices, counts, sharpness, 0.001 if number == rounds else 0.01)
         patterns = list(compress(patterns, uses))
     return dict(zip(patterns, uses[uses > 0].tolist()))
 
 
-def _reweigh(patterns: list[Pattern], prices: np.ndarray, counts: np.ndarray, sharpness: float, updates: int) -> np.ndarray:
-    """Update ``prices`` in place and return the patterns' uses, with negligible ones as zero."""
-    sizes, present = np.fromiter(map(len, patterns), int), counts > 0
+def _reweigh(
+    patterns: list[Pattern], prices: np.ndarray, counts: np.ndarray, sharpness: float, slack: float
+) -> np.ndarray:
+    """Update ``prices`` in place until demand is met to within ``slack``. Return the uses, negligible ones as zero."""
+    sizes, present, usual = np.fromiter(map(len, patterns), int), counts > 0, _pieces_per_sequence(counts)
     lengths, starts = np.fromiter(chain.from_iterable(patterns), int), sizes.cumsum() - sizes
     scale, change = np.minimum.reduceat(counts[lengths], starts) / sizes**2, np.zeros(len(counts))
-    for _ in range(updates):
-        uses = scale * np.exp(np.clip(sharpness * (np.add.reduceat(prices[lengths], starts) - 1), -20, 300))
+
+    def uses_at(trial: np.ndarray) -> np.ndarray:
+        # Far from the balance the curve goes on as a line, which cannot overflow.
+        exponents = sharpness * (np.add.reduceat(trial[lengths], starts) - 1)
+        return scale * np.exp(exponents.clip(-100, 100)) * np.maximum(exponents - 99, 1)
+
+    uses = uses_at(prices)
+    for _ in range(_MAX_UPDATES):
         cover, crowd = (np.bincount(lengths, x.repeat(sizes), len(counts))[present] for x in (uses, uses * sizes))
+        shortfall = np.log(counts[present] / cover)
+        if np.average(np.abs(shortfall), weights=counts[present]) < slack:
+            break
         # All the pieces of a pattern move at once, so each takes only its share of the step.
-        step = np.log(counts[present] / cover) / np.maximum(crowd / cover, _pieces_per_sequence(counts))
-        change[present] = step + _MOMENTUM * change[present] * (step * change[present] > 0)
-        prices += change / sharpness
-    return uses * (uses > 1e-3 * scale)
+        carried = _MOMENTUM * change[present] * (shortfall * change[present] > 0)
+        change[present] = shortfall / np.maximum(crowd / cover, usual) + carried
+        for _ in range(_MAX_HALVINGS):
+            if (proposed := uses_at(prices + change / sharpness)).sum() - uses.sum() <= counts @ change:
+                prices += change / sharpness
+                uses = proposed
+                break
+            change /= 2
+    return uses * (uses > 1e-3 * scale / usual)
 
 
 def _pieces_per_sequence(counts: np.ndarray) -> float:
@@ -71,29 +87,32 @@ def _pieces_per_sequence(counts: np.ndarray) -> float:
 
 
 def _dear_patterns(prices: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> Iterator[Pattern]:
-    """Patterns that complete every length, alone and with a companion drawn by demand, at the highest price.
+    """Patterns that complete every length, and groups of lengths drawn by demand, at the highest price.
 
-    The dearest filling tends to lean on a few short lengths that soon run out, so the dearest single piece that
-    fits is offered as well, and a filling has at most twice the usual number of pieces.
+    The dearest filling tends to lean on a few short lengths that soon run out, so it may hold only one piece
+    that is far shorter than the average, and the dearest single piece that fits is offered as well.
     """
     capacity, lengths = len(counts) - 1, np.flatnonzero(counts)
     # Of two fillings with one price, that with longer pieces wins.
     values = np.where(counts > 0, prices + 1e-9 * np.arange(capacity + 1) ** 1.5, -np.inf)
-    most_pieces = 2 * _pieces_per_sequence(counts)
+    fillers = np.where(np.arange(capacity + 1) * 3 * _pieces_per_sequence(counts) >= capacity, values, -np.inf)
     best, fillings, single = np.zeros(capacity + 1), [()], [()]
     for room in range(1, capacity + 1):
-        offers = values[1 : room + 1] + best[room - 1 :: -1]
+        offers = fillers[1 : room + 1] + best[room - 1 :: -1]
+        offers[-1] = values[room]
         length = int(offers.argmax()) + 1
-        fillings.append((length, *fillings[room - length]) if offers[length - 1] > 0 else ())
-        best[room] = max(offers[length - 1], 0) if len(fillings[room]) < most_pieces else -np.inf
+        best[room] = max(offers[length - 1], 0)
+        fillings.append((length, *fillings[room - length]) if best[room] else ())
         single.append((room,) if values[room] > sum(values[piece] for piece in single[-1]) else single[-1])
 
-    seeds = random.choice(len(counts), (len(lengths), 3), p=counts / counts.sum()).tolist()
-    for seed in [*zip(lengths.tolist()), *seeds, *(seed[:2] for seed in seeds)]:
-        if (room := capacity - sum(seed)) >= 0:
-            for pattern in ((*seed, *fillings[room]), (*seed, *single[room])):
-                if all(pattern.count(length) <= counts[length] for length in set(pattern)):
-                    yield tuple(sorted(pattern, reverse=True))
+    shape = max(len(lengths), 64), int(1.5 * _pieces_per_sequence(counts)) + 2
+    draws = random.choice(len(counts), shape, p=counts / counts.sum())
+    fitting = zip(draws.tolist(), (draws.cumsum(axis=1) <= capacity).sum(axis=1).tolist())
+    for seed in [*zip(lengths.tolist()), *(draw[:end] for draw, fit in fitting for end in (fit, fit - 1) if end > 1)]:
+        room = capacity - sum(seed)
+        for pattern in ((*seed, *fillings[room]), (*seed, *single[room])):
+            if all(pattern.count(length) <= counts[length] for length in set(pattern)):
+                yield tuple(sorted(pattern, reverse=True))
 
 
 def _round(uses: dict[Pattern, float], left: np.ndarray, plan: Counter[Pattern]) -> None:
