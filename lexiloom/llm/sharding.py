@@ -7,7 +7,6 @@ shard owns its share of the slots to within one, and few slots change hands when
 import heapq
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -21,12 +20,8 @@ SLOTS_PER_SHARD = 100
 MAX_SLOTS = 10_000_019
 _FEWEST_SLOTS = 65_537
 
-
-@dataclass(frozen=True)
-class ShardTable:
-    """``owners[slot]`` is the shard of every key that hashes to that slot."""
-
-    owners: tuple[int, ...]
+# For each slot, the shard of every key that hashes to it.
+ShardTable = tuple[int, ...]
 
 
 def fill_table(shards: int | Mapping[int, float], slots: int | None = None) -> ShardTable:
@@ -53,7 +48,7 @@ def fill_table(shards: int | Mapping[int, float], slots: int | None = None) -> S
             wanted[shard] = (wanted[shard] + stride[shard]) % slots
         owners[wanted[shard]] = shard
         heapq.heapreplace(turns, ((claimed + 1.5) / weights[shard], shard, claimed + 1))
-    return ShardTable(tuple(owners))
+    return tuple(owners)
 
 
 def assign_shards(docs: DataFrame, table: ShardTable, *key: Column | str) -> DataFrame:
@@ -63,8 +58,8 @@ def assign_shards(docs: DataFrame, table: ShardTable, *key: Column | str) -> Dat
     and texts of any length hash like other values, repeated rows share a shard, and no rows give no rows. Other
     columns pass through, except those named like the two results.
     """
-    slots = len(table.owners)
-    lookup = pa.table({"slot": pa.array(range(slots), pa.int32()), "shard": pa.array(table.owners, pa.int32())})
+    slots = len(table)
+    lookup = pa.table({"slot": pa.array(range(slots), pa.int32()), "shard": pa.array(table, pa.int32())})
     slot = F.pmod(F.xxhash64(*(key or ["doc_id", "text"])), F.lit(slots)).cast("int")
     hashed, owners = docs.withColumn("slot", slot).drop("shard"), docs.sparkSession.createDataFrame(lookup)
     return hashed.join(F.broadcast(owners), "slot", "left").select(hashed["*"], "shard")
