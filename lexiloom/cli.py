@@ -2,24 +2,19 @@
 
 import argparse
 import inspect
-import sys
 import typing
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from lexiloom.jobs import JOBS, Job
+from lexiloom.plans.common import read_topic_words
 from lexiloom.runtime.session import build_session
 from lexiloom.sources.formats import FORMATS, write_files
-from lexiloom.sources.inputs import SCHEMAS, InputError, check_inputs, input_location
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, save, file_format, rows = (arguments.pop(name) for name in ("job", "save", "format", "show"))
-    spark = build_session()
-    _warn_about_inputs(spark, arguments["data_dir"])
-    result = JOBS[job](spark, **arguments)
+    result = JOBS[job](build_session(), **arguments)
     if save:
         write_files(result, save, file_format)
     else:
@@ -41,24 +36,24 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _warn_about_inputs(spark: SparkSession, data_dir: str) -> None:
-    """A misnamed column would read as null. It is no error, because the job may not need that column."""
-    try:
-        check_inputs(spark, data_dir, *(name for name in SCHEMAS if input_location(spark, data_dir, name).exists()))
-    except InputError as problems:
-        print(f"warning: {problems}", file=sys.stderr)
-
-
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
         if parameter.name == "output_dir":
-            command.add_argument(flag, required=True, help="folder for the job's tables")
-            continue
-        if kind is bool:
-            parsing = {"action": argparse.BooleanOptionalAction}
-        elif typing.get_origin(kind) is Sequence:
-            parsing = {"type": typing.get_args(kind)[0], "nargs": "+"}
+            command.add_argument("--output-dir", required=True, help="folder for the job's tables")
+        elif parameter.kind is parameter.VAR_KEYWORD:
+            (scope,) = typing.get_args(parameter.annotation)
+            defaults = inspect.signature(read_topic_words).parameters
+            for name, kind in typing.get_type_hints(scope).items():
+                _add_option(command, name, kind, defaults[name].default)
         else:
-            parsing = {"type": next(iter(typing.get_args(kind)), kind)}
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+            _add_option(command, parameter.name, parameter.annotation, parameter.default)
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    if kind is bool:
+        parsing = {"action": argparse.BooleanOptionalAction}
+    elif typing.get_origin(kind) is Sequence:
+        parsing = {"type": typing.get_args(kind)[0], "nargs": "*"}
+    else:
+        parsing = {"type": next(iter(typing.get_args(kind)), kind)}
+    command.add_argument("--" + name.replace("_", "-"), default=default, help="default: %(default)s", **parsing)

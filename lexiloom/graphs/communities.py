@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.operators.joins import attach, with_summary
-from lexiloom.runtime.scratch import materialize
+from lexiloom.runtime.scratch import materialize, release
 
 # Along a chain of ever heavier edges only the last link can merge. From this pass on, a random half of the
 # hosts stays put for their guests, which breaks such chains everywhere at once.
@@ -24,20 +24,22 @@ def modularity_communities(edges: DataFrame, weight: str = "n") -> DataFrame:
     proper = edges.where(F.col("src") != F.col("dst"))
     links = _add_up(proper.select(F.inline(both_ways), F.col(weight).cast("double").alias("weight")))
     volume = links.agg(F.sum("weight")).first()[0] or 1.0
-    members = links.select(F.col("src").alias("name"), F.col("src").alias("group")).distinct()
+    members = materialize(links.select(F.col("src").alias("name"), F.col("src").alias("group")).distinct())
 
     for step in count():
-        choices = materialize(_choose_hosts(links, volume, step))
+        offers = choices = materialize(_choose_hosts(links, volume, step))
         if choices.isEmpty():
             break
         if step >= _FIRST_RANDOM_PASS:
             staying = choices.where(F.hash("host", F.lit(step)) > 0).select(F.col("host").alias("guest")).distinct()
-            choices = attach(choices, staying, ["guest"], "left_anti")
-        moves = materialize(_accept_guests(choices, volume))
-        members = _relabel(members, "group", moves)
+            offers = attach(choices, staying, ["guest"], "left_anti")
+        moves = materialize(_accept_guests(offers, volume))
+        superseded = members, links, choices, moves
+        members = materialize(_relabel(members, "group", moves))
         links = _add_up(_relabel(_relabel(links, "src", moves), "dst", moves))
+        release(*superseded)
 
-    members = materialize(members)
+    release(links, choices)
     return with_summary(members, members, ["group"], community=F.min("name")).select("name", "community")
 
 

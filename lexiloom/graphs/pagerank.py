@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lexiloom.functions.numeric import total
 from lexiloom.graphs.vertices import vertices
 from lexiloom.operators.joins import attach, with_summary
-from lexiloom.runtime.scratch import materialize
+from lexiloom.runtime.scratch import materialize, release
 
 _STEPS_PER_PASS = 4
 _RESIDUALS = [f"residual{step}" for step in range(_STEPS_PER_PASS + 1)]
@@ -29,12 +29,16 @@ def pagerank(edges: DataFrame, weight: str = "n", damping: float = 0.85, toleran
     """Each vertex's ``name`` and ``score``. Scores sum to 1 and are within ``tolerance`` of the limit."""
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError(f"need 0 <= damping < 1 and a positive tolerance, got {damping} and {tolerance}")
-    routes = _routes(materialize(edges.select("src", "dst", weight)), weight, damping)
+    stored = materialize(edges.select("src", "dst", weight))
+    routes = _routes(stored, weight, damping)
     state = routes.where("is_own").select("src", F.lit(0.0), F.lit(1.0)).toDF("src", "visits", _RESIDUALS[0])
     error = 1.0
     # Scaling the visits to a sum of 1 can double their relative error.
     while error > tolerance / (2 + tolerance):
-        state, error = _extrapolate(materialize(reduce(_flow, [routes] * _STEPS_PER_PASS, state)))
+        superseded, stored = stored, materialize(reduce(_flow, [routes] * _STEPS_PER_PASS, state))
+        release(superseded)
+        state, error = _extrapolate(stored)
+    release(routes)
     scaled = with_summary(state, state, [], all_visits=F.sum("visits"))
     return scaled.select(F.col("src").alias("name"), (F.col("visits") / F.col("all_visits")).alias("score"))
 

@@ -1,95 +1,116 @@
-"""Recurring themes by latent Dirichlet allocation (MLlib's online variational Bayes)."""
+"""Recurring themes of short documents, as a mixture of word distributions.
 
+Learning takes a document to be about one theme, which suits posts (Yin and Wang, "A Dirichlet Multinomial Mixture
+Model-based Approach for Short Text Clustering", 2014). Every pass re-estimates each document's chances from the
+expected counts of all other documents, with one aggregate and one join.
+
+The model is a table, so its vocabulary can be of any size. It has one row per ``word``, whose array ``p`` holds
+the word's probability in each theme, and one row with a null word that holds the themes' shares of all words.
+"""
+
+import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiloom.models.features import feature_vectors
+from lexiloom.functions.numeric import total
 from lexiloom.operators.joins import attach
-from lexiloom.operators.ranking import number_rows, top_rows
-from lexiloom.runtime.scratch import materialize
-
-# The model, themes by slots, is sent to every task, so its width is bounded. The most frequent recurring words
-# get a slot each and all the others share a tenth as many; no word is dropped.
-_MAX_OWN_SLOTS = 1 << 16
-_RECURRING = 5
+from lexiloom.operators.ranking import top_rows
+from lexiloom.runtime.scratch import materialize, release
 
-# Each training step sees a fifth of the documents, or about this many if that is more.
-_MIN_STEP_DOCUMENTS = 4000
+# Learning ends when a pass moves less than this share of the words to other themes.
+TOLERANCE = 0.01
 
-_TRAINING = {
-    # A post is short and mostly about one thing.
-    "docConcentration": [0.02],
-    "optimizeDocConcentration": False,
-    "topicConcentration": 0.5,
-    # The default offset of 1024 damps the steps so much that a short training barely leaves its start.
-    "learningOffset": 1.0,
-}
+# The count that every word has in every theme to begin with.
+_SMOOTHING = 0.1
+# Documents that move at once can swap places for ever. After this many passes the steps shrink, which ends that.
+_FULL_STEPS = 12
+_MIXING_STEPS = 3
 
 
-@dataclass(frozen=True)
-class Themes:
-    """``words``: each ``theme``'s leading words, as ``rank``, ``word`` and its ``weight`` in the theme.
+def learn_themes(counts: DataFrame, document: str, k: int, seed: int = 0, copies_count_once: bool = True) -> DataFrame:
+    """The model of ``k`` themes for word counts ``n``, learnt from every document and word until it settles.
 
-    ``mixes``: each document's ``weight`` for every ``theme``; a document's weights sum to 1.
+    With ``copies_count_once``, documents with exactly the same counts are one example; a much reposted text would
+    otherwise claim a theme for itself.
     """
-
-    words: DataFrame
-    mixes: DataFrame
-
-
-def learn_themes(
-    counts: DataFrame,
-    document: str,
-    k: int,
-    leading: int = 10,
-    ignore: Sequence[str] = (),
-    steps: int = 20,
-    seed: int = 0,
-) -> Themes:
-    """Learn ``k`` themes from word counts. A document with only ``ignore``d words gets an even mix."""
-    counts = materialize(counts)
-    totals = counts.where(~F.col("word").isin(*ignore)).groupBy("word").agg(F.sum("n").alias("n"))
-    vocabulary = materialize(number_rows(totals, "number", [F.desc("n"), "word"]))
-    distinct, recurring = vocabulary.agg(F.count("*"), F.count_if(F.col("n") >= _RECURRING)).first()
-    if not distinct:
-        return _no_themes(counts.select(document).distinct(), k)
-
-    own = min(max(recurring, k * leading), _MAX_OWN_SLOTS)
-    shared = own // 10 + 1
-    size = min(distinct, own + shared)
-    place = F.coalesce(F.col("number") - 1, F.lit(0))
-    slot = F.when(place < size, place).otherwise(own + place % shared)
-    value = F.when(F.col("number").isNotNull(), F.col("n")).otherwise(0)
-    cells = attach(counts, vocabulary.drop("n"), ["word"])
-    vectors = materialize(feature_vectors(cells, document, slot, value, size))
-
-    # Copies teach nothing new, and a much reposted text would claim a theme for itself.
-    examples = materialize(vectors.select("features").distinct())
-    rate = min(1.0, max(0.2, _MIN_STEP_DOCUMENTS / examples.count()))
-    model = LDA(k=k, maxIter=steps, subsamplingRate=rate, seed=seed, **_TRAINING).fit(examples)
-
-    words = _leading_words(model, vocabulary.where(F.col("number") <= own), leading)
-    inferred = model.transform(vectors).select(document, vector_to_array("topicDistribution").alias("mix"))
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / k] * k))
-    return Themes(words, inferred.select(document, F.posexplode(mix).alias("theme", "weight")))
-
-
-def _leading_words(model: LDAModel, vocabulary: DataFrame, leading: int) -> DataFrame:
-    """Words lead a theme if they are likely in it and likelier than in the others, so common ones lead none."""
-    slots = model.describeTopics(model.vocabSize()).select(
-        F.col("topic").alias("theme"), F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "weight")
-    )
-    lift = F.col("weight") / F.avg("weight").over(Window.partitionBy("slot"))
-    scored = slots.withColumn("score", F.col("weight") * F.log(lift))
-    named = scored.join(vocabulary, F.col("slot") + 1 == F.col("number"))
-    return top_rows(named, leading, [F.desc("score"), "word"], ["theme"]).select("theme", "rank", "word", "weight")
-
-
-def _no_themes(documents: DataFrame, k: int) -> Themes:
-    words = documents.sparkSession.createDataFrame([], "theme int, rank int, word string, weight double")
-    return Themes(words, documents.select("*", F.posexplode(F.lit([1 / k] * k)).alias("theme", "weight")))
+    bags = counts.groupBy(document).agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("bag")).select("bag")
+    bags = (bags.distinct() if copies_count_once else bags).withColumn("example", F.monotonically_increasing_id())
+    # Documents start in the theme of one of their words, so themes differ from the outset at any corpus size.
+    first = F.pmod(F.array_min(F.transform("bag.word", lambda word: F.xxhash64(word, F.lit(seed)))), F.lit(k))
+    length = F.aggregate("bag.n", F.lit(0.0), lambda so_far, n: so_far + n)
+    chances = {f"chance{theme}": (first == theme).cast("double") for theme in range(k)}
+    cells = materialize(bags.withColumns({"length": length, **chances}).select("*", F.inline("bag")).drop("bag"))
+
+    for step in count(1):
+        moved = F.sum(F.col("n") * (F.col("moved") if step > 1 else 1)).alias("moved")
+        in_theme = [F.sum(F.col("n") * F.col(f"chance{theme}")).alias(f"count{theme}") for theme in range(k)]
+        expected = materialize(cells.groupBy("word").agg(moved, *in_theme))
+        words, moved, *sizes = expected.agg(F.count("*"), *map(total, expected.columns[1:])).first()
+        smoothed = [size + _SMOOTHING * max(words, 1) for size in sizes]
+        if moved <= TOLERANCE * sum(sizes):
+            release(cells)
+            shares = [(F.col(f"count{theme}") + _SMOOTHING) / size for theme, size in enumerate(smoothed)]
+            overall = counts.sparkSession.range(1).select(F.lit(None), F.lit([size / sum(smoothed) for size in smoothed]))
+            return expected.select("word", F.array(*shares).alias("p")).union(overall)
+        updated = _reestimate(attach(cells.drop("moved"), expected, ["word"]), smoothed, min(_FULL_STEPS / step, 1))
+        superseded, cells = cells, materialize(updated)
+        release(superseded, expected)
+
+
+def theme_mixes(model: DataFrame, counts: DataFrame, document: str) -> DataFrame:
+    """Each document's ``weight`` for every ``theme``: the share of its words that the theme explains.
+
+    ``evidence`` counts its words that the model knows; without any, the mix is even.
+    """
+    k = len(model.first()["p"])
+    cells = attach(counts, model.dropna(), ["word"]).withColumn("n", F.when(F.col("p").isNotNull(), F.col("n")))
+    cells = cells.withColumn("mix", F.lit([1.0] * k))
+    explained = [F.sum(F.col("n") * share) for share in _normalized([F.col("p")[j] * F.col("mix")[j] for j in range(k)])]
+    for _ in range(_MIXING_STEPS - 1):
+        cells = cells.withColumn("mix", F.array(*(words.over(Window.partitionBy(document)) for words in explained)))
+    weights = F.array(*(F.coalesce(words / F.sum("n"), F.lit(1 / k)) for words in explained))
+    mixes = cells.groupBy(document).agg(weights.alias("weights"), total("n").alias("evidence"))
+    return mixes.select(document, F.posexplode("weights").alias("theme", "weight"), "evidence")
+
+
+def leading_theme_words(model: DataFrame, leading: int = 10) -> DataFrame:
+    """Rows ``theme``, ``rank``, ``word``, ``weight`` for the words that are likely in a theme and less so in the others."""
+    usual = F.aggregate("p", F.lit(0.0), lambda so_far, p: so_far + p) / F.size("p")
+    cells = model.dropna().withColumn("usual", usual).select("word", "usual", F.posexplode("p").alias("theme", "weight"))
+    score = F.col("weight") * F.log(F.col("weight") / F.col("usual"))
+    return top_rows(cells, leading, [score.desc(), "word"], ["theme"]).select("theme", "rank", "word", "weight")
+
+
+def with_captions(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add each ``theme``'s ``leading_words`` as one text."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    captions = leading_theme_words(model).groupBy("theme").agg(F.concat_ws(" ", in_order).alias("leading_words"))
+    # There is one caption for each theme.
+    return rows.join(F.broadcast(captions), "theme", "left").select(*rows.columns, "leading_words")
+
+
+def _reestimate(cells: DataFrame, sizes: Sequence[float], rate: float) -> DataFrame:
+    """Move each example's chances by ``rate`` towards what the other examples' counts make of its words."""
+    old = [F.col(f"chance{theme}") for theme in range(len(sizes))]
+
+    def fit(theme: int) -> Column:
+        elsewhere = F.col(f"count{theme}") - F.col("n") * old[theme] + _SMOOTHING
+        log_p = F.log(elsewhere / (sizes[theme] - F.col("length") * old[theme]))
+        return F.sum(F.col("n") * log_p).over(Window.partitionBy("example"))
+
+    fitted = cells.withColumn("fits", F.array(*map(fit, range(len(sizes))))).withColumn("best", F.array_max("fits"))
+    odds = {f"odds{theme}": F.exp(F.col("fits")[theme] - F.col("best")) for theme in range(len(sizes))}
+    summed = fitted.withColumns(odds).withColumn("all_odds", reduce(operator.add, map(F.col, odds)))
+    changes = [rate * (F.col(name) / F.col("all_odds") - chance) for name, chance in zip(odds, old)]
+    new = [(old[theme] + change).alias(f"chance{theme}") for theme, change in enumerate(changes)]
+    moved = reduce(operator.add, map(F.abs, changes)) / 2
+    return summed.select("example", "length", "word", "n", *new, moved.alias("moved"))
+
+
+def _normalized(values: Sequence[Column]) -> list[Column]:
+    whole = reduce(operator.add, values)
+    return [value / whole for value in values]

@@ -1,12 +1,14 @@
 """Comparing the vocabularies of groups of texts."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiloom.functions.numeric import pearson
+from lexiloom.functions.numeric import pearson, total
 from lexiloom.operators.joins import with_summary
+from lexiloom.runtime.scratch import materialize
 
 
 def counts_beside_baseline(
@@ -51,6 +53,50 @@ def divergence(shares: DataFrame) -> DataFrame:
     )
 
 
+def compare_pairs(tokens: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
+    """One row for every two of the named groups, in alphabetical order, even if they have no words.
+
+    It has both groups' ``tokens``, the number of ``shared`` words, and over those the ``overlap``, which adds up
+    the smaller share, and the shares' correlation ``r``.
+    """
+    names = sorted(names)
+    if len(names) < 2:
+        raise ValueError(f"a comparison needs at least two of {group}")
+    in_group = [F.sum(F.when(F.col(group) == name, 1)) for name in names]
+    counts = materialize(tokens.groupBy("word").agg(F.array(*in_group).alias("n")))
+    cells = [F.col("n")[place] for place in range(len(names))]
+    sizes = counts.agg(*map(total, cells)).first()
+
+    def compare(first: int, second: int) -> Column:
+        both = cells[first].isNotNull() & cells[second].isNotNull()
+        smaller = F.least(*(cells[place] / max(sizes[place], 1) for place in (first, second)))
+        return F.struct(
+            F.lit(names[first]).alias(f"{group}1"),
+            F.lit(names[second]).alias(f"{group}2"),
+            total(cells[first]).alias("tokens1"),
+            total(cells[second]).alias("tokens2"),
+            F.count_if(both).alias("shared"),
+            total(F.when(both, smaller)).alias("overlap"),
+            pearson(cells[first], cells[second]).alias("r"),
+        )
+
+    pairs = F.array(*(compare(*pair) for pair in combinations(range(len(names)), 2)))
+    return counts.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+
+
+def vocabulary_shift(tokens: DataFrame, group: str, earlier: Column, later: Column) -> DataFrame:
+    """Each word's count and share in its group among the ``earlier`` and the ``later`` tokens, and the ``shift``.
+
+    An absent word has a count of 0 and a null share.
+    """
+    counts = tokens.where(earlier | later).groupBy(group, "word")
+    counts = counts.agg(F.count_if(earlier).alias("n_earlier"), F.count_if(later).alias("n_later"))
+    totals = with_summary(counts, counts, [group], all_earlier=F.sum("n_earlier"), all_later=F.sum("n_later"))
+    before, after = (F.try_divide(F.nullifzero(f"n_{period}"), f"all_{period}") for period in ("earlier", "later"))
+    shift = F.zeroifnull(after) - F.zeroifnull(before)
+    return totals.select(*counts.columns, before.alias("share_earlier"), after.alias("share_later"), shift.alias("shift"))
+
+
 def correlation_with_rest(counts: DataFrame, document: str) -> DataFrame:
     """Correlate each document's word counts with those of all other documents together.
 

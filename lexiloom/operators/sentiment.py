@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexiloom.functions.arrays import sliding
 from lexiloom.functions.numeric import comparable, total
 from lexiloom.functions.text import words
-from lexiloom.operators.joins import union_tagged
+from lexiloom.operators.joins import union_tagged, with_summary
 from lexiloom.operators.ranking import top_rows, top_with_ties
 from lexiloom.operators.tokens import count_by
 
@@ -139,26 +139,35 @@ def leading_words(matches: DataFrame, k: int, per: Sequence[str] = ()) -> DataFr
     return leaders.select(*per, "sentiment", "word", "n", level.alias("level"))
 
 
+def ranked_words(matches: DataFrame, k: int, per: Sequence[str]) -> DataFrame:
+    """All of ``count_matches`` with their ``rank`` in a sentiment; only the ``leading_words`` have a ``level``."""
+    # A group holds no more rows than the lexicon.
+    ranked = matches.withColumn("rank", F.rank().over(Window.partitionBy(*per, "sentiment").orderBy(F.desc("n"))))
+    leads = F.col("rank") <= k
+    level = F.when(leads, F.dense_rank().over(Window.partitionBy(*per, leads).orderBy("n", "word")))
+    return ranked.select(*per, "sentiment", "word", "n", "rank", level.alias("level"))
+
+
 def largest_contributions(counts: DataFrame, k: int, word: str, per: Sequence[str]) -> DataFrame:
     """Add ``contribution``, n times value, and keep the ``k`` rows of each group that move its score most."""
     weighted = counts.withColumn("contribution", F.col("n") * F.col("value"))
     return top_rows(weighted, k, [F.abs("contribution").desc(), F.desc("n"), word], per)
 
 
-def distinctive_words(matches: DataFrame, k: int) -> DataFrame:
-    """From ``count_matches``, the ``k`` words most distinctive of one sentiment: a comparison cloud's data.
+def distinctive_words(matches: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:
+    """From ``count_matches``, each group's ``k`` words most distinctive of one sentiment: a comparison cloud's data.
 
     A word's rate in a sentiment is its share of that sentiment's matches. It goes to the sentiment where
     its rate lies furthest above its mean rate over all sentiments, and that distance is its ``weight``.
     """
     # Both lists collected here have at most one entry per label of the lexicon.
-    totals = matches.groupBy("sentiment").agg(F.sum("n").alias("total"))
-    all_totals = totals.agg(F.collect_list(F.struct("sentiment", "total"))).scalar()
-    by_word = matches.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("sentiment", "n"))).alias("n"))
-    cells = by_word.withColumn("totals", all_totals).select("word", "n", F.inline("totals"))
+    totals = matches.groupBy(*per, "sentiment").agg(F.sum("n").alias("total"))
+    counts = F.map_from_entries(F.collect_list(F.struct("sentiment", "n")))
+    by_word = matches.groupBy(*per, "word").agg(counts.alias("n"))
+    by_word = with_summary(by_word, totals, per, totals=F.collect_list(F.struct("sentiment", "total")))
+    cells = by_word.select(*per, "word", "n", F.inline("totals"))
     rate = F.coalesce(F.try_element_at("n", "sentiment"), F.lit(0)) / F.col("total")
-    deviations = cells.select(
-        "word", "sentiment", (rate - F.avg(rate).over(Window.partitionBy("word"))).alias("weight")
-    )
-    strongest = top_rows(deviations, 1, [comparable("weight").desc(), "sentiment"], ["word"]).drop("rank")
-    return top_rows(strongest, k, [comparable("weight").desc(), "word"])
+    deviation = rate - F.avg(rate).over(Window.partitionBy(*per, "word"))
+    deviations = cells.select(*per, "word", "sentiment", deviation.alias("weight"))
+    strongest = top_rows(deviations, 1, [comparable("weight").desc(), "sentiment"], [*per, "word"]).drop("rank")
+    return top_rows(strongest, k, [comparable("weight").desc(), "word"], per)

@@ -36,18 +36,35 @@ def unique_posts(posts: DataFrame) -> DataFrame:
     return _one_copy(posts, ["id"])
 
 
-def topic_posts(posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> DataFrame:
+def in_period(since: str = SINCE, until: str | None = None) -> Column:
+    """Whether a post was created on or after the day ``since`` and before the day ``until``, in UTC."""
+    started = F.col("created") >= utc_midnight(since)
+    return started & (F.col("created") < utc_midnight(until)) if until else started
+
+
+def topic_posts(
+    posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE, until: str | None = None
+) -> DataFrame:
     """One row per ``topic`` and post in it. Hashtags match whole and in any case; reposts count."""
-    return _one_copy(_memberships(posts, hashtags, since), ["topic", "id"])
+    return _one_copy(memberships(posts, hashtags, since, until), ["topic", "id"])
+
+
+def memberships(
+    posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE, until: str | None = None
+) -> DataFrame:
+    """Like ``topic_posts``, without the shuffle that drops repeated posts."""
+    return posts.where(in_period(since, until)).select(F.explode(_mentioned(hashtags)).alias("topic"), "*")
 
 
-def newest_posts(posts: DataFrame, limit: int, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> DataFrame:
+def newest_posts(
+    posts: DataFrame, limit: int, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE, until: str | None = None
+) -> DataFrame:
     """The ``limit`` newest of each topic's ``topic_posts``, with their ``rank``; ties go by id.
 
     None of them is older than the topic's ``limit``-th newest distinct posting time. Finding that first
     keeps nearly all texts out of the shuffle, and lets the second scan skip the older files.
     """
-    times = _memberships(posts, hashtags, since).select("topic", "created").distinct()
+    times = memberships(posts, hashtags, since, until).select("topic", "created").distinct()
     newest_times = top_rows(times, limit, [F.desc("created")], ["topic"])
     # There is one horizon for each studied hashtag.
     horizons = dict(newest_times.groupBy("topic").agg(F.unix_micros(F.min("created"))).collect())
@@ -55,21 +72,24 @@ def newest_posts(posts: DataFrame, limit: int, hashtags: Sequence[str] = HASHTAG
     def is_from(micros: int) -> Column:
         return F.col("created") >= F.timestamp_micros(F.lit(micros))
 
-    candidates = _memberships(posts.where(is_from(min(horizons.values(), default=0))), hashtags, since)
+    candidates = memberships(posts.where(is_from(min(horizons.values(), default=0))), hashtags, since, until)
     for topic, horizon in horizons.items():
         candidates = candidates.where((F.col("topic") != topic) | is_from(horizon))
     return top_rows(_one_copy(candidates, ["topic", "id"]), limit, [F.desc("created"), "id"], ["topic"])
 
 
-def studied_posts(posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE) -> DataFrame:
+def studied_posts(
+    posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE, until: str | None = None
+) -> DataFrame:
     """One row per post that is in any topic, with the array of its ``topics``."""
-    tagged = posts.where(_is_recent(since)).withColumn("topics", _mentioned(hashtags))
+    # Going through a generator stops Catalyst from searching for hashtags again in the filter.
+    tagged = posts.where(in_period(since, until)).withColumn("topics", F.explode(F.array(_mentioned(hashtags))))
     return unique_posts(tagged.where(F.size("topics") > 0))
 
 
-def clean_words(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Tokenize posts and drop the standard and the custom stop words; ``pos`` still counts them."""
-    return drop_stop_words(tokenize(posts), stop_words, extra=CUSTOM_STOP_WORDS)
+def clean_words(posts: DataFrame, stop_words: DataFrame, custom: Sequence[str] = CUSTOM_STOP_WORDS) -> DataFrame:
+    """Tokenize posts and drop the standard and the ``custom`` stop words; ``pos`` still counts them."""
+    return drop_stop_words(tokenize(posts), stop_words, extra=custom)
 
 
 def with_topic_share(counts: DataFrame, name: str) -> DataFrame:
@@ -80,10 +100,6 @@ def with_topic_share(counts: DataFrame, name: str) -> DataFrame:
     return joined.select(*counts.columns, (F.col("n") / F.col("_total")).alias(name))
 
 
-def _memberships(posts: DataFrame, hashtags: Sequence[str], since: str) -> DataFrame:
-    return posts.where(_is_recent(since)).select(F.explode(_mentioned(hashtags)).alias("topic"), "*")
-
-
 def _one_copy(rows: DataFrame, keys: list[str]) -> DataFrame:
     """In a batch, ``dropDuplicates`` would keep the branches of a plan from sharing any later shuffle."""
     others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
@@ -92,9 +108,5 @@ def _one_copy(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*others).select(*rows.columns)
 
 
-def _is_recent(since: str) -> Column:
-    return F.col("created") >= utc_midnight(since)
-
-
 def _mentioned(hashtags: Sequence[str]) -> Column:
     return F.array_intersect(F.lit(topic_names(hashtags)), hashtags_in("text"))

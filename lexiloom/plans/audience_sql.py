@@ -63,3 +63,12 @@ posteriors AS (
 FROM posteriors
 QUALIFY row_number() OVER (PARTITION BY screen_name ORDER BY round(probability, 9) DESC, topic) = 1
 """
+
+MESSAGE_RESPONSE_SQL = f"""
+WITH {POST_STEPS}
+SELECT topic, word, count(*) AS messages, avg(retweet_count) AS mean_retweets, avg(favorite_count) AS mean_favorites,
+       avg(coalesce(replies, 0)) AS mean_replies
+FROM topic_posts JOIN (SELECT DISTINCT id, word FROM clean_words) USING (id)
+LEFT JOIN (SELECT reply_to_sid AS id, count(*) AS replies FROM unique_posts GROUP BY 1) USING (id)
+WHERE NOT is_retweet GROUP BY topic, word
+"""

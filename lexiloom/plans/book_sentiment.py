@@ -28,7 +28,9 @@ from lexiloom.operators.sentiment import (
     score_groups,
 )
 from lexiloom.plans.common import read_book_words, read_lexicons
-from lexiloom.sources.inputs import read_input
+from lexiloom.runtime.scratch import output_location
+from lexiloom.sources.inputs import describe_inputs, read_input, read_stored
+from lexiloom.sources.tables import Table
 
 
 def lexicon_comparison(
@@ -81,6 +83,28 @@ def trajectory_agreement(
     )
 
 
+def book_polarity_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    books: Sequence[str] = (),
+    stored_tokens: str | None = None,
+) -> DataFrame:
+    """Count every positive and negative word of every book, from stored tokens.
+
+    ``stored_tokens`` is the folder of a table with one row per ``book`` and ``word`` occurrence, such as
+    ``annotated_tokens``. Without it, the job first writes ``book_tokens``, unless that is up to date.
+    """
+    if stored_tokens:
+        tokens = read_stored(spark, stored_tokens, "book string, word string")
+    else:
+        table = Table(output_location(spark, output_dir) / "book_tokens")
+        tokens = table.ensure(lambda: read_book_words(spark, data_dir), describe_inputs(spark, data_dir, "book_lines"))
+    matches = count_matches(only_books(tokens, books), read_input(spark, data_dir, "bing"), ["book"])
+    return matches.select("book", "sentiment", "word", "n")
+
+
 def book_sentiment_words(spark: SparkSession, data_dir: str, *, books: Sequence[str] = (), top: int = 10) -> DataFrame:
     """List every book's most common positive and negative words, with ties and in chart order."""
     tokens = only_books(read_book_words(spark, data_dir), books)

@@ -66,3 +66,5 @@ FROM (
     FROM ({NEGATED_WORDS_SQL}) WHERE word1 <> 'never' QUALIFY rank <= 20
 )
 """
+
+BOOK_POLARITY_COUNTS_SQL = f"WITH {BOOK_STEPS} SELECT book, sentiment, word, n FROM word_counts JOIN {BING} USING (word)"

@@ -1,16 +1,56 @@
 """The first steps that many jobs share. Spark prunes whatever columns a job does not go on to use."""
 
 from collections.abc import Sequence
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiloom.operators.ranking import latest
 from lexiloom.operators.sentiment import AFINN, BING, NRC
 from lexiloom.operators.tokens import count_by, tokenize
-from lexiloom.operators.topics import clean_words, topic_posts, unique_posts
-from lexiloom.sources.inputs import read_input, read_spread
+from lexiloom.operators.topics import (
+    CUSTOM_STOP_WORDS,
+    HASHTAGS,
+    SINCE,
+    clean_words,
+    in_period,
+    topic_names,
+    topic_posts,
+    unique_posts,
+)
+from lexiloom.sources.inputs import read_input, read_spread, read_stored
+from lexiloom.sources.quarantine import accepted
+from lexiloom.sources.statuses import FRESHNESS, parse_statuses
 
 _LEXICON_TABLES = {AFINN: "afinn", BING: "bing", NRC: "nrc"}
+_STORED_WORDS = "topic string, id string, created timestamp, pos int, word string"
+
+
+class PostScope(TypedDict, total=False):
+    """The posts that a job studies: those with any of the ``hashtags``, from the day ``since`` to before ``until``.
+
+    Days are in UTC. The defaults are ``HASHTAGS``, ``SINCE`` and no end.
+    """
+
+    hashtags: Sequence[str]
+    since: str
+    until: str | None
+
+
+class CleanScope(PostScope, total=False):
+    """Adds the user's own stop list, which takes the place of ``CUSTOM_STOP_WORDS``."""
+
+    custom_stop_words: Sequence[str]
+
+
+class WordScope(CleanScope, total=False):
+    """Adds ``stored_words``, the folder of a ``tidy_posts`` or ``arrived_words`` table to read instead of posts.
+
+    The rest of the scope then narrows what is stored there.
+    """
+
+    stored_words: str | None
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +65,33 @@ def read_post_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize(read_posts(spark, data_dir).select("id", "created", "text"))
 
 
-def read_topic_posts(spark: SparkSession, data_dir: str, hashtags: Sequence[str], since: str) -> DataFrame:
-    posts = read_input(spark, data_dir, "posts").select("id", "created", "screen_name", "text")
-    return topic_posts(posts, hashtags, since)
-
-
-def read_topic_words(spark: SparkSession, data_dir: str, hashtags: Sequence[str], since: str) -> DataFrame:
-    posts = read_topic_posts(spark, data_dir, hashtags, since)
-    return clean_words(posts, read_input(spark, data_dir, "stop_words"))
+def read_unseen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The freshest usable delivery of each post in the feed that the archive does not have."""
+    deliveries = accepted(parse_statuses(read_feed(spark, data_dir)))
+    freshest = latest(deliveries.select("id", "created", "screen_name", "text", *FRESHNESS), ["id"], FRESHNESS)
+    archived = read_input(spark, data_dir, "posts").select("id").distinct()
+    return freshest.join(archived, "id", "left_anti").drop(*FRESHNESS)
+
+
+def read_topic_posts(spark: SparkSession, data_dir: str, **scope: Unpack[PostScope]) -> DataFrame:
+    return topic_posts(read_input(spark, data_dir, "posts").select("id", "created", "screen_name", "text"), **scope)
+
+
+def read_topic_words(
+    spark: SparkSession,
+    data_dir: str,
+    hashtags: Sequence[str] = HASHTAGS,
+    since: str = SINCE,
+    until: str | None = None,
+    custom_stop_words: Sequence[str] = CUSTOM_STOP_WORDS,
+    stored_words: str | None = None,
+) -> DataFrame:
+    """One row ``topic``, ``id``, ``created``, ``pos``, ``word`` for each clean word in a ``WordScope``."""
+    if stored_words:
+        wanted = F.col("topic").isin(topic_names(hashtags)) & ~F.col("word").isin(*custom_stop_words)
+        return read_stored(spark, stored_words, _STORED_WORDS).where(wanted & in_period(since, until))
+    posts = read_topic_posts(spark, data_dir, hashtags=hashtags, since=since, until=until).drop("screen_name")
+    return clean_words(posts, read_input(spark, data_dir, "stop_words"), custom_stop_words)
 
 
 def read_book_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,30 +4,35 @@ They store posts, lines and lexicons under the names that the analyses read.
 """
 
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloom.operators.joins import union_tagged
-from lexiloom.operators.topics import HASHTAGS, SINCE
-from lexiloom.plans.common import read_feed, read_posts, read_topic_posts
+from lexiloom.operators.topics import unique_posts
+from lexiloom.plans.common import PostScope, read_feed, read_topic_posts
 from lexiloom.runtime.scratch import output_location
-from lexiloom.sources.archive import PostArchive, admit_deliveries
+from lexiloom.sources.archive import PostArchive, admit_deliveries, rejected_deliveries
 from lexiloom.sources.books import check_files, current_editions, split_lines
-from lexiloom.sources.formats import FORMATS
+from lexiloom.sources.formats import FORMATS, export_files
 from lexiloom.sources.inputs import describe_inputs, read_input
 from lexiloom.sources.lexicons import LEXICON_KINDS, lexicon_entries, parse_lexicon_lines
 from lexiloom.sources.quarantine import rejected
 from lexiloom.sources.tables import Table
 
+# Columns that the archive stores if its first posts have them.
+_POST_DETAILS = "favorited retweeted truncated reply_to_sn reply_to_uid status_source longitude latitude".split()
+
 
 def flatten_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate raw statuses and store one flat row per usable delivery; redeliveries stay.
 
-    Writes ``flat_posts``, and ``rejected_deliveries`` with the payload and a reason for all the others.
+    Writes ``flat_posts``, and ``flat_posts_rejected`` with the payload and a reason for all the others. A rerun
+    replaces both, so a repaired delivery leaves the quarantine.
     """
     output = output_location(spark, output_dir)
-    with admit_deliveries(read_feed(spark, data_dir), output) as deliveries:
+    with admit_deliveries(read_feed(spark, data_dir), Table(output / "flat_posts_rejected").replace) as deliveries:
         return Table(output / "flat_posts").replace(deliveries)
 
 
@@ -40,8 +45,8 @@ def upsert_post_archive(spark: SparkSession, data_dir: str, output_dir: str | No
     output = output_location(spark, output_dir)
     archive = PostArchive(output / "posts")
     if not archive.exists():
-        archive.seed(read_posts(spark, data_dir))
-    with admit_deliveries(read_feed(spark, data_dir), output) as deliveries:
+        archive.seed(unique_posts(read_input(spark, data_dir, "posts", optional=_POST_DETAILS)))
+    with admit_deliveries(read_feed(spark, data_dir), rejected_deliveries(output).upsert) as deliveries:
         archive.merge(deliveries)
     return archive.read().select(
         "id", "created", "text", "screen_name", "retweet_count", "favorite_count", "pulled_at", "action"
@@ -53,21 +58,20 @@ def export_topic_posts(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
     formats: Sequence[str] = FORMATS,
+    **scope: Unpack[PostScope],
 ) -> DataFrame:
     """Export each hashtag's posts as Parquet, CSV and JSON, and return what reads back from the files.
 
-    Writes ``export/<format>``, split by topic.
+    Writes ``export/<format>``, a plain folder split by topic that any tool can read. A rerun replaces it.
     """
     export = output_location(spark, output_dir) / "export"
-    posts = read_topic_posts(spark, data_dir, hashtags, since)
+    posts = read_topic_posts(spark, data_dir, **scope)
     copies = {}
     for file_format in formats:
         # Once there is a Parquet copy, it is cheaper to read than the search is to repeat.
         source = copies.get("parquet", posts)
-        copies[file_format] = Table(export / file_format, ["topic"], file_format).replace(source)
+        copies[file_format] = export_files(source, export, file_format, ["topic"])
     return union_tagged(copies, "format").select("format", *posts.columns)
 
 

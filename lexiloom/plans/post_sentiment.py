@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloom.graphs.threads import trace_roots
@@ -15,10 +15,11 @@ from lexiloom.operators.sentiment import (
     count_matches,
     distinctive_words,
     leading_words,
+    polarity_weights,
     score_groups,
     score_with_negation,
 )
-from lexiloom.operators.tokens import with_usage
+from lexiloom.operators.tokens import count_by, with_usage
 from lexiloom.plans.common import read_post_words, read_posts
 from lexiloom.runtime.scratch import materialize
 from lexiloom.sources.inputs import read_input
@@ -31,6 +32,27 @@ def lexicon_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged(lexicons, "lexicon").select("word", "value", "sentiment", "lexicon")
 
 
+def lexicon_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the words that one lexicon calls positive and another negative, and how much posts use them."""
+    weights = {kind: polarity_weights(read_input(spark, data_dir, kind)) for kind in LEXICON_KINDS}
+    positive, negative = F.col("positive") == 1, F.col("negative") == 1
+    polarity = F.when(positive & negative, "both").when(positive, "positive").when(negative, "negative")
+
+    def given_by(kind: str, value: Column) -> Column:
+        return F.max(F.when(F.col("lexicon") == kind, value))
+
+    entries = union_tagged(weights, "lexicon").groupBy("word").agg(
+        given_by("afinn", F.col("sentiment")).alias("afinn_value"),
+        given_by("bing", polarity).alias("bing_polarity"),
+        given_by("nrc", polarity).alias("nrc_polarity"),
+        (F.some(positive) & F.some(negative) & (F.count_if(positive | negative) > 1)).alias("disputed"),
+    )
+    disputed = materialize(entries.where("disputed").drop("disputed"))
+    uses = count_by(read_post_words(spark, data_dir).join(disputed, "word", "left_semi"), "word", "id")
+    usage = uses.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("posts"))
+    return disputed.join(usage, "word", "left").fillna(0, ["n", "posts"])
+
+
 def emotion_words(spark: SparkSession, data_dir: str, *, emotion: str = "surprise") -> DataFrame:
     """List the lexicon's words for one emotion with their use in posts; unused words stay, with 0."""
     entries = read_input(spark, data_dir, "nrc").where(F.col("sentiment") == emotion).distinct()

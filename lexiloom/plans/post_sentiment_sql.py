@@ -84,3 +84,21 @@ SELECT root_id, count(*) - 1 AS replies, max(depth) AS depth,
        (sum(score) FILTER (id <> root_id))::BIGINT AS reply_score
 FROM threads JOIN post_scores USING (id) GROUP BY root_id HAVING replies > 0
 """
+
+LEXICON_DISAGREEMENTS_SQL = f"""
+WITH {POST_STEPS},
+calls AS (
+    SELECT DISTINCT lexicon, word,
+           CASE WHEN value > 0 THEN 'positive' WHEN value < 0 THEN 'negative' ELSE sentiment END AS polarity
+    FROM ({LEXICON_UNION_SQL}) WHERE polarity IN ('positive', 'negative')
+),
+disputed AS (
+    SELECT DISTINCT word FROM calls one JOIN calls other USING (word)
+    WHERE one.lexicon <> other.lexicon AND one.polarity <> other.polarity
+),
+polarities AS (SELECT lexicon, word, if(count(*) = 2, 'both', min(polarity)) AS polarity FROM calls GROUP BY ALL)
+SELECT word, value AS afinn_value, bing.polarity AS bing_polarity, nrc.polarity AS nrc_polarity,
+       count(id) AS n, count(DISTINCT id) AS posts
+FROM disputed LEFT JOIN afinn USING (word) LEFT JOIN (FROM polarities WHERE lexicon = 'bing') bing USING (word)
+LEFT JOIN (FROM polarities WHERE lexicon = 'nrc') nrc USING (word) LEFT JOIN post_words USING (word) GROUP BY ALL
+"""

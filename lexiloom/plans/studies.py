@@ -1,27 +1,39 @@
 """End-to-end studies that store every step as a table and build the next step from it.
 
-Each table remembers the inputs and arguments it was made from. A rerun keeps the finished tables and builds
-the missing ones, and builds all of them anew if the inputs or arguments have changed.
+In the hashtag and corpus studies, each table remembers the inputs and arguments it was made from. A rerun keeps
+the finished tables and builds the missing ones, and builds all of them anew if the inputs or arguments have changed.
 """
 
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloom.functions.numeric import comparable, pearson, total
 from lexiloom.functions.text import is_heading, letters
-from lexiloom.operators.comparison import counts_beside_baseline, shares_beside_baseline
+from lexiloom.operators.comparison import compare_pairs, counts_beside_baseline, divergence, shares_beside_baseline
 from lexiloom.operators.frequency import tf_idf
 from lexiloom.operators.lines import SECTION_LINES, ngrams_across_lines, number_lines, section_of
 from lexiloom.operators.ranking import latest
 from lexiloom.operators.tokens import count_by, drop_stop_words, tokenize
-from lexiloom.operators.topics import BASELINE, HASHTAGS, SINCE, clean_words, topic_name, topic_names, topic_posts
-from lexiloom.plans.common import read_feed
+from lexiloom.operators.topics import (
+    BASELINE,
+    CUSTOM_STOP_WORDS,
+    HASHTAGS,
+    SINCE,
+    clean_words,
+    memberships,
+    topic_name,
+    topic_names,
+)
+from lexiloom.plans.common import WordScope, read_feed, read_topic_words
+from lexiloom.plans.topics import topic_correlation, topic_dtm, topic_word_cloud, topic_word_proportions
 from lexiloom.runtime.scratch import output_location
+from lexiloom.sources.archive import parsed_once
 from lexiloom.sources.inputs import check_inputs, describe_inputs, read_input
 from lexiloom.sources.quarantine import accepted, rejected
-from lexiloom.sources.statuses import DELIVERY_COLUMNS, FRESHNESS, parse_statuses
+from lexiloom.sources.statuses import DELIVERY_COLUMNS, FRESHNESS
 from lexiloom.sources.tables import Table
 
 
@@ -32,6 +44,8 @@ def hashtag_study(
     *,
     hashtags: Sequence[str] = HASHTAGS,
     since: str = SINCE,
+    until: str | None = None,
+    custom_stop_words: Sequence[str] = CUSTOM_STOP_WORDS,
     baseline: str = BASELINE,
 ) -> DataFrame:
     """Run the hashtag study from raw statuses to a report per topic.
@@ -43,18 +57,19 @@ def hashtag_study(
     topics, baseline = topic_names([*topic_names(hashtags), baseline]), topic_name(baseline)
     inputs = ("status_feed", "stop_words")
     check_inputs(spark, data_dir, *inputs)
-    made_from = describe_inputs(spark, data_dir, *inputs, topics=topics, since=since, baseline=baseline)
+    scope = topics, since, until, sorted(custom_stop_words)
+    made_from = describe_inputs(spark, data_dir, *inputs, scope=scope, baseline=baseline)
     stop_words = read_input(spark, data_dir, "stop_words")
     output = output_location(spark, output_dir) / "hashtag_study"
 
-    parsed = parse_statuses(read_feed(spark, data_dir))
-    Table(output / "rejected_deliveries").ensure(lambda: rejected(parsed, DELIVERY_COLUMNS), made_from)
-    posts = Table(output / "posts").ensure(
-        lambda: latest(accepted(parsed).drop("payload"), ["id"], FRESHNESS), made_from
-    )
-    members = topic_posts(posts, topics, since)
+    with parsed_once(read_feed(spark, data_dir)) as parsed:
+        Table(output / "rejected_deliveries").ensure(lambda: rejected(parsed, DELIVERY_COLUMNS), made_from)
+        posts = Table(output / "posts").ensure(
+            lambda: latest(accepted(parsed).drop("payload"), ["id"], FRESHNESS), made_from
+        )
+    members = memberships(posts.select("id", "created", "text"), topics, since, until)
     tokens = Table(output / "tokens", ["topic"]).ensure(
-        lambda: clean_words(members, stop_words).select("topic", "id", "pos", "word"), made_from
+        lambda: clean_words(members, stop_words, custom_stop_words), made_from
     )
     words = tokens.withColumn("word", letters("word"))
     Table(output / "word_shares", ["topic"]).ensure(
@@ -65,6 +80,34 @@ def hashtag_study(
     )
 
 
+def community_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    baseline: str = BASELINE,
+    **scope: Unpack[WordScope],
+) -> DataFrame:
+    """Compare every two hashtag communities, running all vocabulary analyses from one table of clean words.
+
+    With ``stored_words`` no post is read; otherwise the job first writes ``words``. Then it writes ``word_shares``,
+    ``divergence``, ``correlation_tests``, ``cloud_weights``, ``topic_dtm`` and ``report`` under ``community_study``.
+    """
+    output = output_location(spark, output_dir) / "community_study"
+    topics = scope["hashtags"] = topic_names([*topic_names(scope.get("hashtags", HASHTAGS)), baseline])
+    if not scope.get("stored_words"):
+        Table(output / "words", ["topic"]).replace(read_topic_words(spark, data_dir, **scope))
+        scope["stored_words"] = (output / "words").uri
+
+    shares = Table(output / "word_shares").replace(topic_word_proportions(spark, data_dir, baseline=baseline, **scope))
+    Table(output / "divergence").replace(divergence(shares))
+    Table(output / "correlation_tests").replace(topic_correlation(spark, data_dir, baseline=baseline, **scope))
+    Table(output / "cloud_weights").replace(topic_word_cloud(spark, data_dir, **scope))
+    topic_dtm(spark, data_dir, output.uri, **scope)
+    words = read_topic_words(spark, data_dir, **scope).withColumn("word", letters("word"))
+    return Table(output / "report").replace(compare_pairs(words, "topic", topics))
+
+
 def corpus_study(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,12 @@
 """What the jobs in ``studies`` return, in DuckDB SQL."""
 
-from lexiloom.plans.common_sql import BOOK_STEPS, DELIVERY_STEPS, PEARSON, POST_STEPS, tf_idf_of
+from lexiloom.plans.common_sql import (
+    BOOK_STEPS,
+    DELIVERY_STEPS,
+    PEARSON,
+    POST_STEPS,
+    tf_idf_of,
+)
 
 HASHTAG_STUDY_SQL = f"""
 WITH {DELIVERY_STEPS}, posts AS (FROM freshest), {POST_STEPS},
@@ -29,3 +35,16 @@ SELECT book, lines, chapters, coalesce(tokens, 0) AS tokens, coalesce(words, 0)
        coalesce(pairs.n, 0) AS clean_bigrams, coalesce(score, 0) AS score, top_word
 FROM outlines LEFT JOIN vocabularies USING (book) LEFT JOIN pairs USING (book)
 """
+
+COMMUNITY_STUDY_SQL = f"""
+WITH {POST_STEPS},
+pairs (topic1, topic2) AS (VALUES ('plantbased', 'protein'), ('plantbased', 'vegetarian'), ('protein', 'vegetarian')),
+shared_words AS (
+    SELECT one.topic AS topic1, other.topic AS topic2, one.share AS x, other.share AS y
+    FROM topic_shares one JOIN topic_shares other ON one.word IS NOT DISTINCT FROM other.word
+)
+SELECT topic1, topic2, (SELECT count(*) FROM topic_words WHERE topic = topic1) AS tokens1,
+       (SELECT count(*) FROM topic_words WHERE topic = topic2) AS tokens2,
+       count(x) AS shared, coalesce(sum(least(x, y)), 0) AS overlap, {PEARSON} AS r
+FROM pairs LEFT JOIN shared_words USING (topic1, topic2) GROUP BY topic1, topic2
+"""

@@ -1,6 +1,7 @@
 """Sentiment of hashtag communities. Stop words stay, and lexicon entries match exactly as they are stored."""
 
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,42 +13,55 @@ from lexiloom.operators.sentiment import (
     NEGATORS,
     count_matches,
     count_negated,
+    distinctive_words,
     label_weights,
     largest_contributions,
+    ranked_words,
     score_by_method,
     score_groups,
 )
 from lexiloom.operators.tokens import drop_stop_words, ngrams, tokenize
-from lexiloom.operators.topics import CUSTOM_STOP_WORDS, HASHTAGS, SINCE
-from lexiloom.plans.common import read_lexicons, read_topic_posts
+from lexiloom.operators.topics import CUSTOM_STOP_WORDS
+from lexiloom.plans.common import PostScope, read_lexicons, read_topic_posts
 from lexiloom.sources.inputs import read_input
 
 
-def topic_lexicon_comparison(
-    spark: SparkSession, data_dir: str, *, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE
-) -> DataFrame:
+def topic_lexicon_comparison(spark: SparkSession, data_dir: str, **scope: Unpack[PostScope]) -> DataFrame:
     """Compare what three lexicons say about each community, and what share of its words each covers."""
-    posts = read_topic_posts(spark, data_dir, hashtags, since)
+    posts = read_topic_posts(spark, data_dir, **scope)
     scores = score_by_method(posts, read_lexicons(spark, data_dir), ["topic"])
     coverage = F.coalesce(F.try_divide("matched", "tokens"), F.lit(0.0)).alias("coverage")
     return scores.select("topic", "method", "matched", coverage, "positive", "negative", "sentiment")
 
 
+def topic_polarity_words(spark: SparkSession, data_dir: str, *, top: int = 10, **scope: Unpack[PostScope]) -> DataFrame:
+    """Count and rank all positive and negative words of each community, and give the leading ones a chart order."""
+    tokens = tokenize(read_topic_posts(spark, data_dir, **scope))
+    return ranked_words(count_matches(tokens, read_input(spark, data_dir, "bing"), ["topic"]), top, ["topic"])
+
+
+def topic_comparison_cloud(
+    spark: SparkSession, data_dir: str, *, top: int = 100, **scope: Unpack[PostScope]
+) -> DataFrame:
+    """Weigh the words most distinctive of a polarity within each community, using labels that two lexicons share."""
+    agreed = read_input(spark, data_dir, "bing").intersect(read_input(spark, data_dir, "nrc"))
+    matches = count_matches(tokenize(read_topic_posts(spark, data_dir, **scope)), agreed, ["topic"])
+    return distinctive_words(matches, top, ["topic"])
+
+
 def topic_word_contribution(
-    spark: SparkSession, data_dir: str, *, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE, top: int = 20
+    spark: SparkSession, data_dir: str, *, top: int = 20, **scope: Unpack[PostScope]
 ) -> DataFrame:
     """Show the words that move each community's sentiment score most, in either direction."""
-    tokens = tokenize(read_topic_posts(spark, data_dir, hashtags, since))
+    tokens = tokenize(read_topic_posts(spark, data_dir, **scope))
     matches = count_matches(tokens, read_input(spark, data_dir, "afinn"), ["topic"])
     return largest_contributions(matches.select("topic", "word", "n", "value"), top, "word", ["topic"])
 
 
-def topic_emotion_profile(
-    spark: SparkSession, data_dir: str, *, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE
-) -> DataFrame:
+def topic_emotion_profile(spark: SparkSession, data_dir: str, **scope: Unpack[PostScope]) -> DataFrame:
     """Profile each community by eight emotions: their words, the posts that hold one and their share."""
     weights = label_weights(read_input(spark, data_dir, "nrc"), EMOTIONS)
-    posts = score_groups(read_topic_posts(spark, data_dir, hashtags, since), weights, ["topic", "id"])
+    posts = score_groups(read_topic_posts(spark, data_dir, **scope), weights, ["topic", "id"])
     tallies = [
         F.struct(F.lit(name).alias("emotion"), F.sum(name).alias("n"), F.count_if(F.col(name) > 0).alias("posts"))
         for name in EMOTIONS
@@ -56,11 +70,9 @@ def topic_emotion_profile(
     return profile.withColumn("share", F.try_divide("n", F.sum("n").over(Window.partitionBy("topic"))))
 
 
-def topic_sentiment_timeline(
-    spark: SparkSession, data_dir: str, *, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE
-) -> DataFrame:
+def topic_sentiment_timeline(spark: SparkSession, data_dir: str, **scope: Unpack[PostScope]) -> DataFrame:
     """Follow each community's score day by day (UTC), with the mean per post over the last seven days."""
-    posts = read_topic_posts(spark, data_dir, hashtags, since).withColumn("day", utc_day("created"))
+    posts = read_topic_posts(spark, data_dir, **scope).withColumn("day", utc_day("created"))
     days = score_groups(posts, read_input(spark, data_dir, "afinn"), ["topic", "day"])
     week = Window.partitionBy("topic").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return days.select(
@@ -73,15 +85,10 @@ def topic_sentiment_timeline(
 
 
 def topic_negated_words(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
-    negators: Sequence[str] = NEGATORS,
+    spark: SparkSession, data_dir: str, *, negators: Sequence[str] = NEGATORS, **scope: Unpack[PostScope]
 ) -> DataFrame:
     """Count the scored words that each community negates, and how far they distort its plain score."""
-    bigrams = ngrams(read_topic_posts(spark, data_dir, hashtags, since), 2)
+    bigrams = ngrams(read_topic_posts(spark, data_dir, **scope), 2)
     counts = count_negated(bigrams, read_input(spark, data_dir, "afinn"), negators, ["topic"])
     return counts.withColumn("contribution", F.col("n") * F.col("value"))
 
@@ -90,9 +97,9 @@ def topic_word_sentiment(
     spark: SparkSession,
     data_dir: str,
     *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
     min_posts: int = 10,
+    custom_stop_words: Sequence[str] = CUSTOM_STOP_WORDS,
+    **scope: Unpack[PostScope],
 ) -> DataFrame:
     """Show how each community feels about the things it names: the mean score of the posts with a word.
 
@@ -100,12 +107,12 @@ def topic_word_sentiment(
     """
     unscored = F.collect_set(F.when(F.col("value").isNull(), F.col("word")))
     mentions = (
-        tokenize(read_topic_posts(spark, data_dir, hashtags, since))
+        tokenize(read_topic_posts(spark, data_dir, **scope))
         .join(read_input(spark, data_dir, "afinn"), "word", "left")
         .groupBy("topic", "id")
         .agg(total("value").alias("score"), unscored.alias("words"))
         .select("topic", "score", F.explode("words").alias("word"))
     )
-    clean = drop_stop_words(mentions, read_input(spark, data_dir, "stop_words"), extra=CUSTOM_STOP_WORDS)
+    clean = drop_stop_words(mentions, read_input(spark, data_dir, "stop_words"), extra=custom_stop_words)
     summary = clean.groupBy("topic", "word").agg(F.count("*").alias("posts"), F.avg("score").alias("mean_score"))
     return summary.where(F.col("posts") >= min_posts)

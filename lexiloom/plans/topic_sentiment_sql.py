@@ -1,6 +1,6 @@
 """What the jobs in ``topic_sentiment`` return, in DuckDB SQL."""
 
-from lexiloom.plans.common_sql import LEXICON_STEPS, NRC, POST_STEPS
+from lexiloom.plans.common_sql import BING, LEXICON_STEPS, NRC, POST_STEPS
 
 TOPIC_LEXICON_COMPARISON_SQL = f"""
 WITH {POST_STEPS}, {LEXICON_STEPS}
@@ -56,3 +56,31 @@ SELECT topic, word, count(*) AS posts, avg(score) AS mean_score
 FROM (SELECT DISTINCT topic, id, word FROM topic_words ANTI JOIN afinn USING (word)) JOIN post_scores USING (id)
 GROUP BY topic, word HAVING count(*) >= 10
 """
+
+TOPIC_POLARITY_WORDS_SQL = f"""
+WITH {POST_STEPS},
+ranked AS (
+    SELECT topic, sentiment, word, count(*) AS n, (rank() OVER (PARTITION BY topic, sentiment ORDER BY n DESC))::INT AS rank
+    FROM topic_posts JOIN post_words USING (id) JOIN {BING} USING (word) GROUP BY topic, sentiment, word
+),
+levels AS (
+    SELECT topic, sentiment, word, (dense_rank() OVER (PARTITION BY topic ORDER BY n, word))::INT AS level
+    FROM ranked WHERE rank <= 10
+)
+FROM ranked LEFT JOIN levels USING (topic, sentiment, word)
+"""
+
+TOPIC_COMPARISON_CLOUD_SQL = f"""
+WITH matches AS (SELECT topic, sentiment, word, n FROM ({TOPIC_POLARITY_WORDS_SQL}) JOIN {NRC} USING (word, sentiment)),
+rates AS (SELECT *, n / sum(n) OVER (PARTITION BY topic, sentiment) AS rate FROM matches),
+deviations AS (
+    SELECT topic, word, sentiment, coalesce(rate, 0) - avg(coalesce(rate, 0)) OVER (PARTITION BY topic, word) AS weight
+    FROM (SELECT DISTINCT topic, word FROM matches) JOIN (SELECT DISTINCT topic, sentiment FROM matches) USING (topic)
+    LEFT JOIN rates USING (topic, word, sentiment)
+),
+strongest AS (
+    FROM deviations QUALIFY row_number() OVER (PARTITION BY topic, word ORDER BY round(weight, 9) DESC, sentiment) = 1
+)
+SELECT *, (row_number() OVER (PARTITION BY topic ORDER BY round(weight, 9) DESC, word))::INT AS rank
+FROM strongest QUALIFY rank <= 100
+"""

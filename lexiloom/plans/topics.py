@@ -1,10 +1,11 @@
 """The vocabulary of hashtag communities.
 
-A post created on or after ``since`` (UTC) belongs to the topic of each of the ``hashtags`` that it carries.
-"Clean" words are those in neither the standard nor the custom stop list.
+A post belongs to the topic of each of the studied hashtags that it carries. "Clean" words are those in neither the
+standard nor the custom stop list. Each job's ``scope`` is described in ``common``.
 """
 
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from lexiloom.functions.numeric import DECIMALS, pearson
 from lexiloom.functions.text import letters
 from lexiloom.functions.times import utc_month
-from lexiloom.operators.comparison import counts_beside_baseline, divergence, shares_beside_baseline
+from lexiloom.operators.comparison import counts_beside_baseline, divergence, shares_beside_baseline, vocabulary_shift
 from lexiloom.operators.cooccurrence import post_correlations
 from lexiloom.operators.frequency import tf_idf
 from lexiloom.operators.joins import labels
@@ -25,78 +26,62 @@ from lexiloom.operators.topics import (
     CUSTOM_STOP_WORDS,
     HASHTAGS,
     SINCE,
+    in_period,
     newest_posts,
     topic_name,
     topic_names,
     with_topic_share,
 )
-from lexiloom.plans.common import read_topic_posts, read_topic_words
+from lexiloom.plans.common import CleanScope, PostScope, WordScope, read_topic_posts, read_topic_words
 from lexiloom.runtime.scratch import materialize, output_location
 from lexiloom.sources.inputs import read_input
 from lexiloom.sources.tables import Table
 
+# What links, repost markers and HTML entities leave behind, and the default hashtags, which every post has.
+PERIOD_STOP_WORDS = ("http", "https", "rt", "amp", "gt", *HASHTAGS)
 
-def search_posts(
-    spark: SparkSession, data_dir: str, *, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE, limit: int = 1000
-) -> DataFrame:
+
+def search_posts(spark: SparkSession, data_dir: str, *, limit: int = 1000, **scope: Unpack[PostScope]) -> DataFrame:
     """Find the newest posts for each hashtag, ranked from 1; posts of the same second go by id."""
-    newest = newest_posts(read_input(spark, data_dir, "posts"), limit, hashtags, since)
+    newest = newest_posts(read_input(spark, data_dir, "posts"), limit, **scope)
     return newest.select("topic", "id", "rank", "created", "screen_name", "text")
 
 
 def tidy_posts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Unpack[CleanScope]
 ) -> DataFrame:
-    """Turn each hashtag's posts into one row per clean word. Writes ``tidy_posts``, split by topic."""
-    tokens = read_topic_words(spark, data_dir, hashtags, since).select("topic", "id", "pos", "word")
-    return Table(output_location(spark, output_dir) / "tidy_posts", ["topic"]).replace(tokens)
+    """Turn each hashtag's posts into one row per clean word.
+
+    Writes ``tidy_posts``, split by topic and with the time of posting, which other jobs take as ``stored_words``.
+    """
+    table = Table(output_location(spark, output_dir) / "tidy_posts", ["topic"])
+    return table.replace(read_topic_words(spark, data_dir, **scope)).drop("created")
 
 
 def topic_word_proportions(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
-    baseline: str = BASELINE,
+    spark: SparkSession, data_dir: str, *, baseline: str = BASELINE, **scope: Unpack[WordScope]
 ) -> DataFrame:
     """Compare each word's share in a hashtag community with its share in the baseline community.
 
     Clean words are reduced to their letters first, and those without any are pooled as the null word.
     Every word of any topic has a row for each topic but the baseline; an absent share is null.
     """
-    tokens = _letter_words(spark, data_dir, [*hashtags, baseline], since)
-    return shares_beside_baseline(tokens, "topic", _compared(hashtags, baseline), topic_name(baseline))
+    tokens, compared = _letter_words(spark, data_dir, baseline, scope)
+    return shares_beside_baseline(tokens, "topic", compared, topic_name(baseline))
 
 
 def topic_divergence(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
-    baseline: str = BASELINE,
+    spark: SparkSession, data_dir: str, *, baseline: str = BASELINE, **scope: Unpack[WordScope]
 ) -> DataFrame:
     """Show which shared words set a hashtag community furthest apart from the baseline community."""
-    return divergence(topic_word_proportions(spark, data_dir, hashtags=hashtags, since=since, baseline=baseline))
+    return divergence(topic_word_proportions(spark, data_dir, baseline=baseline, **scope))
 
 
 def topic_correlation(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
-    baseline: str = BASELINE,
+    spark: SparkSession, data_dir: str, *, baseline: str = BASELINE, **scope: Unpack[WordScope]
 ) -> DataFrame:
     """Test how closely each community's word shares follow the baseline's, over the words both use."""
-    compared = _compared(hashtags, baseline)
-    tokens = _letter_words(spark, data_dir, [*hashtags, baseline], since)
+    tokens, compared = _letter_words(spark, data_dir, baseline, scope)
     # Shares are counts times a constant per topic, so the counts have the same correlation.
     counts = counts_beside_baseline(tokens, "topic", compared, topic_name(baseline))
     every_topic = counts.unionByName(labels(spark, "topic", compared), allowMissingColumns=True)
@@ -104,93 +89,94 @@ def topic_correlation(
 
 
 def topic_correlation_by_month(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
-    baseline: str = BASELINE,
+    spark: SparkSession, data_dir: str, *, baseline: str = BASELINE, **scope: Unpack[WordScope]
 ) -> DataFrame:
     """Repeat the vocabulary comparison for every month, to see communities draw together or apart."""
-    tokens = _letter_words(spark, data_dir, [*hashtags, baseline], since).withColumn("month", utc_month("created"))
-    counts = counts_beside_baseline(tokens, "topic", _compared(hashtags, baseline), topic_name(baseline), ["month"])
+    tokens, compared = _letter_words(spark, data_dir, baseline, scope)
+    dated = tokens.withColumn("month", utc_month("created"))
+    counts = counts_beside_baseline(dated, "topic", compared, topic_name(baseline), ["month"])
     r = pearson(F.col("n"), F.col("baseline_n"))
     used = counts.where(F.col("n").isNotNull())
     return used.groupBy("month", "topic").agg(F.count("baseline_n").alias("n"), F.round(r, DECIMALS).alias("r"))
 
 
-def topic_word_cloud(
-    spark: SparkSession, data_dir: str, *, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE, top: int = 100
+def period_study(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    hashtags: Sequence[str] = HASHTAGS,
+    earlier: Sequence[str] = (SINCE, "2019-01-01"),
+    later: Sequence[str] = ("2019-01-01", "2020-01-01"),
+    custom_stop_words: Sequence[str] = PERIOD_STOP_WORDS,
+    stored_words: str | None = None,
 ) -> DataFrame:
+    """Show how each community's vocabulary shifted between two periods, under the user's own stop list.
+
+    A period is its first day and the day after its last; the two may overlap. Words are reduced to their letters.
+    """
+    if any(len(period) != 2 or period[0] >= period[1] for period in (earlier, later)):
+        raise ValueError(f"a period is a start and a later end, got {earlier} and {later}")
+    span = min(earlier[0], later[0]), max(earlier[1], later[1])
+    tokens = read_topic_words(spark, data_dir, hashtags, *span, custom_stop_words, stored_words)
+    return vocabulary_shift(tokens.withColumn("word", letters("word")), "topic", in_period(*earlier), in_period(*later))
+
+
+def topic_word_cloud(spark: SparkSession, data_dir: str, *, top: int = 100, **scope: Unpack[WordScope]) -> DataFrame:
     """Give the most frequent clean words of each community, with their shares as weights for a word cloud."""
-    counts = count_by(read_topic_words(spark, data_dir, hashtags, since), "topic", "word")
+    counts = count_by(read_topic_words(spark, data_dir, **scope), "topic", "word")
     return top_rows(with_topic_share(counts, "share"), top, [F.desc("n"), "word"], ["topic"])
 
 
 def topic_dtm(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Unpack[WordScope]
 ) -> DataFrame:
     """Build a sparse post-by-word count matrix per hashtag. Writes ``topic_dtm``, split by topic."""
-    cells = _post_word_counts(spark, data_dir, hashtags, since)
+    cells = _post_word_counts(spark, data_dir, scope)
     return Table(output_location(spark, output_dir) / "topic_dtm", ["topic"]).replace(cells)
 
 
 def cast_dtm(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Unpack[WordScope]
 ) -> DataFrame:
     """Give each post a sparse count vector over its topic's words. Writes ``vocabulary``, split by topic."""
-    cells = materialize(_post_word_counts(spark, data_dir, hashtags, since))
+    cells = materialize(_post_word_counts(spark, data_dir, scope))
     table = Table(output_location(spark, output_dir) / "vocabulary", ["topic"])
     return sparse_rows(cells, table.replace(index_vocabulary(cells, ["topic"])), "id", ["topic"])
 
 
-def post_tf_idf(
-    spark: SparkSession, data_dir: str, *, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE
-) -> DataFrame:
+def post_tf_idf(spark: SparkSession, data_dir: str, **scope: Unpack[WordScope]) -> DataFrame:
     """Weigh each hashtag's post-by-word matrix by TF-IDF, with its posts as the documents."""
-    return tf_idf(materialize(_post_word_counts(spark, data_dir, hashtags, since)), "id", "word", ["topic"])
+    return tf_idf(materialize(_post_word_counts(spark, data_dir, scope)), "id", "word", ["topic"])
 
 
 def topic_bigram_network(
-    spark: SparkSession, data_dir: str, *, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE, above: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    above: int = 3,
+    custom_stop_words: Sequence[str] = CUSTOM_STOP_WORDS,
+    **scope: Unpack[PostScope],
 ) -> DataFrame:
     """Build each community's directed graph of the clean word pairs seen more than ``above`` times."""
-    bigrams = ngrams(read_topic_posts(spark, data_dir, hashtags, since), 2)
+    bigrams = ngrams(read_topic_posts(spark, data_dir, **scope), 2)
     stop_words = read_input(spark, data_dir, "stop_words")
-    clean = drop_stop_words(bigrams, stop_words, ["word1", "word2"], CUSTOM_STOP_WORDS)
+    clean = drop_stop_words(bigrams, stop_words, ["word1", "word2"], custom_stop_words)
     return count_by(clean, "topic", "word1", "word2").where(F.col("n") > above).toDF("topic", "src", "dst", "n")
 
 
 def topic_word_correlations(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
-    min_count: int = 10,
-    cutoff: float = 0.15,
+    spark: SparkSession, data_dir: str, *, min_count: int = 10, cutoff: float = 0.15, **scope: Unpack[WordScope]
 ) -> DataFrame:
     """Find the words that go together in the posts of each hashtag community."""
-    return post_correlations(read_topic_words(spark, data_dir, hashtags, since), min_count, cutoff, ["topic"])
-
-
-def _compared(hashtags: Sequence[str], baseline: str) -> list[str]:
-    return [name for name in topic_names(hashtags) if name != topic_name(baseline)]
+    return post_correlations(read_topic_words(spark, data_dir, **scope), min_count, cutoff, ["topic"])
 
 
-def _letter_words(spark: SparkSession, data_dir: str, hashtags: Sequence[str], since: str) -> DataFrame:
-    return read_topic_words(spark, data_dir, hashtags, since).withColumn("word", letters("word"))
+def _letter_words(spark: SparkSession, data_dir: str, baseline: str, scope: WordScope) -> tuple[DataFrame, list[str]]:
+    """The letters of the clean words of the scope's topics and the baseline, and the topics to compare with that."""
+    topics = topic_names(scope.get("hashtags", HASHTAGS))
+    tokens = read_topic_words(spark, data_dir, **{**scope, "hashtags": [*topics, baseline]})
+    return tokens.withColumn("word", letters("word")), [name for name in topics if name != topic_name(baseline)]
 
 
-def _post_word_counts(spark: SparkSession, data_dir: str, hashtags: Sequence[str], since: str) -> DataFrame:
-    return count_by(read_topic_words(spark, data_dir, hashtags, since), "topic", "id", "word")
+def _post_word_counts(spark: SparkSession, data_dir: str, scope: WordScope) -> DataFrame:
+    return count_by(read_topic_words(spark, data_dir, **scope), "topic", "id", "word")

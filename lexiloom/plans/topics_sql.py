@@ -1,6 +1,6 @@
 """What the jobs in ``topics`` return, in DuckDB SQL, which has no t distribution for ``topic_correlation``."""
 
-from lexiloom.plans.common_sql import PEARSON, PHI, POST_STEPS
+from lexiloom.plans.common_sql import PEARSON, PHI, POST_STEPS, STOP_WORDS
 
 SEARCH_POSTS_SQL = f"""
 WITH {POST_STEPS}
@@ -84,3 +84,19 @@ pairs AS (
 )
 SELECT topic, item1, item2, c AS posts, {PHI} AS correlation FROM pairs WHERE round(correlation, 9) > 0.15
 """
+
+PERIOD_STUDY_SQL = f"""
+WITH {POST_STEPS},
+counts AS (
+    SELECT topic, nullif(regexp_extract(word, '[a-z'']+'), '') AS word,
+           count(*) FILTER (utc < '2019-01-01') AS n_earlier, count(*) FILTER (utc >= '2019-01-01') AS n_later
+    FROM topic_posts JOIN post_words USING (id)
+    WHERE utc < '2020-01-01' AND word NOT IN {STOP_WORDS}
+      AND word NOT IN ('http', 'https', 'rt', 'amp', 'gt', 'plantbased', 'vegetarian', 'protein')
+    GROUP BY 1, 2
+)
+SELECT *, nullif(n_earlier, 0) / sum(n_earlier) OVER (PARTITION BY topic) AS share_earlier,
+       nullif(n_later, 0) / sum(n_later) OVER (PARTITION BY topic) AS share_later,
+       coalesce(share_later, 0) - coalesce(share_earlier, 0) AS shift
+FROM counts
+"""

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -28,18 +29,27 @@ class Location:
         return self._store.getContentSummary(self._path).getLength()
 
     def signature(self) -> str:
-        """A short text that changes when files are added here, removed or rewritten."""
-        summary = self._store.getContentSummary(self._path)
-        modified = self._store.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
+        """A short text that changes when a file anywhere below is added, removed or rewritten."""
+        files = self.spark.read.load(self.uri, "binaryFile", recursiveFileLookup=True)
+        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return f"{self.uri}:{count}:{digest}"
 
     def row_groups(self) -> int:
         """How many pieces this Parquet file can be read in."""
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path, self._store.getConf())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
+        with self._parquet_reader(self._path) as reader:
             return len(reader.getRowGroups())
 
+    def sample_columns(self) -> list[str] | None:
+        """The column names of one Parquet file at or below here, or None if none is at hand. Starts no job."""
+        status = self._store.getFileStatus(self._path)
+        while status and status.isDirectory():
+            entries = self._store.listStatus(status.getPath())
+            status = next((entry for entry in entries if entry.getPath().getName()[0] not in "._"), None)
+        if not status:
+            return None
+        with self._parquet_reader(status.getPath()) as reader:
+            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -58,6 +68,17 @@ class Location:
         if not self._store.rename(draft, self._path):
             raise OSError(f"could not publish {self.uri}")
 
+    def rewrite_text(self, text: str) -> None:
+        """Give this file new content. A reader may meanwhile find only part of it."""
+        with closing(self._store.create(self._path, True)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to ``target``, which must not exist yet."""
+        self._store.mkdirs(target._path.getParent())
+        if target.exists() or not self._store.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application exits."""
         if self.exists():
@@ -69,6 +90,11 @@ class Location:
         """Remove this folder. Only for one that this run has made under a name of its own choosing."""
         self._store.delete(self._path, True)
 
+    def _parquet_reader(self, path) -> closing:
+        jvm, package = self.spark._jvm, "org.apache.parquet.hadoop"
+        file = getattr(jvm, f"{package}.util.HadoopInputFile").fromPath(path, self._store.getConf())
+        return closing(getattr(jvm, f"{package}.ParquetFileReader").open(file))
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

@@ -1,6 +1,6 @@
 """Admitting raw deliveries, and the stored archive that keeps every post's freshest version."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -20,19 +20,23 @@ def rejected_deliveries(output: Location) -> KeyedTable:
 
 
 @contextmanager
-def admit_deliveries(feed: DataFrame, output: Location) -> Iterator[DataFrame]:
-    """Quarantine the unusable deliveries and yield the others as flat posts.
-
-    Inside the block the parsed feed is cached, so that no payload is parsed twice.
-    """
+def parsed_once(feed: DataFrame) -> Iterator[DataFrame]:
+    """Yield ``parse_statuses`` of the feed, cached for the block so that no payload is parsed twice."""
     parsed = parse_statuses(feed).persist()
     try:
-        rejected_deliveries(output).upsert(rejected(parsed, DELIVERY_COLUMNS))
-        yield accepted(parsed).drop("payload")
+        yield parsed
     finally:
         parsed.unpersist()
 
 
+@contextmanager
+def admit_deliveries(feed: DataFrame, quarantine: Callable[[DataFrame], object]) -> Iterator[DataFrame]:
+    """Hand the unusable deliveries to ``quarantine`` and yield the others as flat posts."""
+    with parsed_once(feed) as parsed:
+        quarantine(rejected(parsed, DELIVERY_COLUMNS))
+        yield accepted(parsed).drop("payload")
+
+
 class PostArchive(KeyedTable):
     """One row per post id. ``action`` records how the row came to be: kept, inserted or updated."""
 

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lexiloom.runtime.filesystem import Location
+
 _INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # RFC 4180 quoting. Left to its defaults, the parser would normalise line breaks inside values and take NUL
@@ -36,6 +38,21 @@ def write_files(rows: DataFrame, uri: str, file_format: str, partition_by: Seque
     rows.write.save(uri, file_format, partitionBy=list(partition_by), **_WRITE_OPTIONS[file_format])
 
 
+def export_files(rows: DataFrame, parent: Location, file_format: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the whole content of the plain folder ``parent/<format>``, and return what reads back from it.
+
+    The files are written beside that folder and take its place once complete. Nothing is deleted: an earlier
+    export is kept under ``parent/_superseded``, a name that readers pass over.
+    """
+    name = f"{file_format}-{uuid.uuid4().hex}"
+    folder, draft = parent / file_format, parent / f"_draft-{name}"
+    write_files(rows, draft.uri, file_format, partition_by)
+    if folder.exists():
+        folder.move_to(parent / "_superseded" / name)
+    draft.move_to(folder)
+    return read_files(rows.sparkSession, [folder.uri], file_format, rows.schema)
+
+
 def read_files(spark: SparkSession, uris: Sequence[str], file_format: str, schema: StructType) -> DataFrame:
     """Read back what ``write_files`` wrote, with the columns in the order of ``schema``."""
     rows = spark.read.load(list(uris), file_format, schema, **_READ_OPTIONS[file_format])

@@ -4,7 +4,10 @@ Each is ``<data_dir>/<name>.parquet``, a file or a folder, or failing that the t
 a loading job has stored it. So the output folder of the loading jobs can be the input of the analyses.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexiloom.runtime.filesystem import Location
@@ -44,14 +47,37 @@ def input_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return plain if plain.exists() or not Table(stored).exists() else stored
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema. A column that plain files lack is null."""
+def read_input(spark: SparkSession, data_dir: str, name: str, optional: Collection[str] = ()) -> DataFrame:
+    """Read an input table with its declared schema. Of the columns that it lacks, the ``optional`` ones are null."""
     location = input_location(spark, data_dir, name)
     if _is_plain(location):
-        return spark.read.schema(SCHEMAS[name]).parquet(location.uri)
+        return guard_columns(spark.read.schema(SCHEMAS[name]).parquet(location.uri), location, optional)
     return Table(location).read().to(StructType.fromDDL(SCHEMAS[name]))
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Some columns of what a job has stored at ``path``, be it a table or a stream's folder of Parquet files."""
+    location, columns = Location(spark, str(path)), StructType.fromDDL(schema)
+    if Table(location).exists():
+        return Table(location).read().select(*columns.names)
+    return guard_columns(spark.read.schema(columns).parquet(location.uri), location).select(*columns.names)
+
+
+def guard_columns(rows: DataFrame, location: Location, optional: Collection[str] = ()) -> DataFrame:
+    """Make any use of a column that the files lack an error, where Spark would read it as null.
+
+    A job that does not use the column is not affected, because Spark prunes it.
+    """
+    needed = [name for name in rows.columns if name not in optional]
+    if set(needed) <= set(location.sample_columns() or needed):
+        return rows
+    found = {name.lower() for name in location.spark.read.parquet(location.uri, mergeSchema=True).columns}
+    for name in set(needed) - found:
+        error = F.raise_error(f"{location.uri} has no column {name}")
+        rows = rows.withColumn(name, error.cast(rows.schema[name].dataType))
+    return rows
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str, *together: Column | str) -> DataFrame:
     """Read a table whose rows are costly to parse so that every core gets some of them."""
     return spread(read_input(spark, data_dir, name), input_location(spark, data_dir, name), *together)
@@ -88,7 +114,8 @@ def check_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:
 
 def describe_inputs(spark: SparkSession, data_dir: str, *names: str, **arguments: object) -> str:
     """Identify the state of some inputs and a job's arguments, to tell a rerun from a new run."""
-    files = [input_location(spark, data_dir, name).signature() for name in names]
+    locations = [input_location(spark, data_dir, name) for name in names]
+    files = [(location if _is_plain(location) else Table(location).last_write()).signature() for location in locations]
     return " ".join([*files, *(f"{key}={value}" for key, value in sorted(arguments.items()))])
 
 

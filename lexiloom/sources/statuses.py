@@ -1,14 +1,17 @@
 """Raw JSON statuses, as a search service delivers them, turned into flat posts."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# retweeted_status is declared as text because only its presence matters.
+# retweeted_status is declared as text because only its presence matters, and coordinates so that a bad one
+# does not take the others with it.
 STATUS_SCHEMA = """
     id_str string, created_at string, text string, source string,
     in_reply_to_status_id_str string, in_reply_to_user_id_str string, in_reply_to_screen_name string,
     retweet_count bigint, favorite_count bigint, truncated boolean, favorited boolean, retweeted boolean,
-    user struct<screen_name: string>, coordinates struct<coordinates: array<double>>, retweeted_status string
+    user struct<screen_name: string>, coordinates struct<coordinates: array<string>>, retweeted_status string
 """
 
 DELIVERY_COLUMNS = ("delivery_id", "pulled_at", "payload")
@@ -18,6 +21,9 @@ FRESHNESS = ("pulled_at", "delivery_id")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that no payload has.
+_END_MARKER = f"end{uuid.uuid4().hex}"
+
 # 'Mon Feb 10 12:00:00 +0000 2020'; the weekday is not compared with the date.
 _CREATED_AT = r"^[A-Za-z]{3} ([A-Za-z]{3} \d\d (?:[01]\d|2[0-3]):\d\d:\d\d [+-]\d{4} \d{4})\z"
 
@@ -59,8 +65,8 @@ def parse_statuses(feed: DataFrame) -> DataFrame:
         F.col("in_reply_to_screen_name").alias("reply_to_sn"),
         F.col("in_reply_to_user_id_str").alias("reply_to_uid"),
         F.col("source").alias("status_source"),
-        F.get("coordinates.coordinates", 0).alias("longitude"),
-        F.get("coordinates.coordinates", 1).alias("latitude"),
+        F.get("coordinates.coordinates", 0).try_cast("double").alias("longitude"),
+        F.get("coordinates.coordinates", 1).try_cast("double").alias("latitude"),
         F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
         reason.alias("reason"),
     )
@@ -69,8 +75,10 @@ def parse_statuses(feed: DataFrame) -> DataFrame:
 def _is_complete_object(payload: str) -> Column:
     """Check the syntax alone, as parsing fields would pass over errors in them and text after the object.
 
-    Read as objects without fields, the payload and an empty object must make an array of exactly two.
+    The payload and a marker must make an array of exactly two objects, so a payload cannot close the array itself.
     """
-    values = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), "array<struct<>>", _STRICT_JSON))
+    listed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARKER}":true}}]'))
+    marks = F.from_json(listed, f"array<struct<{_END_MARKER}: boolean>>", _STRICT_JSON)[_END_MARKER]
     trimmed = F.btrim(payload, F.lit(" \t\r\n"))
-    return F.coalesce((values == 2) & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    is_pair = marks == F.array(F.lit(None), F.lit(True))
+    return F.coalesce(is_pair & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))

@@ -1,8 +1,9 @@
 """Stored tables that are always readable, even while they are written or after a write was cut short.
 
 Every write goes to a new folder ``v00000001``, ``v00000002``... of ordinary Spark files and counts only
-once a small manifest is published in it. The newest folder with a manifest is the table. Nothing is ever
-overwritten or deleted; ``superseded`` lists what may be expired. A table has one writer at a time.
+once a small manifest is published in it. The newest folder with a manifest is the table, and a hint file
+points at it, so that finding it costs the same however many there are. No data is ever overwritten or deleted;
+``superseded`` lists what may be expired. A table has one writer at a time.
 """
 
 import json
@@ -10,6 +11,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,7 @@ from lexiloom.runtime.filesystem import Location
 from lexiloom.sources.formats import read_files, write_files
 
 _MANIFEST = "_manifest.json"
+_HINT = "_latest"
 _VERSION = re.compile(r"v\d{8}")
 
 
@@ -80,6 +83,11 @@ class Table:
         """The folder of the last full write, for readers that do not use this library."""
         return (self.location / self._required_manifest().snapshot).uri
 
+    def last_write(self) -> Location:
+        """The folder of the last finished write, full or not."""
+        manifest = self._required_manifest()
+        return self.location / [manifest.snapshot, *manifest.changes][-1]
+
     def superseded(self) -> list[str]:
         """Folders of earlier and abandoned writes, which no reader needs once running ones have finished."""
         manifest = self._required_manifest()
@@ -89,8 +97,21 @@ class Table:
     def _versions(self) -> list[str]:
         return [name for name in self.location.names() if _VERSION.fullmatch(name)]
 
+    def _recent_versions(self) -> list[str]:
+        """The versions from the hinted one on, or all of them if the hint is missing, torn or outdated."""
+        hint = self.location / _HINT
+        try:
+            version = hint.read_text() if hint.exists() else ""
+        except Py4JJavaError:
+            version = ""
+        recent = []
+        while _VERSION.fullmatch(version) and (self.location / version).exists():
+            recent.append(version)
+            version = _following(version)
+        return recent or self._versions()
+
     def _manifest(self) -> _Manifest | None:
-        for version in reversed(self._versions()):
+        for version in reversed(self._recent_versions()):
             file = self.location / version / _MANIFEST
             if file.exists():
                 return _Manifest(**json.loads(file.read_text()))
@@ -103,13 +124,13 @@ class Table:
         return manifest
 
     def _write_version(self, rows: DataFrame) -> str:
-        last = max(self._versions(), default="v0")
-        version = f"v{int(last[1:]) + 1:08d}"
+        version = _following(max(self._recent_versions(), default="v0"))
         write_files(rows, (self.location / version).uri, self.file_format, self.partition_by)
         return version
 
     def _publish(self, version: str, manifest: _Manifest) -> None:
         (self.location / version / _MANIFEST).publish_text(json.dumps(asdict(manifest)))
+        (self.location / _HINT).rewrite_text(version)
 
     def _read_versions(self, manifest: _Manifest, versions: Sequence[str]) -> DataFrame:
         uris = [(self.location / version).uri for version in versions]
@@ -150,3 +171,7 @@ class KeyedTable(Table):
     def _write_changes(self, rows: DataFrame, manifest: _Manifest, keep: Sequence[str]) -> None:
         version = self._write_version(latest(rows, self.keys, self.newest_by))
         self._publish(version, replace(manifest, changes=[*keep, version], keys=self.keys, newest_by=self.newest_by))
+
+
+def _following(version: str) -> str:
+    return f"v{int(version[1:]) + 1:08d}"

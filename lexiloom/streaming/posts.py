@@ -1,11 +1,11 @@
 """Streams of posts and raw statuses. Each job returns its stored table once all arrived input is in it.
 
 A post counts once however late or often it arrives. That rules out a watermark, so the state keeps every
-id it has seen; ``build_session`` therefore selects the RocksDB state store, which holds it on disk. Batch
-boundaries and restarts do not change any result.
+id it has seen, on disk in RocksDB. Batch boundaries and restarts do not change any result, and a restart with
+another scope is refused.
 """
 
-from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,20 @@ from lexiloom.functions.text import letters
 from lexiloom.functions.times import utc_hour
 from lexiloom.operators.sentiment import polarity_weights, score_groups
 from lexiloom.operators.tokens import count_by
-from lexiloom.operators.topics import HASHTAGS, SINCE, clean_words, topic_posts, with_topic_share
+from lexiloom.operators.topics import (
+    BASELINE,
+    CUSTOM_STOP_WORDS,
+    HASHTAGS,
+    SINCE,
+    clean_words,
+    topic_names,
+    topic_posts,
+    with_topic_share,
+)
+from lexiloom.plans.common import CleanScope, PostScope
+from lexiloom.plans.studies import community_study
 from lexiloom.runtime.scratch import output_location
-from lexiloom.sources.archive import admit_deliveries
+from lexiloom.sources.archive import admit_deliveries, rejected_deliveries
 from lexiloom.sources.formats import read_files
 from lexiloom.sources.inputs import read_input
 from lexiloom.sources.statuses import FRESHNESS, parse_statuses
@@ -29,34 +40,49 @@ def stream_tidy_posts(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
     every: str | None = None,
+    **scope: Unpack[CleanScope],
 ) -> DataFrame:
     """Append the clean words of arriving hashtag posts to ``arrived_words``, a Parquet folder split by topic."""
     table = output_location(spark, output_dir) / "arrived_words"
-    tokens = clean_words(_arriving_posts(spark, data_dir, hashtags, since), read_input(spark, data_dir, "stop_words"))
-    run(tokens.writeStream.format("parquet").option("path", table.uri).partitionBy("topic"), table, every)
+    tokens = _arriving_words(spark, data_dir, **scope)
+    writer = tokens.writeStream.format("parquet").option("path", table.uri).partitionBy("topic")
+    run(writer, table, every, _in_full(scope))
     return read_files(spark, [table.uri], "parquet", tokens.schema)
 
 
+def stream_community_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    baseline: str = BASELINE,
+    **scope: Unpack[CleanScope],
+) -> DataFrame:
+    """Bring ``arrived_words`` up to date with the posts that have arrived, and run ``community_study`` on it alone."""
+    output = output_location(spark, output_dir)
+    scope["hashtags"] = [*topic_names(scope.get("hashtags", HASHTAGS)), baseline]
+    stream_tidy_posts(spark, data_dir, output.uri, **scope)
+    words = (output / "arrived_words").uri
+    return community_study(spark, data_dir, output.uri, baseline=baseline, stored_words=words, **scope)
+
+
 def stream_topic_word_shares(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
     every: str | None = None,
+    **scope: Unpack[CleanScope],
 ) -> DataFrame:
     """Keep each community's word counts current in ``topic_word_counts``, and return them with their shares.
 
     Shares are worked out on reading: a single new word would change every stored one.
     """
     table = KeyedTable(output_location(spark, output_dir) / "topic_word_counts", ["topic", "word"], ["n"])
-    tokens = clean_words(_arriving_posts(spark, data_dir, hashtags, since), read_input(spark, data_dir, "stop_words"))
+    tokens = _arriving_words(spark, data_dir, **scope)
     counts = count_by(tokens.withColumn("word", letters("word")), "topic", "word")
-    return with_topic_share(_keep_current(table, counts, every), "proportion")
+    return with_topic_share(_keep_current(table, counts, every, scope), "proportion")
 
 
 def stream_sentiment_windows(
@@ -64,17 +90,16 @@ def stream_sentiment_windows(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    hashtags: Sequence[str] = HASHTAGS,
-    since: str = SINCE,
     every: str | None = None,
+    **scope: Unpack[PostScope],
 ) -> DataFrame:
     """Keep each hashtag's volume and polarity per hour of posting in ``sentiment_hours``; late posts correct it."""
     keys = ["topic", "window_start"]
     table = KeyedTable(output_location(spark, output_dir) / "sentiment_hours", keys, ["posts"])
-    posts = _arriving_posts(spark, data_dir, hashtags, since).withColumn("window_start", utc_hour("created"))
+    posts = _arriving_posts(spark, data_dir, **scope).withColumn("window_start", utc_hour("created"))
     hours = score_groups(posts, polarity_weights(read_input(spark, data_dir, "bing")), keys)
     report = hours.select(*keys, F.col("texts").alias("posts"), "positive", "negative", "sentiment")
-    return _keep_current(table, report, every)
+    return _keep_current(table, report, every, scope)
 
 
 def stream_post_upserts(
@@ -91,26 +116,41 @@ def stream_post_upserts(
     feed = arriving(spark, data_dir, "status_feed").repartition(spark.sparkContext.defaultParallelism, "delivery_id")
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        with admit_deliveries(batch, output) as deliveries:
+        with admit_deliveries(batch, rejected_deliveries(output).upsert) as deliveries:
             table.upsert(deliveries)
 
-    run(feed.writeStream.foreachBatch(store), table.location, every)
+    run(feed.writeStream.foreachBatch(store), table.location, every, {})
     return _content(table, like=parse_statuses(feed)).select(
         "id", "created", "text", "screen_name", "retweet_count", "favorite_count", "pulled_at", "delivery_id"
     )
 
 
-def _arriving_posts(spark: SparkSession, data_dir: str, hashtags: Sequence[str], since: str) -> DataFrame:
-    return topic_posts(arriving(spark, data_dir, "posts").select("id", "created", "text"), hashtags, since)
+def _arriving_posts(spark: SparkSession, data_dir: str, **scope: Unpack[PostScope]) -> DataFrame:
+    return topic_posts(arriving(spark, data_dir, "posts").select("id", "created", "text"), **scope)
+
+
+def _arriving_words(spark: SparkSession, data_dir: str, **scope: Unpack[CleanScope]) -> DataFrame:
+    custom = scope.pop("custom_stop_words", CUSTOM_STOP_WORDS)
+    return clean_words(_arriving_posts(spark, data_dir, **scope), read_input(spark, data_dir, "stop_words"), custom)
+
+
+def _in_full(scope: CleanScope) -> CleanScope:
+    """The scope in a form that is equal for all ways of saying the same."""
+    return {
+        "hashtags": sorted(topic_names(scope.get("hashtags", HASHTAGS))),
+        "since": scope.get("since", SINCE),
+        "until": scope.get("until"),
+        "custom_stop_words": sorted(set(scope.get("custom_stop_words", CUSTOM_STOP_WORDS))),
+    }
 
 
-def _keep_current(table: KeyedTable, totals: DataFrame, every: str | None) -> DataFrame:
+def _keep_current(table: KeyedTable, totals: DataFrame, every: str | None, scope: CleanScope) -> DataFrame:
     """Upsert the running totals that each batch changes.
 
     They include a count that only grows, which the table goes by, so a replayed batch does no harm.
     """
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    run(writer, table.location, every)
+    run(writer, table.location, every, _in_full(scope))
     return _content(table, like=totals)
 
 

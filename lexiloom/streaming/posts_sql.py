@@ -1,9 +1,12 @@
 """What the streams in ``posts`` have stored once all input is read, in DuckDB SQL."""
 
 from lexiloom.plans.common_sql import BING, DELIVERY_STEPS, POST_STEPS
+from lexiloom.plans.studies_sql import COMMUNITY_STUDY_SQL
 
 STREAM_TIDY_POSTS_SQL = f"WITH {POST_STEPS} SELECT topic, id, utc AS created, pos, word FROM topic_words"
 
+STREAM_COMMUNITY_STUDY_SQL = COMMUNITY_STUDY_SQL
+
 STREAM_TOPIC_WORD_SHARES_SQL = f"WITH {POST_STEPS} SELECT topic, word, n, share AS proportion FROM topic_shares"
 
 STREAM_SENTIMENT_WINDOWS_SQL = f"""

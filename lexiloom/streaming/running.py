@@ -1,12 +1,15 @@
 """Reading arriving files as a stream, and running a stream from a durable checkpoint."""
 
+import json
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lexiloom.runtime.filesystem import Location
-from lexiloom.sources.inputs import SCHEMAS
+from lexiloom.runtime.session import STATE_ON_DISK, configured
+from lexiloom.sources.inputs import SCHEMAS, guard_columns
 
 # Bounding a batch also bounds how many copies of one post can reach one task.
 _BATCH_BYTES_PER_CORE = 128 << 20
@@ -18,17 +21,30 @@ def arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
     path = re.sub(r"(\w)$", r"[\1]", location.uri) if location.is_file() else location.uri
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    rows = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return guard_columns(rows, location)
 
 
-def run(writer: DataStreamWriter, table: Location, every: str | None) -> None:
+def run(writer: DataStreamWriter, table: Location, every: str | None, arguments: Mapping[str, object]) -> None:
     """Process what has arrived since the last run and return, or with ``every`` ('1 minute') keep going.
 
-    Progress and state are kept inside the table's folder, so the two can only be moved or dropped together.
+    Progress and state are kept inside the table's folder, so the two can only be moved or dropped together. State
+    is held in RocksDB unless the session names another store. Input that has been read is not read again, so a
+    restart with other ``arguments`` is refused.
     """
+    _pin_arguments(table, json.dumps(arguments, sort_keys=True))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", (table / "_checkpoint").uri).trigger(**trigger).start()
+    with configured(table.spark, STATE_ON_DISK):
+        query = writer.option("checkpointLocation", (table / "_checkpoint").uri).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _pin_arguments(table: Location, arguments: str) -> None:
+    record = table / "_arguments.json"
+    if not record.exists():
+        record.publish_text(arguments)
+    elif (earlier := record.read_text()) != arguments:
+        raise ValueError(f"{table.uri} was started with {earlier}; for {arguments}, use another output folder")

@@ -1,5 +1,6 @@
 """Small tables for tests, built with Arrow so that making them starts no Spark job."""
 
+import json
 import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
@@ -50,6 +51,11 @@ def post(post_id: object, text: str | None, created: str = "2020-02-10", **colum
     return {"id": str(post_id), "text": text, "created": at(created), **defaults, **columns}
 
 
+def delivery(number: int, pulled: str, post_id: str, text: str | None, **fields: object) -> tuple:
+    status = {"id_str": post_id, "created_at": "Mon Feb 10 00:00:00 +0000 2020", "text": text, **fields}
+    return number, at(pulled), json.dumps(status)
+
+
 def book(title: str, lines: Iterable[str | None]) -> list[tuple]:
     return [(title, position, text) for position, text in enumerate(lines)]
 

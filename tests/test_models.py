@@ -10,11 +10,20 @@ import regex
 from pyspark.sql import functions as F
 
 from lexiloom.models.segments import find_segments
-from lexiloom.plans.audience import author_segments, post_themes, predict_topics, topic_classifier
+from lexiloom.models.themes import leading_theme_words, learn_themes
+from lexiloom.plans.audience import (
+    assign_author_segments,
+    author_segments,
+    infer_new_post_themes,
+    post_themes,
+    predict_topics,
+    score_new_posts,
+    topic_classifier,
+)
 from lexiloom.plans.common_sql import POST_STEPS
 from lexiloom.sources.tables import read_table
 from tests import brute_force
-from tests.building import add_inputs, frame, post, rows_of
+from tests.building import add_inputs, at, delivery, frame, post, rows_of
 from tests.comparing import run_sql, sql_rows
 
 EXAMPLES_SQL = f"""
@@ -54,6 +63,35 @@ def test_a_stored_classifier_scores_new_posts_without_their_hashtags(spark, tmp_
     assert wordless[1:] == ("protein", pytest.approx(2 / 3))
 
 
+def test_a_new_pull_is_scored_from_the_stored_classifier(spark, tmp_path):
+    archive = [post(1, "tofu lentils #vegetarian"), post(2, "whey gym #protein"), post(3, "whey #protein")]
+    ann = {"user": {"screen_name": "ann"}}
+    feed = [delivery(1, "2020-02-11", "1", "seen before"), (2, at("2020-02-11"), "{")]
+    feed += [delivery(3, "2020-02-12", "7", "tofu", **ann), delivery(4, "2020-02-11", "7", "whey", **ann)]
+    feed += [delivery(5, "2020-02-11", "8", "lentils tofu", **ann), delivery(6, "2020-02-11", "9", None)]
+    first = score_new_posts(spark, add_inputs(tmp_path / "in", posts=archive, status_feed=feed), tmp_path)
+    # 'tofu' has odds of 1/3 * 2/6 for its own community against 2/3 * 1/7.
+    expected = [("7", "ann", "vegetarian", 7 / 13), ("8", "ann", "vegetarian", 49 / 67), ("9", None, "protein", 2 / 3)]
+    assert rows_of(first) == [pytest.approx(row) for row in expected]
+    assert rows_of(read_table(spark, tmp_path / "author_communities")) == [("ann", "vegetarian", 2)]
+    unlabelled = add_inputs(tmp_path / "later", posts=[post(1, None)], status_feed=feed)
+    assert rows_of(score_new_posts(spark, unlabelled, stored_model=tmp_path / "topic_model")) == rows_of(first)
+
+
+def test_later_posts_are_placed_by_the_stored_means(spark, tmp_path):
+    earlier = [post(name, text, "2019-06-30", screen_name=name) for name, text in [("ann", "tofu"), ("bo", "whey whey")]]
+    later = [post(1, "whey", "2019-07-01", screen_name="ann"), post(2, "tofu " * 3 + "kale " * 4, screen_name="cy")]
+    data_dir = add_inputs(tmp_path / "in", posts=earlier + later, stop_words=[])
+    ann, bo, cy = rows_of(assign_author_segments(spark, data_dir, tmp_path))
+    tofu, whey = ann[3], bo[3]
+    assert tofu != whey and (ann, bo) == (("ann", 1, 1, tofu, whey, 0.0), ("bo", 2, 0, whey, None, None))
+    assert cy == ("cy", 0, 7, None, tofu, pytest.approx(np.hypot(1 - 3 / 5, 4 / 5)))
+
+    only_later = add_inputs(tmp_path / "later", posts=later, stop_words=[])
+    assert rows_of(assign_author_segments(spark, only_later, stored_model=tmp_path / "segment_means"))[1] == cy
+    assert assign_author_segments(spark, only_later).isEmpty()
+
+
 def test_without_training_posts_nothing_is_predicted(spark, tmp_path):
     assert topic_classifier(spark, add_inputs(tmp_path, posts=[post(1, "whey #protein", "2020-01-01")])).isEmpty()
 
@@ -79,9 +117,8 @@ def test_segments_are_stable_and_about_as_tight_as_many_restarts(spark, folder,
     assert all(1 <= len(row.leading_words) <= 10 for row in summary)
 
 
-def test_no_segment_stays_empty_when_hashing_confuses_all_words(spark, monkeypatch):
-    monkeypatch.setattr("lexiloom.models.segments._SLOTS", 1)
-    rows = [("a1", "tofu", 1), ("a2", "tofu", 5), ("b", "whey", 1), ("c", "kale", 2)]
+def test_no_segment_stays_empty_when_nearly_all_authors_are_alike(spark):
+    rows = [*((f"a{number}", "tofu", number) for number in range(1, 300)), ("b", "whey", 1), ("c", "kale", 2)]
     members = find_segments(frame(spark, "author string, word string, n bigint", rows), "author", 3).members
     segment_of = dict(members.select("author", "segment").collect())
     assert segment_of["a1"] == segment_of["a2"] and set(segment_of.values()) == {0, 1, 2}
@@ -105,7 +142,8 @@ def test_themes_recover_planted_subjects(spark, tmp_path):
     subjects = [[f"{subject}{number}" for number in range(12)] for subject in ("gym", "soup")]
     posts = [post(number, "#protein " + " ".join(chance.choices(subjects[number % 2], k=8))) for number in range(200)]
     posts += [posts[0], post("bare", "#protein #vegetarian"), post("untagged", "gym1"), post("null", None)]
-    result = post_themes(spark, add_inputs(tmp_path, posts=posts, stop_words=[]), themes=2).toArrow().to_pandas()
+    data_dir = add_inputs(tmp_path / "in", posts=posts, stop_words=[])
+    result = post_themes(spark, data_dir, tmp_path, themes=2).toArrow().to_pandas()
 
     weights = result.groupby(["topic", "id"]).weight
     assert len(result) == 2 * 202 and np.allclose(weights.sum(), 1)
@@ -115,6 +153,25 @@ def test_themes_recover_planted_subjects(spark, tmp_path):
     for number, leading_words in zip(pd.to_numeric(strongest.id), strongest.leading_words):
         assert set(leading_words.split()) < set(subjects[number % 2])
 
+    texts = {"1": "gym1", "901": "gym1 gym2 gym3 soup1 unknown", "902": None}
+    feed = [delivery(number, "2020-02-11", *new) for number, new in enumerate(texts.items())]
+    pull = add_inputs(tmp_path / "pull", posts=[post(1, None)], status_feed=feed)
+    inferred = infer_new_post_themes(spark, pull, stored_model=tmp_path / "theme_model").collect()
+    mixes = {(row.id, row.leading_words[:3], row.evidence): row.weight for row in inferred}
+    expected = {("901", "gym", 4): 0.75, ("901", "sou", 4): 0.25, ("902", "gym", 0): 0.5, ("902", "sou", 0): 0.5}
+    assert mixes == pytest.approx(expected, abs=0.01)
+
+
+def test_a_theme_is_found_among_the_rarest_of_very_many_words(spark):
+    shuffled, rows = np.random.default_rng(0).permutation, []
+    for subject, size, occurrences in [("common", 66_000, 4), ("rare", 6000, 3)]:
+        for turn in range(occurrences):
+            words = enumerate(shuffled(size).tolist())
+            rows += [(f"{subject} {turn} {place // 1000}", f"{subject}{word}", 1) for place, word in words]
+    model = learn_themes(frame(spark, "id string, word string, n bigint", rows), "id", 2)
+    leaders = {(row.theme, row.word.rstrip("0123456789")) for row in leading_theme_words(model).collect()}
+    assert model.count() == 72_001 and sorted(subject for _, subject in leaders) == ["common", "rare"]
+
 
 @pytest.mark.parametrize(("text", "rows"), [("no hashtag", 0), ("#protein", 2), ("#protein whey", 2)])
 def test_themes_with_next_to_no_words(spark, tmp_path, text, rows):

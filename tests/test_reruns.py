@@ -1,8 +1,8 @@
 """Jobs that store tables can be stopped and run again. The posts and statuses here are made up."""
 
-import json
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 
 from lexiloom.plans.book_sentiment import negated_words
@@ -12,9 +12,9 @@ from lexiloom.plans.post_sentiment import post_sentiment_scores
 from lexiloom.plans.studies import corpus_study, hashtag_study
 from lexiloom.plans.topics import tidy_posts
 from lexiloom.runtime.filesystem import Location
-from lexiloom.sources.inputs import check_inputs
+from lexiloom.sources.inputs import SCHEMAS, check_inputs
 from lexiloom.sources.tables import read_table
-from tests.building import add_inputs, at, book, post, rows_of
+from tests.building import add_inputs, arrow_table, at, book, delivery, post, rows_of
 from tests.comparing import SQL, assert_matches_sql, sql_rows
 
 
@@ -37,11 +37,6 @@ def finished_writes(folder):
     return sorted(manifest.parent.parent.name for manifest in folder.rglob("_manifest.json"))
 
 
-def delivery(number, pulled, post_id, text):
-    status = {"id_str": post_id, "created_at": "Mon Feb 10 00:00:00 +0000 2020", "text": text}
-    return number, at(pulled), json.dumps(status)
-
-
 @pytest.mark.parametrize(
     ("study", "stop_at", "tables"),
     [
@@ -66,10 +61,35 @@ def test_a_rerun_doubles_nothing(spark, odd_dir, tmp_path, job):
 def test_every_delivery_is_either_stored_or_quarantined_once(spark, odd_dir, tmp_path):
     flatten_posts(spark, odd_dir, tmp_path)
     stored = flatten_posts(spark, odd_dir, tmp_path).select("delivery_id")
-    quarantined = read_table(spark, tmp_path / "rejected_deliveries").select("delivery_id")
+    quarantined = read_table(spark, tmp_path / "flat_posts_rejected").select("delivery_id")
     assert rows_of(stored.union(quarantined)) == sql_rows("SELECT delivery_id FROM status_feed ORDER BY 1", odd_dir)
 
 
+def test_a_repaired_delivery_leaves_the_quarantine(spark, tmp_path):
+    flatten_posts(spark, add_inputs(tmp_path / "broken", status_feed=[(1, at("2020-02-10"), "{")]), tmp_path)
+    repaired = add_inputs(tmp_path / "repaired", status_feed=[delivery(1, "2020-02-10", "1", "whole")])
+    assert flatten_posts(spark, repaired, tmp_path).count() == 1
+    assert read_table(spark, tmp_path / "flat_posts_rejected").isEmpty()
+
+
+def test_other_tools_find_only_the_latest_export(spark, tmp_path):
+    data_dir = add_inputs(tmp_path, posts=[post(1, "#protein"), post(2, "#vegetarian #protein")])
+    export_topic_posts(spark, data_dir, tmp_path)
+    export_topic_posts(spark, data_dir, tmp_path, hashtags=["vegetarian"])
+    assert pq.read_table(tmp_path / "export" / "parquet")["id"].to_pylist() == ["2"]
+    for file_format in ("parquet", "csv", "json"):
+        plain = spark.read.load(str(tmp_path / "export" / file_format), file_format, header=True)
+        assert rows_of(plain.select("topic", "id")) == [("vegetarian", "2")]
+
+
+def test_a_nested_file_rewritten_at_the_same_size_is_loaded_again(spark, tmp_path):
+    file = tmp_path / "book_files.parquet" / "day=1" / "a.parquet"
+    file.parent.mkdir(parents=True)
+    for text in ("good day", "evil day"):
+        pq.write_table(arrow_table(SCHEMAS["book_files"], [(1, "A", at("2020-01-01"), text)]), file)
+        assert scan_lines(spark, tmp_path, tmp_path / "out").first().text == text
+
+
 def test_the_archive_survives_a_stopped_merge_and_ignores_a_repeated_one(spark, tmp_path):
     feed = [delivery(1, "2020-02-10", "1", "tie"), delivery(2, "2020-02-09", "2", "stale")]
     data_dir = add_inputs(tmp_path / "in", posts=[post(1, "old"), post(2, "old"), post(2, "old")], status_feed=feed)

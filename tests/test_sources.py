@@ -5,10 +5,12 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
+from lexiloom.plans.keywords import word_tf_idf
 from lexiloom.runtime.scratch import materialize, shared_folder
 from lexiloom.sources.books import check_files, read_text_files, split_lines
-from lexiloom.sources.inputs import SCHEMAS, InputError, check_inputs
+from lexiloom.sources.inputs import SCHEMAS, InputError, check_inputs, read_input
 from lexiloom.sources.lexicons import bundled_stop_words, lexicon_entries, parse_lexicon_lines, read_lexicon_file
 from lexiloom.sources.quarantine import rejected
 from lexiloom.sources.statuses import parse_statuses
@@ -100,6 +102,27 @@ def test_the_bundled_stop_list(spark):
     assert ("the", "spark") in rows_of(bundled_stop_words(spark))
 
 
+@pytest.mark.parametrize("tail", [",{}] junk }", "] {}", ',{"end":true}]}'])
+def test_a_payload_cannot_close_the_array_it_is_checked_in(spark, tail):
+    # The junk is made up.
+    feed = frame(spark, SCHEMAS["status_feed"], [(1, at("2020-02-11"), status() + tail)])
+    assert parse_statuses(feed).first().reason == "not a complete JSON object"
+
+
+def test_a_bad_coordinate_spares_the_others(spark):
+    payloads = [status(coordinates={"coordinates": values}) for values in ([1.5, 2.5, "x"], [{}, -2])]
+    feed = frame(spark, SCHEMAS["status_feed"], [(1, at("2020-02-11"), payload) for payload in payloads])
+    assert rows_of(parse_statuses(feed).select("longitude", "latitude")) == [(None, -2.0), (1.5, 2.5)]
+
+
+def test_a_missing_column_fails_the_jobs_that_use_it_and_no_others(spark, tmp_path):
+    lines = arrow_table("book string, line_pos bigint, body string", [("A", 1, "some words")])
+    pq.write_table(lines, tmp_path / "book_lines.parquet")
+    with pytest.raises(PySparkException, match="has no column text"):
+        word_tf_idf(spark, tmp_path).collect()
+    assert rows_of(read_input(spark, tmp_path, "book_lines").select("book")) == [("A",)]
+
+
 def test_check_inputs_names_every_problem(spark, tmp_path):
     pq.write_table(arrow_table("book string, line_pos double", []), tmp_path / "book_lines.parquet")
     problems = "line_pos: expected bigint, found double.*text: expected string, found no such column.*afinn: nothing"

@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lexiloom.functions.text import letters
-from lexiloom.operators.comparison import shares_beside_baseline
+from lexiloom.plans import topics
+from lexiloom.plans.studies import community_study
 from lexiloom.sources.tables import KeyedTable, read_table
 from lexiloom.streaming.posts import (
     stream_post_upserts,
@@ -70,11 +70,25 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, odd_
         assert read_table(spark, tmp_path / "out" / "rejected_deliveries").count() == unusable
 
 
-def test_batch_operators_read_the_streamed_words(spark, odd_dir, tmp_path):
-    stream_tidy_posts(spark, odd_dir, tmp_path)
-    words = spark.read.parquet(str(tmp_path / "arrived_words")).withColumn("word", letters("word"))
-    shares = shares_beside_baseline(words, "topic", ["vegetarian", "protein"], "plantbased")
-    assert_matches_sql(shares.toArrow(), SQL["topic_word_proportions"], odd_dir)
+@pytest.mark.parametrize(("store", "table"), [(stream_tidy_posts, "arrived_words"), (topics.tidy_posts, "tidy_posts")])
+def test_the_analyses_run_from_stored_words_alone(spark, odd_dir, tmp_path, store, table):
+    store(spark, odd_dir, tmp_path)
+    report = community_study(spark, tmp_path / "no inputs", tmp_path, stored_words=str(tmp_path / table))
+    assert_matches_sql(report.toArrow(), SQL["community_study"], odd_dir)
+    same_as = {"word_shares": "topic_word_proportions", "divergence": "topic_divergence", "topic_dtm": "topic_dtm"}
+    for name, job in {**same_as, "cloud_weights": "topic_word_cloud"}.items():
+        assert_matches_sql(read_table(spark, tmp_path / "community_study" / name).toArrow(), SQL[job], odd_dir)
+    tests = rows_of(read_table(spark, tmp_path / "community_study" / "correlation_tests"))
+    assert tests == [pytest.approx(row) for row in rows_of(topics.topic_correlation(spark, odd_dir))]
+
+
+def test_state_is_on_disk_and_a_restart_with_another_scope_is_refused(spark, odd_dir, tmp_path):
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    rows = stream_tidy_posts(spark, odd_dir, tmp_path, hashtags=["protein"]).count()
+    assert "RocksDB" in (tmp_path / "arrived_words" / "_checkpoint" / "offsets" / "0").read_text()
+    with pytest.raises(ValueError, match="was started with .*protein.*vegetarian"):
+        stream_tidy_posts(spark, odd_dir, tmp_path, hashtags=["vegetarian"])
+    assert stream_tidy_posts(spark, odd_dir, tmp_path, hashtags=["#Protein"], until=None).count() == rows
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, odd_dir, tmp_path):

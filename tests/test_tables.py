@@ -52,6 +52,32 @@ def test_files_without_a_manifest_are_not_a_table(spark, location):
     assert Table(location).replace(spark.range(1)).count() == 1
 
 
+def test_an_upsert_does_not_look_at_old_versions(spark, location, tmp_path, monkeypatch):
+    def file_calls():
+        calls, exists = [], Location.exists
+        with monkeypatch.context() as patch:
+            patch.setattr(Location, "names", lambda _: pytest.fail("listed the table's folder"))
+            patch.setattr(Location, "exists", lambda place: calls.append(place) or exists(place))
+            KeyedTable(location, ["id"], ["id"]).upsert(rows)
+        return len(calls)
+
+    rows = spark.range(1).withColumn("note", F.lit("x"))
+    Table(location).replace(rows)
+    when_new = file_calls()
+    for number in range(3, 200):
+        (tmp_path / "table" / f"v{number:08d}").mkdir()
+    Table(location).replace(rows)
+    assert file_calls() == when_new
+
+
+@pytest.mark.parametrize("hint", ["", "v000", "v00000001", "v00000099"])
+def test_a_torn_or_outdated_hint_does_no_harm(spark, location, hint):
+    for size in (1, 2):
+        Table(location).replace(spark.range(size))
+    (location / "_latest").rewrite_text(hint)
+    assert Table(location).read().count() == 2
+
+
 def test_ensure_builds_again_only_for_other_inputs(spark, location):
     table = Table(location)
     sizes = [table.ensure(lambda: spark.range(size), made_from).count() for size, made_from in enumerate("aab")]
