@@ -2,8 +2,8 @@
 
 A *window* is any ``min_bytes`` bytes of one text. Equal windows must meet in one suffix array, so each is routed
 by its *anchor*, the smallest hash of its substrings of a fixed length. Neighbouring windows mostly share an anchor
-and travel together as a *fragment*. Identical fragments are counted and sent once. Wherever an anchor has
-differing fragments, they go to one shard, whose suffix and common-prefix arrays tell which windows repeat.
+and travel together as a *fragment*. Identical fragments are counted and sent once. An anchor's fragments,
+unless their count alone decides, go to one shard, whose suffix and common-prefix arrays tell which windows repeat.
 """
 
 import math
@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.llm.batches import Batches, offsets_of, text_blocks
@@ -28,6 +28,15 @@ from lexiloom.runtime.scratch import materialize, release, scratch_location
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HASHED_AT_ONCE = 1 << 20
 _SMALLEST_SHARD = 64 << 10
+_PLACE_COLUMNS = {
+    "source": "binary",
+    "copies": "long",
+    "start": "long",
+    "anchor": "long",
+    "length": "long",
+    "digest": "binary",
+    "periodic": "boolean",
+}
 
 
 @dataclass(frozen=True)
@@ -122,10 +131,9 @@ def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Seq
     ``texts`` holds the bytes ``data``, each row standing for ``copies`` occurrences.
     """
     cutter = partial(_cut_fragments, window=search.min_bytes, anchor_length=anchor_lengths[0])
-    places = materialize(
-        texts.mapInArrow(cutter, "source binary, copies long, start long, length long, anchor long, digest binary")
-    )
-    shared = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
+    places = materialize(texts.mapInArrow(cutter, ", ".join(map(" ".join, _PLACE_COLUMNS.items()))))
+    may_repeat = (F.sum("copies") > 1) | F.some("periodic")
+    shared = places.groupBy("anchor").agg(may_repeat.alias("may_repeat")).where("may_repeat").select("anchor")
     candidates = materialize(attach(places, shared, ["anchor"], "left_semi"))
     variants = candidates.groupBy("anchor", "digest", "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("source", "start")).alias("first")
@@ -134,9 +142,10 @@ def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Seq
     variants = materialize(attach(variants, per_anchor, ["anchor"]))
     release(places)
 
-    fragments = materialize(_fetch(texts, variants.where("variants > 1")))
+    undecided = variants.where("variants > 1 or copies = 1")
+    fragments = materialize(_fetch(texts, undecided))
     crowded = (F.col("variants") > search.max_variants) & F.lit(len(anchor_lengths) > 1)
-    sizes = dict(variants.where("variants > 1").groupBy(crowded).agg(F.sum("length")).collect())
+    sizes = dict(undecided.groupBy(crowded).agg(F.sum("length")).collect())
     found = variants.where("copies > 1").select("digest", F.lit(0).alias("start"), F.col("length").alias("end"))
     if False in sizes:
         found = found.union(_sort_shards(fragments.where(~crowded), sizes[False], search))
@@ -172,14 +181,20 @@ def _sort_shards(fragments: DataFrame, total_bytes: int, search: RepeatSearch) -
 def _cut_fragments(batches: Batches, window: int, anchor_length: int) -> Batches:
     for block in text_blocks(batches, "data"):
         found = [
-            (row, start, end - start, anchor, xxhash.xxh3_128_digest(data[start:end]))
+            (row, start, anchor, *_describe(data[start:end], window))
             for row, data in enumerate(block["data"].to_pylist())
             for start, end, anchor in _fragments(data, window, anchor_length)
         ]
         if found:
             rows, *columns = map(pa.array, zip(*found))
             origins = block.select(["source", "copies"]).take(rows).columns
-            yield pa.record_batch([*origins, *columns], ["source", "copies", "start", "length", "anchor", "digest"])
+            yield pa.record_batch([*origins, *columns], list(_PLACE_COLUMNS))
+
+
+def _describe(fragment: bytes, window: int) -> tuple[int, bytes, bool]:
+    """Length, digest, and whether two of its own windows may be equal: then the bytes that all of them have recur."""
+    last = len(fragment) - window
+    return len(fragment), xxhash.xxh3_128_digest(fragment), fragment.find(fragment[last:window], last + 1) >= 0
 
 
 def _fragments(data: bytes, window: int, anchor_length: int) -> Iterator[tuple[int, int, int]]:
