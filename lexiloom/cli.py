@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from lexiloom.jobs import JOBS, Job
 from lexiloom.plans.common import read_topic_words
@@ -11,20 +11,20 @@ from lexiloom.runtime.session import build_session
 from lexiloom.sources.formats import FORMATS, write_files
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save, file_format, rows = (arguments.pop(name) for name in ("job", "save", "format", "show"))
-    result = JOBS[job](build_session(), **arguments)
+    result = jobs[job](build_session(), **arguments)
     if save:
         write_files(result, save, file_format)
     else:
         result.show(rows, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lexiloom", description="Text analytics for posts and books on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
