@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lexiloom.llm.columns import unused_name, with_fields
 from lexiloom.llm.templates import PLACEHOLDERS, template_of, tokens_of
-from lexiloom.operators.joins import attach
 from lexiloom.runtime.scratch import materialize, release
 
 
@@ -36,7 +35,7 @@ class LeakSearch:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row for each item that a text leaks, the text being known by ``doc_id`` and ``text_hash``.
 
-    The other columns are ``item_id``, the ``n_tokens`` of it that are covered, their share ``coverage``, and whether any
+    The other columns are ``item_id``, its covered ``n_tokens``, their share ``coverage``, and whether any
     slot was ``reparameterised``. An item whose text is null or has too few literal words is never found.
     """
     items = materialize(_item_windows(benchmark, search))
@@ -70,7 +69,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """Add ``contaminated``, ``n_items`` leaked, and the best covered ``item_id`` with its ``coverage`` and ``reparameterised``.
+    """Add ``contaminated``, ``n_items`` leaked, and the fullest leak's ``item_id``, ``coverage``, ``reparameterised``.
 
     A tie between items goes to the smaller id. Null and empty texts are clean, as is everything under an empty
     benchmark, and a text is searched whole however long. Each row is judged by its own text, so ids may be null or
@@ -95,7 +94,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """The telling windows of each item with their ``slots``. A ``lowered`` copy catches texts that lost their case."""
     versions = F.explode(F.array_distinct(F.array("text", F.lower("text"))))
-    items = benchmark.select("item_id", versions.alias("text")).distinct().withColumn("lowered", F.col("text") == F.lower("text"))
+    items = benchmark.select("item_id", versions.alias("text")).distinct()
+    items = items.withColumn("lowered", F.col("text") == F.lower("text"))
     windows = _windows(items, list(range(min(search.min_literals, search.window), search.window + 1)))
     windows = windows.where(F.col("width") == F.least(F.size("tokens"), F.lit(search.window)))
     kinds = F.transform(_slice("template"), lambda token, place: F.when(token.isin(*PLACEHOLDERS), place))
@@ -103,7 +103,8 @@ def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     def slot(place: Column) -> Column:
         return F.struct(place.alias("place"), F.lower(F.col("tokens")[F.col("at") + place]).alias("value"))
 
-    columns = F.size("tokens").alias("item_tokens"), F.col("at").alias("item_at"), F.transform(F.array_compact(kinds), slot).alias("slots")
+    slots = F.transform(F.array_compact(kinds), slot)
+    columns = F.size("tokens").alias("item_tokens"), F.col("at").alias("item_at"), slots.alias("slots")
     described = windows.select("item_id", "lowered", "window", "width", *columns)
     return described.where(F.col("width") - F.size("slots") >= search.min_literals)
 

@@ -1,8 +1,4 @@
-"""Ready-made jobs that apply each corpus operator to the tables in a folder and report on every row.
-
-The tables are ``<data_dir>/<name>.parquet``: ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
-``embeddings`` (vec_id, embedding, label), ``pages`` (page_id, url) and ``benchmark`` (item_id, text).
-"""
+"""Ready-made jobs that apply each corpus operator to the tables in a folder and report on every row."""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +13,10 @@ from lexiloom.llm.license_scan import scan_licenses
 from lexiloom.llm.packing import cut_pieces, pack_pieces
 from lexiloom.llm.sharding import assign_shards, fill_table
 from lexiloom.llm.suffix_dedup import cut_repeats
+from lexiloom.llm.tables import read_corpus_table
 from lexiloom.llm.toxicity import fit_toxicity, score_toxicity
 from lexiloom.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_rules, path_of, url_tokens
 from lexiloom.operators.joins import attach
-from lexiloom.runtime.filesystem import Location
-from lexiloom.sources.inputs import spread
 
 SHARDS = 64
 
@@ -36,12 +31,6 @@ SITE_RULES = (
 UNWANTED_HOST_WORDS = "casino poker bets betting adult porn xxx pills viagra spam ads".split()
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all its columns, dealt out over the cores if it is one small file."""
-    location = Location(spark, str(data_dir)) / f"{name}.parquet"
-    return spread(spark.read.parquet(location.uri), location)
-
-
 def held_out() -> Column:
     """Whether a document is in the quarter that models never learn from. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
@@ -88,13 +77,14 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = reviews.agg(F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
     doc_id = F.regexp_extract(path_of(F.col("url")), r"/(\d+)(?:/|\.\w+)?$", 1).try_cast("long")
     unwanted = F.arrays_overlap(url_tokens(F.col("url")), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
-    labelled = attach(pages.withColumn("doc_id", doc_id), reviews, ["doc_id"]).withColumn("blocked", unwanted | F.col("bad"))
+    reviewed = attach(pages.withColumn("doc_id", doc_id), reviews, ["doc_id"])
+    labelled = reviewed.withColumn("blocked", unwanted | F.col("bad"))
     site_rules = spark.createDataFrame(pa.table(list(zip(*SITE_RULES)), ["verdict", "host", "path"]))
     return filter_urls(pages, site_rules, mine_rules(labelled)).drop("url")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, learnt from the documents that are not held out, and whether it is too close to call."""
+    """Each document's language, learnt from those that are not held out, and whether it is too close to call."""
     docs = read_corpus_table(spark, data_dir, "documents")
     identified = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out())))
     return identified.select("doc_id", held_out(), "lang_pred", "score", "rejected")

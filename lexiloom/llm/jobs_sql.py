@@ -24,7 +24,8 @@ WITH split AS (
     ) AS words FROM documents
 ),
 runs AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER reading AS two, two || ' ' || lead(word, 2) OVER reading AS three
+    SELECT doc_id, place, word || ' ' || lead(word) OVER reading AS two,
+           two || ' ' || lead(word, 2) OVER reading AS three
     FROM (SELECT doc_id, generate_subscripts(words, 1) - 1 AS place, unnest(words) AS word FROM split)
     WINDOW reading AS (PARTITION BY doc_id ORDER BY place)
 ),

@@ -82,13 +82,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
     return with_fields(docs, identify.asNondeterministic()(whole_text()))
 
 
-def _identify(text: str, compressors: dict[str, zstandard.ZstdCompressor], min_margin: float) -> tuple[str, float, bool]:
+def _identify(
+    text: str, compressors: dict[str, zstandard.ZstdCompressor], min_margin: float
+) -> tuple[str, float, bool]:
     if not compressors or not any(found[0].isalpha() for found in _MAYBE_LETTER.finditer(text)):
         return UNDETERMINED, 0.0, True
     data = _prepared(text)
     chunks = [data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES)]
     framing = _FRAME_BYTES * len(chunks)
-    sizes = {lang: sum(map(len, map(compressor.compress, chunks))) - framing for lang, compressor in compressors.items()}
+    sizes = {lang: sum(map(len, map(zstd.compress, chunks))) - framing for lang, zstd in compressors.items()}
     best, *others = sorted(sizes, key=sizes.get)
     margin = 1 - sizes[best] / sizes[others[0]] if others else 1.0
     return best, margin, margin < min_margin

@@ -58,7 +58,7 @@ def _phrase_places(phrases: Mapping[str, str]) -> Column:
     def occurrences(phrase: str, label: str) -> Column:
         words = phrase.split()
         starts = F.transform("places", lambda place: place - words.index(_longest_word(phrase)))
-        starts = F.filter(starts, lambda start: (start >= 0) & (F.slice("words", start + 1, len(words)) == F.lit(words)))
+        starts = F.filter(starts, lambda at: (at >= 0) & (F.slice("words", at + 1, len(words)) == F.lit(words)))
         return F.transform(starts, lambda start: _detection(F.lit(label), F.lit(NOTICE), start, start + len(words)))
 
     none = F.array().cast("array<struct<label: string, priority: int, start: long, end: long>>")
@@ -71,7 +71,8 @@ def _detections(rules: Mapping[str, Sequence[Signature]]) -> Column:
     def context(place: Column) -> Column:
         first = F.greatest(place - CONTEXT_WORDS, F.lit(0))
         before = F.array_join(F.slice("words", first + 1, place - first), " ")
-        text = F.concat(F.lit(" "), before, F.lit(" @"), F.array_join(F.slice("words", place + 1, CONTEXT_WORDS + 1), " "))
+        onwards = F.array_join(F.slice("words", place + 1, CONTEXT_WORDS + 1), " ")
+        text = F.concat(F.lit(" "), before, F.lit(" @"), onwards)
         return F.struct(place.alias("place"), F.col("words")[place].alias("keyword"), text.alias("text"))
 
     def attempt(rule: Signature) -> str:
@@ -86,7 +87,8 @@ def _detections(rules: Mapping[str, Sequence[Signature]]) -> Column:
         return _detection(hit["rule"]["label"], hit["rule"]["priority"], start, end)
 
     # One SQL text builds far faster than a thousand column objects.
-    cases = " ".join(f"WHEN {_literals([key])} THEN CASE {' '.join(map(attempt, own))} END" for key, own in rules.items())
+    attempts = {keyword: " ".join(map(attempt, own)) for keyword, own in rules.items()}
+    cases = " ".join(f"WHEN {_literals([keyword])} THEN CASE {tried} END" for keyword, tried in attempts.items())
     chooser = F.expr(f"near -> named_struct('near', near, 'rule', CASE near.keyword {cases} END)")
     hits = F.call_function("transform", F.transform("places", context), chooser)
     return F.transform(F.filter(hits, lambda hit: hit["rule"].isNotNull()), located)
@@ -100,7 +102,8 @@ def _unsuppressed(detections: Column) -> Column:
             around = (one["start"] <= other["start"]) & (other["end"] <= one["end"])
             overlaps = (other["start"] < one["end"]) & (one["start"] < other["end"])
             earlier_twin = within & (other["priority"] == one["priority"]) & (other_index < index)
-            return F.when(within != around, within).otherwise(overlaps & (other["priority"] > one["priority"]) | earlier_twin)
+            outranked = overlaps & (other["priority"] > one["priority"]) | earlier_twin
+            return F.when(within != around, within).otherwise(outranked)
 
         # Detections that overlap have keywords close together, so only the nearest in the list can matter.
         reach = 2 * CONTEXT_WORDS

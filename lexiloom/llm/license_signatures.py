@@ -50,7 +50,11 @@ _FAMILIES = {
     "agpl": ("1.0 3.0", [f"(?:gnu )?@affero (?:general public {_LICENSE}|gpl)", "(?:gnu )?@agpl"]),
     "lgpl": (
         "2.0 2.1 3.0",
-        [f"(?:gnu )?@lesser (?:general public {_LICENSE}|gpl)", f"library @general public {_LICENSE}", "(?:gnu )?@lgpl"],
+        [
+            f"(?:gnu )?@lesser (?:general public {_LICENSE}|gpl)",
+            f"(?:gnu )?library @general public {_LICENSE}",
+            "(?:gnu )?@lgpl",
+        ],
     ),
     "gpl": ("1.0 2.0 3.0", [f"(?:gnu )?@general public {_LICENSE}", f"@gnu public {_LICENSE}", "(?:gnu )?@gpl"]),
     "gfdl": ("1.1 1.2 1.3", [f"(?:gnu )?free @documentation {_LICENSE}", "@gfdl", "gnu (?:org licenses )?@fdl"]),
@@ -202,7 +206,7 @@ _NOTICES = {
     "non-commercial": ["for (?:personal (?:and )?)?non @commercial (?:use|purposes) only", "not for @commercial use"],
     "research-only": ["for (?:academic )?@research (?:use|purposes) only"],
     "no-ai-training": [
-        "(?:may|must) not be used (?:for|in) (?:the )?@training (?:of )?(?:ai|artificial intelligence|machine learning)",
+        "(?:may|must) not be used (?:for|in) @training (?:of )?(?:ai|artificial intelligence|machine learning)",
         "(?:including those|rights reserved) for text and data @mining",
         "@noai",
     ],
@@ -211,7 +215,11 @@ _NOTICES = {
 
 _HINTS = {
     "creative-commons": ["creative @commons"],
-    "copyright": ["@copyright (?:c |© ?)?(?:19|20)[0-9][0-9]", "protected by @copyright", "@urheberrechtlich geschützt"],
+    "copyright": [
+        "@copyright (?:c |© ?)?(?:19|20)[0-9][0-9]",
+        "protected by @copyright",
+        "@urheberrechtlich geschützt",
+    ],
     "by-permission": ["(?:reprinted|reproduced|used) (?:with|by) (?:kind )?@permission"],
 }
 

@@ -26,7 +26,9 @@ END_ID = 2
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID
+) -> DataFrame:
     """Each document's token ids and then ``end_id``, as rows ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
 
     Only a document longer than ``capacity`` is cut, and all its pieces but the first are full. ``ids`` holds

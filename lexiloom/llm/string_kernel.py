@@ -55,7 +55,11 @@ class SubsequenceKernel:
         return result
 
     def _sparse(self, words: Sequence[str]) -> tuple[np.ndarray, ...]:
-        parts = [(rows.repeat(slots.shape[1]), slots.ravel(), weights.ravel()) for rows, slots, weights in self._features(words)]
+        """The words' features as three columns: word, slot and weight."""
+        parts = [
+            (members.repeat(slots.shape[1]), slots.ravel(), weights.ravel())
+            for members, slots, weights in self._features(words)
+        ]
         return tuple(map(np.concatenate, zip(np.empty((3, 0), int), *parts)))
 
     def _features(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -95,7 +99,7 @@ def nystrom_map(gram: np.ndarray) -> np.ndarray:
 
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimize half their squared norm plus the examples' costs times half their squared hinge loss.
+    """Weights and bias that minimize their squared norm plus each example's cost times its squared hinge loss.
 
     This is the finite Newton method of Keerthi and DeCoste (2005), with steps halved until they help.
     """

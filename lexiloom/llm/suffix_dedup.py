@@ -120,13 +120,13 @@ def _with_ranges(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, str]
     # The id is part of the key only to spread the copies of one text over many tasks.
     key = F.unhex(F.md5(F.concat(F.xxhash64("doc_id").cast("string"), F.lit(":"), whole_text())))
     texts = docs.select(key, whole_text().cast("binary"), F.lit(1).cast("long")).toDF("source", "data", "copies")
-    found = materialize(_as_lists(_repeated_ranges(texts, search, search.anchor_lengths()), "start", "end"))
+    found = _repeated_ranges(texts, search, search.anchor_lengths())
     source, ranges = unused_name(docs, "source"), unused_name(docs, "ranges")
     return docs.withColumn(source, key).join(found.toDF(source, ranges), source, "left").drop(source), ranges
 
 
 def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Sequence[int]) -> DataFrame:
-    """Overlapping ranges ``start`` to ``end`` that cover the repeated windows of each ``source``.
+    """For each ``source`` with repeated windows, the ``entries`` that cover them: overlapping byte ranges.
 
     ``texts`` holds the bytes ``data``, each row standing for ``copies`` occurrences.
     """
@@ -151,9 +151,13 @@ def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Seq
         found = found.union(_sort_shards(fragments.where(~crowded), sizes[False], search))
     if True in sizes:
         finer = fragments.where(crowded).select(F.col("digest").alias("source"), "data", "copies")
-        found = found.union(_repeated_ranges(finer, search, anchor_lengths[1:]))
+        within = _repeated_ranges(finer, search, anchor_lengths[1:])
+        found = found.union(within.select("source", F.inline("entries")))
     placed = candidates.select("source", "digest", F.col("start").alias("at")).join(found, "digest")
-    return placed.select("source", *((F.col("at") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    in_source = placed.withColumns({edge: F.col("at") + F.col(edge) for edge in ("start", "end")})
+    ranges = materialize(_as_lists(in_source, "start", "end"))
+    release(candidates, variants, fragments)
+    return ranges
 
 
 def _as_lists(rows: DataFrame, *fields: str) -> DataFrame:

@@ -64,14 +64,15 @@ class TextEncoder:
         return pa.array([encoding.ids for (encoding,) in encodings], pa.large_list(pa.uint32()))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Pieces that start with such a space can be joined again, encoded in one call and told apart by their bytes."""
+        """Pieces that start with such a space can be joined, encoded in one call and told apart by their bytes."""
         heads = pc.binary_slice(words.cast(pa.large_binary()), 0, 2)
         safe = [bytes([space, lead]) for space in b" \n" for lead in np.flatnonzero(self._starts_word)]
         joinable = pc.is_in(heads, pa.array(safe, pa.large_binary())).to_numpy(zero_copy_only=False)
         spaced = words.filter(joinable)
         groups = pa.LargeListArray.from_arrays([*range(0, len(spaced), _WORDS_PER_CALL), len(spaced)], spaced)
         ids = self._encode_whole(pc.binary_join(groups, pa.scalar("", pa.large_string()))).flatten()
-        ends = offsets_of(self._token_bytes[ids.to_numpy()]).searchsorted(offsets_of(pc.binary_length(spaced).to_numpy()))
+        word_ends = offsets_of(pc.binary_length(spaced).to_numpy())
+        ends = offsets_of(self._token_bytes[ids.to_numpy()]).searchsorted(word_ends)
         both = pa.concat_arrays([self._encode_whole(words.filter(~joinable)), pa.LargeListArray.from_arrays(ends, ids)])
         return both.take(np.where(joinable, len(words) - len(spaced) + joinable.cumsum(), (~joinable).cumsum()) - 1)
 

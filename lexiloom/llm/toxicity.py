@@ -33,6 +33,10 @@ _LONGEST_WORD = 24
 _STEM_LENGTHS = range(4, 10)
 # The share of texts with an insult that are taken to be labelled toxic.
 _LABEL_RELIABILITY = 0.9
+# A toxic text's label is blamed on its most suspicious word, and on those that reach this share of its suspicion.
+_NEARLY = 0.7
+# Each insult is also learnt in this many disguises, in which an error costs this much less.
+_DISGUISES, _DISGUISE_COST = 4, 1 / 16
 _MINING_ROUNDS = 3
 # The log odds of toxicity at the machine's boundary, and their rise per unit of margin.
 _BOUNDARY_ODDS, _SLOPE = math.log(THRESHOLD / (1 - THRESHOLD)), 3.0
@@ -114,42 +118,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
 
 def fit_sentences(sentences: pa.Array, examples: np.ndarray, training: Training) -> ToxicityModel:
-    """Fit the model to a sample. ``examples`` numbers each sentence's text, with odd numbers for toxic ones.
-
-    Clean words far outnumber the others, so each round adds those that the model so far gets most wrong.
-    """
+    """Fit the model to a sample. ``examples`` numbers each sentence's text, with odd numbers for toxic ones."""
     vocabulary, holders, words = _word_incidence(sentences, examples)
     toxic = holders % 2 == 1
     if toxic.all() or not toxic.any():
         return ToxicityModel(training.kernel)
     in_toxic, in_clean = (np.bincount(words[side], minlength=len(vocabulary)) for side in (toxic, ~toxic))
-    suspicion = _suspicion(vocabulary, in_toxic, in_clean)
     holders, words = holders[toxic], words[toxic]
-    highest = _maxima(holders, suspicion[words], holders.max() + 1)[holders]
-    blame = np.bincount(words[suspicion[words] >= np.minimum(highest, 0.7 * highest)], minlength=len(vocabulary))
+    suspicion = _suspicion(vocabulary, in_toxic, in_clean)[words]
+    highest = _maxima(holders, suspicion, holders.max() + 1)[holders]
+    blame = np.bincount(words[suspicion >= np.minimum(highest, _NEARLY * highest)], minlength=len(vocabulary))
+    return _fit_words(vocabulary.to_numpy(zero_copy_only=False), blame, in_clean, training)
+
 
-    names, kernel, half = np.array(vocabulary.to_pylist(), object), training.kernel, training.landmarks // 2
-    insults = _largest(blame, blame > in_clean, 2 * training.landmarks)
-    innocent = (in_clean > 0) & (blame <= in_clean)
+def _fit_words(words: np.ndarray, blame: np.ndarray, in_clean: np.ndarray, training: Training) -> ToxicityModel:
+    """Separate the words that are blamed for more toxic texts than they occur in clean ones from the clean words.
+
+    Those far outnumber the others, so each round adds the ones that the model so far gets most wrong.
+    """
+    kernel, batch = training.kernel, 2 * training.landmarks
+    insults, unused = _largest(blame, blame > in_clean, batch), (in_clean > 0) & (blame <= in_clean)
     if not len(insults):
         return ToxicityModel(kernel)
-    disguised = _with_insertions(names[insults])
-    margins = kernel.apply(names, kernel.fold(names[insults], np.sqrt(blame[insults])))
-    clean = _largest(in_clean, innocent, training.landmarks)
-    for number in range(_MINING_ROUNDS):
-        innocent[clean] = False
-        clean = np.append(_largest(margins, innocent, 2 * training.landmarks), clean)
-        if number == 0:
-            landmarks = names[insults[:half]].tolist()
-        landmarks += names[clean[: (training.landmarks - len(landmarks)) // (_MINING_ROUNDS - number)]].tolist()
+    positives, weight = [*words[insults], *_with_insertions(words[insults])], np.sqrt(blame[insults])
+    model, clean = ToxicityModel(kernel, tuple(words[insults]), tuple(weight)), _largest(in_clean, unused, batch // 2)
+    landmarks = words[insults[: max(training.landmarks // 2, 1)]].tolist()
+    for rounds_left in range(_MINING_ROUNDS, 0, -1):
+        unused[clean] = False
+        mistaken = _largest(kernel.apply(words, model.folded()), unused, batch)
+        clean = np.append(mistaken, clean)
+        landmarks += words[clean[: (training.landmarks - len(landmarks)) // rounds_left]].tolist()
         projection = nystrom_map(kernel.gram(landmarks, landmarks))
-        features = kernel.gram([*names[insults], *disguised, *names[clean]], landmarks) @ projection
-        costs = np.concatenate([np.sqrt(blame[insults]), np.sqrt(blame[insults]).repeat(4) / 16, np.sqrt(in_clean[clean])])
-        signs = np.where(np.arange(len(costs)) < len(costs) - len(clean), 1, -1)
-        weights, bias = fit_svm(features, signs, training.cost * costs)
+        features = kernel.gram([*positives, *words[clean]], landmarks) @ projection
+        costs = np.concatenate([weight, weight.repeat(_DISGUISES) * _DISGUISE_COST, np.sqrt(in_clean[clean])])
+        weights, bias = fit_svm(features, np.repeat([1, -1], [len(positives), len(clean)]), training.cost * costs)
         model = ToxicityModel(kernel, tuple(landmarks), tuple((projection @ weights).tolist()), bias)
-        if number + 1 < _MINING_ROUNDS:
-            margins = kernel.apply(names, model.folded())
     return model
 
 
@@ -176,9 +179,9 @@ def _suspicion(vocabulary: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray)
 
 
 def _with_insertions(words: Sequence[str]) -> list[str]:
-    """Four copies of each word, each with a letter inserted in another place."""
+    """Some copies of each word, each with a letter inserted in another place."""
     random = np.random.default_rng(0)
-    places = ((word, 1 + (len(word) - 1) * quarter // 4) for word in words for quarter in range(4))
+    places = ((word, 1 + (len(word) - 1) * copy // _DISGUISES) for word in words for copy in range(_DISGUISES))
     return [word[:place] + string.ascii_lowercase[random.integers(26)] + word[place:] for word, place in places]
 
 

@@ -55,7 +55,7 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Rules ``tokens``, ``support``, ``confidence`` from rows ``url``, ``blocked``, each with its rarest token as ``key``.
+    """From rows ``url``, ``blocked``: rules ``tokens``, ``support``, ``confidence``, with the rarest token as ``key``.
 
     A rule is left out if some of its tokens already make one. A URL counts once however often it is repeated, and
     as blocked if its labels disagree. Null URLs and labels are ignored, and no rows give no rules.
@@ -69,7 +69,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     listed = baskets.withColumn("token", F.explode("basket"))
     frequent = listed.groupBy("token").agg(*sums).where(F.col("blocked") >= needed)
-    frequent = materialize(frequent.select("token", (F.col("blocked") / F.col("urls")).alias("rate"), F.col("urls").alias("reach")))
+    frequent = materialize(frequent.selectExpr("token", "blocked / urls AS rate", "urls AS reach"))
     itemsets = _frequent_itemsets(attach(listed.where("blocked > 0"), frequent, ["token"], "inner"), needed, mining)
     keyed = itemsets.withColumn("token", F.explode("tokens")).join(frequent, "token").groupBy("tokens")
     candidates = keyed.agg(F.min_by("token", F.struct("reach", "token")).alias("key"))
@@ -99,7 +99,8 @@ def filter_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame)
     fitting = _matches(urls.withColumn("basket", url_tokens(F.col("url"))), mined_rules)
     best = F.max(F.struct("confidence", "support", F.array_join("tokens", " ").alias("name")))
     mined = fitting.groupBy("url").agg(best["name"].alias("mined_rule"))
-    findings = _listed(urls, site_rules).join(mined, "url", "full").select("url", F.struct("rule", "verdict", "mined_rule"))
+    findings = _listed(urls, site_rules).join(mined, "url", "full")
+    findings = findings.select("url", F.struct("rule", "verdict", "mined_rule"))
 
     name, url = unused_name(pages, "finding"), F.col("url")
     found = F.col(name)
@@ -115,7 +116,8 @@ def _frequent_itemsets(tokens: DataFrame, needed: float, mining: Mining) -> Data
     # FP-growth takes no weights. Repeating rows in two steps keeps the arrays short when one basket is very common.
     batches = baskets.withColumn("done", F.explode(F.sequence(F.lit(0), F.col("blocked") - 1, F.lit(10_000))))
     copies = F.least(F.col("blocked") - F.col("done"), F.lit(10_000)).cast("int")
-    transactions = materialize(batches.hint("rebalance").select(F.explode(F.array_repeat("items", copies)).alias("items")))
+    repeated = F.explode(F.array_repeat("items", copies))
+    transactions = materialize(batches.hint("rebalance").select(repeated.alias("items")))
     if (count := transactions.count()) < needed:
         return transactions.select(F.col("items").alias("tokens")).limit(0)
     model = FPGrowth(minSupport=(needed - 1e-6) / count).fit(transactions)
@@ -123,7 +125,7 @@ def _frequent_itemsets(tokens: DataFrame, needed: float, mining: Mining) -> Data
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each row with the rules whose ``tokens`` are all in its ``basket``, by an inverted index on their ``key``."""
+    """Pair each row with the rules whose ``tokens`` are all in its ``basket``, by an inverted index on ``key``."""
     probes = rows.withColumn("key", F.explode("basket"))
     return attach(probes, rules, ["key"], "inner").where(F.size(F.array_except("tokens", "basket")) == 0)
 
@@ -131,7 +133,8 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def _listed(urls: DataFrame, site_rules: DataFrame) -> DataFrame:
     """The deciding site ``rule`` and its ``verdict`` for each URL that has one."""
     rules = site_rules.dropna(subset=["host", "verdict"]).where(F.col("host") != "")
-    rules = rules.select(ascii_lower(F.col("host")), F.coalesce("path", F.lit("")), "verdict").toDF("site", "prefix", "verdict")
+    site, prefix = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    rules = rules.select(site.alias("site"), prefix.alias("prefix"), "verdict")
     depth = rules.agg(F.max(F.size(F.split("site", r"\.")))).first()[0] or 1
     parsed = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     sites = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1))))

@@ -51,7 +51,9 @@ def test_each_stage_drops_just_what_it_is_for(stages):
 
 def test_only_the_shared_passage_changes_and_all_columns_stay(stages):
     changed = sorted(set(stages["decontamination"]) - set(stages["input"]))
-    assert [(row.doc_id, len(row.text.split()), row.n_chars - len(row.text)) for row in changed] == [(40, 90, 0), (41, 90, 0)]
+    assert [
+        (row.doc_id, len(row.text.split()), row.n_chars - len(row.text)) for row in changed
+    ] == [(40, 90, 0), (41, 90, 0)]
     assert stages["decontamination"][0].__fields__ == stages["input"][0].__fields__
 
 

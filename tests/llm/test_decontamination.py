@@ -38,8 +38,12 @@ def test_copies_and_consistent_variants_are_caught(spark, max_broadcast):
         "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15": (False, False),
     }
     items = [(1, ORIGINAL), (2, "What colour is the sky today?"), (3, " ".join(map(str, range(20, 35))))]
-    result = flag_contaminated(documents(spark, cases), frame(spark, ITEMS, items), LeakSearch(max_broadcast=max_broadcast))
-    assert [row[1:] for row in rows_of(result.select("doc_id", "contaminated", "reparameterised"))] == list(cases.values())
+    result = flag_contaminated(
+        documents(spark, cases), frame(spark, ITEMS, items), LeakSearch(max_broadcast=max_broadcast)
+    )
+    assert [
+        row[1:] for row in rows_of(result.select("doc_id", "contaminated", "reparameterised"))
+    ] == list(cases.values())
     assert not runs_python(result)
 
 
@@ -54,13 +58,17 @@ def test_the_job_flags_the_documents_that_quote_an_item_and_no_others(spark, dat
     quoting = {doc["doc_id"] for doc in docs if runs(doc["text"], 13) & long_runs}
     touching = {doc["doc_id"] for doc in docs if runs(doc["text"], 8) & short_runs}
     rows = decontamination(spark, data_dir).collect()
-    assert len(rows) == len(docs) and quoting and quoting <= {row.doc_id for row in rows if row.contaminated} <= touching
+    assert len(rows) == len(docs) and quoting and quoting <= {
+        row.doc_id for row in rows if row.contaminated
+    } <= touching
 
 
 def test_odd_rows(spark):
     rows = [(None, ORIGINAL), (1, None), (2, ""), (3, ORIGINAL), (3, ORIGINAL), (3, "clean")]
     rows.append((4, f"{prose(random.Random(0), 100_000)} {ORIGINAL}"))
-    items = with_clashes(frame(spark, ITEMS, [(9, ORIGINAL), (8, ORIGINAL), (8, ORIGINAL), (7, None), (None, "")]), "doc_id")
+    items = with_clashes(
+        frame(spark, ITEMS, [(9, ORIGINAL), (8, ORIGINAL), (8, ORIGINAL), (7, None), (None, "")]), "doc_id"
+    )
     result = flag_contaminated(with_clashes(frame(spark, DOCS, rows), "key finding item_id contaminated tokens"), items)
     leaked, clean = (2, 8, 1.0, "theirs"), (0, None, 0.0, "theirs")
     expected = [(None, *leaked), (1, *clean), (2, *clean), (3, *clean), (3, *leaked), (3, *leaked), (4, *leaked)]

@@ -11,7 +11,9 @@ from lexiloom.llm.induced_sort import sort_suffixes
 from lexiloom.llm.spill import SpillQueue, SpillSpace, Tape, keyed
 from tests.llm.corpus import prose
 
-RUNS = st.lists(st.tuples(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab", b"aab"]), st.integers(1, 12)), max_size=40)
+RUNS = st.lists(
+    st.tuples(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab", b"aab"]), st.integers(1, 12)), max_size=40
+)
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +27,9 @@ def plainly_sorted(data, cap):
     return [(at, len(os.path.commonprefix(pair))) for at, pair in zip(order, zip([b"", *heads], heads))]
 
 
-@given(runs=RUNS, cap=st.sampled_from([1, 6, 400]), memory=st.sampled_from([0, 1 << 20]), block=st.sampled_from([8, 512]))
+@given(
+    runs=RUNS, cap=st.sampled_from([1, 6, 400]), memory=st.sampled_from([0, 1 << 20]), block=st.sampled_from([8, 512])
+)
 @settings(max_examples=120, deadline=None)
 def test_suffixes_and_common_prefixes_match_plain_sorting(spill_dir, runs, cap, memory, block):
     data = b"".join(piece * times for piece, times in runs)

@@ -57,7 +57,9 @@ def test_containment_goes_before_priority_and_priority_before_order(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, None), (1, ""), (2, "by cc_BY cc ébycc"), (2, "by cc_BY cc ébycc"), (3, "reserved. all rights " * 5000)]
+    rows = [
+        (None, None), (1, ""), (2, "by cc_BY cc ébycc"), (2, "by cc_BY cc ébycc"), (3, "reserved. all rights " * 5000)
+    ]
     result = scan_licenses(with_clashes(frame(spark, DOCS, rows), "words places labels score"))
     counts = result.selectExpr("doc_id", "n_words", "size(phrases)", "size(detections)", "labels")
     twice = [(2, 5, 1, 1, ["cc-by"])] * 2

@@ -22,7 +22,9 @@ from tests.building import frame, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import DOCS, documents, prose, with_clashes
 
-AWKWARD = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "'", "'s", "'re", "a", "the", "Z", "é", "7", "."]
+AWKWARD = [
+    " ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "'", "'s", "'re", "a", "the", "Z", "é", "7", "."
+]
 AWKWARD += ["_", "[", "<", "<|endoftext|>", "日本", "🌱", "\0", "\x7f"]
 
 
@@ -105,7 +107,9 @@ def test_odd_rows_come_back_whole_from_the_sequences(spark, tokenizer):
     for sequence in assemble_sequences(packed).collect():
         for doc_id, ids in zip(sequence.doc_ids, np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])):
             recovered.update((doc_id, token) for token in ids.tolist())
-    assert recovered == Counter((doc_id, token) for doc_id, text in rows for token in [*tokenizer.encode(text or "").ids, 2])
+    assert recovered == Counter(
+        (doc_id, token) for doc_id, text in rows for token in [*tokenizer.encode(text or "").ids, 2]
+    )
 
 
 def test_an_empty_table_and_impossible_lengths(spark):

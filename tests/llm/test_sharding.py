@@ -35,7 +35,9 @@ def test_shard_files_hold_every_document_once(spark, data_dir, tmp_path):
 
 
 def test_copies_are_spread_without_a_shuffle_unless_the_key_is_their_text(spark):
-    copies, table = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("same").alias("text")), fill_table(4, 101)
+    copies, table = spark.range(400).select(
+        F.col("id").alias("doc_id"), F.lit("same").alias("text")
+    ), fill_table(4, 101)
     placed = assign_shards(copies, table)
     assert len({row.shard for row in placed.collect()}) == 4
     assert "hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()

@@ -40,7 +40,9 @@ def test_the_kernel_counts_gapped_subsequences():
         return {subsequence: weight / norm for subsequence, weight in weights.items()}
 
     words, kernel = ["banana", "bandana", "aaaaaaaa", "ananas", "größer", "grösser", "an", "a"], SubsequenceKernel()
-    plain = np.array([[sum(x * features(b).get(key, 0) for key, x in features(a).items()) for b in words] for a in words])
+    plain = np.array(
+        [[sum(x * features(b).get(key, 0) for key, x in features(a).items()) for b in words] for a in words]
+    )
     np.testing.assert_allclose(kernel.gram(words, words), plain, atol=1e-5)
     coefficients = np.arange(len(words)) - 3.0
     np.testing.assert_allclose(kernel.apply(words, kernel.fold(words, coefficients)), plain @ coefficients, atol=1e-4)
@@ -68,7 +70,9 @@ def test_held_out_documents_are_scored_without_their_labels(spark, data_dir, tmp
 
 
 def test_disguised_insults_are_recognised(spark, model):
-    disguises = ["SNORKWIT!", "snorkxwit", "gribbbleface", "muckpuddles", "s.n.o.r.k.w.i.t", "s n o r k w i t", "sn0rkw1t"]
+    disguises = [
+        "SNORKWIT!", "snorkxwit", "gribbbleface", "muckpuddles", "s.n.o.r.k.w.i.t", "s n o r k w i t", "sn0rkw1t"
+    ]
     innocent = ["friend", "snow", "surface", "a b c d e f", "puzzle"]
     scored = score_toxicity(documents(spark, [f"Hello you {word} there" for word in disguises + innocent]), model)
     assert by_id(scored, "predicted") == [1] * len(disguises) + [0] * len(innocent)
