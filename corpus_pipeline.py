@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from lexiloom.llm.decontamination import flag_contaminated
 from lexiloom.llm.jaccard_join import near_duplicate_groups
-from lexiloom.llm.jobs import packing_layout, read_corpus_table
+from lexiloom.llm.jobs import packing_layout
 from lexiloom.llm.language_id import fit_languages, identify_languages
 from lexiloom.llm.suffix_dedup import LongPassage, RepeatSearch, remove_repeats
+from lexiloom.llm.tables import read_corpus_table
 from lexiloom.runtime.scratch import materialize, release
 
 # Fifty-one short words take little more than this.
