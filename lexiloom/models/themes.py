@@ -54,7 +54,8 @@ def learn_themes(counts: DataFrame, document: str, k: int, seed: int = 0, copies
         if moved <= TOLERANCE * sum(sizes):
             release(cells)
             shares = [(F.col(f"count{theme}") + _SMOOTHING) / size for theme, size in enumerate(smoothed)]
-            overall = counts.sparkSession.range(1).select(F.lit(None), F.lit([size / sum(smoothed) for size in smoothed]))
+            overall = F.lit([size / sum(smoothed) for size in smoothed])
+            overall = counts.sparkSession.range(1).select(F.lit(None), overall)
             return expected.select("word", F.array(*shares).alias("p")).union(overall)
         updated = _reestimate(attach(cells.drop("moved"), expected, ["word"]), smoothed, min(_FULL_STEPS / step, 1))
         superseded, cells = cells, materialize(updated)
@@ -69,7 +70,8 @@ def theme_mixes(model: DataFrame, counts: DataFrame, document: str) -> DataFrame
     k = len(model.first()["p"])
     cells = attach(counts, model.dropna(), ["word"]).withColumn("n", F.when(F.col("p").isNotNull(), F.col("n")))
     cells = cells.withColumn("mix", F.lit([1.0] * k))
-    explained = [F.sum(F.col("n") * share) for share in _normalized([F.col("p")[j] * F.col("mix")[j] for j in range(k)])]
+    shares = _normalized([F.col("p")[theme] * F.col("mix")[theme] for theme in range(k)])
+    explained = [F.sum(F.col("n") * share) for share in shares]
     for _ in range(_MIXING_STEPS - 1):
         cells = cells.withColumn("mix", F.array(*(words.over(Window.partitionBy(document)) for words in explained)))
     weights = F.array(*(F.coalesce(words / F.sum("n"), F.lit(1 / k)) for words in explained))
@@ -78,9 +80,10 @@ def theme_mixes(model: DataFrame, counts: DataFrame, document: str) -> DataFrame
 
 
 def leading_theme_words(model: DataFrame, leading: int = 10) -> DataFrame:
-    """Rows ``theme``, ``rank``, ``word``, ``weight`` for the words that are likely in a theme and less so in the others."""
+    """Rows ``theme``, ``rank``, ``word``, ``weight`` for the words likely in a theme and less so in the others."""
     usual = F.aggregate("p", F.lit(0.0), lambda so_far, p: so_far + p) / F.size("p")
-    cells = model.dropna().withColumn("usual", usual).select("word", "usual", F.posexplode("p").alias("theme", "weight"))
+    cells = model.dropna().withColumn("usual", usual)
+    cells = cells.select("word", "usual", F.posexplode("p").alias("theme", "weight"))
     score = F.col("weight") * F.log(F.col("weight") / F.col("usual"))
     return top_rows(cells, leading, [score.desc(), "word"], ["theme"]).select("theme", "rank", "word", "weight")
 

@@ -94,7 +94,8 @@ def vocabulary_shift(tokens: DataFrame, group: str, earlier: Column, later: Colu
     totals = with_summary(counts, counts, [group], all_earlier=F.sum("n_earlier"), all_later=F.sum("n_later"))
     before, after = (F.try_divide(F.nullifzero(f"n_{period}"), f"all_{period}") for period in ("earlier", "later"))
     shift = F.zeroifnull(after) - F.zeroifnull(before)
-    return totals.select(*counts.columns, before.alias("share_earlier"), after.alias("share_later"), shift.alias("shift"))
+    shares = {"share_earlier": before, "share_later": after, "shift": shift}
+    return totals.withColumns(shares).select(*counts.columns, *shares)
 
 
 def correlation_with_rest(counts: DataFrame, document: str) -> DataFrame:

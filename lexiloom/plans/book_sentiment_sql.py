@@ -67,4 +67,6 @@ FROM (
 )
 """
 
-BOOK_POLARITY_COUNTS_SQL = f"WITH {BOOK_STEPS} SELECT book, sentiment, word, n FROM word_counts JOIN {BING} USING (word)"
+BOOK_POLARITY_COUNTS_SQL = f"""
+WITH {BOOK_STEPS} SELECT book, sentiment, word, n FROM word_counts JOIN {BING} USING (word)
+"""

@@ -60,7 +60,8 @@ GROUP BY topic, word HAVING count(*) >= 10
 TOPIC_POLARITY_WORDS_SQL = f"""
 WITH {POST_STEPS},
 ranked AS (
-    SELECT topic, sentiment, word, count(*) AS n, (rank() OVER (PARTITION BY topic, sentiment ORDER BY n DESC))::INT AS rank
+    SELECT topic, sentiment, word, count(*) AS n,
+           (rank() OVER (PARTITION BY topic, sentiment ORDER BY n DESC))::INT AS rank
     FROM topic_posts JOIN post_words USING (id) JOIN {BING} USING (word) GROUP BY topic, sentiment, word
 ),
 levels AS (

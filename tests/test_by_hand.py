@@ -37,7 +37,9 @@ SMALL = {
         delivery(3, "2020-02-10", "2", "#b tofu"),
         (4, at("2020-02-10"), "{"),
     ],
-    "book_lines": book("A", ["good good", "Chapter 1", None, "bad the good"]) + book("B", ["good wild"]) + book("C", [""]),
+    "book_lines": book(
+        "A", ["good good", "Chapter 1", None, "bad the good"]
+    ) + book("B", ["good wild"]) + book("C", [""]),
     "documents": [(1, "x y z"), (2, "x"), (3, None)],
     "car_specs": [
         {"gear": 3, "hp": 100, "disp": 10},
@@ -50,8 +52,12 @@ SMALL = {
 
 # Enough different values for correlations to exist.
 VARIED = {
-    "posts": [post(1, "#a x x x y y z", "2020-01-31T23:00"), post(2, "#b x y y z z z z", "2020-01-01"), post(3, "#b x")],
-    "book_lines": book("D", ["good", "good good", "bad wild", "sick"]) + book("E", ["jane tom"] * 2 + ["sea", "sea jane"]),
+    "posts": [
+        post(1, "#a x x x y y z", "2020-01-31T23:00"), post(2, "#b x y y z z z z", "2020-01-01"), post(3, "#b x")
+    ],
+    "book_lines": book(
+        "D", ["good", "good good", "bad wild", "sick"]
+    ) + book("E", ["jane tom"] * 2 + ["sea", "sea jane"]),
 }
 
 A, B, BOTH = {"hashtags": ["a"]}, {"hashtags": ["b"]}, {"hashtags": ["a", "b"]}
@@ -60,7 +66,9 @@ SECTIONS = {"books": ["E"], "section_lines": 1, "min_count": 2}
 ONCE_IN_A = ["1", "bad", "chapter", "the"]
 CLEAN_BIGRAMS_IN_A = [("good", "good"), ("good", "chapter"), ("chapter", "1"), ("1", "bad")]
 TOKENS = [("A", 1, 0, 1, "good"), ("A", 1, 0, 2, "good"), ("A", 2, 1, 1, "chapter"), ("A", 2, 1, 2, "1")]
-TOKENS += [("A", 4, 1, 1, "bad"), ("A", 4, 1, 2, "the"), ("A", 4, 1, 3, "good"), ("B", 1, 0, 1, "good"), ("B", 1, 0, 2, "wild")]
+TOKENS += [
+    ("A", 4, 1, 1, "bad"), ("A", 4, 1, 2, "the"), ("A", 4, 1, 3, "good"), ("B", 1, 0, 1, "good"), ("B", 1, 0, 2, "wild")
+]
 ZIPF_POINTS = [log10(rank) for rank in range(1, 6)], [log10(n / 7) for n in (3, 1, 1, 1, 1)]
 
 
@@ -94,11 +102,19 @@ ON_SMALL = {
             *(weighed("a", *key, 1, tf=1 / 2, idf=log(3)) for key in [("2", "bad"), ("2", "whey"), ("3", "wild")]),
         ],
     ),
-    "topic_bigram_network": ({**BOTH, "above": 0}, [("a", "good", "good", 1), ("a", "good", "tofu", 1), ("a", "tofu", "wild", 1)]),
+    "topic_bigram_network": (
+        {**BOTH, "above": 0},
+        [("a", "good", "good", 1), ("a", "good", "tofu", 1), ("a", "tofu", "wild", 1)],
+    ),
     # 'good' and 'tofu' correlate at exactly the cutoff.
     "topic_word_correlations": ({**BOTH, "min_count": 1, "cutoff": 0.5}, [("a", "bad", "whey", 1, 1.0)]),
     "period_study": (
-        {**A, "earlier": ["2020-01-01", "2020-01-08"], "later": ["2020-01-08", "2020-02-01"], "custom_stop_words": ["a", "bad", "whey"]},
+        {
+            **A,
+            "earlier": ["2020-01-01", "2020-01-08"],
+            "later": ["2020-01-08", "2020-02-01"],
+            "custom_stop_words": ["a", "bad", "whey"],
+        },
         [
             ("a", "b", 1, 0, 0.25, None, -0.25),
             ("a", "good", 2, 0, 0.5, None, -0.5),
@@ -114,7 +130,11 @@ ON_SMALL = {
     "emotion_cloud": ({}, [("wild", "surprise", 0.625, 1), ("good", "joy", 0.5, 2), ("bad", NEG, 0.375, 3)]),
     "cast_matrix": (
         {},
-        [("good", 0, 0, 0, 0, 2, 0, 0, 0, 0, 2), ("bad", 0, 0, 0, 0, 0, 0, 0, 0, 1, 0), ("wild", 0, 0, 0, 0, 0, 0, 1, 0, 1, 0)],
+        [
+            ("good", 0, 0, 0, 0, 2, 0, 0, 0, 0, 2),
+            ("bad", 0, 0, 0, 0, 0, 0, 0, 0, 1, 0),
+            ("wild", 0, 0, 0, 0, 0, 0, 1, 0, 1, 0),
+        ],
     ),
     "reply_thread_sentiment": ({}, [("1", 3, 2, 6, -3)]),
     "topic_lexicon_comparison": (
@@ -123,7 +143,12 @@ ON_SMALL = {
     ),
     "topic_polarity_words": (
         {**A, "top": 1},
-        [("a", NEG, "bad", 1, 1, 1), ("a", NEG, "wild", 1, 1, 2), ("a", POS, "good", 2, 1, 3), ("a", POS, "wild", 1, 2, None)],
+        [
+            ("a", NEG, "bad", 1, 1, 1),
+            ("a", NEG, "wild", 1, 1, 2),
+            ("a", POS, "good", 2, 1, 3),
+            ("a", POS, "wild", 1, 2, None),
+        ],
     ),
     "topic_comparison_cloud": (
         {**BOTH, "top": 2},
@@ -155,7 +180,10 @@ ON_SMALL = {
     ),
     "message_response": (
         A,
-        [*(("a", word, 1, 4.0, None, 2.0) for word in ("good", "tofu")), *(("a", word, 1, None, None, 1.0) for word in ("bad", "whey"))],
+        [
+            *(("a", word, 1, 4.0, None, 2.0) for word in ("good", "tofu")),
+            *(("a", word, 1, None, None, 1.0) for word in ("bad", "whey")),
+        ],
     ),
     # For 'tofu tofu' the odds are 3/5 * (3/12)**2 against 2/5 * (1/7)**2.
     "classify_new_authors": (BOTH, [("cy", "a", 147 / 179, 2), ("dee", "a", 3 / 5, 0)]),
@@ -165,8 +193,14 @@ ON_SMALL = {
         [("A", 0, None, 1, 1, 2), ("A", 1, "Chapter 1", 2, 4, 5), ("B", 0, None, 1, 1, 2), ("C", 0, None, 1, 1, 0)],
     ),
     "frequent_words": ({"above": 1}, [("good", 4, 1)]),
-    "term_frequency": ({}, [("A", "good", 3, 7), *(("A", word, 1, 7) for word in ONCE_IN_A), ("B", "good", 1, 2), ("B", "wild", 1, 2)]),
-    "tf_histogram": ({"upper": 0.5, "bins": 2}, [("A", 1, 0.0, 0.25, 4), ("A", 2, 0.25, 0.5, 1), ("B", 2, 0.25, 0.5, 2)]),
+    "term_frequency": (
+        {},
+        [("A", "good", 3, 7), *(("A", word, 1, 7) for word in ONCE_IN_A), ("B", "good", 1, 2), ("B", "wild", 1, 2)],
+    ),
+    "tf_histogram": (
+        {"upper": 0.5, "bins": 2},
+        [("A", 1, 0.0, 0.25, 4), ("A", 2, 0.25, 0.5, 1), ("B", 2, 0.25, 0.5, 2)],
+    ),
     "zipf_ranks": (
         {"intercept": 0.0, "slope": -1.0},
         [
@@ -175,11 +209,17 @@ ON_SMALL = {
             *(("B", word, 1, 2, rank, 1 / 2, 1 / rank) for rank, word in enumerate(["good", "wild"], 1)),
         ],
     ),
-    "zipf_fit": ({}, [("A", 5, *linear_regression(*ZIPF_POINTS), correlation(*ZIPF_POINTS) ** 2), ("B", 2, None, None, None)]),
+    "zipf_fit": (
+        {},
+        [("A", 5, *linear_regression(*ZIPF_POINTS), correlation(*ZIPF_POINTS) ** 2), ("B", 2, None, None, None)],
+    ),
     "book_vocabulary_correlation": ({}, [("A", 4, 1, None), ("B", 2, 1, None)]),
     "top_tf_idf": (
         {"top": 1},
-        [*(("A", word, 1, log(2) / 7, level) for level, word in enumerate(ONCE_IN_A, 1)), ("B", "wild", 1, log(2) / 2, 5)],
+        [
+            *(("A", word, 1, log(2) / 7, level) for level, word in enumerate(ONCE_IN_A, 1)),
+            ("B", "wild", 1, log(2) / 2, 5),
+        ],
     ),
     "sort_desc": (
         {},
@@ -191,25 +231,46 @@ ON_SMALL = {
         ],
     ),
     "document_keywords": ({"top": 1}, [(1, "y", 1, log(2) / 3), (1, "z", 1, log(2) / 3), (2, "x", 1, 0.0)]),
-    "lexicon_comparison": ({"books": ["B"]}, [("B", AFINN, 0, None, None, 3), ("B", BING, 0, 1, 2, 1), ("B", NRC, 0, 1, 1, 0)]),
+    "lexicon_comparison": (
+        {"books": ["B"]},
+        [("B", AFINN, 0, None, None, 3), ("B", BING, 0, 1, 2, 1), ("B", NRC, 0, 1, 1, 0)],
+    ),
     "net_sentiment_trajectory": (
         {"books": ["A"], "block_lines": 2},
         [("A", method, *block) for method in (BING, NRC) for block in [(0, 0, 2, 2), (2, 1, 1, 0)]],
     ),
     "book_polarity_counts": (
         {},
-        [("A", NEG, "bad", 1), ("A", POS, "good", 3), ("B", NEG, "wild", 1), ("B", POS, "good", 1), ("B", POS, "wild", 1)],
+        [
+            ("A", NEG, "bad", 1),
+            ("A", POS, "good", 3),
+            ("B", NEG, "wild", 1),
+            ("B", POS, "good", 1),
+            ("B", POS, "wild", 1),
+        ],
+    ),
+    "book_sentiment_words": (
+        {"books": ["B"], "top": 1},
+        [("B", NEG, "wild", 1, 2), ("B", POS, "good", 1, 1), ("B", POS, "wild", 1, 2)],
     ),
-    "book_sentiment_words": ({"books": ["B"], "top": 1}, [("B", NEG, "wild", 1, 2), ("B", POS, "good", 1, 1), ("B", POS, "wild", 1, 2)]),
     "chapter_sentiment": ({}, [("A", 1, 5, 1, 1, 0.2, 1), ("A", 0, 2, 2, 0, 0.0, 2), ("B", 0, 2, 2, 1, 0.5, 1)]),
-    "bigram_counts_raw": ({}, [(text, 1) for text in [*map(" ".join, CLEAN_BIGRAMS_IN_A), "bad the", "the good", "good wild"]]),
+    "bigram_counts_raw": (
+        {},
+        [(text, 1) for text in [*map(" ".join, CLEAN_BIGRAMS_IN_A), "bad the", "the good", "good wild"]],
+    ),
     "bigram_counts": ({}, [(*pair, 1) for pair in [*CLEAN_BIGRAMS_IN_A, ("good", "wild")]]),
     "quadrograms": ({}, [("A", "good", "good", "chapter", "1"), ("A", "good", "chapter", "1", "bad")]),
     "bigram_tf_idf": (
         {},
-        [*(weighed("A", " ".join(pair), 1, tf=1 / 4, idf=log(2)) for pair in CLEAN_BIGRAMS_IN_A), weighed("B", "good wild", 1, tf=1.0, idf=log(2))],
+        [
+            *(weighed("A", " ".join(pair), 1, tf=1 / 4, idf=log(2)) for pair in CLEAN_BIGRAMS_IN_A),
+            weighed("B", "good wild", 1, tf=1.0, idf=log(2)),
+        ],
+    ),
+    "quadrogram_tf_idf": (
+        {},
+        [("A", text, 1, 0.5, 0.0, 0.0) for text in ("good good chapter 1", "good chapter 1 bad")],
     ),
-    "quadrogram_tf_idf": ({}, [("A", text, 1, 0.5, 0.0, 0.0) for text in ("good good chapter 1", "good chapter 1 bad")]),
     "graph_vertices": (
         {"above": 0},
         [("good", 3, 1, 3, 1), ("chapter", 1, 1, 1, 1), ("1", 1, 1, 1, 1), ("bad", 0, 1, 0, 1), ("wild", 0, 1, 0, 1)],
@@ -268,7 +329,12 @@ def test_job(results, name):
 
 def test_the_tables_of_the_corpus_study(spark, small_dir, tmp_path):
     JOBS["corpus_study"](spark, small_dir, tmp_path)
-    weights = [("A", "good", 0.0), *(("A", word, log(2) / 7) for word in ONCE_IN_A), ("B", "good", 0.0), ("B", "wild", log(2) / 2)]
+    weights = [
+        ("A", "good", 0.0),
+        *(("A", word, log(2) / 7) for word in ONCE_IN_A),
+        ("B", "good", 0.0),
+        ("B", "wild", log(2) / 2),
+    ]
     bigrams = [*(("A", *pair, 1) for pair in CLEAN_BIGRAMS_IN_A), ("B", "good", "wild", 1)]
     folder = tmp_path / "corpus_study"
     assert_rows(rows_of(read_table(spark, folder / "tokens")), TOKENS)

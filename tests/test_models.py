@@ -79,7 +79,9 @@ def test_a_new_pull_is_scored_from_the_stored_classifier(spark, tmp_path):
 
 
 def test_later_posts_are_placed_by_the_stored_means(spark, tmp_path):
-    earlier = [post(name, text, "2019-06-30", screen_name=name) for name, text in [("ann", "tofu"), ("bo", "whey whey")]]
+    earlier = [
+        post(name, text, "2019-06-30", screen_name=name) for name, text in [("ann", "tofu"), ("bo", "whey whey")]
+    ]
     later = [post(1, "whey", "2019-07-01", screen_name="ann"), post(2, "tofu " * 3 + "kale " * 4, screen_name="cy")]
     data_dir = add_inputs(tmp_path / "in", posts=earlier + later, stop_words=[])
     ann, bo, cy = rows_of(assign_author_segments(spark, data_dir, tmp_path))
