@@ -50,7 +50,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``length`` must be from 1 to ``capacity``. Pieces of one length are interchangeable, so ties fall in any order,
     and repeated rows each get a place. Other columns pass through, except those named like the two results.
     """
-    rows = materialize(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece")))
+    rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
+    rows = materialize(rows.withColumn("arrival", F.monotonically_increasing_id()))
     valid = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in rows.groupBy(valid).count().collect():
@@ -58,8 +59,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if counts[0]:
         raise ValueError(f"{counts[0]} pieces have no length from 1 to {capacity}")
 
-    # The hash lets the sort split a length that many pieces have.
-    ranked = number_rows(rows.withColumn("spread", F.xxhash64("piece")), "rank", ["spread"], ["length"])
+    ranked = number_rows(rows, "rank", ["arrival"], ["length"])
     release(rows)
     places = F.broadcast(pieces.sparkSession.createDataFrame(_places(plan_sequences(counts))))
     placed = ranked.join(places, "length").where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
