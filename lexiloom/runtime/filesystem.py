@@ -40,15 +40,16 @@ class Location:
             return len(reader.getRowGroups())
 
     def sample_columns(self) -> list[str] | None:
-        """The column names of one Parquet file at or below here, or None if none is at hand. Starts no job."""
-        status = self._store.getFileStatus(self._path)
+        """The columns of one Parquet file here, with those that its folders name; None if no file is at hand."""
+        status, names = self._store.getFileStatus(self._path), []
         while status and status.isDirectory():
+            names += status.getPath().getName().split("=")[:-1]
             entries = self._store.listStatus(status.getPath())
             status = next((entry for entry in entries if entry.getPath().getName()[0] not in "._"), None)
         if not status:
             return None
         with self._parquet_reader(status.getPath()) as reader:
-            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+            return names + [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

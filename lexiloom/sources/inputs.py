@@ -60,7 +60,9 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     location, columns = Location(spark, str(path)), StructType.fromDDL(schema)
     if Table(location).exists():
         return Table(location).read().select(*columns.names)
-    return guard_columns(spark.read.schema(columns).parquet(location.uri), location).select(*columns.names)
+    rows = spark.read.schema(columns).parquet(location.uri).select(*columns.names)
+    # A stream's folder may hold unfinished files, which only Spark's own log tells apart.
+    return rows if (location / "_spark_metadata").exists() else guard_columns(rows, location)
 
 
 def guard_columns(rows: DataFrame, location: Location, optional: Collection[str] = ()) -> DataFrame:
