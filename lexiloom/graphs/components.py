@@ -43,14 +43,18 @@ def label_components(edges: DataFrame, per: Sequence[str] = (), chunk: int = LIN
     """
     ends = edges.select(*per, F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent"))
     # Bringing a group's edges together finishes every graph that fits a chunk at once; Spark splits the others.
-    links, finished = _to_stars(ends.hint("rebalance", *(per or ["node"])), per, chunk), []
-    while not (open_stars := materialize(_open_stars(links, per))).isEmpty():
+    links, finished = _to_stars(ends.hint("rebalance", *per) if per else ends, per, chunk), []
+    while (remaining := links.count()) > chunk:
+        open_stars = materialize(_open_stars(links, per))
         finished.append(materialize(attach(links, open_stars, [*per, "parent"], "left_anti")))
         # A node now has at most one link from each chunk, so no key is hot.
         shortened = _skip_to_grandparents(attach(links, open_stars, [*per, "parent"], "left_semi"), per)
         superseded, links = links, _to_stars(shortened.repartition(*per, "node"), per, chunk)
         release(superseded, open_stars)
-    release(open_stars)
+    if remaining:
+        # What is left is no more than one chunk, and one more step finishes it.
+        superseded, links = links, _to_stars(links.coalesce(1), per, chunk)
+        release(superseded)
 
     stars = reduce(DataFrame.unionByName, finished, links).toDF(*per, "src", "dst")
     return vertices(stars.withColumn("component", F.col("dst")), [*per, "component"]).select(*per, "name", "component")

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 
@@ -31,7 +32,7 @@ def test_components_that_span_partitions(spark, configure, adaptive):
     path, spokes = list(zip(names[:200], names[1:200])), [(name, "𝐚 hub") for name in names[200:]]
     pairs = [*path, *spokes, ("ｚ", "𝐳"), ("loop", "loop"), (names[7], names[7]), ("𝐚 hub", "𝐚 hub")]
     expected = brute_force.components(pairs)
-    found = connected_components(frame(spark, EDGES, pairs))
+    found = connected_components(frame(spark, EDGES, pairs), chunk=50)
     assert rows_of(found) == sorted((name, root, [*expected.values()].count(root)) for name, root in expected.items())
 
 
@@ -41,6 +42,22 @@ def test_components_keep_groups_apart(spark):
     assert rows_of(connected_components(edges, ["book"])) == expected
 
 
+def test_a_finished_group_is_set_aside_while_another_goes_on(spark):
+    pairs = [("short", "a", "b"), *(("long", f"v{number}", f"v{number + 1}") for number in range(8))]
+    found = connected_components(frame(spark, "book string, src string, dst string", pairs), ["book"], chunk=4)
+    assert set(rows_of(found.drop("name"))) == {("long", "v0", 9), ("short", "a", 2)}
+
+
+@pytest.mark.parametrize("algorithm", [modularity_communities, pagerank])
+def test_only_the_result_of_the_passes_stays_stored(spark, algorithm):
+    def stored_tables():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("lexiloom-*/*")))
+
+    before = stored_tables()
+    assert algorithm(frame(spark, EDGES, [(f"v{number}", f"v{number + 1}", 1) for number in range(9)])).count() == 10
+    assert stored_tables() == before + 1
+
+
 def test_pagerank_of_the_bigram_network(spark, folder):
     expected = brute_force.pagerank(sql_rows(BIGRAM_NETWORK_SQL, folder))
     scores = dict(bigram_pagerank(spark, folder).collect())
