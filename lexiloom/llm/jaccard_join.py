@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.graphs.components import label_components, smallest_connected
-from lexiloom.llm.batches import Batches, offsets_of, text_blocks
+from lexiloom.llm.batches import Batches, text_blocks
 from lexiloom.llm.shingles import shingle_sets
 from lexiloom.llm.skip_index import SkipIndex, self_join
-from lexiloom.operators.joins import attach
+from lexiloom.operators.joins import attach, union_tagged
 from lexiloom.runtime.scratch import materialize, release
 
+_SHINGLED = "doc_id long, size long, digest binary, tokens array<long>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -43,7 +45,7 @@ class Similarity:
 @dataclass(frozen=True)
 class _Prepared:
     sizes: DataFrame  # doc_id, n_shingles: one row per input row
-    members: DataFrame  # doc_id, representative: the documents that may have a link
+    members: DataFrame  # doc_id, representative: the smallest id that has the same set
     sets: DataFrame  # set_id, representative, size, tokens
     cells: DataFrame  # cell, set_id, representative, size, opens, blocks, leader
 
@@ -70,71 +72,75 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         if not tiles.isEmpty():
             across = _join_tiles(tiles, prepared.sets, similarity, spanning=True)
             labels = label_components(across.union(labels)).toDF("doc_id", "component_id")
-    release(prepared.sets, prepared.cells, prepared.members)
-    return prepared.sizes.join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    release(prepared.sets, prepared.cells)
+    labelled = prepared.sizes.join(labels, "doc_id", "left")
+    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
     """Every link between different shingle sets, and the documents that have those sets.
 
     The first table has ``left_id``, ``right_id`` and ``jaccard``, naming each set by its smallest ``doc_id``. The
-    second gives that ``representative`` for every ``doc_id`` that has a link or a copy, and may hold others too.
+    second gives that ``representative`` for every ``doc_id`` that has words.
     Unusual rows are treated as in ``near_duplicate_groups``, which is far cheaper on large groups.
     """
     prepared = _prepare(docs, similarity)
     tiles = _block_pairs(prepared.cells.withColumn("settled", F.lit(False)), similarity)
     pairs = _join_tiles(tiles, prepared.sets, similarity, spanning=False)
     ends = F.least("src", "dst").alias("left_id"), F.greatest("src", "dst").alias("right_id")
-    return pairs.select(*ends, "jaccard").distinct(), prepared.members
+    return pairs.select(*ends, "jaccard").distinct(), prepared.members.distinct()
 
 
 def _prepare(docs: DataFrame, similarity: Similarity) -> _Prepared:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sizes = _sizes_and_loners(texts, similarity)
-    hopeful = texts.join(sizes.where(~F.col("alone")).select("doc_id"), "doc_id", "left_semi")
-    shingled = materialize(
-        hopeful.mapInArrow(partial(_whole_sets, width=similarity.words), "doc_id long, digest binary, tokens array<long>")
-        .where(F.size("tokens") > 0)
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
-    firsts = shingled.groupBy("digest").agg(F.min("set_id").alias("first"), F.min("doc_id").alias("representative"))
-    members = materialize(attach(shingled, firsts, ["digest"]).select("doc_id", "representative").distinct())
-    firsts = firsts.select(F.col("first").alias("set_id"), "representative")
-    ordered = _order_by_rarity(shingled.join(firsts, "set_id", "left_semi"), similarity.percent)
-    sets = materialize(ordered.join(firsts, "set_id"))
-    release(shingled)
-    return _Prepared(sizes.drop("alone"), members, sets, materialize(_cells(sets, similarity)))
+    # A little more than the share of a set that may be missing from a similar one.
+    share = min(1.6 * (100 - similarity.percent) / 100 + 0.01, 1.0)
+    slicer = partial(_shingle, width=similarity.words, share=share)
+    sliced = materialize(texts.mapInArrow(slicer, _SHINGLED))
+    sizes = materialize(sliced.drop("tokens"))
+    named = sizes.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+    firsts = named.groupBy("digest").agg(F.min("doc_id").alias("representative"))
+
+    wanted = texts.join(_may_link(sliced, firsts, similarity.percent), "doc_id", "left_semi")
+    whole = wanted.mapInArrow(partial(_shingle, width=similarity.words, share=1.0), _SHINGLED)
+    distinct = whole.select(F.col("doc_id").alias("representative"), "size", "tokens").distinct()
+    distinct = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+    release(sliced)
+    sets = materialize(_order_by_rarity(distinct, similarity.percent))
+    release(distinct)
+    members = attach(named, firsts, ["digest"]).select("doc_id", "representative")
+    sizes = sizes.select("doc_id", F.col("size").alias("n_shingles"))
+    return _Prepared(sizes, members, sets, materialize(_cells(sets, similarity)))
 
 
-def _sizes_and_loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set size, and whether it is ``alone``: too many of its shingles occur nowhere else for any link.
+def _may_link(sliced: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """The ``doc_id`` of each representative, unless too many of its shingles occur nowhere else for any link.
 
-    One range of hash values, counted over all documents, proves this for most of a corpus. A document for which
+    One range of hash values, counted over all documents, proves that for most of a corpus. A document for which
     it does not is joined on its whole set, so no link is lost.
     """
-    share = min(1.6 * (100 - similarity.percent) / 100 + 0.01, 1.0)
-    slicer = partial(_low_hashes, width=similarity.words, limit=int(share * 2**64) - 2**63 - 1)
-    sliced = materialize(texts.mapInArrow(slicer, "doc_id long, n_shingles long, tokens array<long>"))
     holders = sliced.select("doc_id", F.explode("tokens").alias("token")).groupBy("token")
-    own = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1").groupBy("doc_id").count()
-    per_id = sliced.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("n_shingles").alias("size"))
-    alone = (F.col("rows") == 1) & (100 * F.col("count") > (100 - similarity.percent) * F.col("size"))
-    loners = per_id.join(own, "doc_id").select("doc_id", alone.alias("alone"))
-    sizes = materialize(attach(sliced.drop("tokens"), loners, ["doc_id"]).fillna({"alone": False}))
-    release(sliced)
-    return sizes
+    own = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("own")).where("own = 1").drop("token")
+    representatives = firsts.select(F.col("representative").alias("doc_id"))
+    facts = union_tagged({"own": own, "row": sliced.select("doc_id", "size"), "first": representatives}, "fact")
+    alone = (F.count("size") == 1) & (100 * F.count("own") > (100 - percent) * F.max("size"))
+    judged = facts.groupBy("doc_id").agg((F.some(F.col("fact") == "first") & ~alone).alias("wanted"))
+    return judged.where("wanted").select("doc_id")
 
 
 def _order_by_rarity(distinct_sets: DataFrame, percent: int) -> DataFrame:
-    """For each set that may have a partner: its ``size``, its shared ``tokens``, rarest first, and their ``homes``."""
-    entries = distinct_sets.select("set_id", F.size("tokens").cast("long").alias("size"), F.explode("tokens").alias("token"))
-    shared = entries.groupBy("token").agg(F.count("*").alias("holders"), F.min("set_id").alias("home")).where("holders > 1")
-    listed = attach(entries, shared, ["token"], "inner").groupBy("set_id", "size")
-    listed = listed.agg(F.sort_array(F.collect_list(F.struct("holders", "home", "token"))).alias("entries"))
+    """For each set that may have a partner: its shared ``tokens``, rarest first, and the ``homes`` of its prefix."""
+    identity = ["set_id", "representative", "size"]
+    entries = distinct_sets.select(*identity, F.explode("tokens").alias("token"))
+    counted = entries.groupBy("token").agg(F.count("*").alias("holders"), F.min("set_id").alias("home"))
+    # A set's entries are scattered, so collecting them before the shuffle would save nothing.
+    shared = attach(entries, counted.where("holders > 1"), ["token"], "inner").repartition("set_id")
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "home", "token")))
+    listed = shared.groupBy(*identity).agg(rarest_first.alias("entries"))
     # The shingles that no other set has come first in the order, and use up part of the prefix.
     prefix = F.size("entries") - F.ceil(F.col("size") * percent / 100) + 1
-    homes = F.slice(F.col("entries")["home"], 1, prefix.cast("int"))
-    return listed.where(prefix > 0).select("set_id", "size", F.col("entries")["token"].alias("tokens"), homes.alias("homes"))
+    homes = F.slice("entries.home", 1, prefix.cast("int"))
+    return listed.where(prefix > 0).select(*identity, F.col("entries.token").alias("tokens"), homes.alias("homes"))
 
 
 def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,7 +148,7 @@ def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     A set ``opens`` a cell if it enters early enough to be the smaller one of a pair that first meets there.
     """
-    visits = sets.select("set_id", "representative", "size", "homes", F.explode(F.array_distinct("homes")).alias("cell"))
+    visits = sets.drop("tokens").withColumn("cell", F.explode(F.array_distinct("homes")))
     beyond_prefix = F.ceil(F.col("size") * similarity.percent / 100)
     remaining = F.size("homes") - F.array_position("homes", F.col("cell")) + beyond_prefix
     opens = remaining * (100 + similarity.percent) >= 2 * similarity.percent * F.col("size")
@@ -184,9 +190,10 @@ def _mark_largest_component(cells: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _block_pairs(cells: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which every set that is not ``settled`` meets every other set of its cell."""
-    unsettled = cells.where(~F.col("settled")).groupBy("cell").agg(_block_count(F.col("size"), similarity).alias("rows"))
+    rows = _block_count(F.col("size"), similarity).alias("rows")
+    unsettled = cells.where("not settled").groupBy("cell").agg(rows)
     cells = attach(cells, unsettled, ["cell"], "inner")
-    across = cells.where(~F.col("settled")).select("set_id", "cell", _block_of("rows"), F.explode(_all_blocks("blocks")))
+    across = cells.where("not settled").select("set_id", "cell", _block_of("rows"), F.explode(_all_blocks("blocks")))
     down = cells.select("set_id", "cell", F.explode(_all_blocks("rows")), _block_of("blocks"))
     return across.union(down).toDF("set_id", "cell", "row", "column").distinct()
 
@@ -203,7 +210,8 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity, spann
             roots = smallest_connected(left, right, len(ids))
             linked = np.flatnonzero(roots != np.arange(len(ids)))
             return pa.table({"src": ids[linked], "dst": ids[roots[linked]]})
-        return pa.table({"src": ids[left], "dst": ids[right], "jaccard": overlaps / (sizes[left] + sizes[right] - overlaps)})
+        unions = sizes[left] + sizes[right] - overlaps
+        return pa.table({"src": ids[left], "dst": ids[right], "jaccard": overlaps / unions})
 
     filled = tiles.join(sets.drop("homes"), "set_id").groupBy("cell", "row", "column")
     return filled.applyInArrow(join, "src long, dst long" + ("" if spanning else ", jaccard double"))
@@ -214,19 +222,17 @@ def _as_columns(answers: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> np.nda
     return np.hstack([np.empty((3, 0), np.int64), *stacks])
 
 
-def _low_hashes(batches: Batches, width: int, limit: int) -> Batches:
+def _shingle(batches: Batches, width: int, share: float) -> Batches:
+    """Each text's set: its ``size``, its ``digest``, and its ``tokens`` in the lowest ``share`` of all hash values."""
+    limit = int(share * 2**64) - 2**63 - 1
     for block in text_blocks(batches, "text"):
         sets = shingle_sets(block["text"], width)
-        low = _as_lists([hashes[: hashes.searchsorted(limit, "right")] for hashes in sets])
-        yield pa.record_batch({"doc_id": block["doc_id"], "n_shingles": list(map(len, sets)), "tokens": low})
-
-
-def _whole_sets(batches: Batches, width: int) -> Batches:
-    for block in text_blocks(batches, "text"):
-        sets = shingle_sets(block["text"], width)
-        digests = [xxhash.xxh3_128_digest(hashes.tobytes()) for hashes in sets]
-        yield pa.record_batch({"doc_id": block["doc_id"], "digest": digests, "tokens": _as_lists(sets)})
-
-
-def _as_lists(sets: list[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))).astype(np.int32), np.concatenate(sets))
+        low = [hashes[: hashes.searchsorted(limit, "right")] for hashes in sets]
+        yield pa.record_batch(
+            {
+                "doc_id": block["doc_id"],
+                "size": list(map(len, sets)),
+                "digest": [xxhash.xxh3_128_digest(hashes.tobytes()) for hashes in sets],
+                "tokens": pa.array(low, pa.list_(pa.int64())),
+            }
+        )
