@@ -21,7 +21,9 @@ def byte_ranges(texts: pa.Array) -> Iterator[slice]:
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
     """The same rows in non-empty batches that hold a few megabytes of ``column``."""
-    return (batch[rows] for batch in batches for rows in byte_ranges(batch[column]))
+    yield from (batch[rows] for batch in batches for rows in byte_ranges(batch[column]))
+    # The worker lives on, and its next task may need this room for something other than Arrow.
+    pa.default_memory_pool().release_unused()
 
 
 def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
