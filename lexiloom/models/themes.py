@@ -26,8 +26,8 @@ TOLERANCE = 0.01
 
 # The count that every word has in every theme to begin with.
 _SMOOTHING = 0.1
-# Documents that move at once can swap places for ever. After this many passes the steps shrink, which ends that.
-_FULL_STEPS = 12
+# Documents that move at once can swap places for ever. So they go only part of the way, and less after many passes.
+_RATE, _STEADY_PASSES = 0.8, 15
 _MIXING_STEPS = 3
 
 
@@ -57,7 +57,8 @@ def learn_themes(counts: DataFrame, document: str, k: int, seed: int = 0, copies
             overall = F.lit([size / sum(smoothed) for size in smoothed])
             overall = counts.sparkSession.range(1).select(F.lit(None), overall)
             return expected.select("word", F.array(*shares).alias("p")).union(overall)
-        updated = _reestimate(attach(cells.drop("moved"), expected, ["word"]), smoothed, min(_FULL_STEPS / step, 1))
+        rate = _RATE * min(_STEADY_PASSES / step, 1)
+        updated = _reestimate(attach(cells.drop("moved"), expected, ["word"]), smoothed, rate)
         superseded, cells = cells, materialize(updated)
         release(superseded, expected)
 
