@@ -30,7 +30,7 @@ def plainly_sorted(data, cap):
 @given(
     runs=RUNS, cap=st.sampled_from([1, 6, 400]), memory=st.sampled_from([0, 1 << 20]), block=st.sampled_from([8, 512])
 )
-@settings(max_examples=120, deadline=None)
+@settings(max_examples=120, deadline=None, derandomize=True)
 def test_suffixes_and_common_prefixes_match_plain_sorting(spill_dir, runs, cap, memory, block):
     data = b"".join(piece * times for piece, times in runs)
     with SpillSpace(spill_dir, memory, block) as space:

@@ -49,7 +49,7 @@ def assert_gapless(pieces, capacity):
 
 
 @given(texts=st.lists(st.lists(st.sampled_from(AWKWARD), max_size=14).map("".join), min_size=1, max_size=6))
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 def test_the_encoder_gives_the_tokenizers_own_ids(encoders, texts):
     encode, tokenizer = encoders
     ids, offsets = encode(pa.array(["skipped", *texts])[1:])
@@ -69,7 +69,7 @@ def test_the_job_cuts_exactly_and_packs_as_tightly_as_best_fit(spark, data_dir,
 
 
 @given(st.lists(st.integers(0, 40) | st.integers(0, 10**10), min_size=1, max_size=24))
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=40, deadline=None, derandomize=True)
 def test_a_plan_places_every_piece_exactly_once(counts):
     placed = Counter()
     for pattern, times in plan_sequences(np.array([0, *counts])).items():
