@@ -46,6 +46,11 @@ def test_the_search_pushes_its_date_down_and_limits_before_shuffling(spark, odd_
     assert "row_number(), 1000, Partial" in plan
 
 
+def test_an_end_date_reaches_the_scan(spark, odd_dir, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert "LessThan(created," in executed_plan(JOBS["topic_word_cloud"](spark, odd_dir, until="2020-01-01"), capsys)
+
+
 def test_choosing_a_book_reaches_every_scan_of_the_corpus(spark, odd_dir, configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(JOBS["section_words"](spark, odd_dir, books=["dense"]), capsys)
