@@ -21,7 +21,7 @@ from lexiloom.llm.batches import Batches, offsets_of, text_blocks
 from lexiloom.llm.columns import unused_name, whole_text, with_fields
 from lexiloom.llm.induced_sort import MAX_COMMON_PREFIX, sort_suffixes
 from lexiloom.llm.spill import SpillQueue, SpillSpace, Tape, keyed
-from lexiloom.operators.joins import attach
+from lexiloom.operators.joins import attach, with_summary
 from lexiloom.runtime.scratch import materialize, release, scratch_location
 
 # The odd 64-bit number nearest to 2**64 divided by the golden ratio.
@@ -130,29 +130,22 @@ def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Seq
 
     ``texts`` holds the bytes ``data``, each row standing for ``copies`` occurrences.
     """
-    cutter = partial(_cut_fragments, window=search.min_bytes, anchor_length=anchor_lengths[0])
-    places = materialize(texts.mapInArrow(cutter, ", ".join(map(" ".join, _PLACE_COLUMNS.items()))))
-    may_repeat = (F.sum("copies") > 1) | F.some("periodic")
-    shared = places.groupBy("anchor").agg(may_repeat.alias("may_repeat")).where("may_repeat").select("anchor")
-    candidates = materialize(attach(places, shared, ["anchor"], "left_semi"))
-    variants = candidates.groupBy("anchor", "digest", "length").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("source", "start")).alias("first")
-    )
-    per_anchor = variants.groupBy("anchor").agg(F.count("*").alias("variants"))
-    variants = materialize(attach(variants, per_anchor, ["anchor"]))
-    release(places)
-
+    candidates = _candidate_places(texts, search.min_bytes, anchor_lengths[0])
+    variants = materialize(_distinct_fragments(candidates))
     undecided = variants.where("variants > 1 or copies = 1")
     fragments = materialize(_fetch(texts, undecided))
     crowded = (F.col("variants") > search.max_variants) & F.lit(len(anchor_lengths) > 1)
-    sizes = dict(undecided.groupBy(crowded).agg(F.sum("length")).collect())
+    sums = (F.sum(F.when(side, F.col("length"))) for side in (~crowded, crowded))
+    bytes_to_sort, bytes_to_split = undecided.agg(*sums).first()
+
     found = variants.where("copies > 1").select("digest", F.lit(0).alias("start"), F.col("length").alias("end"))
-    if False in sizes:
-        found = found.union(_sort_shards(fragments.where(~crowded), sizes[False], search))
-    if True in sizes:
+    if bytes_to_sort:
+        found = found.union(_sort_shards(fragments.where(~crowded), bytes_to_sort, search))
+    if bytes_to_split:
         finer = fragments.where(crowded).select(F.col("digest").alias("source"), "data", "copies")
         within = _repeated_ranges(finer, search, anchor_lengths[1:])
         found = found.union(within.select("source", F.inline("entries")))
+
     placed = candidates.select("source", "digest", F.col("start").alias("at")).join(found, "digest")
     in_source = placed.withColumns({edge: F.col("at") + F.col(edge) for edge in ("start", "end")})
     ranges = materialize(_as_lists(in_source, "start", "end"))
@@ -160,6 +153,25 @@ def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Seq
     return ranges
 
 
+def _candidate_places(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
+    """Where the fragments lie that may hold a repeated window: those that share their anchor or are periodic."""
+    cutter = partial(_cut_fragments, window=window, anchor_length=anchor_length)
+    places = materialize(texts.mapInArrow(cutter, ", ".join(map(" ".join, _PLACE_COLUMNS.items()))))
+    may_repeat = (F.sum("copies") > 1) | F.some("periodic")
+    shared = places.groupBy("anchor").agg(may_repeat.alias("may_repeat")).where("may_repeat").select("anchor")
+    candidates = materialize(attach(places, shared, ["anchor"], "left_semi"))
+    release(places)
+    return candidates
+
+
+def _distinct_fragments(places: DataFrame) -> DataFrame:
+    """Each fragment once, with its ``copies``, its ``first`` place and its anchor's number of ``variants``."""
+    distinct = places.groupBy("anchor", "digest", "length").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct("source", "start")).alias("first")
+    )
+    return with_summary(distinct, distinct, ["anchor"], variants=F.count("*"))
+
+
 def _as_lists(rows: DataFrame, *fields: str) -> DataFrame:
     """One list for each source. Its length is bounded by that of the source's text."""
     return rows.groupBy("source").agg(F.collect_set(F.struct(*fields)).alias("entries"))
