@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 
 from lexiloom.llm.columns import unused_name, with_fields
 from lexiloom.llm.templates import PLACEHOLDERS, template_of, tokens_of
+from lexiloom.operators.joins import attach
 from lexiloom.runtime.scratch import materialize, release
 
+_TEXT = ["doc_id", "text_hash"]
+_PAIR = [*_TEXT, "item_id", "item_tokens"]
+
 
 @dataclass(frozen=True)
 class LeakSearch:
     """A document leaks an item if consistent alignments cover ``min_tokens`` of it or the share ``min_coverage``.
 
-    Windows have ``window`` tokens, or all of a shorter item, and count only if ``min_literals`` of those are not
-    placeholders. An alignment's consistency is 1 if slot values map one to one, and must reach ``min_consistency``.
+    Windows have ``window`` tokens, or all of a shorter item. One with fewer than ``min_literals`` tokens that are not
+    placeholders is *vague*: its template fits unrelated texts. It matches word for word anywhere, but as a template
+    only within an alignment that another window has found.
+    An alignment's consistency is 1 if slot values map one to one, and must reach ``min_consistency``.
     Up to ``max_broadcast`` window hashes are broadcast; a larger benchmark is joined by a shuffle instead.
     """
 
@@ -36,35 +42,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """One row for each item that a text leaks, the text being known by ``doc_id`` and ``text_hash``.
 
     The other columns are ``item_id``, its covered ``n_tokens``, their share ``coverage``, and whether any
-    slot was ``reparameterised``. An item whose text is null or has too few literal words is never found.
+    slot was ``reparameterised``. A verbatim copy is always found, unless the item is null or has no tokens.
     """
     items = materialize(_item_windows(benchmark, search))
-    widths = dict(items.groupBy("width").count().collect())
-    windows = _windows(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), sorted(widths))
-    if sum(widths.values()) <= search.max_broadcast:
+    shapes = {(width, vague): count for width, vague, count in items.groupBy("width", "vague").count().collect()}
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    windows = _windows(texts, sorted(shapes))
+    if sum(shapes.values()) <= search.max_broadcast:
         windows = windows.join(F.broadcast(items.select("window").distinct()), "window", "left_semi")
-    found = windows.select("doc_id", "text_hash", "window", "at", _slice("tokens").alias("found"))
+    matches, stored = _matches(windows.join(items, "window")), [items]
+    if vague_widths := sorted(width for width, vague in shapes if vague):
+        stored.append(matches := materialize(matches))
+        matches = matches.union(_aligned_vague_matches(texts, items, matches, vague_widths))
 
-    def filled(slot: Column) -> Column:
-        return F.struct(slot["value"].alias("ours"), F.lower(F.get("found", slot["place"])).alias("theirs"))
-
-    pair = ["doc_id", "text_hash", "item_id", "item_tokens"]
-    matches = found.join(items, "window").select(
-        *pair,
-        "lowered",
-        (F.col("at") - F.col("item_at")).alias("shift"),
-        F.sequence("item_at", F.col("item_at") + F.col("width") - 1).alias("covered"),
-        F.transform("slots", filled).alias("fillings"),
-    )
-    alignments = matches.groupBy(*pair, "lowered", "shift").agg(_union("covered"), _union("fillings"))
+    alignments = matches.groupBy(*_PAIR, "lowered", "shift", "kind").agg(_union("covered"), _union("fillings"))
     values = F.least(*(F.size(F.array_distinct(F.col("fillings")[side])) for side in ("ours", "theirs")))
     consistent = alignments.where(values >= search.min_consistency * F.size("fillings") - 1e-9)
     changed = F.exists("fillings", lambda filling: filling["ours"] != filling["theirs"])
-    merged = consistent.groupBy(*pair).agg(_union("covered"), F.bool_or(changed).alias("reparameterised"))
+    merged = consistent.groupBy(*_PAIR).agg(_union("covered"), F.bool_or(changed).alias("reparameterised"))
     measured = merged.withColumns({"n_tokens": F.size("covered"), "coverage": F.size("covered") / F.col("item_tokens")})
     enough = (F.col("n_tokens") >= search.min_tokens) | (F.col("coverage") >= search.min_coverage)
     leaks = materialize(measured.where(enough).drop("covered", "item_tokens"))
-    release(items)
+    release(*stored)
     return leaks
 
 
@@ -92,30 +91,89 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """The telling windows of each item with their ``slots``. A ``lowered`` copy catches texts that lost their case."""
+    """All windows of each item with their ``slots``. A ``lowered`` copy catches texts that lost their case.
+
+    ``pattern`` is the hash of a window's template. So is ``window``, except that a ``vague`` one hashes its words.
+    """
     versions = F.explode(F.array_distinct(F.array("text", F.lower("text"))))
     items = benchmark.select("item_id", versions.alias("text")).distinct()
-    items = items.withColumn("lowered", F.col("text") == F.lower("text"))
-    windows = _windows(items, list(range(min(search.min_literals, search.window), search.window + 1)))
-    windows = windows.where(F.col("width") == F.least(F.size("tokens"), F.lit(search.window)))
+    items = _parsed(items.withColumn("lowered", F.col("text") == F.lower("text"))).where(F.size("tokens") > 0)
+    windows = items.withColumn("width", F.least(F.size("tokens"), F.lit(search.window)))
+    windows = windows.withColumns({"patterns": _hashes(F.lit(False)), "words": _hashes(F.lit(True))})
     kinds = F.transform(_slice("template"), lambda token, place: F.when(token.isin(*PLACEHOLDERS), place))
 
     def slot(place: Column) -> Column:
         return F.struct(place.alias("place"), F.lower(F.col("tokens")[F.col("at") + place]).alias("value"))
 
-    slots = F.transform(F.array_compact(kinds), slot)
-    columns = F.size("tokens").alias("item_tokens"), F.col("at").alias("item_at"), slots.alias("slots")
-    described = windows.select("item_id", "lowered", "window", "width", *columns)
-    return described.where(F.col("width") - F.size("slots") >= search.min_literals)
+    windows = windows.withColumn("at", _starts()).withColumn("slots", F.transform(F.array_compact(kinds), slot))
+    vague, pattern = F.col("width") - F.size("slots") < search.min_literals, F.xxhash64(_slice("patterns"))
+    return windows.select(
+        "item_id",
+        "lowered",
+        "width",
+        "slots",
+        F.size("tokens").alias("item_tokens"),
+        F.col("at").alias("item_at"),
+        vague.alias("vague"),
+        pattern.alias("pattern"),
+        F.when(vague, F.xxhash64(_slice("words"))).otherwise(pattern).alias("window"),
+    )
+
+
+def _matches(met: DataFrame) -> DataFrame:
+    """For each text window that has met an item's: their ``shift``, the item's ``covered`` tokens and ``fillings``."""
+
+    def filled(slot: Column) -> Column:
+        return F.struct(slot["value"].alias("ours"), F.lower(F.get("found", slot["place"])).alias("theirs"))
+
+    return met.select(
+        *_PAIR,
+        "lowered",
+        (F.col("at") - F.col("item_at")).alias("shift"),
+        F.when(F.col("vague"), "verbatim").otherwise("template").alias("kind"),
+        F.sequence("item_at", F.col("item_at") + F.col("width") - 1).alias("covered"),
+        F.transform("slots", filled).alias("fillings"),
+    )
+
+
+def _aligned_vague_matches(texts: DataFrame, items: DataFrame, matches: DataFrame, widths: list[int]) -> DataFrame:
+    """The template alignments of ``matches`` once more, extended by the vague windows that fit in their place.
+
+    They are a ``kind`` of their own, so an extension that proves inconsistent leaves the shorter alignment standing.
+    """
+    aligned, version = matches.where("kind = 'template'"), ["item_id", "item_tokens", "lowered"]
+    vague = items.where("vague").withColumn("window", F.col("pattern"))
+    wanted = attach(aligned.select(*_TEXT, *version, "shift").distinct(), vague, version, "inner")
+    wanted = materialize(wanted.withColumn("at", F.col("shift") + F.col("item_at")))
+    windows = _windows(attach(texts, wanted.select(*_TEXT), _TEXT, "left_semi"), [(width, False) for width in widths])
+    extensions = _matches(attach(windows, wanted, [*_TEXT, "at", "window"], "inner"))
+    return aligned.union(extensions).withColumn("kind", F.lit("extended"))
+
+
+def _windows(texts: DataFrame, shapes: list[tuple[int, bool]]) -> DataFrame:
+    """A row for each shape and start ``at`` in ``text``, with the tokens ``found`` there and that ``window``'s hash.
+
+    A shape is a width, and whether to hash the words verbatim instead of their template.
+    """
+    widths, verbatim = F.lit([shape[0] for shape in shapes]), F.lit([shape[1] for shape in shapes])
+    listed = F.arrays_zip(widths.cast("array<int>").alias("width"), verbatim.cast("array<boolean>").alias("verbatim"))
+    shaped = _parsed(texts).select("*", F.inline(listed)).withColumn("hashes", _hashes(F.col("verbatim")))
+    placed = shaped.withColumn("at", _starts()).withColumn("window", F.xxhash64(_slice("hashes")))
+    return placed.select(*_TEXT, "window", "at", _slice("tokens").alias("found"))
+
+
+def _parsed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("tokens", tokens_of(F.col("text"))).withColumn("template", template_of(F.col("tokens")))
+
+
+def _hashes(verbatim: Column) -> Column:
+    of_words = F.transform("tokens", lambda token: F.xxhash64(F.lower(token)))
+    return F.when(verbatim, of_words).otherwise(F.transform("template", lambda token: F.xxhash64(token)))
 
 
-def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
-    """A row for each ``width`` and start ``at`` in the ``template`` of ``text``, with that ``window``'s hash."""
-    parsed = rows.withColumn("tokens", tokens_of(F.col("text"))).withColumn("template", template_of(F.col("tokens")))
-    parsed = parsed.withColumn("hashes", F.transform("template", lambda token: F.xxhash64(token)))
-    starts = F.when(F.size("hashes") >= F.col("width"), F.sequence(F.lit(0), F.size("hashes") - F.col("width")))
-    placed = parsed.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))).withColumn("at", F.explode(starts))
-    return placed.withColumn("window", F.xxhash64(_slice("hashes")))
+def _starts() -> Column:
+    last = F.size("tokens") - F.col("width")
+    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
 
 
 def _slice(column: str) -> Column:

@@ -47,6 +47,36 @@ def test_copies_and_consistent_variants_are_caught(spark, max_broadcast):
     assert not runs_python(result)
 
 
+@pytest.mark.parametrize("max_broadcast", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_items_dense_in_numbers_names_and_units_are_covered_whole(spark, max_broadcast):
+    items = [
+        "What is the mean of 12, 15, 18, 21, 24, 27, 30 and 33?",
+        "Tom has $5, Ann has $7 and Bob has $12. Who has most?",
+        "Convert 5 miles 300 yards to kilometers.",
+        "Factorise 8051.",
+        "?!",
+    ]
+    clean = (None, 0.0, False)
+    cases = {
+        f"before {written(item)} after": (item_id, 1.0, False)
+        for item_id, item in enumerate(items[:4])
+        for written in (str, str.lower, str.upper)
+    }
+    cases |= {
+        "What is the mean of 1, 2, 3, 4, 5, 6, 7 and 8?": (0, 1.0, True),
+        "Olu has €1, Kim has €2 and Sam has €3. Who has most?": (1, 1.0, True),
+        # The same template, but about one person and one sum.
+        "Olu has €1, Olu has €1 and Olu has €1. Who has most?": clean,
+        "Walk 2 hours 10 minutes to Miles.": clean,
+        "Room 12": clean,
+        "1 2 3 4 5 6 7 and 8": clean,
+    }
+    search = LeakSearch(max_broadcast=max_broadcast)
+    result = flag_contaminated(documents(spark, cases), frame(spark, ITEMS, enumerate(items)), search)
+    found = rows_of(result.select("doc_id", "item_id", "coverage", "reparameterised"))
+    assert [row[1:] for row in found] == list(cases.values())
+
+
 def test_the_job_flags_the_documents_that_quote_an_item_and_no_others(spark, data_dir):
     def runs(text, length):
         words = re.findall(r"\w+", text.lower())
