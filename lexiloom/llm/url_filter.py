@@ -24,8 +24,8 @@ class Mining:
     """A rule must fit ``min_support`` of the blocked URLs and ``min_count`` of them at least.
 
     Of all labelled URLs that it fits, ``min_confidence`` must be blocked. FP-growth enumerates every subset of
-    tokens that often occur together, so a blocked URL lends it only its ``max_tokens`` most telling ones.
-    Confidence is measured, and rules are matched, on all tokens.
+    tokens that often occur together, so the combinations of a blocked URL with over ``max_tokens`` such tokens are
+    counted level by level instead. That divides the work and does not affect the result.
     """
 
     min_support: float = 0.005
@@ -63,24 +63,35 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     urls = labelled.dropna(subset=["url", "blocked"]).groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
     baskets = urls.groupBy(url_tokens(F.col("url")).alias("basket"))
     baskets = materialize(baskets.agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("urls")))
-    sums = F.sum("blocked").alias("blocked"), F.sum("urls").alias("urls")
+    sums = _sums()
     blocked, total = (count or 0 for count in baskets.agg(*sums).first())
     needed = max(mining.min_count, mining.min_support * blocked)
 
+    confidence = F.col("blocked") / F.col("urls")
+    # A rule must also beat the share of blocked URLs, which any token reaches by chance.
+    is_rule = (confidence >= mining.min_confidence) & (confidence > blocked / max(total, 1))
+
     listed = baskets.withColumn("token", F.explode("basket"))
     frequent = listed.groupBy("token").agg(*sums).where(F.col("blocked") >= needed)
-    frequent = materialize(frequent.selectExpr("token", "blocked / urls AS rate", "urls AS reach"))
-    itemsets = _frequent_itemsets(attach(listed.where("blocked > 0"), frequent, ["token"], "inner"), needed, mining)
+    frequent = materialize(frequent.select("token", is_rule.alias("alone"), F.col("urls").alias("reach")))
+    # No minimal combination holds a token that is a rule alone, or one that every URL has.
+    combinable = frequent.where(~F.col("alone") & (F.col("reach") < total))
+    shrunk = attach(listed.where("blocked > 0"), combinable, ["token"], "left_semi").groupBy("basket", "blocked")
+    shrunk = materialize(shrunk.agg(F.sort_array(F.collect_list("token")).alias("items")).drop("basket"))
+    long = F.size("items") > mining.max_tokens
+    # A combination either occurs in a long basket or has all its support in the short ones.
+    itemsets = (
+        frequent.where("alone").select(F.array("token").alias("tokens"))
+        .union(_frequent_itemsets(shrunk.where(~long), needed))
+        .union(_rules_by_level(shrunk.where(long), baskets, combinable, needed, is_rule))
+    )
     keyed = itemsets.withColumn("token", F.explode("tokens")).join(frequent, "token").groupBy("tokens")
     candidates = keyed.agg(F.min_by("token", F.struct("reach", "token")).alias("key"))
 
-    measured = _matches(baskets, candidates).groupBy("tokens", "key").agg(*sums)
-    confidence = F.col("blocked") / F.col("urls")
-    # A rule must also beat the share of blocked URLs, which any token reaches by chance.
-    confident = measured.where((confidence >= mining.min_confidence) & (confidence > blocked / max(total, 1)))
+    confident = _matches(baskets, candidates).groupBy("tokens", "key").agg(*sums).where(is_rule)
     support = F.col("blocked") / max(blocked, 1)
     rules = materialize(confident.select("tokens", "key", support.alias("support"), confidence.alias("confidence")))
-    release(baskets, frequent)
+    release(baskets, frequent, shrunk)
     implied = _matches(rules.select(F.col("tokens").alias("basket")), rules).where(F.size("tokens") < F.size("basket"))
     return rules.join(implied.select(F.col("basket").alias("tokens")), "tokens", "left_anti")
 
@@ -110,9 +121,11 @@ def filter_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame)
     return with_fields(attach(pages, findings.toDF("url", name), ["url"]), result).drop(name)
 
 
-def _frequent_itemsets(tokens: DataFrame, needed: float, mining: Mining) -> DataFrame:
-    ranked = F.sort_array(F.collect_list(F.struct("rate", "token")), asc=False)
-    baskets = tokens.groupBy("basket", "blocked").agg(F.slice(ranked["token"], 1, mining.max_tokens).alias("items"))
+def _sums() -> tuple[Column, Column]:
+    return F.sum("blocked").alias("blocked"), F.sum("urls").alias("urls")
+
+
+def _frequent_itemsets(baskets: DataFrame, needed: float) -> DataFrame:
     # FP-growth takes no weights. Repeating rows in two steps keeps the arrays short when one basket is very common.
     batches = baskets.withColumn("done", F.explode(F.sequence(F.lit(0), F.col("blocked") - 1, F.lit(10_000))))
     copies = F.least(F.col("blocked") - F.col("done"), F.lit(10_000)).cast("int")
@@ -124,6 +137,36 @@ def _frequent_itemsets(tokens: DataFrame, needed: float, mining: Mining) -> Data
     return model.freqItemsets.select(F.sort_array("items").alias("tokens"))
 
 
+def _rules_by_level(
+    sources: DataFrame, baskets: DataFrame, combinable: DataFrame, needed: float, is_rule: Column
+) -> DataFrame:
+    """The ``tokens`` of the minimal rules that combine ``items`` of one of ``sources``, counted over all ``baskets``.
+
+    A combination grows only while it is frequent, is no rule yet, and fits fewer URLs than each of its parts.
+    If a part fits the same URLs, it can stand in for the combination in any rule, which is then not minimal.
+    """
+    level = combinable.select(F.array("token").alias("tokens"), "token", "reach").toDF("tokens", "key", "urls")
+    found = level.select("tokens").limit(0)
+    if sources.isEmpty():
+        return found
+    sources = materialize(sources.select(F.col("items").alias("basket")).distinct())
+    stored = [sources]
+    while not level.isEmpty():
+        parts = _matches(sources, level).withColumn("token", F.explode(F.array_except("basket", "tokens")))
+        parts = parts.select(F.sort_array(F.array_append("tokens", F.col("token"))), "token", "key", "urls").distinct()
+        grown = parts.toDF("tokens", "token", "key", "urls").groupBy("tokens").agg(
+            F.count("*").alias("parts"), F.min(F.struct(F.col("urls").alias("narrowest"), "key")).alias("part")
+        )
+        candidates = grown.where(F.col("parts") == F.size("tokens")).select("tokens", "part.*")
+        counted = _matches(baskets, candidates).groupBy("tokens", "key", "narrowest").agg(*_sums())
+        stored.append(kept := materialize(counted.where(F.col("blocked") >= needed).where("urls < narrowest")))
+        found = found.union(kept.where(is_rule).select("tokens"))
+        level = kept.where(~is_rule).select("tokens", "key", "urls")
+    found = materialize(found)
+    release(*stored)
+    return found
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each row with the rules whose ``tokens`` are all in its ``basket``, by an inverted index on ``key``."""
     probes = rows.withColumn("key", F.explode("basket"))
