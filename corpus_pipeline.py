@@ -10,12 +10,10 @@ from lexiloom.llm.decontamination import flag_contaminated
 from lexiloom.llm.jaccard_join import near_duplicate_groups
 from lexiloom.llm.jobs import packing_layout
 from lexiloom.llm.language_id import fit_languages, identify_languages
-from lexiloom.llm.suffix_dedup import LongPassage, RepeatSearch, remove_repeats
+from lexiloom.llm.suffix_dedup import LongPassage, remove_long_repeats
 from lexiloom.llm.tables import read_corpus_table
 from lexiloom.runtime.scratch import materialize, release
 
-# Fifty-one short words take little more than this.
-SHORTEST_REPEAT = RepeatSearch(min_bytes=240)
 WORTH_CUTTING = LongPassage(min_bytes=400, min_words=51)
 
 
@@ -44,7 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every document stays, even if nothing is left of it. Null text stays null.
     """
-    cut = remove_repeats(docs, SHORTEST_REPEAT, WORTH_CUTTING)
+    cut = remove_long_repeats(docs, WORTH_CUTTING)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -7,6 +7,7 @@ unless their count alone decides, go to one shard, whose suffix and common-prefi
 """
 
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -100,7 +101,17 @@ def remove_repeats(
 
     What remains of a character that a cut splits is dropped too. Null text stays null.
     """
+    return _without_ranges(*_with_ranges(docs, search), worth_cutting)
 
+
+def remove_long_repeats(docs: DataFrame, passage: LongPassage) -> DataFrame:
+    """Like ``remove_repeats``, for every ``passage`` that repeats whole. Shorter repeats stay, even side by side."""
+    # The least that so many words can take is one byte each, and one between them.
+    search = RepeatSearch(min_bytes=min(passage.min_bytes, 2 * passage.min_words - 1))
+    return _without_ranges(*_with_ranges(docs, search, passage), bool)
+
+
+def _without_ranges(marked: DataFrame, ranges: str, worth_cutting: Callable[[bytes], bool]) -> DataFrame:
     def shorten(data: bytes, spans: list[tuple[int, int]]) -> str:
         chosen = [(start, end) for start, end in spans if worth_cutting(data[start:end])]
         return "".join(gap.decode(errors="ignore") for gap in _gaps(data, chosen))
@@ -109,22 +120,62 @@ def remove_repeats(
     def shortened(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         return pa.array([shorten(data, spans) for data, spans in _merged_ranges(texts, ranges)], pa.string())
 
-    marked, ranges = _with_ranges(docs, search)
     touched = F.col(ranges).isNotNull()
     text = shortened(F.when(touched, F.col("text")).otherwise("").cast("binary"), ranges)
     return marked.withColumn("text", F.when(touched, text).otherwise(F.col("text"))).drop(ranges)
 
 
-def _with_ranges(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, str]:
+def _with_ranges(docs: DataFrame, search: RepeatSearch, passage: LongPassage | None = None) -> tuple[DataFrame, str]:
     """The rows with a column that lists their repeated ranges, and that column's name."""
     # The id is part of the key only to spread the copies of one text over many tasks.
     key = F.unhex(F.md5(F.concat(F.xxhash64("doc_id").cast("string"), F.lit(":"), whole_text())))
     texts = docs.select(key, whole_text().cast("binary"), F.lit(1).cast("long")).toDF("source", "data", "copies")
     found = _repeated_ranges(texts, search, search.anchor_lengths())
+    if passage:
+        found = _long_ranges(texts, found, passage)
     source, ranges = unused_name(docs, "source"), unused_name(docs, "ranges")
     return docs.withColumn(source, key).join(found.toDF(source, ranges), source, "left").drop(source), ranges
 
 
+def _long_ranges(texts: DataFrame, found: DataFrame, passage: LongPassage) -> DataFrame:
+    """Narrow the ranges ``found`` with a short window to those of passages that repeat whole, which all lie in them."""
+    marked = texts.join(found, "source").select("source", "data", "entries")
+    spans = marked.mapInArrow(partial(_long_spans, passage=passage), "origin binary, at long, data binary")
+    key = F.unhex(F.md5(F.concat("origin", F.col("at").cast("string").cast("binary"))))
+    spans = materialize(spans.withColumns({"source": key, "copies": F.lit(1).cast("long")}))
+    pieces, search = spans.select("source", "data", "copies"), RepeatSearch(min_bytes=passage.min_bytes)
+    by_bytes = _repeated_ranges(pieces, search, search.anchor_lengths())
+    cutter = partial(_word_runs, length=passage.min_words)
+    runs = materialize(pieces.mapInArrow(cutter, "source binary, start long, end long, run long"))
+    by_words = attach(runs, runs.groupBy("run").count().where("count > 1"), ["run"], "left_semi").drop("run")
+    placed = by_bytes.select("source", F.inline("entries")).union(by_words).join(spans.drop("data"), "source")
+    in_origin = placed.select("origin", F.col("at") + F.col("start"), F.col("at") + F.col("end"))
+    ranges = materialize(_as_lists(in_origin.toDF("source", "start", "end"), "start", "end"))
+    release(found, spans, by_bytes, runs)
+    return ranges
+
+
+def _long_spans(batches: Batches, passage: LongPassage) -> Batches:
+    for block in text_blocks(batches, "data"):
+        merged = zip(block["source"].to_pylist(), _merged_ranges(block["data"], block["entries"]))
+        spans = ((source, start, data[start:end]) for source, (data, ranges) in merged for start, end in ranges)
+        if long := [span for span in spans if passage(span[2])]:
+            yield pa.record_batch(list(map(pa.array, zip(*long))), ["origin", "at", "data"])
+
+
+def _word_runs(batches: Batches, length: int) -> Batches:
+    """Each run of ``length`` words. A repeat may start and end mid-word, so the outer two lend one byte each."""
+    for block in text_blocks(batches, "data"):
+        for source, data in zip(block["source"].to_pylist(), block["data"].to_pylist()):
+            words = [word.span() for word in re.finditer(rb"\S+", data)]
+            runs = [
+                (source, first[0], last[1], xxhash.xxh3_64_intdigest(data[first[1] - 1 : last[0] + 1]) - (1 << 63))
+                for first, last in zip(words, words[length - 1 :])
+            ]
+            if runs:
+                yield pa.record_batch(list(map(pa.array, zip(*runs))), ["source", "start", "end", "run"])
+
+
 def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Sequence[int]) -> DataFrame:
     """For each ``source`` with repeated windows, the ``entries`` that cover them: overlapping byte ranges.
 

@@ -1,6 +1,7 @@
 """All texts built here are made up."""
 
 import random
+import string
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 import corpus_pipeline
 from lexiloom.runtime.scratch import materialize
 from tests.building import arrow_table, frame
-from tests.llm.corpus import speech, with_clashes
+from tests.llm.corpus import by_id, documents, speech, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -57,6 +58,23 @@ def test_only_the_shared_passage_changes_and_all_columns_stay(stages):
     assert stages["decontamination"][0].__fields__ == stages["input"][0].__fields__
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_they_are(spark):
+    chance = random.Random(0)
+    over, under = (" ".join(chance.choices(string.ascii_lowercase, k=count)) for count in (51, 50))
+    texts = [f"({over})", f"[{over}]", f"({under}long)", f"[{under}long]"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "")
+    assert by_id(cut, "text") == ["()", "[]", *texts[2:]]
+
+
+def test_short_repeats_side_by_side_stay_and_one_of_400_bytes_goes(spark):
+    chance = random.Random(0)
+    left, right = (" ".join("".join(chance.choices("abcdef", k=7)) for _ in range(30)) for _ in range(2))
+    word = "".join(chance.choices("abcdef", k=400))
+    texts = [f"({left} {right})", f"[{left} ]", f"<{right}>", f"({word})", f"[{word}]"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "")
+    assert by_id(cut, "text") == [*texts[:3], "()", "[]"]
+
+
 def test_everything_kept_is_packed(stages):
     assert {piece.doc_id for piece in stages["packing"]} == {row.doc_id for row in stages["decontamination"]}
 
