@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from lexiloom.llm.columns import whole_text
 from lexiloom.llm.decontamination import flag_contaminated
 from lexiloom.llm.embedding_dedup import near_duplicate_vectors
+from lexiloom.llm.exact_dedup import exact_copy_groups
+from lexiloom.llm.hard_negatives import mine_hard_negatives
 from lexiloom.llm.jaccard_join import near_duplicate_groups
 from lexiloom.llm.language_id import fit_languages, identify_languages
 from lexiloom.llm.license_scan import scan_licenses
@@ -16,6 +18,7 @@ from lexiloom.llm.suffix_dedup import cut_repeats
 from lexiloom.llm.tables import read_corpus_table
 from lexiloom.llm.toxicity import fit_toxicity, score_toxicity
 from lexiloom.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_rules, path_of, url_tokens
+from lexiloom.llm.whitening import fit_whitening, whiten
 from lexiloom.operators.joins import attach
 
 SHARDS = 64
@@ -121,6 +124,22 @@ def packing(spark: SparkSession, data_dir: str, tokenizer_path: str | None = Non
     return packing_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_path)
 
 
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of equal texts, ignoring the case of A to Z; the one with the largest id is kept."""
+    return exact_copy_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchors: str = "true") -> DataFrame:
+    """Training triplets for the vectors that meet the SQL condition ``anchors``, with negatives from all vectors."""
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), F.expr(anchors))
+
+
+def whitening(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Every vector with its ``whitened`` form: its leading principal components, each scaled to variance 1."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return whiten(embeddings, fit_whitening(embeddings, components))
+
+
 def packing_layout(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Pack documents with a checksum in place of each piece's token ids, so that no tokens are stored."""
     pieces = cut_pieces(docs, tokenizer_path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

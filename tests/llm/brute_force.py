@@ -1,8 +1,10 @@
 """The corpus operators in plain Python, written straight from their definitions."""
 
+import math
+import operator
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import combinations, groupby
 
 import numpy as np
@@ -80,3 +82,33 @@ def best_fit_decreasing(lengths: Iterable[int], capacity: int) -> int:
 
 def _comparable(row: tuple) -> tuple[int, int]:
     return row[2], len(row[1])
+
+
+def hard_negatives(rows: Iterable[tuple], is_anchor: Callable[[int], bool]) -> list[tuple]:
+    """The sorted triplets of rows that hold an id, a vector and a label, by scoring every pair."""
+    points = {}
+    for vec_id, vector, label in rows:
+        if None not in (vec_id, vector, label) and all(x is not None and math.isfinite(x) for x in vector):
+            point = label, [math.floor(256 * x) for x in vector]
+            if sum(x * x for x in point[1]) < 2**62:
+                points[vec_id] = max(point, points.get(vec_id, point))
+    triplets = []
+    for anchor in filter(is_anchor, points):
+        own, query = points[anchor]
+        scores = {other: sum(map(operator.mul, query, vector)) for other, (_, vector) in points.items()}
+        ranking = sorted(points.keys() - {anchor}, key=lambda other: (-scores[other], other))
+        rivals = [other for other in ranking if points[other][0] != own]
+        for positive in [other for other in ranking if points[other][0] == own][:5]:
+            top = scores[positive]
+            hard = [other for other in rivals if 80 * top <= 100 * scores[other] <= 100 * top][:5]
+            triplets += [(anchor, positive, rank, other, top, scores[other]) for rank, other in enumerate(hard, 1)]
+    return sorted(triplets)
+
+
+def whitened(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows on their first principal components, and those components' shares of the variance."""
+    centred = matrix - matrix.mean(axis=0)
+    values, vectors = np.linalg.eigh(centred.T @ centred / len(matrix))
+    leading, vectors = values[::-1][:count], vectors[:, ::-1][:, :count]
+    vectors = vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(count)])
+    return centred @ vectors / np.sqrt(leading), leading / values.sum()

@@ -5,6 +5,8 @@ import string
 from collections.abc import Iterable
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,17 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, DOCS, enumerate(texts))
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of an id, a vector and a label."""
+    schema = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32())), ("label", pa.int32())])
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
+def embedding_rows(data_dir: str) -> list[tuple]:
+    table = pq.read_table(f"{data_dir}/embeddings.parquet", columns=["vec_id", "embedding", "label"])
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def prose(chance: random.Random, words: int, alphabet: str = string.ascii_lowercase) -> str:
     return " ".join("".join(chance.choices(alphabet, k=chance.randint(3, 8))) for _ in range(words))
 
