@@ -57,24 +57,29 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "status_feed", "delivery_id")
 
 
-def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unique_posts(read_input(spark, data_dir, "posts"))
+def read_archive(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """The ``id``, ``created`` and ``text`` of every stored row of ``posts``, and the ``extra`` columns."""
+    return read_input(spark, data_dir, "posts", "id", "created", *extra, "text")
+
+
+def read_posts(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    return unique_posts(read_archive(spark, data_dir, *extra))
 
 
 def read_post_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokenize(read_posts(spark, data_dir).select("id", "created", "text"))
+    return tokenize(read_posts(spark, data_dir))
 
 
 def read_unseen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freshest usable delivery of each post in the feed that the archive does not have."""
     deliveries = accepted(parse_statuses(read_feed(spark, data_dir)))
     freshest = latest(deliveries.select("id", "created", "screen_name", "text", *FRESHNESS), ["id"], FRESHNESS)
-    archived = read_input(spark, data_dir, "posts").select("id").distinct()
+    archived = read_input(spark, data_dir, "posts", "id").distinct()
     return freshest.join(archived, "id", "left_anti").drop(*FRESHNESS)
 
 
-def read_topic_posts(spark: SparkSession, data_dir: str, **scope: Unpack[PostScope]) -> DataFrame:
-    return topic_posts(read_input(spark, data_dir, "posts").select("id", "created", "screen_name", "text"), **scope)
+def read_topic_posts(spark: SparkSession, data_dir: str, *extra: str, **scope: Unpack[PostScope]) -> DataFrame:
+    return topic_posts(read_archive(spark, data_dir, *extra), **scope)
 
 
 def read_topic_words(
@@ -90,7 +95,7 @@ def read_topic_words(
     if stored_words:
         wanted = F.col("topic").isin(topic_names(hashtags)) & ~F.col("word").isin(*custom_stop_words)
         return read_stored(spark, stored_words, _STORED_WORDS).where(wanted & in_period(since, until))
-    posts = read_topic_posts(spark, data_dir, hashtags=hashtags, since=since, until=until).drop("screen_name")
+    posts = read_topic_posts(spark, data_dir, hashtags=hashtags, since=since, until=until)
     return clean_words(posts, read_input(spark, data_dir, "stop_words"), custom_stop_words)
 
 

@@ -66,7 +66,7 @@ def export_topic_posts(
     Writes ``export/<format>``, a plain folder split by topic that any tool can read. A rerun replaces it.
     """
     export = output_location(spark, output_dir) / "export"
-    posts = read_topic_posts(spark, data_dir, **scope)
+    posts = read_topic_posts(spark, data_dir, "screen_name", **scope)
     copies = {}
     for file_format in formats:
         # Once there is a Parquet copy, it is cheaper to read than the search is to repeat.

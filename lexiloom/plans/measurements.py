@@ -13,7 +13,7 @@ from lexiloom.sources.inputs import read_input
 
 def mean_by_gear(spark: SparkSession, data_dir: str, *, measures: Sequence[str] = ("hp", "disp")) -> DataFrame:
     """Average horsepower and displacement per gear count, ranked by the first measure, highest first."""
-    cars = read_input(spark, data_dir, "car_specs").withColumn("gear", nan_to_null("gear"))
+    cars = read_input(spark, data_dir, "car_specs", "gear", *measures).withColumn("gear", nan_to_null("gear"))
     means = group_means(cars, "gear", measures).withColumnRenamed("n", "cars")
     ranked = number_rows(means, "rank", [F.desc_nulls_last(f"avg_{measures[0]}"), F.asc_nulls_last("gear")])
     return ranked.withColumn("rank", F.col("rank").cast("int"))
@@ -21,4 +21,4 @@ def mean_by_gear(spark: SparkSession, data_dir: str, *, measures: Sequence[str]
 
 def mean_sd(spark: SparkSession, data_dir: str, *, measure: str = "hp") -> DataFrame:
     """Give the mean and sample standard deviation of a numeric column."""
-    return mean_and_sd(read_input(spark, data_dir, "car_specs"), measure)
+    return mean_and_sd(read_input(spark, data_dir, "car_specs", measure), measure)

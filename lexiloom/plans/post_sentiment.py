@@ -98,7 +98,7 @@ def post_sentiment_scores(spark: SparkSession, data_dir: str, *, negators: Seque
 def reply_thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather replies of any depth into discussions and set each opening post's score beside theirs."""
     afinn = read_input(spark, data_dir, "afinn")
-    scores = score_groups(read_posts(spark, data_dir), afinn, ["id", "reply_to_sid"])
+    scores = score_groups(read_posts(spark, data_dir, "reply_to_sid"), afinn, ["id", "reply_to_sid"])
     posts = materialize(scores.select("id", "reply_to_sid", "value"))
     threads = (
         trace_roots(posts)

@@ -12,7 +12,7 @@ from lexiloom.operators.joins import labels, union_tagged
 from lexiloom.operators.ranking import top_with_ties
 from lexiloom.operators.tokens import phrases, with_usage
 from lexiloom.operators.topics import CUSTOM_STOP_WORDS
-from lexiloom.plans.common import read_post_words, read_posts
+from lexiloom.plans.common import read_archive, read_post_words, read_posts
 from lexiloom.sources.inputs import read_input
 
 
@@ -42,7 +42,7 @@ def load_stop_words(
 
 def hashtag_correlations(spark: SparkSession, data_dir: str, *, min_posts: int = 10, top: int = 6) -> DataFrame:
     """For every recurring hashtag, find the hashtags most tied to it, as candidates for further study."""
-    posts = read_input(spark, data_dir, "posts")
+    posts = read_archive(spark, data_dir)
     tags = posts.select("id", F.explode(hashtags_in("text")).alias("word")).distinct()
     pairs = both_orders(post_correlations(tags, min_posts))
     closest = top_with_ties(pairs, top, comparable("correlation"), ["item1"])

@@ -32,7 +32,7 @@ from lexiloom.operators.topics import (
     topic_names,
     with_topic_share,
 )
-from lexiloom.plans.common import CleanScope, PostScope, WordScope, read_topic_posts, read_topic_words
+from lexiloom.plans.common import CleanScope, PostScope, WordScope, read_archive, read_topic_posts, read_topic_words
 from lexiloom.runtime.scratch import materialize, output_location
 from lexiloom.sources.inputs import read_input
 from lexiloom.sources.tables import Table
@@ -43,7 +43,7 @@ PERIOD_STOP_WORDS = ("http", "https", "rt", "amp", "gt", *HASHTAGS)
 
 def search_posts(spark: SparkSession, data_dir: str, *, limit: int = 1000, **scope: Unpack[PostScope]) -> DataFrame:
     """Find the newest posts for each hashtag, ranked from 1; posts of the same second go by id."""
-    newest = newest_posts(read_input(spark, data_dir, "posts"), limit, **scope)
+    newest = newest_posts(read_archive(spark, data_dir), limit, **scope)
     return newest.select("topic", "id", "rank", "created", "screen_name", "text")
 
 

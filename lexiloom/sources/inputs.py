@@ -7,7 +7,6 @@ a loading job has stored it. So the output folder of the loading jobs can be the
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexiloom.runtime.filesystem import Location
@@ -34,6 +33,9 @@ SCHEMAS = {
     "lexicon_files": "lexicon string, line_no bigint, line string",
 }
 
+# A stop list need not have a name.
+_NEVER_NEEDED = {("stop_words", "lexicon")}
+
 _BYTES_WORTH_A_TASK = 128 << 10
 
 
@@ -47,12 +49,29 @@ def input_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return plain if plain.exists() or not Table(stored).exists() else stored
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, optional: Collection[str] = ()) -> DataFrame:
-    """Read an input table with its declared schema. Of the columns that it lacks, the ``optional`` ones are null."""
-    location = input_location(spark, data_dir, name)
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, *columns: str, optional: Collection[str] = ()
+) -> DataFrame:
+    """Read the named ``columns`` of an input table, or else all of them, with their declared types.
+
+    Of those that the table lacks, the ``optional`` ones are null and any other is an ``InputError``.
+    """
+    location, schema = input_location(spark, data_dir, name), declared_schema(name, *columns)
+    needed = [column for column in schema.names if column not in optional and (name, column) not in _NEVER_NEEDED]
     if _is_plain(location):
-        return guard_columns(spark.read.schema(SCHEMAS[name]).parquet(location.uri), location, optional)
-    return Table(location).read().to(StructType.fromDDL(SCHEMAS[name]))
+        require_columns(location, needed)
+        return spark.read.schema(schema).parquet(location.uri)
+    stored = Table(location).read()
+    _refuse_missing(location, needed, stored.columns)
+    return stored.to(schema)
+
+
+def declared_schema(name: str, *columns: str) -> StructType:
+    """The declared types of the named ``columns`` of an input table, or else of all."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    if unknown := [column for column in columns if column not in schema.names]:
+        raise InputError(f"{name} has no column {', '.join(unknown)}")
+    return StructType([schema[column] for column in dict.fromkeys(columns)]) if columns else schema
 
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -60,24 +79,23 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     location, columns = Location(spark, str(path)), StructType.fromDDL(schema)
     if Table(location).exists():
         return Table(location).read().select(*columns.names)
-    rows = spark.read.schema(columns).parquet(location.uri).select(*columns.names)
     # A stream's folder may hold unfinished files, which only Spark's own log tells apart.
-    return rows if (location / "_spark_metadata").exists() else guard_columns(rows, location)
+    if not (location / "_spark_metadata").exists():
+        require_columns(location, columns.names)
+    return spark.read.schema(columns).parquet(location.uri).select(*columns.names)
 
 
-def guard_columns(rows: DataFrame, location: Location, optional: Collection[str] = ()) -> DataFrame:
-    """Make any use of a column that the files lack an error, where Spark would read it as null.
+def require_columns(location: Location, needed: Collection[str]) -> None:
+    """Raise ``InputError`` before any row is read if Parquet files lack a column, which Spark would read as null."""
+    if not location.exists():
+        raise InputError(f"nothing at {location.uri}")
+    if not set(needed) <= set(location.sample_columns() or needed):
+        _refuse_missing(location, needed, location.spark.read.parquet(location.uri, mergeSchema=True).columns)
 
-    A job that does not use the column is not affected, because Spark prunes it.
-    """
-    needed = [name for name in rows.columns if name not in optional]
-    if set(needed) <= set(location.sample_columns() or needed):
-        return rows
-    found = {name.lower() for name in location.spark.read.parquet(location.uri, mergeSchema=True).columns}
-    for name in set(needed) - found:
-        error = F.raise_error(f"{location.uri} has no column {name}")
-        rows = rows.withColumn(name, error.cast(rows.schema[name].dataType))
-    return rows
+
+def _refuse_missing(location: Location, needed: Collection[str], found: Collection[str]) -> None:
+    if missing := sorted(set(needed) - {name.lower() for name in found}):
+        raise InputError(f"{location.uri} has no column {', '.join(missing)}")
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, *together: Column | str) -> DataFrame:

@@ -126,7 +126,7 @@ def stream_post_upserts(
 
 
 def _arriving_posts(spark: SparkSession, data_dir: str, **scope: Unpack[PostScope]) -> DataFrame:
-    return topic_posts(arriving(spark, data_dir, "posts").select("id", "created", "text"), **scope)
+    return topic_posts(arriving(spark, data_dir, "posts", "id", "created", "text"), **scope)
 
 
 def _arriving_words(spark: SparkSession, data_dir: str, **scope: Unpack[CleanScope]) -> DataFrame:

@@ -9,20 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lexiloom.runtime.filesystem import Location
 from lexiloom.runtime.session import STATE_ON_DISK, configured
-from lexiloom.sources.inputs import SCHEMAS, guard_columns
+from lexiloom.sources.inputs import declared_schema, require_columns
 
 # Bounding a batch also bounds how many copies of one post can reach one task.
 _BATCH_BYTES_PER_CORE = 128 << 20
 
 
-def arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The files in ``<name>.parquet`` as a stream with the declared schema; a backlog comes in several batches."""
-    location = Location(spark, str(data_dir)) / f"{name}.parquet"
+def arriving(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """The files in ``<name>.parquet`` as a stream of the named ``columns``, or of all; a backlog comes in batches."""
+    location, schema = Location(spark, str(data_dir)) / f"{name}.parquet", declared_schema(name, *columns)
+    require_columns(location, schema.names)
     # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
     path = re.sub(r"(\w)$", r"[\1]", location.uri) if location.is_file() else location.uri
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    rows = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
-    return guard_columns(rows, location)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def run(writer: DataStreamWriter, table: Location, every: str | None, arguments: Mapping[str, object]) -> None:

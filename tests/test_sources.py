@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 
+from lexiloom.jobs import JOBS
 from lexiloom.plans.keywords import word_tf_idf
 from lexiloom.runtime.scratch import materialize, shared_folder
 from lexiloom.sources.books import check_files, read_text_files, split_lines
@@ -118,9 +118,20 @@ def test_a_bad_coordinate_spares_the_others(spark):
 def test_a_missing_column_fails_the_jobs_that_use_it_and_no_others(spark, tmp_path):
     lines = arrow_table("book string, line_pos bigint, body string", [("A", 1, "some words")])
     pq.write_table(lines, tmp_path / "book_lines.parquet")
-    with pytest.raises(PySparkException, match="has no column text"):
-        word_tf_idf(spark, tmp_path).collect()
-    assert rows_of(read_input(spark, tmp_path, "book_lines").select("book")) == [("A",)]
+    with pytest.raises(InputError, match="has no column text"):
+        word_tf_idf(spark, tmp_path)
+    assert rows_of(read_input(spark, tmp_path, "book_lines", "book")) == [("A",)]
+
+
+def test_jobs_on_posts_ask_only_for_the_columns_they_use(spark, tmp_path):
+    posts = arrow_table("id string, created timestamp, text string", [("1", at("2020-01-01"), "#protein")])
+    pq.write_table(posts, tmp_path / "posts.parquet")
+    assert rows_of(JOBS["tokenize_words"](spark, tmp_path).select("word")) == [("protein",)]
+    for job, missing in (("topic_overlap", "screen_name"), ("topic_classifier", "is_retweet")):
+        with pytest.raises(InputError, match=f"has no column {missing}$"):
+            JOBS[job](spark, tmp_path)
+    with pytest.raises(InputError, match="nothing at .*stop_words"):
+        JOBS["tidy_posts"](spark, tmp_path)
 
 
 def test_check_inputs_names_every_problem(spark, tmp_path):
