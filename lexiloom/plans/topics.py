@@ -43,7 +43,7 @@ PERIOD_STOP_WORDS = ("http", "https", "rt", "amp", "gt", *HASHTAGS)
 
 def search_posts(spark: SparkSession, data_dir: str, *, limit: int = 1000, **scope: Unpack[PostScope]) -> DataFrame:
     """Find the newest posts for each hashtag, ranked from 1; posts of the same second go by id."""
-    newest = newest_posts(read_archive(spark, data_dir), limit, **scope)
+    newest = newest_posts(read_archive(spark, data_dir, "screen_name"), limit, **scope)
     return newest.select("topic", "id", "rank", "created", "screen_name", "text")
 
 
