@@ -1,5 +1,15 @@
 """The parts of the corpus jobs' results that DuckDB SQL can state."""
 
+EXACT_COPY_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+       sha256(normal) AS text_sha256
+FROM (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS normal
+    FROM documents
+)
+WINDOW copies AS (PARTITION BY normal)
+"""
+
 SITE_RULE_VERDICTS_SQL = """
 WITH rules (verdict, site, prefix) AS (
     VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),

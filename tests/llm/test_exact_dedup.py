@@ -15,8 +15,9 @@ from lexiloom.llm import exact_dedup as module
 from lexiloom.llm import golomb
 from lexiloom.llm.exact_dedup import Exchange, drop_exact_copies, exact_copy_groups
 from lexiloom.llm.jobs import exact_dedup
+from lexiloom.llm.jobs_sql import EXACT_COPY_GROUPS_SQL
 from tests.building import frame, rows_of
-from tests.llm.corpus import DOCS, documents, prose, with_clashes
+from tests.llm.corpus import DOCS, documents, prose, sql_over, with_clashes
 
 
 def by_brute_force(rows):
@@ -54,6 +55,7 @@ def test_the_job_matches_brute_force(spark, data_dir):
     table = pq.read_table(f"{data_dir}/documents.parquet")
     expected = by_brute_force(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
     assert Counter(rows_of(exact_dedup(spark, data_dir))) == expected
+    assert Counter(sql_over(EXACT_COPY_GROUPS_SQL, data_dir, "documents")) == expected
     assert any(size > 1 for _, _, size, _, _ in expected)
 
 
