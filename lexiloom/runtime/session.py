@@ -1,5 +1,7 @@
 """A Spark session with settings that suit text workloads. The jobs also run in any other session."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -30,6 +32,10 @@ _UNLESS_SET = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# For each session and setting that ``configured`` has applied, the number of blocks that rely on it.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under spark-submit; ``settings`` win over ours."""
@@ -43,12 +49,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the user has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of a block, those of ``settings`` that the user has not chosen.
+
+    Where jobs share a session in several threads, a setting lasts until the last block that asked for it ends.
+    """
+    with _borrowing:
+        ours = [key for key in settings if _borrowers[spark, key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            spark.conf.set(key, settings[key])
+            _borrowers[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _borrowing:
+            for key in ours:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)

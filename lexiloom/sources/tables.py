@@ -10,9 +10,10 @@ import json
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lexiloom.operators.joins import attach
@@ -22,12 +23,13 @@ from lexiloom.sources.formats import read_files, write_files
 
 _MANIFEST = "_manifest.json"
 _HINT = "_latest"
+_FILE_BYTES = 128 << 20
 _VERSION = re.compile(r"v\d{8}")
 
 
 @dataclass(frozen=True)
-class _Manifest:
-    """All that a reader needs: the last full write, and the upserts since then with the rule to merge them."""
+class Manifest:
+    """All that a reader needs: the last full write, and the changes since then, merged by ``keys`` or appended."""
 
     schema: dict
     file_format: str
@@ -36,6 +38,11 @@ class _Manifest:
     changes: Sequence[str] = ()
     keys: Sequence[str] = ()
     newest_by: Sequence[str] = ()
+    partitioned: bool = False
+    buckets: int = 0
+    last_batch: int = -1
+    # How often the snapshot and each appended change have been merged.
+    merges: Sequence[int] = ()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -46,6 +53,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 class Table:
     """A table that is replaced as a whole."""
 
+    buckets = 0
+
     def __init__(self, location: Location, partition_by: Sequence[str] = (), file_format: str = "parquet"):
         self.location = location
         self.partition_by = partition_by
@@ -54,12 +63,18 @@ class Table:
     def exists(self) -> bool:
         return self._manifest() is not None
 
-    def read(self) -> DataFrame:
+    def made_from(self) -> str | None:
+        """What the last finished write has noted about its inputs, if there is one."""
+        manifest = self._manifest()
+        return manifest and manifest.made_from
+
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The current rows. The condition reaches every scan, so in a keyed table it may only use the keys."""
         manifest = self._required_manifest()
-        snapshot = self._read_versions(manifest, [manifest.snapshot])
-        if not manifest.changes:
-            return snapshot
-        changes = self._read_versions(manifest, manifest.changes)
+        if not manifest.keys:
+            return self._read_versions(manifest, [manifest.snapshot, *manifest.changes]).where(where)
+        snapshot = self._read_versions(manifest, [manifest.snapshot]).where(where)
+        changes = self._read_versions(manifest, manifest.changes).where(where)
         touched = changes.select(*manifest.keys)
         untouched = attach(snapshot, touched, manifest.keys, "left_anti")
         contested = attach(snapshot, touched, manifest.keys, "left_semi").unionByName(changes)
@@ -68,16 +83,13 @@ class Table:
     def replace(self, rows: DataFrame, made_from: str | None = None) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored. They may be read from the table."""
         version = self._write_version(rows)
-        manifest = _Manifest(rows.schema.jsonValue(), self.file_format, version, made_from)
+        manifest = self._describe(rows, version, made_from)
         self._publish(version, manifest)
         return self._read_versions(manifest, [version])
 
     def ensure(self, build: Callable[[], DataFrame], made_from: str) -> DataFrame:
         """Keep the table if it was finished from the same inputs; otherwise replace it with ``build()``."""
-        manifest = self._manifest()
-        if manifest and manifest.made_from == made_from:
-            return self.read()
-        return self.replace(build(), made_from)
+        return self.read() if self.made_from() == made_from else self.replace(build(), made_from)
 
     def current_folder(self) -> str:
         """The folder of the last full write, for readers that do not use this library."""
@@ -110,14 +122,14 @@ class Table:
             version = _following(version)
         return recent or self._versions()
 
-    def _manifest(self) -> _Manifest | None:
+    def _manifest(self) -> Manifest | None:
         for version in reversed(self._recent_versions()):
             file = self.location / version / _MANIFEST
             if file.exists():
-                return _Manifest(**json.loads(file.read_text()))
+                return Manifest(**json.loads(file.read_text()))
         return None
 
-    def _required_manifest(self) -> _Manifest:
+    def _required_manifest(self) -> Manifest:
         manifest = self._manifest()
         if manifest is None:
             raise FileNotFoundError(f"no finished table at {self.location.uri}")
@@ -125,16 +137,55 @@ class Table:
 
     def _write_version(self, rows: DataFrame) -> str:
         version = _following(max(self._recent_versions(), default="v0"))
-        write_files(rows, (self.location / version).uri, self.file_format, self.partition_by)
+        self._write_files(rows, self.location / version)
         return version
 
-    def _publish(self, version: str, manifest: _Manifest) -> None:
+    def _write_files(self, rows: DataFrame, folder: Location) -> None:
+        write_files(rows, folder.uri, self.file_format, self.partition_by)
+
+    def _describe(self, rows: DataFrame, version: str, made_from: str | None) -> Manifest:
+        layout = {"partitioned": bool(self.partition_by), "buckets": self.buckets}
+        return Manifest(rows.schema.jsonValue(), self.file_format, version, made_from, **layout)
+
+    def _publish(self, version: str, manifest: Manifest) -> None:
         (self.location / version / _MANIFEST).publish_text(json.dumps(asdict(manifest)))
         (self.location / _HINT).rewrite_text(version)
 
-    def _read_versions(self, manifest: _Manifest, versions: Sequence[str]) -> DataFrame:
+    def _read_versions(self, manifest: Manifest, versions: Sequence[str]) -> DataFrame:
         uris = [(self.location / version).uri for version in versions]
-        return read_files(self.location.spark, uris, manifest.file_format, StructType.fromJson(manifest.schema))
+        # Spark finds partition columns below one root only.
+        groups = [[uri] for uri in uris] if manifest.partitioned else [uris]
+        schema = StructType.fromJson(manifest.schema)
+        parts = [read_files(self.location.spark, group, manifest.file_format, schema) for group in groups]
+        return reduce(DataFrame.union, parts)
+
+
+class AppendedTable(Table):
+    """A table that grows by the numbered batches of a stream. Giving it a batch again changes nothing.
+
+    Every ``merge_every`` folders that were merged equally often become one, so their number grows logarithmically.
+    """
+
+    def __init__(self, location: Location, merge_every: int = 32):
+        super().__init__(location)
+        self.merge_every = merge_every
+
+    def append(self, rows: DataFrame, batch: int, made_from: str | None = None) -> None:
+        manifest = self._manifest()
+        if manifest and batch <= manifest.last_batch:
+            return
+        folders, merges = ([manifest.snapshot, *manifest.changes], [*manifest.merges]) if manifest else ([], [])
+        folders.append(self._write_version(rows))
+        merges.append(0)
+        while True:
+            manifest = self._describe(rows, folders[0], made_from)
+            self._publish(folders[-1], replace(manifest, changes=folders[1:], last_batch=batch, merges=merges))
+            alike = merges.count(merges[-1])
+            if alike < self.merge_every:
+                return
+            files = 1 + sum((self.location / folder).size() for folder in folders[-alike:]) // _FILE_BYTES
+            folders[-alike:] = [self._write_version(self._read_versions(manifest, folders[-alike:]).coalesce(files))]
+            merges[-alike:] = [merges[-1] + 1]
 
 
 class KeyedTable(Table):
@@ -144,18 +195,25 @@ class KeyedTable(Table):
     the table is read. Giving it the same rows again, or older ones, leaves its content as it is.
     """
 
-    def __init__(self, location: Location, keys: Sequence[str], newest_by: Sequence[str], max_changes: int = 16):
-        super().__init__(location)
+    def __init__(
+        self,
+        location: Location,
+        keys: Sequence[str],
+        newest_by: Sequence[str],
+        max_changes: int = 16,
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(location, partition_by)
         self.keys = keys
         self.newest_by = newest_by
         self.max_changes = max_changes
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, made_from: str | None = None) -> None:
         manifest = self._manifest()
         if manifest is None:
-            self.replace(latest(rows, self.keys, self.newest_by))
+            self.replace(latest(rows, self.keys, self.newest_by), made_from)
             return
-        self._write_changes(rows, manifest, keep=manifest.changes)
+        self._write_changes(rows, replace(manifest, made_from=made_from or manifest.made_from), keep=manifest.changes)
         if len(manifest.changes) >= self.max_changes:
             self._compact()
 
@@ -164,11 +222,11 @@ class KeyedTable(Table):
         manifest = self._required_manifest()
         changed_bytes = sum((self.location / version).size() for version in manifest.changes)
         if 4 * changed_bytes >= (self.location / manifest.snapshot).size():
-            self.replace(self.read())
+            self.replace(self.read(), manifest.made_from)
         else:
             self._write_changes(self._read_versions(manifest, manifest.changes), manifest, keep=[])
 
-    def _write_changes(self, rows: DataFrame, manifest: _Manifest, keep: Sequence[str]) -> None:
+    def _write_changes(self, rows: DataFrame, manifest: Manifest, keep: Sequence[str]) -> None:
         version = self._write_version(latest(rows, self.keys, self.newest_by))
         self._publish(version, replace(manifest, changes=[*keep, version], keys=self.keys, newest_by=self.newest_by))
 
