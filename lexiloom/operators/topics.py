@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiloom.functions.text import hashtags_in
+from lexiloom.functions.text import HASHTAG_PATTERN, hashtags_in
 from lexiloom.functions.times import utc_midnight
 from lexiloom.operators.ranking import top_rows
 from lexiloom.operators.tokens import drop_stop_words, tokenize
@@ -82,9 +82,16 @@ def studied_posts(
     posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE, until: str | None = None
 ) -> DataFrame:
     """One row per post that is in any topic, with the array of its ``topics``."""
+    return unique_posts(with_topics(posts, hashtags, since, until))
+
+
+def with_topics(
+    posts: DataFrame, hashtags: Sequence[str] = HASHTAGS, since: str = SINCE, until: str | None = None
+) -> DataFrame:
+    """Like ``studied_posts``, without the shuffle that drops repeated posts."""
     # Going through a generator stops Catalyst from searching for hashtags again in the filter.
     tagged = posts.where(in_period(since, until)).withColumn("topics", F.explode(F.array(_mentioned(hashtags))))
-    return unique_posts(tagged.where(F.size("topics") > 0))
+    return tagged.where(F.size("topics") > 0)
 
 
 def clean_words(posts: DataFrame, stop_words: DataFrame, custom: Sequence[str] = CUSTOM_STOP_WORDS) -> DataFrame:
@@ -92,6 +99,11 @@ def clean_words(posts: DataFrame, stop_words: DataFrame, custom: Sequence[str] =
     return drop_stop_words(tokenize(posts), stop_words, extra=custom)
 
 
+def without_hashtags(posts: DataFrame) -> DataFrame:
+    """Blank out all hashtags, which would give a post's topic away to a model."""
+    return posts.withColumn("text", F.regexp_replace(F.lower("text"), HASHTAG_PATTERN, " "))
+
+
 def with_topic_share(counts: DataFrame, name: str) -> DataFrame:
     """Add each count ``n`` as a share of all counts of its topic."""
     totals = counts.groupBy("topic").agg(F.sum("n").alias("_total"))

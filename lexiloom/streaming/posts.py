@@ -47,7 +47,7 @@ def stream_tidy_posts(
     table = output_location(spark, output_dir) / "arrived_words"
     tokens = _arriving_words(spark, data_dir, **scope)
     writer = tokens.writeStream.format("parquet").option("path", table.uri).partitionBy("topic")
-    run(writer, table, every, _in_full(scope))
+    run(writer, table, every, full_scope(scope))
     return read_files(spark, [table.uri], "parquet", tokens.schema)
 
 
@@ -134,7 +134,7 @@ def _arriving_words(spark: SparkSession, data_dir: str, **scope: Unpack[CleanSco
     return clean_words(_arriving_posts(spark, data_dir, **scope), read_input(spark, data_dir, "stop_words"), custom)
 
 
-def _in_full(scope: CleanScope) -> CleanScope:
+def full_scope(scope: CleanScope) -> CleanScope:
     """The scope in a form that is equal for all ways of saying the same."""
     return {
         "hashtags": sorted(topic_names(scope.get("hashtags", HASHTAGS))),
@@ -150,7 +150,7 @@ def _keep_current(table: KeyedTable, totals: DataFrame, every: str | None, scope
     They include a count that only grows, which the table goes by, so a replayed batch does no harm.
     """
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    run(writer, table.location, every, _in_full(scope))
+    run(writer, table.location, every, full_scope(scope))
     return _content(table, like=totals)
 
 

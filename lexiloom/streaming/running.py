@@ -5,7 +5,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lexiloom.runtime.filesystem import Location
 from lexiloom.runtime.session import STATE_ON_DISK, configured
@@ -15,22 +15,25 @@ from lexiloom.sources.inputs import declared_schema, require_columns
 _BATCH_BYTES_PER_CORE = 128 << 20
 
 
-def arriving(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+def arriving(spark: SparkSession, data_dir: str, name: str, *columns: str, files_per_batch: int = 0) -> DataFrame:
     """The files in ``<name>.parquet`` as a stream of the named ``columns``, or of all; a backlog comes in batches."""
     location, schema = Location(spark, str(data_dir)) / f"{name}.parquet", declared_schema(name, *columns)
     require_columns(location, schema.names)
     # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
     path = re.sub(r"(\w)$", r"[\1]", location.uri) if location.is_file() else location.uri
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
-def run(writer: DataStreamWriter, table: Location, every: str | None, arguments: Mapping[str, object]) -> None:
+def run(
+    writer: DataStreamWriter, table: Location, every: str | None, arguments: Mapping[str, object]
+) -> StreamingQuery:
     """Process what has arrived since the last run and return, or with ``every`` ('1 minute') keep going.
 
     Progress and state are kept inside the table's folder, so the two can only be moved or dropped together. State
     is held in RocksDB unless the session names another store. Input that has been read is not read again, so a
-    restart with other ``arguments`` is refused.
+    restart with other ``arguments`` is refused. Returns the stopped query, which tells of its last batches.
     """
     _pin_arguments(table, json.dumps(arguments, sort_keys=True))
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -40,6 +43,7 @@ def run(writer: DataStreamWriter, table: Location, every: str | None, arguments:
         query.awaitTermination()
     finally:
         query.stop()
+    return query
 
 
 def _pin_arguments(table: Location, arguments: str) -> None:
