@@ -19,9 +19,9 @@ from lexiloom.operators.joins import attach, with_summary
 from lexiloom.operators.tokens import count_by
 from lexiloom.runtime.scratch import materialize
 
-_MASK_BITS = 64
-_MASKS = [f"mask{place}" for place in range(8)]
-_STRIPE_SECTIONS = _MASK_BITS * len(_MASKS)
+MASK_BITS = 64
+MASKS = [f"mask{place}" for place in range(8)]
+STRIPE_SECTIONS = MASK_BITS * len(MASKS)
 
 _LEADS_PER_ROW = 64
 
@@ -53,7 +53,7 @@ def both_orders(pairs: DataFrame) -> DataFrame:
     return pairs.select(*carried, F.inline(F.array(F.struct("item1", "item2"), exchanged))).select(*pairs.columns)
 
 
-def _bits(masks: Sequence[Column | str]) -> Column:
+def count_bits(masks: Sequence[Column | str]) -> Column:
     return reduce(operator.add, map(F.bit_count, masks))
 
 
@@ -63,9 +63,9 @@ def _presence(tokens: DataFrame, min_count: int, min_share: float) -> DataFrame:
     ``holders`` counts the word's sections in the whole book, and ``sections`` those with any kept word.
     ``is_long`` tells whether the book has more than one stripe.
     """
-    kept = materialize(_keep_frequent(materialize(_stripe_masks(tokens)), min_count, min_share))
-    covered = kept.groupBy("book", "stripe").agg(_bits([F.bit_or(mask) for mask in _MASKS]).alias("covered"))
-    words = kept.groupBy("book", "word").agg(F.sum(_bits(_MASKS)).alias("holders"), F.min("stripe").alias("debut"))
+    kept = materialize(_keep_frequent(materialize(stripe_masks(tokens)), min_count, min_share))
+    covered = kept.groupBy("book", "stripe").agg(count_bits([F.bit_or(mask) for mask in MASKS]).alias("covered"))
+    words = kept.groupBy("book", "word").agg(F.sum(count_bits(MASKS)).alias("holders"), F.min("stripe").alias("debut"))
     # Every word gets a row in stripe 0, blank if need be, so that words that never meet are paired too.
     blanks = words.where(F.col("debut") != 0).select("book", "word")
     rows = kept.unionByName(blanks, allowMissingColumns=True).fillna(0)
@@ -74,13 +74,14 @@ def _presence(tokens: DataFrame, min_count: int, min_share: float) -> DataFrame:
     return materialize(with_summary(counted, covered, ["book"], **book_figures))
 
 
-def _stripe_masks(tokens: DataFrame) -> DataFrame:
+def stripe_masks(tokens: DataFrame) -> DataFrame:
+    """For each book, word and ``stripe`` of sections: its occurrences ``n``, and ``MASKS`` of its sections."""
     section = F.col("section")
-    place = F.floor(F.pmod(section, F.lit(_STRIPE_SECTIONS)) / _MASK_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(section, F.lit(_MASK_BITS)).cast("int"))
-    return tokens.groupBy("book", "word", F.floor(section / _STRIPE_SECTIONS).alias("stripe")).agg(
+    place = F.floor(F.pmod(section, F.lit(STRIPE_SECTIONS)) / MASK_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(section, F.lit(MASK_BITS)).cast("int"))
+    return tokens.groupBy("book", "word", F.floor(section / STRIPE_SECTIONS).alias("stripe")).agg(
         F.count("*").alias("n"),
-        *[F.bit_or(F.when(place == index, bit).otherwise(0)).alias(mask) for index, mask in enumerate(_MASKS)],
+        *[F.bit_or(F.when(place == index, bit).otherwise(0)).alias(mask) for index, mask in enumerate(MASKS)],
     )
 
 
@@ -93,7 +94,7 @@ def _keep_frequent(striped: DataFrame, min_count: int, min_share: float) -> Data
 
 
 def _correlate(firsts: DataFrame, seconds: DataFrame, wanted: Column) -> DataFrame:
-    entry = F.struct("word", "holders", *_MASKS)
+    entry = F.struct("word", "holders", *MASKS)
     met = attach(
         seconds.select("book", "stripe", "sections", "is_long", entry.alias("second")),
         firsts.select("book", "stripe", entry.alias("first")),
@@ -108,7 +109,7 @@ def _correlate(firsts: DataFrame, seconds: DataFrame, wanted: Column) -> DataFra
         F.col("second.word").alias("item2"),
         F.col("first.holders").alias("a"),
         F.col("second.holders").alias("b"),
-        _bits([F.col("first")[mask].bitwiseAND(F.col("second")[mask]) for mask in _MASKS]).alias("shared"),
+        count_bits([F.col("first")[mask].bitwiseAND(F.col("second")[mask]) for mask in MASKS]).alias("shared"),
     )
     # Most books fit into one stripe. Their pairs are already complete and are never shuffled.
     added_up = stripes.where("is_long").groupBy(stripes.drop("shared").columns).agg(F.sum("shared").alias("shared"))

@@ -3,7 +3,8 @@
 Each book is cut into sections of ``section_lines`` lines. The first, which holds the front matter, is
 skipped, and so are stop words and words seen fewer than ``min_count`` times. ``correlation`` is the phi
 coefficient over the remaining sections, and is null for a word that is in all of them. Jobs that pair all
-words also require ``min_share`` of the book's words, which bounds the pairs per book.
+words also require ``min_share`` of the book's words, which bounds the pairs per book. Where a job has a cutoff, that
+share may be 0: a threshold join then finds the pairs above the cutoff among all recurring words.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from lexiloom.graphs.vertices import vertices
 from lexiloom.operators.cooccurrence import both_orders, section_correlations, seed_correlations
 from lexiloom.operators.lines import SECTION_LINES, number_lines, only_books, section_of
 from lexiloom.operators.ranking import top_with_ties, with_levels
+from lexiloom.operators.threshold_join import strong_correlations
 from lexiloom.operators.tokens import drop_stop_words, tokenize
 from lexiloom.runtime.scratch import output_location
 from lexiloom.sources.inputs import read_input
@@ -50,6 +52,23 @@ def word_correlations(
     return both_orders(section_correlations(tokens, min_count, min_share))
 
 
+def rare_word_correlations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: float = 0.5,
+    books: Sequence[str] = (),
+    section_lines: int = SECTION_LINES,
+    min_count: int = 5,
+) -> DataFrame:
+    """Find every strongly correlated pair among all of a book's recurring words, so that rare names keep their links.
+
+    Each pair comes once, with ``item1`` before ``item2`` and the number of ``sections`` that hold both.
+    """
+    tokens = section_words(spark, data_dir, books=books, section_lines=section_lines)
+    return strong_correlations(tokens, min_count, cutoff)
+
+
 def correlated_with(
     spark: SparkSession,
     data_dir: str,
@@ -98,7 +117,7 @@ def correlation_network(
     """
     output = output_location(spark, output_dir)
     tokens = section_words(spark, data_dir, books=books, section_lines=section_lines)
-    pairs = section_correlations(tokens, min_count, min_share).where(comparable("correlation") > cutoff)
+    pairs = _pairs_above(tokens, min_count, min_share, cutoff)
     edges = Table(output / "correlation_edges").replace(_as_edges(both_orders(pairs)))
     Table(output / "correlation_vertices").replace(vertices(edges, ["book"]))
     return edges
@@ -116,10 +135,16 @@ def correlation_clusters(
 ) -> DataFrame:
     """Group each book's strongly correlated words into clusters that show its subjects."""
     tokens = section_words(spark, data_dir, books=books, section_lines=section_lines)
-    pairs = section_correlations(tokens, min_count, min_share).where(comparable("correlation") > cutoff)
+    pairs = _pairs_above(tokens, min_count, min_share, cutoff)
     clusters = connected_components(_as_edges(pairs), ["book"])
     return clusters.withColumnsRenamed({"name": "word", "component": "cluster"})
 
 
+def _pairs_above(tokens: DataFrame, min_count: int, min_share: float, cutoff: float) -> DataFrame:
+    if min_share == 0:
+        return strong_correlations(tokens, min_count, cutoff).drop("sections")
+    return section_correlations(tokens, min_count, min_share).where(comparable("correlation") > cutoff)
+
+
 def _as_edges(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnsRenamed({"item1": "src", "item2": "dst"})

@@ -34,6 +34,22 @@ def _correlations(keep: str, first: str) -> str:
 
 WORD_CORRELATIONS_SQL = _correlations(keep="n >= 10 AND 1000 * n >= total", first="true")
 
+RARE_WORD_CORRELATIONS_SQL = f"""
+WITH presence AS (
+    SELECT DISTINCT * FROM ({SECTION_WORDS_SQL}) QUALIFY count(*) OVER (PARTITION BY book, word) >= 5
+),
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY book, word) AS holders,
+           count(DISTINCT section) OVER (PARTITION BY book) AS units
+    FROM presence
+),
+meetings AS (
+    SELECT book, x.word AS item1, y.word AS item2, x.holders AS a, y.holders AS b, x.units, count(*) AS c
+    FROM counted x JOIN counted y USING (book, section) WHERE x.word < y.word GROUP BY ALL
+)
+SELECT book, item1, item2, c AS sections, {PHI} AS correlation FROM meetings WHERE round(correlation, 9) > 0.5
+"""
+
 CORRELATED_WITH_SQL = _correlations(keep="n >= 10", first="word = 'jane'")
 
 TOP_CORRELATES_SQL = f"""
