@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 
 import numpy as np
 import regex
@@ -99,3 +99,17 @@ def k_means_cost(vectors: np.ndarray, k: int, seed: int) -> float:
         distances = squared_distances(vectors, segments)
         segments, previous = distances.argmin(axis=1), segments
     return float(distances.min(axis=1).sum())
+
+
+def piece_costs(counts: dict[str, int]) -> Callable[[str], float]:
+    """What a piece of text costs under a vocabulary; infinitely much if it is no word and no single character."""
+    total = sum(counts.values())
+    return lambda piece: math.log(total / counts.get(piece, 0.5)) if piece in counts or len(piece) == 1 else math.inf
+
+
+def least_split_cost(text: str, cost: Callable[[str], float], lengths: Iterable[int]) -> float:
+    """The cost of the cheapest split into pieces of these lengths."""
+    best = [0.0]
+    for end in range(1, len(text) + 1):
+        best.append(min(best[end - size] + cost(text[end - size : end]) for size in {1, *lengths} if size <= end))
+    return best[-1]
