@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexiloom.functions.numeric import total
-from lexiloom.operators.joins import attach, with_summary
+from lexiloom.operators.joins import attach, named, with_summary
 from lexiloom.operators.ranking import number_rows
 
 
@@ -35,3 +37,36 @@ def sparse_rows(counts: DataFrame, vocabulary: DataFrame, document: str, per: Se
     return vectors.select(
         *per, document, "size", F.col("cells.index").alias("indices"), F.col("cells.n").alias("counts")
     )
+
+
+def rank_vocabulary(counts: DataFrame) -> DataFrame:
+    """Every ``word`` with its ``occurrences`` and ``index``, from 0 for the most frequent; ties go by code point."""
+    totals = counts.groupBy("word").agg(F.sum("n").alias("occurrences"))
+    numbered = number_rows(totals, "number", [F.desc("occurrences"), "word"])
+    return numbered.select("word", (F.col("number") - 1).cast("int").alias("index"), "occurrences")
+
+
+def feature_vectors(counts: DataFrame, vocabulary: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
+    """Each document, known by ``keys``, with its counts as ``features``, a sparse vector that MLlib takes as it is.
+
+    Words get their index by a join, so unlike with ``CountVectorizer``, the vocabulary never meets in one process.
+    """
+    cells = F.sort_array(F.collect_list(F.struct("index", F.col("n").cast("double").alias("value"))))
+    listed = attach(counts, vocabulary, ["word"], "inner").groupBy(*keys).agg(cells.alias("cells"))
+    return listed.select(*keys, as_vector(F.col("cells"), size).alias("features"))
+
+
+def as_vector(cells: Column, size: int) -> Column:
+    """MLlib's sparse vector of cells that have an ascending ``index`` and a ``value``.
+
+    No cast leads to that type. The JSON reader does, and unlike a UDF it stays in the JVM.
+    """
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": cells["index"], "values": cells["value"]}
+    written = F.to_json(F.struct(F.struct(*named(fields)).alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def vector_cells(vector: Column | str) -> Column:
+    """The cells of a sparse vector; the reverse of ``as_vector``."""
+    parts = F.unwrap_udt(vector)
+    return F.arrays_zip(parts["indices"].alias("index"), parts["values"].alias("value"))
