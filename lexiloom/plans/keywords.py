@@ -1,5 +1,7 @@
 """The words that characterise a book or document, by TF-IDF. Stop words stay: idf weighs them down."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from lexiloom.operators.frequency import text_tf_idf, tf_idf
 from lexiloom.operators.ranking import number_rows, top_with_ties, with_levels
 from lexiloom.plans.common import read_book_counts
 from lexiloom.runtime.scratch import output_location
-from lexiloom.sources.inputs import read_input, read_spread
+from lexiloom.sources.bucketed import BucketedCounts
+from lexiloom.sources.inputs import describe_inputs, read_input, read_spread
 from lexiloom.sources.word_counts import StoredWordCounts
 
 
@@ -41,8 +44,35 @@ def refresh_tf_idf(spark: SparkSession, data_dir: str, output_dir: str | None =
     return tf_idf(counts.read(), "book", "word")
 
 
+def bucketed_term_frequency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, books: Sequence[str] = ()
+) -> DataFrame:
+    """Give books' word counts beside their totals from stored tables that join without a shuffle.
+
+    Writes ``bucketed_counts``, ``bucketed_totals`` and ``word_rarities``. While ``book_lines`` stays the same, later
+    runs read only those, for all ``books`` or for some.
+    """
+    return _bucketed_counts(spark, data_dir, output_dir).with_totals(books)
+
+
+def bucketed_tf_idf(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, books: Sequence[str] = ()
+) -> DataFrame:
+    """Weigh the words of some books, or of all, against the whole corpus without counting it again.
+
+    Uses the same tables as ``bucketed_term_frequency``.
+    """
+    return _bucketed_counts(spark, data_dir, output_dir).tf_idf(books)
+
+
 def document_keywords(spark: SparkSession, data_dir: str, *, top: int = 15) -> DataFrame:
     """Find the most characteristic words of every document in a general text table, with ties."""
     weights = text_tf_idf(read_spread(spark, data_dir, "documents", "doc_id"), "doc_id")
     # All words of a document came from one row.
     return top_with_ties(weights, top, comparable("tf_idf"), ["doc_id"], small_groups=True)
+
+
+def _bucketed_counts(spark: SparkSession, data_dir: str, output_dir: str | None) -> BucketedCounts:
+    stored = BucketedCounts(output_location(spark, output_dir))
+    stored.ensure(lambda: read_book_counts(spark, data_dir), describe_inputs(spark, data_dir, "book_lines"))
+    return stored

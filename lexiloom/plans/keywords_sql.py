@@ -4,6 +4,10 @@ from lexiloom.plans.common_sql import BOOK_STEPS, EDITION_STEPS, WORDS, tf_idf_o
 
 WORD_TF_IDF_SQL = f"WITH {BOOK_STEPS} FROM {tf_idf_of('book_words', 'book', 'word')}"
 
+BUCKETED_TERM_FREQUENCY_SQL = f"WITH {BOOK_STEPS} FROM word_counts"
+
+BUCKETED_TF_IDF_SQL = WORD_TF_IDF_SQL
+
 TOP_TF_IDF_SQL = f"""
 WITH leaders AS (
     FROM ({WORD_TF_IDF_SQL}) QUALIFY rank() OVER (PARTITION BY book ORDER BY round(tf_idf, 9) DESC) <= 15
