@@ -18,6 +18,7 @@ from lexiloom.sources.books import check_files, current_editions, split_lines
 from lexiloom.sources.formats import FORMATS, export_files
 from lexiloom.sources.inputs import describe_inputs, read_input
 from lexiloom.sources.lexicons import LEXICON_KINDS, lexicon_entries, parse_lexicon_lines
+from lexiloom.sources.payloads import profile_fields, store_payloads
 from lexiloom.sources.quarantine import rejected
 from lexiloom.sources.tables import Table
 
@@ -36,6 +37,16 @@ def flatten_posts(spark: SparkSession, data_dir: str, output_dir: str | None = N
         return Table(output / "flat_posts").replace(deliveries)
 
 
+def status_field_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Report every field of the raw statuses, known or not, with its types, its counts and when it was seen.
+
+    The whole payload has the path '$', and the type 'invalid' if it is not one JSON value. Members and elements
+    extend it, as in '$.errors[].message'. Writes ``raw_statuses``, from which any field can be read without parsing.
+    """
+    raw = output_location(spark, output_dir) / "raw_statuses"
+    return profile_fields(store_payloads(read_feed(spark, data_dir), raw))
+
+
 def upsert_post_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a new pull into the stored post archive, keeping the freshest version of every post.
 

@@ -4,6 +4,23 @@ from lexiloom.plans.common_sql import DELIVERY_STEPS, EDITION_STEPS, POST_STEPS
 
 FLATTEN_POSTS_SQL = f"WITH {DELIVERY_STEPS} FROM deliveries"
 
+STATUS_FIELD_PROFILE_SQL = """
+WITH RECURSIVE fields AS (
+    SELECT delivery_id, make_timestamp(epoch_us(pulled_at)) AS utc, '$' AS path, try_cast(payload AS JSON) AS content
+    FROM status_feed
+    UNION ALL
+    SELECT delivery_id, utc, fields.path || if(json_type(content) = 'ARRAY', '[]', '.' || member.key),
+           coalesce(member.value, 'null')
+    FROM fields, json_each(content) member WHERE json_type(content) IN ('OBJECT', 'ARRAY')
+)
+SELECT path,
+       CASE WHEN content IS NULL THEN 'invalid' WHEN json_type(content) = 'VARCHAR' THEN 'string'
+            WHEN json_type(content) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(json_type(content)) END AS type,
+       count(*) AS occurrences, count(DISTINCT delivery_id) AS deliveries, min(utc) AS first_seen, max(utc) AS last_seen
+FROM fields GROUP BY ALL
+"""
+
 UPSERT_POST_ARCHIVE_SQL = f"""
 WITH {POST_STEPS}, {DELIVERY_STEPS},
 versions AS (
