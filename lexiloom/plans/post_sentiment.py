@@ -21,8 +21,12 @@ from lexiloom.operators.sentiment import (
 )
 from lexiloom.operators.tokens import count_by, with_usage
 from lexiloom.plans.common import read_post_words, read_posts
-from lexiloom.runtime.scratch import materialize
-from lexiloom.sources.inputs import read_input
+from lexiloom.runtime.scratch import materialize, output_location
+from lexiloom.sources.inputs import describe_inputs, read_input
+from lexiloom.sources.lexicons import lexicon_entries, parse_lexicon_lines
+from lexiloom.sources.post_scores import StoredScores
+from lexiloom.sources.quarantine import rejected
+from lexiloom.sources.tables import Table
 from lexiloom.sources.lexicons import LEXICON_KINDS
 
 
@@ -95,6 +99,23 @@ def post_sentiment_scores(spark: SparkSession, data_dir: str, *, negators: Seque
     return score_with_negation(read_posts(spark, data_dir), afinn, ["id"], negators)
 
 
+def rescore_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Move the stored post scores to the user's own edition of the scored lexicon, and show what changed.
+
+    The first run stores every post's score under ``afinn`` in ``post_scores``. Each run then applies the edition in
+    ``lexicon_files``, rescoring only posts that hold a changed word, and writes its unusable lines to
+    ``rejected_edition_lines``. Applying the same edition again changes nothing.
+    """
+    output = output_location(spark, output_dir)
+    scores, inputs = StoredScores(output), describe_inputs(spark, data_dir, "posts", "afinn")
+    scores.ensure(lambda: read_posts(spark, data_dir), read_input(spark, data_dir, "afinn"), inputs)
+    lines = read_input(spark, data_dir, "lexicon_files").where(F.col("lexicon") == "afinn")
+    parsed = parse_lexicon_lines(lines)
+    Table(output / "rejected_edition_lines").replace(rejected(parsed, lines.columns))
+    scores.move_to(lexicon_entries(parsed).select("word", "value"))
+    return scores.changes()
+
+
 def reply_thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather replies of any depth into discussions and set each opening post's score beside theirs."""
     afinn = read_input(spark, data_dir, "afinn")

@@ -1,6 +1,7 @@
 """What the jobs in ``post_sentiment`` return, in DuckDB SQL."""
 
 from lexiloom.plans.common_sql import BING, NRC, POST_STEPS
+from lexiloom.plans.loading_sql import LOAD_LEXICONS_SQL
 
 _CLOUD_OF_MATCHES = """
 rates AS (SELECT *, n / sum(n) OVER (PARTITION BY sentiment) AS rate FROM matches),
@@ -102,3 +103,14 @@ SELECT word, value AS afinn_value, bing.polarity AS bing_polarity, nrc.polarity
 FROM disputed LEFT JOIN afinn USING (word) LEFT JOIN (FROM polarities WHERE lexicon = 'bing') bing USING (word)
 LEFT JOIN (FROM polarities WHERE lexicon = 'nrc') nrc USING (word) LEFT JOIN post_words USING (word) GROUP BY ALL
 """
+
+RESCORE_POSTS_SQL = f"""
+WITH {POST_STEPS},
+editions AS (
+    SELECT word, coalesce(afinn.value, 0) AS old_value, coalesce(edition.value, 0) AS new_value
+    FROM afinn FULL JOIN (FROM ({LOAD_LEXICONS_SQL}) WHERE lexicon = 'afinn') edition USING (word)
+)
+SELECT id, coalesce(sum(old_value), 0)::BIGINT AS old_score, coalesce(sum(new_value), 0)::BIGINT AS new_score,
+       count(DISTINCT word) FILTER (old_value <> new_value) AS changed_words
+FROM unique_posts LEFT JOIN post_words USING (id) LEFT JOIN editions USING (word) GROUP BY id
+"""
