@@ -72,3 +72,18 @@ FROM topic_posts JOIN (SELECT DISTINCT id, word FROM clean_words) USING (id)
 LEFT JOIN (SELECT reply_to_sid AS id, count(*) AS replies FROM unique_posts GROUP BY 1) USING (id)
 WHERE NOT is_retweet GROUP BY topic, word
 """
+
+# The columns of the audience study that do not depend on how authors are segmented.
+AUDIENCE_ACTIVITY_SQL = f"""
+WITH {POST_STEPS},
+originals AS (FROM topic_posts WHERE NOT is_retweet AND screen_name IS NOT NULL),
+authors AS (
+    SELECT screen_name, count(*) AS tokens
+    FROM (SELECT DISTINCT id, screen_name FROM originals) JOIN post_words USING (id)
+    WHERE word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+      AND word NOT IN ('http', 'https', 'rt', 'amp', 'gt', 'plantbased', 'vegetarian', 'protein')
+    GROUP BY screen_name
+)
+SELECT screen_name, topic, tokens, count(*) AS posts, sum(score)::BIGINT AS score
+FROM originals JOIN post_scores USING (id) JOIN authors USING (screen_name) GROUP BY ALL
+"""
