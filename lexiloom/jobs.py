@@ -18,10 +18,14 @@ from lexiloom.plans import (
     phrases,
     post_sentiment,
     posts,
+    search,
     studies,
     topic_sentiment,
     topics,
+    unspaced,
+    word_weights,
 )
+from lexiloom.streaming import bounded
 from lexiloom.streaming import posts as post_streams
 
 Job = Callable[..., DataFrame]
@@ -29,8 +33,11 @@ Job = Callable[..., DataFrame]
 MODULES = (
     studies,
     loading,
+    search,
     posts,
+    unspaced,
     topics,
+    word_weights,
     post_sentiment,
     topic_sentiment,
     audience,
@@ -42,6 +49,7 @@ MODULES = (
     correlations,
     measurements,
     post_streams,
+    bounded,
 )
 
 
