@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.llm.columns import unused_name, with_fields
-from lexiloom.llm.templates import PLACEHOLDERS, template_of, tokens_of
-from lexiloom.operators.joins import attach
+from lexiloom.llm.templates import NAME, PLACEHOLDERS, rarity_of, template_of, tokens_of
+from lexiloom.operators.joins import attach, named
 from lexiloom.runtime.scratch import materialize, release
 
 _TEXT = ["doc_id", "text_hash"]
 _PAIR = [*_TEXT, "item_id", "item_tokens"]
+# A slot with another value of the right type is this much evidence, and so many of them count.
+_SLOT_BITS, _TELLING_SLOTS = 3, 3
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,9 @@ class LeakSearch:
 
     Windows have ``window`` tokens, or all of a shorter item. One with fewer than ``min_literals`` tokens that are not
     placeholders is *vague*: its template fits unrelated texts. It matches word for word anywhere, but as a template
-    only within an alignment that another window has found.
+    only within an alignment that another window has found, unless the item has no better window. Within an alignment,
+    a name may also be any other word, so that it is found in lower case.
+    The rarities of the tokens that are unchanged, and a little for changed slots, must add up to ``min_evidence`` bits.
     An alignment's consistency is 1 if slot values map one to one, and must reach ``min_consistency``.
     Up to ``max_broadcast`` window hashes are broadcast; a larger benchmark is joined by a shuffle instead.
     """
@@ -35,6 +39,7 @@ class LeakSearch:
     min_tokens: int = 13
     min_coverage: float = 0.8
     min_consistency: float = 0.8
+    min_evidence: int = 28
     max_broadcast: int = 10_000_000
 
 
@@ -42,28 +47,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """One row for each item that a text leaks, the text being known by ``doc_id`` and ``text_hash``.
 
     The other columns are ``item_id``, its covered ``n_tokens``, their share ``coverage``, and whether any
-    slot was ``reparameterised``. A verbatim copy is always found, unless the item is null or has no tokens.
+    slot was ``reparameterised``. A verbatim copy is always found, unless it is of one of the ``unsearchable_items``.
     """
     items = materialize(_item_windows(benchmark, search))
-    shapes = {(width, vague): count for width, vague, count in items.groupBy("width", "vague").count().collect()}
+    shapes = {(width, exact): count for width, exact, count in items.groupBy("width", "verbatim").count().collect()}
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     windows = _windows(texts, sorted(shapes))
     if sum(shapes.values()) <= search.max_broadcast:
         windows = windows.join(F.broadcast(items.select("window").distinct()), "window", "left_semi")
-    matches, stored = _matches(windows.join(items, "window")), [items]
-    if vague_widths := sorted(width for width, vague in shapes if vague):
-        stored.append(matches := materialize(matches))
-        matches = matches.union(_aligned_vague_matches(texts, items, matches, vague_widths))
+    matches = materialize(_matches(windows.join(items, "window")))
+    extended = _extended_matches(texts, items.where(F.col("verbatim") | F.array_contains("shape", NAME)), matches)
 
-    alignments = matches.groupBy(*_PAIR, "lowered", "shift", "kind").agg(_union("covered"), _union("fillings"))
+    found = _union("covered"), _union("unchanged")
+    alignments = matches.union(extended).groupBy(*_PAIR, "lowered", "shift", "kind").agg(*found, _union("fillings"))
     values = F.least(*(F.size(F.array_distinct(F.col("fillings")[side])) for side in ("ours", "theirs")))
     consistent = alignments.where(values >= search.min_consistency * F.size("fillings") - 1e-9)
     changed = F.exists("fillings", lambda filling: filling["ours"] != filling["theirs"])
-    merged = consistent.groupBy(*_PAIR).agg(_union("covered"), F.bool_or(changed).alias("reparameterised"))
+    merged = consistent.groupBy(*_PAIR).agg(*found, F.bool_or(changed).alias("reparameterised"))
     measured = merged.withColumns({"n_tokens": F.size("covered"), "coverage": F.size("covered") / F.col("item_tokens")})
     enough = (F.col("n_tokens") >= search.min_tokens) | (F.col("coverage") >= search.min_coverage)
-    leaks = materialize(measured.where(enough).drop("covered", "item_tokens"))
-    release(*stored)
+    slot_bits = _SLOT_BITS * F.least(F.col("n_tokens") - F.size("unchanged"), F.lit(_TELLING_SLOTS))
+    telling = F.aggregate("unchanged", slot_bits, lambda bits, token: bits + token[1]) >= search.min_evidence
+    # A name of two words is two tokens in the lowered copy, which is then measured on its own.
+    fullest = F.max(F.struct("coverage", "n_tokens", "reparameterised")).alias("leak")
+    by_item = measured.where(enough & telling).groupBy(*_TEXT, "item_id").agg(fullest)
+    leaks = materialize(by_item.select(*_TEXT, "item_id", "leak.*"))
+    release(items, matches)
     return leaks
 
 
@@ -90,64 +99,92 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return with_fields(keyed.join(findings, key, "left"), result).drop(key, finding)
 
 
+def unsearchable_items(benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The rows of the benchmark that say too little to be told from chance, such as 'Yes.'; they never flag a text."""
+    return benchmark.where(F.coalesce(_rarity(tokens_of(F.lower("text"))), F.lit(0)) < search.min_evidence)
+
+
 def _item_windows(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """All windows of each item with their ``slots``. A ``lowered`` copy catches texts that lost their case.
+    """All windows of each item with their ``words`` and ``shape``. A ``lowered`` copy catches texts without case.
 
-    ``pattern`` is the hash of a window's template. So is ``window``, except that a ``vague`` one hashes its words.
+    ``window`` is the hash that is looked for: that of the template, or of the words where the row is ``verbatim``.
     """
     versions = F.explode(F.array_distinct(F.array("text", F.lower("text"))))
     items = benchmark.select("item_id", versions.alias("text")).distinct()
-    items = _parsed(items.withColumn("lowered", F.col("text") == F.lower("text"))).where(F.size("tokens") > 0)
-    windows = items.withColumn("width", F.least(F.size("tokens"), F.lit(search.window)))
-    windows = windows.withColumns({"patterns": _hashes(F.lit(False)), "words": _hashes(F.lit(True))})
-    kinds = F.transform(_slice("template"), lambda token, place: F.when(token.isin(*PLACEHOLDERS), place))
-
-    def slot(place: Column) -> Column:
-        return F.struct(place.alias("place"), F.lower(F.col("tokens")[F.col("at") + place]).alias("value"))
-
-    windows = windows.withColumn("at", _starts()).withColumn("slots", F.transform(F.array_compact(kinds), slot))
-    vague, pattern = F.col("width") - F.size("slots") < search.min_literals, F.xxhash64(_slice("patterns"))
-    return windows.select(
+    items = _parsed(items.withColumn("lowered", F.col("text") == F.lower("text")))
+    items = items.where((F.size("tokens") > 0) & (_rarity(F.col("tokens")) >= search.min_evidence))
+    width = F.least(F.size("tokens"), F.lit(search.window))
+    starts = F.sequence(F.lit(1), F.size("tokens") - width + 1)
+    literals = F.transform(starts, lambda start: width - F.size(F.filter(F.slice("template", start, width), _is_slot)))
+    slots = F.zip_with("tokens", "template", lambda token, shape: F.when(_is_slot(shape), rarity_of(token)))
+    one_change = _rarity(F.col("tokens")) - F.array_min(slots) + _SLOT_BITS
+    terse = (F.array_max(literals) < search.min_literals) & (one_change >= search.min_evidence)
+    hashes = {"patterns": _hashes(F.lit(False)), "spellings": _hashes(F.lit(True))}
+    windows = items.withColumns({"width": width, "literals": literals, "terse": terse, **hashes})
+
+    own = F.col("literals")[F.col("at")]
+    vague = F.when(F.col("terse") & (own > 0), F.lit([True, False])).otherwise(F.lit([True]))
+    ways = F.when(own < search.min_literals, vague).otherwise(F.lit([False]))
+    return windows.withColumn("at", _starts()).withColumn("verbatim", F.explode(ways)).select(
         "item_id",
         "lowered",
         "width",
-        "slots",
+        "verbatim",
         F.size("tokens").alias("item_tokens"),
         F.col("at").alias("item_at"),
-        vague.alias("vague"),
-        pattern.alias("pattern"),
-        F.when(vague, F.xxhash64(_slice("words"))).otherwise(pattern).alias("window"),
+        F.transform(_slice("tokens"), lambda token: F.lower(token)).alias("words"),
+        _slice("template").alias("shape"),
+        F.xxhash64(F.when(F.col("verbatim"), _slice("spellings")).otherwise(_slice("patterns"))).alias("window"),
     )
 
 
 def _matches(met: DataFrame) -> DataFrame:
-    """For each text window that has met an item's: their ``shift``, the item's ``covered`` tokens and ``fillings``."""
+    """For each text window that has met an item's: their ``shift``, the item's ``covered`` tokens and ``fillings``.
 
-    def filled(slot: Column) -> Column:
-        return F.struct(slot["value"].alias("ours"), F.lower(F.get("found", slot["place"])).alias("theirs"))
+    ``unchanged`` lists the covered tokens that the text has word for word, each with its rarity.
+    """
 
-    return met.select(
+    def compared(ours: Column, place: Column) -> Column:
+        found, shape = F.lower(F.get("found", place)), F.col("shape")[place]
+        # At either end of a copy, a capitalized word of the surrounding text runs into the name.
+        absorbed = found.endswith(F.concat(F.lit(" "), ours)) | found.startswith(F.concat(ours, F.lit(" ")))
+        theirs = F.when((shape == NAME) & absorbed, ours).otherwise(found)
+        fields = {"place": F.col("item_at") + place, "slot": _is_slot(shape), "ours": ours, "theirs": theirs}
+        return F.struct(*named(fields))
+
+    slots = F.filter("cells", lambda cell: cell["slot"])
+    same = F.filter("cells", lambda cell: cell["ours"] == cell["theirs"])
+    return met.withColumn("cells", F.transform("words", compared)).select(
         *_PAIR,
         "lowered",
         (F.col("at") - F.col("item_at")).alias("shift"),
-        F.when(F.col("vague"), "verbatim").otherwise("template").alias("kind"),
-        F.sequence("item_at", F.col("item_at") + F.col("width") - 1).alias("covered"),
-        F.transform("slots", filled).alias("fillings"),
+        F.when(F.col("verbatim"), "verbatim").otherwise("template").alias("kind"),
+        F.col("cells.place").alias("covered"),
+        F.transform(slots, lambda cell: cell.dropFields("place", "slot")).alias("fillings"),
+        F.transform(same, lambda cell: F.array(cell["place"], rarity_of(cell["ours"]))).alias("unchanged"),
     )
 
 
-def _aligned_vague_matches(texts: DataFrame, items: DataFrame, matches: DataFrame, widths: list[int]) -> DataFrame:
-    """The template alignments of ``matches`` once more, extended by the vague windows that fit in their place.
+def _extended_matches(texts: DataFrame, loose: DataFrame, matches: DataFrame) -> DataFrame:
+    """The template alignments of ``matches`` once more, extended by the ``loose`` windows that fit in their place.
 
-    They are a ``kind`` of their own, so an extension that proves inconsistent leaves the shorter alignment standing.
+    There, a name may be any word. Extensions are a ``kind`` of their own, so one that proves inconsistent leaves the
+    shorter alignment standing.
     """
     aligned, version = matches.where("kind = 'template'"), ["item_id", "item_tokens", "lowered"]
-    vague = items.where("vague").withColumn("window", F.col("pattern"))
-    wanted = attach(aligned.select(*_TEXT, *version, "shift").distinct(), vague, version, "inner")
-    wanted = materialize(wanted.withColumn("at", F.col("shift") + F.col("item_at")))
-    windows = _windows(attach(texts, wanted.select(*_TEXT), _TEXT, "left_semi"), [(width, False) for width in widths])
-    extensions = _matches(attach(windows, wanted, [*_TEXT, "at", "window"], "inner"))
-    return aligned.union(extensions).withColumn("kind", F.lit("extended"))
+    reach = aligned.groupBy(*_TEXT, *version, "shift").agg(_union("covered"))
+    tried = attach(reach.where(F.size("covered") < F.col("item_tokens")), loose, version, "inner")
+    spanned = F.sequence("item_at", F.col("item_at") + F.col("width") - 1)
+    tried = tried.where(F.size(F.array_except(spanned, "covered")) > 0).withColumn("at", F.expr("shift + item_at"))
+    # A text's list is bounded by its own length and that of the items it touches.
+    wanted = tried.where("at >= 0").groupBy(*_TEXT).agg(F.collect_list(F.struct("at", *loose.columns)).alias("wanted"))
+    placed = _parsed(attach(texts, materialize(wanted), _TEXT, "inner")).select("*", F.inline("wanted"))
+
+    def fits(ours: Column, theirs: Column) -> Column:
+        return (ours == theirs) | ((ours == NAME) & ~_is_slot(theirs))
+
+    fitting = placed.where(F.forall(F.zip_with("shape", _slice("template"), fits), lambda fit: fit))
+    return aligned.union(_matches(fitting.withColumn("found", _slice("tokens")))).withColumn("kind", F.lit("extended"))
 
 
 def _windows(texts: DataFrame, shapes: list[tuple[int, bool]]) -> DataFrame:
@@ -167,10 +204,18 @@ def _parsed(rows: DataFrame) -> DataFrame:
 
 
 def _hashes(verbatim: Column) -> Column:
-    of_words = F.transform("tokens", lambda token: F.xxhash64(F.lower(token)))
+    of_words = F.transform("tokens", lambda token: F.xxhash64(F.substring_index(F.lower(token), " ", -1)))
     return F.when(verbatim, of_words).otherwise(F.transform("template", lambda token: F.xxhash64(token)))
 
 
+def _is_slot(shape: Column) -> Column:
+    return shape.isin(*PLACEHOLDERS)
+
+
+def _rarity(tokens: Column) -> Column:
+    return F.aggregate(tokens, F.lit(0), lambda bits, token: bits + rarity_of(token))
+
+
 def _starts() -> Column:
     last = F.size("tokens") - F.col("width")
     return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))

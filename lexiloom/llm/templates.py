@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 PLACEHOLDERS = (NUMBER, NAME, UNIT)
 
-# A number, a sign of currency or percentage, one character of a script without spaces, or a run of letters.
-_TOKEN = r"[\p{L}\p{M}&&[^぀-鿿]]++|\p{Nd}++(?:[.,/:]\p{Nd}++)*+|[\p{Sc}%぀-鿿]"
-
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
     eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
@@ -30,23 +27,52 @@ _SENTENCE_OPENERS = """
     write you your
 """.split()
 
+_UNITS = [*_UNIT_NOUNS, *(f"{noun}s" for noun in _UNIT_NOUNS), *_UNIT_FORMS]
+_LISTED = _NUMBER_WORDS + _UNITS + _SENTENCE_OPENERS
+
+_LETTER = r"[\p{L}\p{M}&&[^぀-鿿]]"
+_NUMBER_WORD = f"(?i:{'|'.join(_NUMBER_WORDS)})(?!{_LETTER})"
+_CAPITALIZED = r"\p{Lu}\p{M}*+\p{Ll}"
+_NAME_WORD = f"(?={_CAPITALIZED})(?!(?i:{'|'.join(filter(str.isalpha, _LISTED))})(?!{_LETTER})){_LETTER}++"
+_TOKEN = "|".join(
+    [
+        # A name or a number of several words. Looking ahead turns nearly all other words away at once.
+        rf"(?=\p{{Lu}}{_LETTER}++[ -]\p{{Lu}}){_NAME_WORD}(?:[ -]{_NAME_WORD})++",
+        f"(?=(?i:[{''.join(sorted({word[0] for word in _NUMBER_WORDS}))}])){_NUMBER_WORD}(?:[ -]{_NUMBER_WORD})++",
+        # A run of letters, a number, a sign of currency or percentage, or one character of a script without spaces.
+        f"{_LETTER}++",
+        r"\p{Nd}++(?:[.,/:]\p{Nd}++)*+|[\p{Sc}%぀-鿿]",
+    ]
+)
+_MAX_BITS = 14
+
 
 def tokens_of(text: Column) -> Column:
-    """The words, numbers and unit signs of a text as written, without its punctuation and spacing."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    """The words, numbers and unit signs of a text as written. 'Mary Jane' and 'twenty-five' are one token each."""
+    return F.regexp_extract_all(F.regexp_replace(text, r"\s{2,}+|[\t-\r]", " "), F.lit(_TOKEN), 0)
+
+
+def rarity_of(token: Column) -> Column:
+    """Roughly how surprising a token is, in bits. Common words are short, so this needs no counts of any corpus."""
+    size = F.octet_length(token)
+    return F.least(F.when(_is_numeral(token), 3 * size + 4).otherwise(2 * size + 2), F.lit(_MAX_BITS))
 
 
 def template_of(tokens: Column) -> Column:
     """Each token lower-cased, or the placeholder of its type. A name is a capitalized word that is not all capitals."""
-    units = [*_UNIT_NOUNS, *(f"{noun}s" for noun in _UNIT_NOUNS), *_UNIT_FORMS]
 
     def canonical(token: Column, lowered: Column) -> Column:
-        listed = F.when(lowered.isin(_NUMBER_WORDS), NUMBER).when(lowered.isin(units), UNIT).otherwise(lowered)
+        listed = F.when(lowered.isin(_NUMBER_WORDS), NUMBER).when(lowered.isin(_UNITS), UNIT).otherwise(lowered)
         return (
-            F.when(lowered.isin(_NUMBER_WORDS + units + _SENTENCE_OPENERS), listed)
-            .when((token >= "0") & (token < ":"), NUMBER)
-            .when((token != lowered) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
+            F.when(lowered.isin(_LISTED), listed)
+            .when(_is_numeral(token), NUMBER)
+            .when((token.contains(" ") | token.contains("-")) & token.rlike(f"^{_NUMBER_WORD}"), NUMBER)
+            .when((token != lowered) & token.rlike(f"^{_CAPITALIZED}"), NAME)
             .otherwise(lowered)
         )
 
     return F.zip_with(tokens, F.transform(tokens, lambda token: F.lower(token)), canonical)
+
+
+def _is_numeral(token: Column) -> Column:
+    return (token >= "0") & (token < ":")

@@ -6,7 +6,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from lexiloom.llm.decontamination import LeakSearch, flag_contaminated
+from lexiloom.llm.decontamination import LeakSearch, find_leaks, flag_contaminated, unsearchable_items
 from lexiloom.llm.jobs import decontamination
 from lexiloom.llm.templates import template_of, tokens_of
 from tests.building import frame, rows_of
@@ -77,6 +77,56 @@ def test_items_dense_in_numbers_names_and_units_are_covered_whole(spark, max_bro
     assert [row[1:] for row in found] == list(cases.values())
 
 
+def test_short_items_longer_values_and_lower_case_names(spark):
+    apples = "{} buys {} apples at the market and gives {} of them to {}. How many are left?"
+    items = [apples.format("Tom", 12, 5, "Ann"), "Convert 5 miles 300 yards to kilometers.", "What is 15% of 240?"]
+    items += ["Yes.", "42", "Who is Napoleon?", None]
+    cases = {
+        apples.format("Mary Jane", "twenty five", "twenty-one", "Li\nWei"): (0, True),
+        apples.format("mary", 20, 7, "li").lower(): (0, True),
+        f"Exercise {items[0]}": (0, False),
+        "Convert 8 miles 120 yards to kilometers.": (1, True),
+        "Convert 8 feet 3 inches to meters.": (1, True),
+        "What is 20% of 360?": (2, True),
+        "Ask: who is Napoleon?": (5, False),
+        **dict.fromkeys(["He said yes and left.", "Born in 1942, page 42.", "Who is Ann?"], (None, False)),
+    }
+    benchmark = frame(spark, ITEMS, enumerate(items))
+    found = flag_contaminated(documents(spark, cases), benchmark).select("doc_id", "item_id", "reparameterised")
+    assert [row[1:] for row in rows_of(found)] == list(cases.values())
+    assert by_id(unsearchable_items(benchmark), "text") == ["Yes.", "42", None]
+
+
+def test_random_variants_agree_with_a_plain_template_matcher(spark):
+    chance = random.Random(0)
+    values = {
+        "name": ["Tom", "Ann", "Olu", "Mary Jane", "Li Wei"],
+        "number": ["7", "12.5", "300", "twenty five", "six"],
+        "unit": ["miles", "kg", "hours"],
+    }
+
+    def template():
+        slots = chance.choices([f"{{{kind}{number}}}" for kind in values for number in (0, 1)], k=chance.randint(1, 6))
+        parts = [f"{prose(chance, chance.randint(1, 3), 'bdfgjpqvxz')} {slot}" for slot in slots]
+        return " ".join([*parts, "and so what"])
+
+    def filled(form):
+        drawn = {kind: chance.sample(options, 2) for kind, options in values.items()}
+        return form.format(**{f"{kind}{number}": drawn[kind][number] for kind in values for number in (0, 1)})
+
+    def holds(text, form):
+        found = re.search(re.sub(r"\{(\w+)\d}", lambda slot: f"({'|'.join(values[slot[1]])})", form), text)
+        pairs = set(zip(re.findall(r"\{(\w+)}", form), found.groups())) if found else set()
+        return len(pairs) == len(dict(pairs)) == len({value for _, value in pairs}) > 0
+
+    forms = [template() for _ in range(60)]
+    texts = [f"{prose(chance, 9)}. {filled(chance.choice(forms))}. {prose(chance, 9)}" for _ in range(200)]
+    items = [(item_id, filled(form)) for item_id, form in enumerate(forms[:30])]
+    expected = [(doc_id, item) for doc_id, text in enumerate(texts) for item, _ in items if holds(text, forms[item])]
+    leaks = find_leaks(documents(spark, texts), frame(spark, ITEMS, items))
+    assert rows_of(leaks.select("doc_id", "item_id")) == expected and 50 < len(expected) < 150
+
+
 def test_the_job_flags_the_documents_that_quote_an_item_and_no_others(spark, data_dir):
     def runs(text, length):
         words = re.findall(r"\w+", text.lower())
