@@ -14,7 +14,7 @@ from lexiloom.llm.language_id import fit_languages, identify_languages
 from lexiloom.llm.license_scan import scan_licenses
 from lexiloom.llm.packing import cut_pieces, pack_pieces
 from lexiloom.llm.sharding import assign_shards, fill_table
-from lexiloom.llm.suffix_dedup import cut_repeats
+from lexiloom.llm.suffix_dedup import report_repeats
 from lexiloom.llm.tables import read_corpus_table
 from lexiloom.llm.toxicity import fit_toxicity, score_toxicity
 from lexiloom.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_rules, path_of, url_tokens
@@ -40,15 +40,19 @@ def held_out() -> Column:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte passages that occur twice, and a digest of what is left."""
-    cut = cut_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-    n_bytes = F.octet_length(whole_text()).cast("long")
-    return cut.select(
+    """How much of each document lies in 400-byte passages that occur twice, and a digest of what is left.
+
+    ``n_repeated_words`` counts the words in repeats of over 50 words, and ``text`` is free of both kinds of repeat.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return report_repeats(docs.withColumn("n_bytes", F.octet_length(whole_text()).cast("long"))).select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.length("kept")).alias("n_removed"),
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
+        "text",
     )
 
 

@@ -15,13 +15,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words are separated by ASCII white space, with A to Z lower-cased. A text with fewer words has them all as
     its one shingle, and a text that is null or has no word has none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    encoded = split.flatten().dictionary_encode()
-    vocabulary = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    # White space at either end of a text splits off an empty word.
-    real = np.flatnonzero(pc.binary_length(split.flatten()).to_numpy())
-    words, bounds = hashes[encoded.indices.to_numpy()[real]], real.searchsorted(split.offsets.to_numpy()).tolist()
+    words, bounds = word_hashes(pc.ascii_lower(texts.fill_null("")))
     shingles = _run_hashes(words, width)
 
     def distinct(start: int, stop: int) -> np.ndarray:
@@ -33,6 +27,17 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return list(map(distinct, bounds, bounds[1:]))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, list[int]]:
+    """The hashes of all words end to end, and the places at which each text's begin and the last one's end."""
+    split = pc.ascii_split_whitespace(texts)
+    encoded = split.flatten().dictionary_encode()
+    vocabulary = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+    # White space at either end of a text splits off an empty word.
+    real = np.flatnonzero(pc.binary_length(split.flatten()).to_numpy())
+    return hashes[encoded.indices.to_numpy()[real]], real.searchsorted(split.offsets.to_numpy()).tolist()
+
+
 def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     count = max(len(words) - width + 1, 0)
     hashes = words[:count].copy()

@@ -8,19 +8,20 @@ unless their count alone decides, go to one shard, whose suffix and common-prefi
 
 import math
 import re
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.llm.batches import Batches, offsets_of, text_blocks
 from lexiloom.llm.columns import unused_name, whole_text, with_fields
 from lexiloom.llm.induced_sort import MAX_COMMON_PREFIX, sort_suffixes
+from lexiloom.llm.shingles import word_hashes
 from lexiloom.llm.spill import SpillQueue, SpillSpace, Tape, keyed
 from lexiloom.operators.joins import attach, with_summary
 from lexiloom.runtime.scratch import materialize, release, scratch_location
@@ -29,6 +30,7 @@ from lexiloom.runtime.scratch import materialize, release, scratch_location
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HASHED_AT_ONCE = 1 << 20
 _SMALLEST_SHARD = 64 << 10
+_WORD_CODE = np.dtype("<u2")
 _PLACE_COLUMNS = {
     "source": "binary",
     "copies": "long",
@@ -94,6 +96,33 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataF
     return with_fields(marked, cut(whole_text().cast("binary"), ranges)).drop(ranges)
 
 
+def report_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), min_words: int = 51) -> DataFrame:
+    """Like ``cut_repeats``, and also finds repeated runs of ``min_words`` words, however short or oddly spaced.
+
+    Adds ``n_repeated_words``, the words in such runs, and takes both kinds of repeat out of ``text``. Null text stays
+    null. The second suffix array is over two bytes of each word's hash, so runs that differ in one word are mistaken
+    for equal once in 65,536 times. Unusual rows are treated as in ``cut_repeats``.
+    """
+
+    @F.arrow_udf("spans array<struct<start: long, end: long>>, kept binary, n_repeated_words long, text string")
+    def report(texts: pa.Array, by_bytes: pa.Array, by_words: pa.Array) -> pa.Array:
+        def describe(data: bytes | None, spans: list[tuple[int, int]], runs: list[tuple[int, int]]) -> tuple:
+            words = [word.span() for word in re.finditer(rb"\S+", data)] if runs else []
+            both = _merged([*spans, *((words[first][0], words[stop - 1][1]) for first, stop in runs)])
+            rest = None if data is None else _remaining_text(data, both)
+            return spans, b"".join(_gaps(data or b"", spans)), sum(stop - first for first, stop in runs), rest
+
+        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+        fields = {"spans": pa.list_(span), "kept": pa.binary(), "n_repeated_words": pa.int64(), "text": pa.string()}
+        marked = zip(_merged_ranges(texts, by_bytes), map(_merged_entries, by_words))
+        return pa.array((describe(*text, runs) for text, runs in marked), pa.struct(fields), size=len(texts))
+
+    sources = _sources(docs)
+    found = _repeated_ranges(sources, search, search.anchor_lengths()), _repeated_words(sources, search, min_words)
+    marked, by_bytes, by_words = _attach_ranges(docs, *found)
+    return with_fields(marked, report(F.col("text").cast("binary"), by_bytes, by_words)).drop(by_bytes, by_words)
+
+
 def remove_repeats(
     docs: DataFrame, search: RepeatSearch = RepeatSearch(), worth_cutting: Callable[[bytes], bool] = bool
 ) -> DataFrame:
@@ -113,8 +142,7 @@ def remove_long_repeats(docs: DataFrame, passage: LongPassage) -> DataFrame:
 
 def _without_ranges(marked: DataFrame, ranges: str, worth_cutting: Callable[[bytes], bool]) -> DataFrame:
     def shorten(data: bytes, spans: list[tuple[int, int]]) -> str:
-        chosen = [(start, end) for start, end in spans if worth_cutting(data[start:end])]
-        return "".join(gap.decode(errors="ignore") for gap in _gaps(data, chosen))
+        return _remaining_text(data, [(start, end) for start, end in spans if worth_cutting(data[start:end])])
 
     @F.arrow_udf("string")
     def shortened(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -127,14 +155,50 @@ def _without_ranges(marked: DataFrame, ranges: str, worth_cutting: Callable[[byt
 
 def _with_ranges(docs: DataFrame, search: RepeatSearch, passage: LongPassage | None = None) -> tuple[DataFrame, str]:
     """The rows with a column that lists their repeated ranges, and that column's name."""
-    # The id is part of the key only to spread the copies of one text over many tasks.
-    key = F.unhex(F.md5(F.concat(F.xxhash64("doc_id").cast("string"), F.lit(":"), whole_text())))
-    texts = docs.select(key, whole_text().cast("binary"), F.lit(1).cast("long")).toDF("source", "data", "copies")
+    texts = _sources(docs)
     found = _repeated_ranges(texts, search, search.anchor_lengths())
     if passage:
         found = _long_ranges(texts, found, passage)
-    source, ranges = unused_name(docs, "source"), unused_name(docs, "ranges")
-    return docs.withColumn(source, key).join(found.toDF(source, ranges), source, "left").drop(source), ranges
+    return _attach_ranges(docs, found)
+
+
+def _source_key() -> Column:
+    """The id is part of the key only to spread the copies of one text over many tasks."""
+    return F.unhex(F.md5(F.concat(F.xxhash64("doc_id").cast("string"), F.lit(":"), whole_text())))
+
+
+def _sources(docs: DataFrame) -> DataFrame:
+    columns = _source_key(), whole_text().cast("binary"), F.lit(1).cast("long")
+    return docs.select(*columns).toDF("source", "data", "copies")
+
+
+def _attach_ranges(docs: DataFrame, *found: DataFrame) -> tuple[DataFrame, *tuple[str, ...]]:
+    """The rows with one more column for each table of ranges, and those columns' names. One shuffle serves all."""
+    source, names = unused_name(docs, "source"), []
+    marked = docs.withColumn(source, _source_key())
+    for ranges in found:
+        names.append(unused_name(marked, "ranges"))
+        marked = marked.join(ranges.toDF(source, names[-1]), source, "left")
+    return marked.drop(source), *names
+
+
+def _repeated_words(texts: DataFrame, search: RepeatSearch, length: int) -> DataFrame:
+    """For each ``source`` with repeated runs of ``length`` words, the ``entries`` that cover them, counted in words."""
+    size = _WORD_CODE.itemsize
+    coded, search = materialize(texts.mapInArrow(_code_words, texts.schema)), replace(search, min_bytes=size * length)
+    found = _repeated_ranges(coded, search, search.anchor_lengths())
+    release(coded)
+    # A window may start in the middle of a word's code, and then holds one word too few.
+    whole = {"start": F.ceil(F.col("start") / size), "end": F.floor(F.col("end") / size)}
+    runs = found.select("source", F.inline("entries")).withColumns(whole)
+    return _as_lists(runs.where(F.col("end") - F.col("start") >= length), "start", "end")
+
+
+def _code_words(batches: Batches) -> Batches:
+    for block in text_blocks(batches, "data"):
+        hashes, bounds = word_hashes(block["data"].view(pa.string()))
+        buffers = map(pa.py_buffer, (np.array(bounds, np.int32) * _WORD_CODE.itemsize, hashes.astype(_WORD_CODE)))
+        yield block.set_column(1, "data", pa.Array.from_buffers(pa.binary(), len(block), [None, *buffers]))
 
 
 def _long_ranges(texts: DataFrame, found: DataFrame, passage: LongPassage) -> DataFrame:
@@ -336,15 +400,25 @@ def _repeated_positions(text: Tape, offsets: np.ndarray, window: int) -> Iterato
 
 
 def _merged_ranges(texts: pa.Array, ranges: pa.Array) -> Iterator[tuple[bytes, list[tuple[int, int]]]]:
-    for text, listed in zip(texts, ranges):
-        spans: list[tuple[int, int]] = []
-        if listed.is_valid:
-            for start, end in sorted(zip(*(field.to_numpy().tolist() for field in listed.values.flatten()))):
-                if spans and start <= spans[-1][1]:
-                    spans[-1] = spans[-1][0], max(spans[-1][1], end)
-                else:
-                    spans.append((start, end))
-        yield text.as_py(), spans
+    return ((text.as_py(), _merged_entries(listed)) for text, listed in zip(texts, ranges))
+
+
+def _merged_entries(listed: pa.ListScalar) -> list[tuple[int, int]]:
+    return _merged(zip(*(field.to_numpy().tolist() for field in listed.values.flatten()))) if listed.is_valid else []
+
+
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(spans[-1][1], end)
+        else:
+            spans.append((start, end))
+    return spans
+
+
+def _remaining_text(data: bytes, spans: list[tuple[int, int]]) -> str:
+    return "".join(gap.decode(errors="ignore") for gap in _gaps(data, spans))
 
 
 def _gaps(data: bytes, spans: list[tuple[int, int]]) -> list[bytes]:

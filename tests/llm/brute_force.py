@@ -23,6 +23,14 @@ def repeated_spans(texts: list[str | None], window: int) -> list[list[tuple[int,
     return result
 
 
+def repeated_words(texts: list[str], length: int) -> list[int]:
+    """How many words of each text lie in a run of ``length`` words that occurs twice."""
+    split = map(str.split, texts)
+    runs = [[hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1)] for words in split]
+    counts = Counter(run for own in runs for run in own)
+    return [len({at + step for at, run in enumerate(own) if counts[run] > 1 for step in range(length)}) for own in runs]
+
+
 def without(text: str | None, spans: list[tuple[int, int]]) -> bytes:
     data = bytearray((text or "").encode())
     for start, end in reversed(spans):

@@ -8,7 +8,7 @@ import pytest
 
 from lexiloom.llm import suffix_dedup as module
 from lexiloom.llm.jobs import suffix_dedup
-from lexiloom.llm.suffix_dedup import LongPassage, RepeatSearch, cut_repeats, remove_repeats
+from lexiloom.llm.suffix_dedup import LongPassage, RepeatSearch, cut_repeats, remove_repeats, report_repeats
 from tests.building import frame, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import DOCS, by_id, documents, prose, with_clashes
@@ -28,7 +28,18 @@ def test_the_job_matches_brute_force(spark, data_dir):
     for doc_id, text, spans in zip(table["doc_id"].to_pylist(), texts, brute_force.repeated_spans(texts, 400)):
         size, kept = len(text.encode()), brute_force.without(text, spans)
         expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
-    assert rows_of(suffix_dedup(spark, data_dir)) == expected
+    result = rows_of(suffix_dedup(spark, data_dir))
+    assert [row[:5] for row in result] == expected
+    assert [row[5] for row in result] == brute_force.repeated_words(texts, 51)
+
+
+def test_runs_of_short_words_are_reported_and_cut_too(spark):
+    long = "x" * 20 + "y" * 20
+    texts = ["1 a b c d e f 1", "2 a  b\nc d e f", "3 b c d e f 3", f"4 {long}4", f"5{long} a b c d e f 5", "", None]
+    docs = with_clashes(documents(spark, texts), "ranges ranges_ n_repeated_words")
+    report = report_repeats(docs, RepeatSearch(min_bytes=40), min_words=6).select("doc_id", "n_repeated_words", "text")
+    expected = [(6, "1  1"), (6, "2 "), (0, texts[2]), (0, "4 4"), (6, "5  5"), (0, ""), (0, None)]
+    assert [row[1:] for row in rows_of(report)] == expected
 
 
 def test_odd_rows_in_small_shards_that_spill(spark):
@@ -70,7 +81,7 @@ def test_removal_keeps_texts_valid_and_spares_short_spans(spark):
 
 
 def test_an_empty_table(spark):
-    assert cut_repeats(documents(spark, [])).collect() == []
+    assert cut_repeats(documents(spark, [])).collect() == report_repeats(documents(spark, [])).collect() == []
 
 
 def test_windows_that_are_too_short_are_refused():
