@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloom.llm.columns import whole_text, with_fields
@@ -32,11 +32,24 @@ class LanguageModel:
 
     dictionaries: dict[str, bytes]
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The model as rows that can be stored, to identify the languages of a corpus that has no labels."""
+        rows = [(place, *entry) for place, entry in enumerate(self.dictionaries.items())]
+        return spark.createDataFrame(rows, "place int, lang string, dictionary binary")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "LanguageModel":
+        rows = table.orderBy("place").limit(MAX_LANGUAGES + 1).collect()
+        if len(rows) > MAX_LANGUAGES:
+            raise ValueError(f"more than {MAX_LANGUAGES} languages")
+        return cls({row.lang: bytes(row.dictionary) for row in rows})
+
 
 def fit_languages(labelled: DataFrame, passages: int = 2048, passage_chars: int = 192) -> LanguageModel:
     """Build each ``lang``'s dictionary from at most ``passages`` distinct passages of ``passage_chars`` characters.
 
     They are drawn by hash from the whole of every ``text``. Rows with no language or no text teach nothing.
+    More than ``MAX_LANGUAGES`` languages are a ``ValueError``.
     """
     texts = labelled.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("lang", "text")
     count = F.ceil(F.length("text") / passage_chars)

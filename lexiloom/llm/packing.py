@@ -48,7 +48,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, using close to the fewest sequences possible.
 
     ``length`` must be from 1 to ``capacity``. Pieces of one length are interchangeable, so ties fall in any order,
-    and repeated rows each get a place. Other columns pass through, except those named like the two results.
+    and repeated rows each get a place. No rows give no rows. Other columns pass through, except those named like
+    the two results.
     """
     rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
     rows = materialize(rows.withColumn("arrival", F.monotonically_increasing_id()))

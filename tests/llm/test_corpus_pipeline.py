@@ -1,14 +1,20 @@
 """All texts built here are made up."""
 
+import os
 import random
 import string
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lexiloom.llm.language_id import fit_languages
 from lexiloom.runtime.scratch import materialize
+from lexiloom.sources.inputs import InputError
+from lexiloom.sources.tables import read_table
 from tests.building import arrow_table, frame
 from tests.llm.corpus import by_id, documents, speech, with_clashes
 
@@ -79,6 +85,34 @@ def test_everything_kept_is_packed(stages):
     assert {piece.doc_id for piece in stages["packing"]} == {row.doc_id for row in stages["decontamination"]}
 
 
+def test_the_stored_sequences_decode_to_the_clean_documents(spark, tmp_path):
+    chance = random.Random(1)
+    texts, shared = [speech(chance, words, "aa") for words in (30, 200, 1500)], speech(chance, 90, "aa")
+    rows = [(0, texts[0]), (1, f"{texts[1]}!{shared}"), (2, f"{texts[2]}?{shared}"), (3, texts[0])]
+    pq.write_table(arrow_table("doc_id bigint, text string", rows), tmp_path / "documents.parquet")
+    pq.write_table(arrow_table("item_id bigint, text string", []), tmp_path / "benchmark.parquet")
+    with pytest.raises(InputError, match="no column lang"):
+        corpus_pipeline.run(spark, tmp_path)
+    samples = frame(spark, "lang string, text string", [(lang, speech(chance, 900, lang)) for lang in ("aa", "zz")])
+    fit_languages(samples).as_table(spark).write.parquet(str(tmp_path / "language_model.parquet"))
+
+    corpus_pipeline.run(spark, tmp_path, tmp_path / "out")
+    clean = by_id(read_table(spark, tmp_path / "out" / "clean_documents"), "text")
+    assert clean == [texts[0], f"{texts[1]}!", f"{texts[2]}?"]
+    tokenizer, pieces = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"), [[], [], []]
+    for sequence in read_table(spark, tmp_path / "out" / "sequences").collect():
+        for doc_id, ids in zip(sequence.doc_ids, np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])):
+            pieces[doc_id].append(tokenizer.decode(ids[ids != 2].tolist()))
+    assert ["".join(sorted(own, key=text.index)) for own, text in zip(pieces, clean)] == clean
+
+
+def test_a_corpus_without_any_language_label_is_not_lost(spark, tmp_path):
+    docs = frame(spark, DOCUMENTS, [(0, "some words"), (1, "123"), (2, None)])
+    with pytest.warns(UserWarning, match="no language is known"):
+        assert by_id(corpus_pipeline.keep_identified_languages(spark, docs, tmp_path), "text") == ["some words"]
+
+
+@pytest.mark.filterwarnings("ignore:no language is known")
 def test_empty_tables(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     pq.write_table(arrow_table("item_id bigint, text string", []), tmp_path / "benchmark.parquet")

@@ -57,3 +57,8 @@ def test_one_language_none_and_no_rows(spark, model):
     assert verdicts(LanguageModel({"aa": b"abc abc abc"}), ["xyz"]) == [("aa", 1.0, False)]
     assert verdicts(fit_languages(frame(spark, "lang string, text string", [])), ["xyz"]) == [("und", 0.0, True)]
     assert verdicts(model, []) == []
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 256"):
+        fit_languages(frame(spark, "lang string, text string", [(str(number), "abc") for number in range(257)]))
