@@ -3,16 +3,21 @@
 Each stage takes all that the one before it kept. All but the last return the columns of ``documents``.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiloom.llm.decontamination import flag_contaminated
 from lexiloom.llm.jaccard_join import near_duplicate_groups
-from lexiloom.llm.jobs import packing_layout
-from lexiloom.llm.language_id import fit_languages, identify_languages
+from lexiloom.llm.language_id import LanguageModel, fit_languages, identify_languages
+from lexiloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from lexiloom.llm.suffix_dedup import LongPassage, remove_long_repeats
 from lexiloom.llm.tables import read_corpus_table
+from lexiloom.runtime.filesystem import Location
 from lexiloom.runtime.scratch import materialize, release
+from lexiloom.sources.inputs import InputError
+from lexiloom.sources.tables import Table
 
 WORTH_CUTTING = LongPassage(min_bytes=400, min_words=51)
 
@@ -20,41 +25,66 @@ WORTH_CUTTING = LongPassage(min_bytes=400, min_words=51)
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is too close to call, and those with null text or no letters.
 
-    The languages are learnt from the documents' own ``lang``, which may be null; if it always is, all documents go.
+    The languages come from the table ``language_model`` (see ``LanguageModel.as_table``) if there is one, and else
+    from the documents' own ``lang``; having neither that table nor that column is an ``InputError``. If ``lang`` is
+    always null, no language can be judged: the stage warns, and every document with a letter stays.
+
+    A text is judged whole however long, and each of repeated rows on its own. No rows give no rows. Other columns
+    pass through, whatever their names.
     """
-    identified = identify_languages(_enveloped(docs), fit_languages(docs))
-    return identified.where(~F.col("rejected")).select("row.*")
+    if (Location(spark, str(sf_dir)) / "language_model.parquet").exists():
+        model = LanguageModel.from_table(read_corpus_table(spark, sf_dir, "language_model"))
+    elif "lang" in docs.columns:
+        model = fit_languages(docs)
+    else:
+        raise InputError(f"the documents have no column lang, and {sf_dir} has no language_model.parquet")
+    if not model.dictionaries:
+        warnings.warn("no language is known, so none is rejected; supply language_model.parquet", stacklevel=2)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(_enveloped(docs), model).where(~F.col("rejected")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id in each group of near copies, and one of any repeated id and text.
 
-    A document without an id or without words is in no group, and stays.
+    A document without an id or without words is in no group, and stays. A text is compared whole however long.
+    No rows give no rows. Other columns pass through, whatever their names.
     """
     copies = materialize(near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id"))
-    turn = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
-    kept = _enveloped(docs).join(copies, "doc_id", "left_anti").withColumn("turn", turn)
-    return kept.where("turn = 1").select("row.*")
+    kept = _enveloped(docs).join(copies, "doc_id", "left_anti")
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        turn = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+        kept = kept.withColumn("turn", turn).where("turn = 1")
+    return kept.select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of repeated passages of 400 bytes or over 50 words, and bring ``n_chars`` up to date.
 
-    Every document stays, even if nothing is left of it. Null text stays null.
+    Every document stays, even if nothing is left of it, as happens to repeated rows. Null text stays null, and a text
+    is searched whole however long. No rows give no rows. Other columns pass through, whatever their names.
     """
     cut = remove_long_repeats(docs, WORTH_CUTTING)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that hold an item of the table ``benchmark``.
+
+    Null and empty texts stay. A text is searched whole however long, and each of repeated rows on its own. No rows
+    give no rows, and an empty benchmark drops nothing. Other columns pass through, whatever their names.
+    """
     flagged = flag_contaminated(_enveloped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return flagged.where(~F.col("contaminated")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence. A null or empty text is one end token."""
-    return packing_layout(docs)
+    """Give every piece of every document, with its token ``ids``, a place in a sequence.
+
+    A null or empty text is one end token, a very long one fills many sequences, and repeated rows are each packed.
+    No rows give no rows. Only ``doc_id`` and ``text`` are read.
+    """
+    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -66,14 +96,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, each reading the Parquet files that the one before it wrote."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, each reading the Parquet files that the one before it wrote.
+
+    Returns the placed pieces with their token ids. With ``output_dir``, also stores the tables ``clean_documents``,
+    which is what was packed, and ``sequences``, with one row of token ids for each training sequence.
+    """
     docs, stored = read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
+        release(*stored[:-1])
         docs = materialize(stage(spark, docs, sf_dir))
-        release(*stored)
-        stored = [docs]
-    return docs
+        stored = [*stored[-1:], docs]
+    clean, pieces = stored
+    if output_dir:
+        output = Location(spark, str(output_dir))
+        Table(output / "clean_documents").replace(clean)
+        Table(output / "sequences").replace(assemble_sequences(pieces))
+    release(clean)
+    return pieces
 
 
 def _enveloped(docs: DataFrame) -> DataFrame:
