@@ -214,7 +214,8 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity, spann
         return pa.table({"src": ids[left], "dst": ids[right], "jaccard": overlaps / unions})
 
     filled = tiles.join(sets.drop("homes"), "set_id").groupBy("cell", "row", "column")
-    return filled.applyInArrow(join, "src long, dst long" + ("" if spanning else ", jaccard double"))
+    # Fed straight into another Python step, every task would start a second worker, which then keeps its memory.
+    return materialize(filled.applyInArrow(join, "src long, dst long" + ("" if spanning else ", jaccard double")))
 
 
 def _as_columns(answers: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:

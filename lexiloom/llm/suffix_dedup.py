@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from lexiloom.runtime.scratch import materialize, release, scratch_location
 # The odd 64-bit number nearest to 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HASHED_AT_ONCE = 1 << 20
+_PLACES_AT_ONCE = 1 << 15
 _SMALLEST_SHARD = 64 << 10
 _WORD_CODE = np.dtype("<u2")
 _PLACE_COLUMNS = {
@@ -311,13 +313,13 @@ def _sort_shards(fragments: DataFrame, total_bytes: int, search: RepeatSearch) -
 
 def _cut_fragments(batches: Batches, window: int, anchor_length: int) -> Batches:
     for block in text_blocks(batches, "data"):
-        found = [
+        found = (
             (row, start, anchor, *_describe(data[start:end], window))
             for row, data in enumerate(block["data"].to_pylist())
             for start, end, anchor in _fragments(data, window, anchor_length)
-        ]
-        if found:
-            rows, *columns = map(pa.array, zip(*found))
+        )
+        while some := list(islice(found, _PLACES_AT_ONCE)):
+            rows, *columns = map(pa.array, zip(*some))
             origins = block.select(["source", "copies"]).take(rows).columns
             yield pa.record_batch([*origins, *columns], list(_PLACE_COLUMNS))
 
