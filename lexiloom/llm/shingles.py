@@ -16,11 +16,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     its one shingle, and a text that is null or has no word has none.
     """
     words, bounds = word_hashes(pc.ascii_lower(texts.fill_null("")))
-    shingles = _run_hashes(words, width)
+    shingles = run_hashes(words, width)
 
     def distinct(start: int, stop: int) -> np.ndarray:
         if stop - start < width:
-            return _run_hashes(words[start:stop], max(stop - start, 1))
+            return run_hashes(words[start:stop], max(stop - start, 1))
         ordered = np.sort(shingles[start : stop - width + 1])
         return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
@@ -38,7 +38,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, list[int]]:
     return hashes[encoded.indices.to_numpy()[real]], real.searchsorted(split.offsets.to_numpy()).tolist()
 
 
-def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     count = max(len(words) - width + 1, 0)
     hashes = words[:count].copy()
     for step in range(1, width):

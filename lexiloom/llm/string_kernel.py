@@ -1,11 +1,13 @@
-"""A gap-weighted subsequence kernel on words, and a support vector machine on its Nyström features.
+"""A gap-weighted subsequence kernel on words and phrases, and a support vector machine on its Nyström features.
 
 The kernel is that of Lodhi et al., "Text Classification using String Kernels" (2002), normalized, and with the
 pruning of widely gapped matches from Seewald and Kleedorfer, "Lambda Pruning" (2007).
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -54,6 +56,36 @@ class SubsequenceKernel:
             result[members] = np.einsum("ij,ij->i", folded.take(slots), weights)
         return result
 
+    def screen(self, text: str, starts: np.ndarray, stops: np.ndarray, folded: np.ndarray) -> np.ndarray:
+        """An upper bound on ``apply``, wherever that is positive, for stretches of a text with a space at either end.
+
+        Overlapping stretches share their subsequences, so each is looked up once and a stretch is a difference of
+        running sums. It is divided by the least norm that its length allows, that of no subsequence repeating.
+        """
+        padded = text + " " * (self.order + self.max_gaps)
+        mixed = list(self._mixed(np.frombuffer(padded.encode("utf-32-le"), "<u4")))
+        weights = np.zeros((self.max_gaps + 1, len(text) + 1), np.float32)
+        for shape in self._shapes():
+            hashes = reduce(np.add, (codes[place : place + len(text)] for codes, place in zip(mixed, shape)))
+            weights[shape[-1] + 1 - self.order, 1:] += folded.take(hashes >> (32 - _SLOT_BITS))
+        sums, squares = np.zeros(len(starts)), np.full(len(starts), 1e-9)
+        for gaps, running in enumerate(weights.cumsum(axis=1, dtype=float)):
+            ends = np.maximum(stops - (self.order + gaps - 1), starts)
+            sums += self.decay**gaps * (running[ends] - running[starts])
+            squares += math.comb(self.order - 2 + gaps, gaps) * self.decay ** (2 * gaps) * (ends - starts)
+        return sums / np.sqrt(squares)
+
+    def _shapes(self) -> np.ndarray:
+        """The places of a subsequence's characters, counted from its first."""
+        return np.array([(0, *rest) for rest in combinations(range(1, self.order + self.max_gaps), self.order - 1)])
+
+    def _mixed(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """A hash of the characters for each place in a subsequence. Their sum is the subsequence's hash."""
+        for _ in range(self.order):
+            codes = (codes ^ (codes >> 15)) * _MIXER + 1
+            codes = (codes ^ (codes >> 13)) * _MIXER
+            yield codes
+
     def _sparse(self, words: Sequence[str]) -> tuple[np.ndarray, ...]:
         """The words' features as three columns: word, slot and weight."""
         parts = [
@@ -65,7 +97,7 @@ class SubsequenceKernel:
     def _features(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For groups of equally long words: their indexes, their subsequences' slots, and weights of unit norm."""
         lengths = np.fromiter(map(len, words), int, len(words)) + 2
-        shapes = np.array([(0, *rest) for rest in combinations(range(1, self.order + self.max_gaps), self.order - 1)])
+        shapes = self._shapes()
         for length in np.unique(lengths[lengths >= self.order]).tolist():
             picks = (np.arange(length)[:, None, None] + shapes).reshape(-1, self.order)
             picks = picks[picks[:, -1] < length]
@@ -73,11 +105,8 @@ class SubsequenceKernel:
             same = np.flatnonzero(lengths == length)
             for members in np.array_split(same, min(len(same) * len(picks) // _FEATURES_AT_ONCE + 1, len(same))):
                 text = "".join([f" {words[member]} " for member in members.tolist()])
-                codes, hashes = np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(-1, length).T.copy(), 0
-                for places in picks.T:
-                    codes = (codes ^ (codes >> 15)) * _MIXER + 1
-                    codes = (codes ^ (codes >> 13)) * _MIXER
-                    hashes = hashes + codes[places]
+                characters = np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(-1, length).T.copy()
+                hashes = sum(codes[places] for codes, places in zip(self._mixed(characters), picks.T))
                 slots = (hashes >> (32 - _SLOT_BITS)).T.copy()
                 yield members, slots, self._unit_weights(slots, gaps)
 

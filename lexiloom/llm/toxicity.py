@@ -1,14 +1,16 @@
 """Scores texts for toxicity with a subsequence-kernel support vector machine.
 
-A sentence is as toxic as its worst word, and a text as its worst sentence. The kernel matches words through
-gaps, so an insult is recognised with letters inserted, and so are new endings of its stem. Words broken up by
-punctuation, digits or spaces are put together again first.
+The machine's examples and landmarks are the overlapping windows, of one to four words, that cover a sentence. A
+sentence is as toxic as its worst window, and a text as its worst sentence. So an insult may be a word, or a phrase of
+words that are harmless apart. The kernel matches characters through gaps, so an insult is recognised with letters
+inserted, and so are new endings of its stem. Words broken up by punctuation, digits or spaces are put together again.
 """
 
 import math
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 
 from lexiloom.llm.batches import WordCache, byte_ranges, expand_ranges, offsets_of
 from lexiloom.llm.columns import whole_text
+from lexiloom.llm.sentence_windows import LONGEST_WORD, Windows, sentence_windows
 from lexiloom.llm.string_kernel import SubsequenceKernel, fit_svm, nystrom_map
 from lexiloom.operators.ranking import top_rows
+from lexiloom.runtime.scratch import materialize, release
 
 THRESHOLD = 0.3
 
@@ -29,15 +33,16 @@ _SENTENCE = r"(?s)\S.{0,498}?(?:[.!?](?=\s)|\n|$)|\S.{0,499}"
 _LETTERS = re.compile(r"[^\W\d_]+")
 # Signs that are written in place of letters.
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
-_LONGEST_WORD = 24
 _STEM_LENGTHS = range(4, 10)
 # The share of texts with an insult that are taken to be labelled toxic.
 _LABEL_RELIABILITY = 0.9
 # A toxic text's label is blamed on its most suspicious word, and on those that reach this share of its suspicion.
 _NEARLY = 0.7
-# Each insult is also learnt in this many disguises, in which an error costs this much less.
+# Each insult among the landmarks is also learnt in this many disguises, in which an error costs this much less.
 _DISGUISES, _DISGUISE_COST = 4, 1 / 16
 _MINING_ROUNDS = 3
+# While windows are counted, the lowest bits of their hashes name the text that they are from.
+_EXAMPLE_BITS = 20
 # The log odds of toxicity at the machine's boundary, and their rise per unit of margin.
 _BOUNDARY_ODDS, _SLOPE = math.log(THRESHOLD / (1 - THRESHOLD)), 3.0
 
@@ -46,7 +51,7 @@ _BOUNDARY_ODDS, _SLOPE = math.log(THRESHOLD / (1 - THRESHOLD)), 3.0
 class Training:
     """The model is fitted on at most ``max_texts`` labelled texts and ``max_sentences`` sentences of each class.
 
-    Both are drawn by hash. ``landmarks`` words span the kernel's feature space, and ``cost`` weighs errors
+    Both are drawn by hash. ``landmarks`` windows span the kernel's feature space, and ``cost`` weighs errors
     against the width of the margin.
     """
 
@@ -73,19 +78,27 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the sentences of ``docs`` whose ``doc_id`` has a ``toxic`` label, 0 or 1, in ``labels``.
 
-    Every sentence of a clean text is clean. Of a toxic text, only the most suspicious sentences are taken to be
-    toxic, so the texts may be single sentences or whole documents. Null ids and labels are ignored, and an id with
-    both labels is toxic. Unless both classes have words, the model calls everything clean.
+    Every window of a clean text is clean. Of a toxic text, only the most suspicious windows are taken to be toxic,
+    so the texts may be single sentences or whole documents. Null ids and labels are ignored. An id with both labels
+    is toxic, and one with several texts teaches the greatest. Unless both classes have words, everything is clean.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    drawn = top_rows(known, training.max_texts, [F.xxhash64("doc_id"), "doc_id"], ["toxic"])
-    sentences = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
-        "toxic", F.col("rank").alias("example"), F.posexplode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0))
-    )
-    sample = top_rows(sentences, training.max_sentences, ["example", "pos", "col"], ["toxic"])
-    sample = sample.select("toxic", "example", "col").toArrow()
-    examples = 2 * sample["example"].to_numpy().astype(np.int64) + sample["toxic"].to_numpy()
-    return fit_sentences(sample["col"].combine_chunks(), examples, training)
+    lot = [F.xxhash64("doc_id"), "doc_id"]
+    drawn = DataFrame.union(*(top_rows(known.where(side), training.max_texts, lot) for side in ("toxic", "not toxic")))
+    example = (2 * F.col("rank") + F.col("toxic").cast("long")).alias("example")
+    sentences = F.slice(F.regexp_extract_all(whole_text(), F.lit(_SENTENCE), 0), 1, training.max_sentences)
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy(example)
+    texts = materialize(texts.agg(F.max("text").alias("text")).select("example", sentences.alias("sentences")))
+    wanted, room = [], [training.max_sentences] * 2
+    for number, count in sorted(texts.select("example", F.size("sentences")).collect()):
+        if count <= room[number % 2]:
+            wanted.append(number)
+            room[number % 2] -= count
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"example": pa.array(wanted, pa.int64())})))
+    sample = texts.join(chosen, "example").select("example", F.posexplode("sentences")).toArrow()
+    release(texts)
+    sample = sample.sort_by([("example", "ascending"), ("pos", "ascending")])
+    return fit_sentences(sample["col"].combine_chunks(), sample["example"].to_numpy(), training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -98,25 +111,35 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        folded = model.folded()
-        of_words = WordCache(lambda words: pa.array(model.kernel.apply(words.to_pylist(), folded) + model.bias))
-
-        def worst_reading(tokens: pa.Array) -> pa.Array:
-            words = _readings(tokens)
-            return pa.array(_maxima(pc.list_parent_indices(words), of_words(words.flatten()), len(tokens)))
-
-        of_tokens = WordCache(worst_reading)
-        for texts in batches:
-            margins = np.empty(len(texts))
-            for rows in byte_ranges(texts):
-                owners, tokens = _tokens(texts[rows])
-                margins[rows] = _maxima(owners, of_tokens(tokens), len(texts[rows]))
+        for margins in text_margins(batches, model):
             yield pa.array(0.5 + 0.5 * np.tanh((_BOUNDARY_ODDS + _SLOPE * margins) / 2))
 
     scored = docs.withColumn("score", score(whole_text()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def text_margins(batches: Iterable[pa.Array], model: ToxicityModel) -> Iterator[np.ndarray]:
+    """For each batch, every text's highest margin over all its windows."""
+    kernel, folded = model.kernel, model.folded()
+    of_words = WordCache(lambda words: pa.array(kernel.apply(words.to_pylist(), folded)))
+
+    def worst_reading(tokens: pa.Array) -> pa.Array:
+        words = _readings(tokens)
+        return pa.array(_maxima(pc.list_parent_indices(words), of_words(words.flatten()), len(tokens)))
+
+    of_tokens = WordCache(worst_reading)
+    for texts in batches:
+        sums = np.empty(len(texts))
+        for rows in byte_ranges(texts):
+            owners, tokens = _tokens(texts[rows])
+            worst = _maxima(owners, of_tokens(tokens), len(texts[rows]))
+            for part in sentence_windows(texts[rows]):
+                rivals = kernel.screen(part.text, part.starts, part.stops, folded) > np.maximum(worst[part.owners], 0)
+                np.maximum.at(worst, part.owners[rivals], kernel.apply(part.spelled(rivals), folded))
+            sums[rows] = worst
+        yield sums + model.bias
+
+
 def fit_sentences(sentences: pa.Array, examples: np.ndarray, training: Training) -> ToxicityModel:
     """Fit the model to a sample. ``examples`` numbers each sentence's text, with odd numbers for toxic ones."""
     vocabulary, holders, words = _word_incidence(sentences, examples)
@@ -124,38 +147,95 @@ def fit_sentences(sentences: pa.Array, examples: np.ndarray, training: Training)
     if toxic.all() or not toxic.any():
         return ToxicityModel(training.kernel)
     in_toxic, in_clean = (np.bincount(words[side], minlength=len(vocabulary)) for side in (toxic, ~toxic))
-    holders, words = holders[toxic], words[toxic]
-    suspicion = _suspicion(vocabulary, in_toxic, in_clean)[words]
-    highest = _maxima(holders, suspicion, holders.max() + 1)[holders]
-    blame = np.bincount(words[suspicion >= np.minimum(highest, _NEARLY * highest)], minlength=len(vocabulary))
-    return _fit_words(vocabulary.to_numpy(zero_copy_only=False), blame, in_clean, training)
-
-
-def _fit_words(words: np.ndarray, blame: np.ndarray, in_clean: np.ndarray, training: Training) -> ToxicityModel:
-    """Separate the words that are blamed for more toxic texts than they occur in clean ones from the clean words.
-
-    Those far outnumber the others, so each round adds the ones that the model so far gets most wrong.
+    holders, words, base = holders[toxic], words[toxic], min(toxic.mean(), 0.5)
+    suspicion = _suspicion(vocabulary, _evidence(in_toxic, in_clean, base))[words]
+    highest = _maxima(holders, suspicion, holders.max() + 1)
+    phrases = _telling_phrases(sentences, examples, base, highest / _NEARLY)
+    blamed = (suspicion >= np.minimum(highest, _NEARLY * highest)[holders]) & ~np.isin(holders, list(phrases))
+    blame, spellings = np.bincount(words[blamed], minlength=len(vocabulary)), vocabulary.to_numpy(zero_copy_only=False)
+    guilty, innocent = blame > in_clean, (in_clean > 0) & (blame <= in_clean)
+    insults = Counter(phrases.values()) + Counter(dict(zip(spellings[guilty], blame[guilty])))
+    return _fit_windows(insults, spellings[innocent], in_clean[innocent], sentences.filter(examples % 2 == 0), training)
+
+
+def _fit_windows(
+    insults: Counter[str], words: np.ndarray, counts: np.ndarray, sentences: pa.Array, training: Training
+) -> ToxicityModel:
+    """Separate the windows that are blamed for toxic texts from all windows of clean ``sentences``.
+
+    Those far outnumber the others. So it starts from the commonest of their ``words``, and each round adds the words
+    that the model so far gets most wrong, and the worst longer windows in its own share of the sentences.
     """
     kernel, batch = training.kernel, 2 * training.landmarks
-    insults, unused = _largest(blame, blame > in_clean, batch), (in_clean > 0) & (blame <= in_clean)
-    if not len(insults):
+    if not insults:
         return ToxicityModel(kernel)
-    positives, weight = [*words[insults], *_with_insertions(words[insults])], np.sqrt(blame[insults])
-    model, clean = ToxicityModel(kernel, tuple(words[insults]), tuple(weight)), _largest(in_clean, unused, batch // 2)
-    landmarks = words[insults[: max(training.landmarks // 2, 1)]].tolist()
+    toxic, blame = zip(*insults.most_common())
+    weight, landmarks = np.sqrt(blame), list(toxic[: max(training.landmarks // 2, 1)])
+    positives = [*toxic, *_with_insertions(landmarks)]
+    stakes = np.append(weight, weight[: len(landmarks)].repeat(_DISGUISES) * _DISGUISE_COST)
+    unused, phrases = np.ones(len(words), bool), []
+    model, clean = ToxicityModel(kernel, toxic, tuple(weight)), _largest(counts, unused, batch // 2)
     for rounds_left in range(_MINING_ROUNDS, 0, -1):
-        unused[clean] = False
-        mistaken = _largest(kernel.apply(words, model.folded()), unused, batch)
-        clean = np.append(mistaken, clean)
-        landmarks += words[clean[: (training.landmarks - len(landmarks)) // rounds_left]].tolist()
+        unused[clean], folded = False, model.folded()
+        clean = np.append(_largest(kernel.apply(words, folded), unused, batch), clean)
+        unread = sentences.filter(np.arange(len(sentences)) % _MINING_ROUNDS == rounds_left - 1)
+        phrases = _highest_phrases(unread, kernel, folded, set(phrases), batch // 2) + phrases
+        room = (training.landmarks - len(landmarks)) // rounds_left
+        landmarks += [*phrases[: room // 4], *words[clean[: room - room // 4]]]
         projection = nystrom_map(kernel.gram(landmarks, landmarks))
-        features = kernel.gram([*positives, *words[clean]], landmarks) @ projection
-        costs = np.concatenate([weight, weight.repeat(_DISGUISES) * _DISGUISE_COST, np.sqrt(in_clean[clean])])
-        weights, bias = fit_svm(features, np.repeat([1, -1], [len(positives), len(clean)]), training.cost * costs)
+        features = kernel.gram([*positives, *words[clean], *phrases], landmarks) @ projection
+        costs = np.concatenate([stakes, np.sqrt(counts[clean]), np.ones(len(phrases))])
+        signs = np.repeat([1, -1], [len(positives), len(clean) + len(phrases)])
+        weights, bias = fit_svm(features, signs, training.cost * costs)
         model = ToxicityModel(kernel, tuple(landmarks), tuple((projection @ weights).tolist()), bias)
     return model
 
 
+def _telling_phrases(sentences: pa.Array, examples: np.ndarray, base: float, to_beat: np.ndarray) -> dict[int, str]:
+    """For toxic examples that no single word explains as well, their most suspicious window; of equals, the longest."""
+
+    def holders(side: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct windows of a class, and how many of its texts hold each."""
+        windows = _of_class(sentences, examples, side)
+        parts = [part.hashes >> _EXAMPLE_BITS << _EXAMPLE_BITS | own for part, own in windows]
+        pairs = np.sort(np.concatenate([np.empty(0, np.int64), *parts]))
+        return np.unique(np.delete(pairs, np.flatnonzero(pairs[1:] == pairs[:-1])) >> _EXAMPLE_BITS, return_counts=True)
+
+    (keys, in_toxic), (clean_keys, clean_counts) = holders(1), holders(0)
+    # Among so many candidates, one would reach any less evidence by chance.
+    needed = math.log(max(len(keys), 1))
+    keys, in_toxic = (column[_evidence(in_toxic, 0, base) > needed] for column in (keys, in_toxic))
+    in_clean = dict(zip(*(column[np.isin(clean_keys, keys)].tolist() for column in (clean_keys, clean_counts))))
+    evidence = _evidence(in_toxic, np.array([in_clean.get(key, 0) for key in keys.tolist()]), base)
+    best = {}
+    for part, own in _of_class(sentences, examples, 1) if len(keys) else ():
+        places = np.minimum(keys.searchsorted(part.hashes >> _EXAMPLE_BITS), len(keys) - 1)
+        found = (keys[places] == part.hashes >> _EXAMPLE_BITS) & (evidence[places] > np.maximum(to_beat[own], needed))
+        for example, weight, phrase in zip(own[found].tolist(), evidence[places[found]], part.spelled(found)):
+            best[example] = max(best.get(example, ()), (weight, len(phrase), phrase))
+    return {example: phrase for example, (*_, phrase) in best.items()}
+
+
+def _of_class(sentences: pa.Array, examples: np.ndarray, side: int) -> Iterator[tuple[Windows, np.ndarray]]:
+    """The windows of the clean (0) or toxic (1) texts, with the example that each is from."""
+    sentences, examples = sentences.filter(examples % 2 == side), examples[examples % 2 == side]
+    for rows in byte_ranges(sentences):
+        yield from ((part, examples[rows][part.owners]) for part in sentence_windows(sentences[rows]))
+
+
+def _highest_phrases(
+    sentences: pa.Array, kernel: SubsequenceKernel, folded: np.ndarray, known: set[str], count: int
+) -> list[str]:
+    """The ``count`` windows with the highest margins, other than the ``known`` ones."""
+    leaders: dict[str, float] = {}
+    for part in (part for rows in byte_ranges(sentences) for part in sentence_windows(sentences[rows])):
+        sums = kernel.screen(part.text, part.starts, part.stops, folded)
+        rising = sums > (min(leaders.values()) if len(leaders) == count else 0)
+        leaders.update(entry for entry in zip(part.spelled(rising), sums[rising]) if entry[0] not in known)
+        leaders = dict(Counter(leaders).most_common(count))
+    return list(leaders)
+
+
 def _word_incidence(sentences: pa.Array, examples: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The sorted vocabulary, and each distinct pair of an example and a word's place in it."""
     readings, pairs = WordCache(_readings), [pa.table({"example": examples[:0], "word": sentences[:0]})]
@@ -170,10 +250,13 @@ def _word_incidence(sentences: pa.Array, examples: np.ndarray) -> tuple[pa.Array
     return vocabulary, *np.divmod(codes[np.diff(codes, prepend=-1) > 0], 1 << 32)
 
 
-def _suspicion(vocabulary: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """For each word, the best log likelihood ratio that it or one of its stems makes texts toxic."""
-    base = min(in_toxic.sum() / (in_toxic.sum() + in_clean.sum()), 0.5)
-    evidence = in_toxic * np.log(_LABEL_RELIABILITY / base) + in_clean * np.log((1 - _LABEL_RELIABILITY) / (1 - base))
+def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray | int, base: float) -> np.ndarray:
+    """The log likelihood ratio that a window makes texts toxic, against a share ``base`` by chance."""
+    return in_toxic * np.log(_LABEL_RELIABILITY / base) + in_clean * np.log((1 - _LABEL_RELIABILITY) / (1 - base))
+
+
+def _suspicion(vocabulary: pa.Array, evidence: np.ndarray) -> np.ndarray:
+    """For each word, the most evidence that it or one of its stems has."""
     stems = (pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode().indices for length in _STEM_LENGTHS)
     return np.max([evidence, *(np.bincount(stem, evidence)[stem] for stem in stems)], axis=0).astype(np.float32)
 
@@ -204,10 +287,10 @@ def _readings(tokens: pa.Array) -> pa.Array:
         words = _LETTERS.findall(token)
         if words and len(words[0]) < len(bare := token.rstrip(".,;:!?")):
             words.append("".join(_LETTERS.findall(bare.translate(_LOOKALIKES))))
-        if len(token) <= _LONGEST_WORD:
+        if len(token) <= LONGEST_WORD:
             return words
-        step = _LONGEST_WORD // 2
-        return [word[at : at + _LONGEST_WORD] for word in words for at in range(0, max(len(word) - step, 1), step)]
+        step = LONGEST_WORD // 2
+        return [word[at : at + LONGEST_WORD] for word in words for at in range(0, max(len(word) - step, 1), step)]
 
     return pa.array(map(read, tokens.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
 

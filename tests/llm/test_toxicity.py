@@ -11,9 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lexiloom.llm import sentence_windows
 from lexiloom.llm.jobs import toxicity
 from lexiloom.llm.string_kernel import SubsequenceKernel, fit_svm, nystrom_map
-from lexiloom.llm.toxicity import Training, fit_toxicity, score_toxicity
+from lexiloom.llm.toxicity import Training, fit_toxicity, score_toxicity, text_margins
 from tests.building import frame, rows_of
 from tests.llm.corpus import DOCS, by_id, documents, prose, with_clashes
 
@@ -78,6 +79,34 @@ def test_disguised_insults_are_recognised(spark, model):
     assert by_id(scored, "predicted") == [1] * len(disguises) + [0] * len(innocent)
 
 
+def test_a_phrase_of_harmless_words_is_learnt_from_sentences(spark):
+    chance = random.Random(1)
+    fillers = prose(chance, 40).split()
+
+    def sentence(toxic):
+        parts = ["go eat dirt", "."] if toxic else [*chance.sample(["go", "eat", "dirt"], 3), "."]
+        return " ".join(word for part in parts for word in (*chance.sample(fillers, chance.randint(1, 3)), part))
+
+    texts = [sentence(number % 2) for number in range(800)]
+    labels = frame(spark, LABELS, [(number, number % 2) for number in range(600)])
+    others = {"Oh, GO EAT DIRT!": 1, "just go eaat dirt": 1, "go eat dixrt now": 1, "We go. Eat.\nDirt is brown.": 0}
+    docs = documents(spark, [*texts, *others])
+    model = fit_toxicity(docs, labels)
+    assert "go eat dirt" in model.landmarks
+    assert by_id(score_toxicity(docs, model), "predicted")[600:] == [0, 1] * 100 + list(others.values())
+
+
+def test_a_texts_margin_is_that_of_its_worst_window_by_the_plain_kernel(model, monkeypatch):
+    monkeypatch.setattr(sentence_windows, "_WORDS_AT_ONCE", 7)
+    chance, words = random.Random(2), "snork wit gribble face muck puddle you a größe snorkwit".split()
+    texts = [[chance.choices(words, k=chance.randint(2, 6)) for _ in range(2)] for _ in range(40)]
+    (margins,) = text_margins([pa.array([". ".join(map(" ".join, text)) for text in texts])], model)
+    for text, margin in zip(texts, margins):
+        windows = [" ".join(own[at : at + size]) for own in text for at in range(len(own)) for size in range(1, 5)]
+        sums = model.kernel.gram(windows, model.landmarks) @ model.coefficients
+        assert margin == pytest.approx(sums.max() + model.bias, abs=1e-3)
+
+
 def test_odd_rows(spark, model):
     rows = [(None, None), (1, ""), (2, "123 ?!"), (3, "snorkwit"), (3, "snorkwit"), (4, "x" * 100_000)]
     rows.append((5, "you friend " * 500_000 + "gribbleface"))
