@@ -15,9 +15,9 @@ from lexiloom.llm.license_scan import scan_licenses
 from lexiloom.llm.packing import cut_pieces, pack_pieces
 from lexiloom.llm.sharding import assign_shards, fill_table
 from lexiloom.llm.suffix_dedup import report_repeats
-from lexiloom.llm.tables import read_corpus_table
+from lexiloom.llm.tables import has_corpus_table, read_corpus_table
 from lexiloom.llm.toxicity import fit_toxicity, score_toxicity
-from lexiloom.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_rules, path_of, url_tokens
+from lexiloom.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_rules, path_of
 from lexiloom.llm.whitening import fit_whitening, whiten
 from lexiloom.operators.joins import attach
 
@@ -30,8 +30,6 @@ SITE_RULES = (
     (BLOCK, "net", "/es/"),
     (BLOCK, "net", "/fr/"),
 )
-# Words in a host name that mark a site as unwanted: gambling, adult content, drug sellers and advertising.
-UNWANTED_HOST_WORDS = "casino poker bets betting adult porn xxx pills viagra spam ads".split()
 
 
 def held_out() -> Column:
@@ -76,16 +74,17 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each page's URL, by ``SITE_RULES`` or else by rules mined from the pages that have a label.
 
-    A page is labelled as blocked if its host has an unwanted word, or if the document whose id ends its path is
-    labelled toxic or of low quality. Other pages of labelled documents are labelled as allowed.
+    The labels are the table ``url_labels`` (``url``, ``blocked``) if there is one. Otherwise a page has the label of
+    the document whose id ends its path: blocked if that is toxic or of low quality, and else allowed.
     """
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    reviews = read_corpus_table(spark, data_dir, "labels").dropna(subset="doc_id").groupBy("doc_id")
-    reviews = reviews.agg(F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
-    doc_id = F.regexp_extract(path_of(F.col("url")), r"/(\d+)(?:/|\.\w+)?$", 1).try_cast("long")
-    unwanted = F.arrays_overlap(url_tokens(F.col("url")), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
-    reviewed = attach(pages.withColumn("doc_id", doc_id), reviews, ["doc_id"])
-    labelled = reviewed.withColumn("blocked", unwanted | F.col("bad"))
+    if has_corpus_table(spark, data_dir, "url_labels"):
+        labelled = read_corpus_table(spark, data_dir, "url_labels")
+    else:
+        reviews = read_corpus_table(spark, data_dir, "labels").dropna(subset="doc_id").groupBy("doc_id")
+        reviews = reviews.agg(F.max(F.greatest(F.col("toxic") == 1, F.col("quality") == 0)).alias("blocked"))
+        doc_id = F.regexp_extract(path_of(F.col("url")), r"/(\d+)(?:/|\.\w+)?$", 1).try_cast("long")
+        labelled = attach(pages.withColumn("doc_id", doc_id).dropna(subset="doc_id"), reviews, ["doc_id"])
     site_rules = spark.createDataFrame(pa.table(list(zip(*SITE_RULES)), ["verdict", "host", "path"]))
     return filter_urls(pages, site_rules, mine_rules(labelled)).drop("url")
 

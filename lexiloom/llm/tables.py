@@ -14,3 +14,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """A table with all its columns, dealt out over the cores if it is one file with few row groups."""
     location = Location(spark, str(data_dir)) / f"{name}.parquet"
     return spread(spark.read.parquet(location.uri), location)
+
+
+def has_corpus_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return (Location(spark, str(data_dir)) / f"{name}.parquet").exists()

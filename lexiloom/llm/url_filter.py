@@ -31,7 +31,7 @@ class Mining:
     min_support: float = 0.005
     min_count: int = 5
     min_confidence: float = 0.9
-    max_tokens: int = 8
+    max_tokens: int = 16
 
 
 def host_of(url: Column) -> Column:
@@ -168,9 +168,17 @@ def _rules_by_level(
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each row with the rules whose ``tokens`` are all in its ``basket``, by an inverted index on ``key``."""
-    probes = rows.withColumn("key", F.explode("basket"))
-    return attach(probes, rules, ["key"], "inner").where(F.size(F.array_except("tokens", "basket")) == 0)
+    """Pair each row with the rules whose ``tokens`` are all in its ``basket``, by an inverted index on ``key``.
+
+    Bit signatures turn away nearly all other rules of an index entry before any token is compared.
+    """
+    probes = rows.withColumn("offered", _signature("basket")).withColumn("key", F.explode("basket"))
+    met = attach(probes, rules.withColumn("needed", _signature("tokens")), ["key"], "inner")
+    return met.where("needed & ~offered = 0 and size(array_except(tokens, basket)) = 0").drop("offered", "needed")
+
+
+def _signature(tokens: str) -> Column:
+    return F.expr(f"aggregate({tokens}, 0L, (bits, token) -> bits | shiftleft(1L, hash(token)))")
 
 
 def _listed(urls: DataFrame, site_rules: DataFrame) -> DataFrame:
