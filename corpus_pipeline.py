@@ -13,7 +13,7 @@ from lexiloom.llm.jaccard_join import near_duplicate_groups
 from lexiloom.llm.language_id import LanguageModel, fit_languages, identify_languages
 from lexiloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from lexiloom.llm.suffix_dedup import LongPassage, remove_long_repeats
-from lexiloom.llm.tables import read_corpus_table
+from lexiloom.llm.tables import has_corpus_table, read_corpus_table
 from lexiloom.runtime.filesystem import Location
 from lexiloom.runtime.scratch import materialize, release
 from lexiloom.sources.inputs import InputError
@@ -32,7 +32,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     A text is judged whole however long, and each of repeated rows on its own. No rows give no rows. Other columns
     pass through, whatever their names.
     """
-    if (Location(spark, str(sf_dir)) / "language_model.parquet").exists():
+    if has_corpus_table(spark, sf_dir, "language_model"):
         model = LanguageModel.from_table(read_corpus_table(spark, sf_dir, "language_model"))
     elif "lang" in docs.columns:
         model = fit_languages(docs)
@@ -84,7 +84,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is one end token, a very long one fills many sequences, and repeated rows are each packed.
     No rows give no rows. Only ``doc_id`` and ``text`` are read.
     """
-    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    pieces = materialize(cut_pieces(docs).withColumn("serial", F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.select("serial", "length")).drop("length")
+    return pieces.join(places, "serial").drop("serial").withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
