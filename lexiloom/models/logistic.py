@@ -1,28 +1,39 @@
 """Logistic regressions of several labels on the same sparse vectors, with a weight for every word.
 
-MLlib keeps its weights on the driver, so it fits only a bounded number of them: those of the most frequent words,
-which do nearly all the work. The weights then become a table. A pass of joins measures the gradient over the whole
-vocabulary, which bounds how far the loss is from its minimum. While that is too far, further passes take accelerated
-gradient steps. Rare words need few, because the penalty all but decides their weights.
+A bounded number of weights, those of the most frequent words, do nearly all the work. They are fitted first, in
+passes that shuffle only each task's gradient. The weights then become a table. A pass of joins measures the gradient
+over the whole vocabulary, which bounds how far the loss is from its minimum. While that is too far, further passes
+take accelerated gradient steps. Rare words need few, because the penalty all but decides their weights.
+
+MLlib's trainer takes the same vectors. But it holds every weight on the driver, fits one label at a time, and scales
+rare words up internally, which costs it far more passes.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiloom.models.quasi_newton import minimise
 from lexiloom.operators.joins import attach
-from lexiloom.operators.matrices import as_vector, vector_cells
+from lexiloom.operators.matrices import vector_cells
 from lexiloom.runtime.scratch import materialize, release
+from lexiloom.runtime.sums import tree_sum
 
 # The index under which the intercept is kept: a feature that every example has once, and that is not penalised.
 INTERCEPT = -1
 
+# Task code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class Regression:
@@ -54,7 +65,7 @@ def fit_weights(
     if not labels:
         return examples.sparkSession.createDataFrame([], "label string, index int, weight double")
 
-    weights, state = _dense_start(examples, size, labels, regression), None
+    weights, state = _dense_start(examples, min(size, regression.max_dense), labels, total, regression), None
     for step in count():
         superseded, state = state, _with_gradient(examples, weights, labels, total, regression.penalty)
         release(*filter(None, [superseded]))
@@ -71,27 +82,58 @@ def _has(label: str) -> Column:
     return F.array_contains("labels", label)
 
 
-def _dense_start(examples: DataFrame, size: int, labels: Sequence[str], regression: Regression) -> DataFrame:
-    """MLlib's fit on the leading places: each ``index`` with one ``weight`` per label, which is also its ``anchor``."""
-    if size > regression.max_dense:
-        size = regression.max_dense
-        leading = F.filter(vector_cells("features"), lambda cell: cell["index"] < size)
-        examples = examples.withColumn("features", as_vector(leading, size))
-    trainer = LogisticRegression(regParam=2 * regression.penalty, standardization=False, maxIter=200, tol=1e-6)
-    models = [trainer.fit(examples.withColumn("label", _has(label).cast("double"))) for label in labels]
-    values = np.array([[model.intercept, *model.coefficients.toArray()] for model in models]).T
+def _dense_start(
+    examples: DataFrame, size: int, labels: Sequence[str], total: int, regression: Regression
+) -> DataFrame:
+    """The fit on the first ``size`` places: each ``index`` with a ``weight`` per label, which is its ``anchor`` too."""
+    leading = F.filter(_cells(), lambda cell: cell["index"] < size)
+    rows = materialize(examples.select(leading.alias("cells"), F.array(*map(_has, labels)).alias("targets")))
+    pull = np.append(0, np.full(size, 2 * regression.penalty))
+    curvature = np.tile(tree_sum(rows, partial(_squares, size=size + 1)) / (4 * total) + pull, len(labels))
+    pull = np.tile(pull, len(labels))
+
+    def measure(point: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = tree_sum(rows, partial(_log_loss, weights=point.reshape(len(labels), -1))) / total
+        return sums[-1] + pull @ point**2 / 2, sums[:-1] + pull * point
+
+    values = minimise(measure, curvature, regression.penalty * regression.tolerance).reshape(len(labels), -1).T
+    release(rows)
     weight = pa.ListArray.from_arrays(np.arange(size + 2, dtype=np.int32) * len(labels), values.ravel())
     table = pa.table({"index": np.arange(INTERCEPT, size, dtype=np.int32), "weight": weight, "anchor": weight})
     return examples.sparkSession.createDataFrame(table)
 
 
+def _log_loss(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+    """A batch's sums: the gradient of each label's row of ``weights``, one after another, and last the loss."""
+    (places, values), owners = _entries(batch), pc.list_parent_indices(batch["cells"]).to_numpy()
+    targets = batch["targets"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T
+    margins = np.array([np.bincount(owners, values * own[places], len(batch)) for own in weights])
+    errors = 0.5 + 0.5 * np.tanh(margins / 2) - targets
+    gradient = [np.bincount(places, values * error[owners], weights.shape[1]) for error in errors]
+    return np.append(gradient, (np.logaddexp(0, margins) - targets * margins).sum())
+
+
+def _squares(batch: pa.RecordBatch, size: int) -> np.ndarray:
+    places, values = _entries(batch)
+    return np.bincount(places, values**2, size)
+
+
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    indices, values = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+    return indices - INTERCEPT, values
+
+
+def _cells() -> Column:
+    constant = F.struct(F.lit(INTERCEPT).alias("index"), F.lit(1.0).alias("value"))
+    return F.array_append(vector_cells("features"), constant)
+
+
 def _with_gradient(
     examples: DataFrame, weights: DataFrame, labels: Sequence[str], total: int, penalty: float
 ) -> DataFrame:
     """Every index in use with its weights, which start at 0, their ``gradient`` and a ``curvature`` bound."""
     places, value = range(len(labels)), F.col("value")
-    constant = F.struct(F.lit(INTERCEPT).alias("index"), F.lit(1.0).alias("value"))
-    rows = examples.select("id", "labels", F.array_append(vector_cells("features"), constant).alias("cells"))
+    rows = examples.select("id", "labels", _cells().alias("cells"))
     zeros = {name: F.coalesce(name, F.lit([0.0] * len(labels))) for name in ("weight", "anchor")}
     weighted = attach(rows.select("id", F.inline("cells")), weights.drop("anchor"), ["index"])
     margins = F.array(*(F.sum(value * F.col("weight")[place]) for place in places))
