@@ -8,6 +8,7 @@ dimensions, and the driver holds only matrices of the size of Q.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,8 @@ from lexiloom.llm.batches import Batches
 from lexiloom.llm.chebyshev import leading_eigenpairs
 from lexiloom.llm.vectors import as_matrix, is_complete
 from lexiloom.runtime.scratch import materialize, release
+from lexiloom.runtime.sums import tree_sum
 
-# How many partial sums one task, or the driver, adds up.
-_FAN_IN = 64
 _VALUES_AT_ONCE = 1 << 19
 # A variance below this share of the largest is rounding noise.
 _NOISE = 1e-12
@@ -67,11 +67,11 @@ def fit_whitening(embeddings: DataFrame, components: int = 32, tolerance: float
         return Whitening(count, np.empty(0), np.empty(0), np.empty((0, 0)), np.empty(0))
 
     origin = np.pad(some, (0, width - len(some)))
-    rows = _StoredRows(vectors, origin)
-    shift = rows.total(lambda block: block.sum(axis=0)) / count
+    rows = materialize(vectors.mapInArrow(partial(_pack, origin=origin), "values binary"))
+    shift = tree_sum(rows, lambda batch: sum(block.sum(axis=0) for block in _unpacked(batch, width))) / count
 
     def mean_over_centred(summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        return rows.total(lambda block: summarise(block - shift)) / count
+        return tree_sum(rows, lambda batch: sum(summarise(block - shift) for block in _unpacked(batch, width))) / count
 
     def times_covariance(columns: np.ndarray) -> np.ndarray:
         return mean_over_centred(lambda centred: centred.T @ (centred @ columns)).reshape(columns.shape)
@@ -85,7 +85,7 @@ def fit_whitening(embeddings: DataFrame, components: int = 32, tolerance: float
         return np.append(np.square(centred).sum(), whitened.T @ whitened)
 
     total_variance, *covariance = mean_over_centred(moments)
-    rows.release()
+    release(rows)
     error = np.abs(covariance - np.eye(len(variances)).ravel()).max(initial=0)
     return Whitening(count, origin, shift, directions, variances, float(total_variance), float(error), found.passes)
 
@@ -112,45 +112,15 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
     return embeddings.withColumn("whitened", project.asNondeterministic()(fitting))
 
 
-class _StoredRows:
-    """Vectors less an ``origin``, stored as raw doubles so that a pass need not convert them entry by entry."""
+def _pack(batches: Batches, origin: np.ndarray) -> Batches:
+    """Each vector less the ``origin`` as raw doubles, so that a pass need not convert it entry by entry."""
+    for batch in batches:
+        content = pa.py_buffer((as_matrix(batch["vector"], len(origin)) - origin).tobytes())
+        fixed = pa.Array.from_buffers(pa.binary(origin.nbytes), len(batch), [None, content])
+        yield pa.record_batch({"values": fixed.cast(pa.binary())})
 
-    def __init__(self, vectors: DataFrame, origin: np.ndarray):
-        def pack(batches: Batches) -> Batches:
-            return (_packed(as_matrix(batch["vector"], len(origin)) - origin) for batch in batches)
 
-        self._table = materialize(vectors.mapInArrow(pack, "values binary"))
-        self._tasks = self._table.rdd.getNumPartitions()
-
-    def total(self, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The flattened sum of ``summarise`` over matrices that together hold every row once."""
-        sums, tasks = _task_sums(self._table, summarise), self._tasks
-        while tasks > _FAN_IN:
-            tasks = math.ceil(tasks / _FAN_IN)
-            sums = _task_sums(sums.repartition(tasks), lambda block: block.sum(axis=0))
-        return sum(np.frombuffer(row["values"]) for row in sums.collect())
-
-    def release(self) -> None:
-        release(self._table)
-
-
-def _task_sums(rows: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    def add_up(batches: Batches) -> Batches:
-        parts = (summarise(block) for batch in batches for block in _unpacked(batch))
-        if (first := next(parts, None)) is not None:
-            yield _packed(sum(parts, first).reshape(1, -1))
-
-    return rows.mapInArrow(add_up, "values binary")
-
-
-def _packed(matrix: np.ndarray) -> pa.RecordBatch:
-    fixed = pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, pa.py_buffer(matrix.tobytes())])
-    return pa.record_batch({"values": fixed.cast(pa.binary())})
-
-
-def _unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    if len(batch):
-        width = len(batch["values"][0].as_py()) // 8
-        content = batch["values"].cast(pa.binary(8 * width)).buffers()[1]
-        matrix = np.frombuffer(content, count=len(batch) * width).reshape(-1, width)
-        yield from np.array_split(matrix, min(math.ceil(matrix.size / _VALUES_AT_ONCE), len(matrix)))
+def _unpacked(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
+    content = batch["values"].cast(pa.binary(8 * width)).buffers()[1]
+    matrix = np.frombuffer(content, count=len(batch) * width).reshape(-1, width)
+    return np.array_split(matrix, min(math.ceil(matrix.size / _VALUES_AT_ONCE), len(matrix)))

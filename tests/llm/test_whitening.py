@@ -1,10 +1,10 @@
 import numpy as np
 import pytest
 
-from lexiloom.llm import whitening as module
 from lexiloom.llm.chebyshev import leading_eigenpairs
 from lexiloom.llm.jobs import whitening
 from lexiloom.llm.whitening import fit_whitening, whiten
+from lexiloom.runtime import sums
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, embedding_rows, embeddings, with_clashes
 
@@ -45,7 +45,7 @@ def test_the_job_matches_a_dense_decomposition(spark, data_dir):
 
 
 def test_odd_rows_far_from_zero_summed_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(module, "_FAN_IN", 2)
+    monkeypatch.setattr(sums, "FAN_IN", 2)
     near = np.random.default_rng(2).integers(-50, 50, (60, 5)) * [5, 4, 3, 2, 0]
     near = np.vstack([near, near[[0] * 30]])
     vectors = [*(near + 1e7).tolist(), None, [1.0, None], [float("nan")] * 5, [float("-inf")] * 9]
