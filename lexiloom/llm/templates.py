@@ -32,24 +32,27 @@ _LISTED = _NUMBER_WORDS + _UNITS + _SENTENCE_OPENERS
 
 _LETTER = r"[\p{L}\p{M}&&[^぀-鿿]]"
 _NUMBER_WORD = f"(?i:{'|'.join(_NUMBER_WORDS)})(?!{_LETTER})"
+_NUMBER_START = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*_NUMBER_WORDS))
 _CAPITALIZED = r"\p{Lu}\p{M}*+\p{Ll}"
 _NAME_WORD = f"(?={_CAPITALIZED})(?!(?i:{'|'.join(filter(str.isalpha, _LISTED))})(?!{_LETTER})){_LETTER}++"
 _TOKEN = "|".join(
     [
         # A name or a number of several words. Looking ahead turns nearly all other words away at once.
         rf"(?=\p{{Lu}}{_LETTER}++[ -]\p{{Lu}}){_NAME_WORD}(?:[ -]{_NAME_WORD})++",
-        f"(?=(?i:[{''.join(sorted({word[0] for word in _NUMBER_WORDS}))}])){_NUMBER_WORD}(?:[ -]{_NUMBER_WORD})++",
+        f"(?=(?i:{_NUMBER_START})){_NUMBER_WORD}(?:[ -]{_NUMBER_WORD})++",
         # A run of letters, a number, a sign of currency or percentage, or one character of a script without spaces.
         f"{_LETTER}++",
         r"\p{Nd}++(?:[.,/:]\p{Nd}++)*+|[\p{Sc}%぀-鿿]",
     ]
 )
+# Any white space but a single space.
+_ODD_SPACING = r"\s\s*+(?<!\S )"
 _MAX_BITS = 14
 
 
 def tokens_of(text: Column) -> Column:
     """The words, numbers and unit signs of a text as written. 'Mary Jane' and 'twenty-five' are one token each."""
-    return F.regexp_extract_all(F.regexp_replace(text, r"\s{2,}+|[\t-\r]", " "), F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(F.regexp_replace(text, _ODD_SPACING, " "), F.lit(_TOKEN), 0)
 
 
 def rarity_of(token: Column) -> Column:
