@@ -67,7 +67,7 @@ class SubsequenceKernel:
         weights = np.zeros((self.max_gaps + 1, len(text) + 1), np.float32)
         for shape in self._shapes():
             hashes = reduce(np.add, (codes[place : place + len(text)] for codes, place in zip(mixed, shape)))
-            weights[shape[-1] + 1 - self.order, 1:] += folded.take(hashes >> (32 - _SLOT_BITS))
+            weights[shape[-1] + 1 - self.order, 1:] += folded.take(hashes >> (32 - _SLOT_BITS), mode="wrap")
         sums, squares = np.zeros(len(starts)), np.full(len(starts), 1e-9)
         for gaps, running in enumerate(weights.cumsum(axis=1, dtype=float)):
             ends = np.maximum(stops - (self.order + gaps - 1), starts)
