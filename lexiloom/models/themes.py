@@ -2,7 +2,7 @@
 
 Learning takes a document to be about one theme, which suits posts (Yin and Wang, "A Dirichlet Multinomial Mixture
 Model-based Approach for Short Text Clustering", 2014). Every pass re-estimates each document's chances from the
-expected counts of all other documents, with one aggregate and one join.
+expected counts of all other documents. The words are stored once; a pass writes a row per document and one per word.
 
 The model is a table, so its vocabulary can be of any size. It has one row per ``word``, whose array ``p`` holds
 the word's probability in each theme, and one row with a null word that holds the themes' shares of all words.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lexiloom.functions.numeric import total
 from lexiloom.operators.joins import attach
 from lexiloom.operators.ranking import top_rows
-from lexiloom.runtime.scratch import materialize, release
+from lexiloom.runtime.scratch import materialize, materialize_with_totals, release
 
 # Learning ends when a pass moves less than this share of the words to other themes.
 TOLERANCE = 0.01
@@ -29,6 +29,8 @@ _SMOOTHING = 0.1
 # Documents that move at once can swap places for ever. So they go only part of the way, and less after many passes.
 _RATE, _STEADY_PASSES = 0.8, 15
 _MIXING_STEPS = 3
+# The log of how often a theme has an example's words in all other examples.
+_SUPPORT = f"sum(n * ln(counts[{{theme}}] - n * chances[{{theme}}] + {_SMOOTHING}D))"
 
 
 def learn_themes(counts: DataFrame, document: str, k: int, seed: int = 0, copies_count_once: bool = True) -> DataFrame:
@@ -38,29 +40,31 @@ def learn_themes(counts: DataFrame, document: str, k: int, seed: int = 0, copies
     otherwise claim a theme for itself.
     """
     bags = counts.groupBy(document).agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("bag")).select("bag")
-    bags = (bags.distinct() if copies_count_once else bags).withColumn("example", F.monotonically_increasing_id())
+    bags = bags.distinct() if copies_count_once else bags
+    bags = materialize(bags.withColumn("example", F.monotonically_increasing_id()))
     # Documents start in the theme of one of their words, so themes differ from the outset at any corpus size.
     first = F.pmod(F.array_min(F.transform("bag.word", lambda word: F.xxhash64(word, F.lit(seed)))), F.lit(k))
-    length = F.aggregate("bag.n", F.lit(0.0), lambda so_far, n: so_far + n)
-    chances = {f"chance{theme}": (first == theme).cast("double") for theme in range(k)}
-    cells = materialize(bags.withColumns({"length": length, **chances}).select("*", F.inline("bag")).drop("bag"))
+    length = F.aggregate("bag.n", F.lit(0.0), lambda so_far, n: so_far + n).alias("length")
+    certain = _per_theme("double(first = {theme})", k).alias("chances")
+    estimate = bags.withColumn("first", first).select("example", length, certain, F.lit(1.0).alias("moved"))
 
+    moved, sizes = total(F.expr("length * moved")), _per_theme("coalesce(sum(length * chances[{theme}]), 0)", k)
+    in_themes, superseded = _per_theme("sum(n * chances[{theme}])", k).alias("counts"), ()
     for step in count(1):
-        moved = F.sum(F.col("n") * (F.col("moved") if step > 1 else 1)).alias("moved")
-        in_theme = [F.sum(F.col("n") * F.col(f"chance{theme}")).alias(f"count{theme}") for theme in range(k)]
-        expected = materialize(cells.groupBy("word").agg(moved, *in_theme))
-        words, moved, *sizes = expected.agg(F.count("*"), *map(total, expected.columns[1:])).first()
-        smoothed = [size + _SMOOTHING * max(words, 1) for size in sizes]
-        if moved <= TOLERANCE * sum(sizes):
-            release(cells)
-            shares = [(F.col(f"count{theme}") + _SMOOTHING) / size for theme, size in enumerate(smoothed)]
-            overall = F.lit([size / sum(smoothed) for size in smoothed])
-            overall = counts.sparkSession.range(1).select(F.lit(None), overall)
-            return expected.select("word", F.array(*shares).alias("p")).union(overall)
+        chances, totals = materialize_with_totals(estimate, moved=moved, sizes=sizes)
+        release(*superseded)
+        cells = bags.join(chances, "example", "left").select("example", "length", "chances", F.inline("bag"))
+        expected, vocabulary = materialize_with_totals(cells.groupBy("word").agg(in_themes), words=F.count("*"))
+        smoothed = [size + _SMOOTHING * max(vocabulary.words, 1) for size in totals.sizes]
+        if totals.moved <= TOLERANCE * sum(totals.sizes):
+            break
         rate = _RATE * min(_STEADY_PASSES / step, 1)
-        updated = _reestimate(attach(cells.drop("moved"), expected, ["word"]), smoothed, rate)
-        superseded, cells = cells, materialize(updated)
-        release(superseded, expected)
+        estimate, superseded = _reestimate(attach(cells, expected, ["word"]), smoothed, rate), (chances, expected)
+    release(bags, chances)
+
+    shares = F.zip_with("counts", F.lit(smoothed), lambda in_theme, size: (in_theme + _SMOOTHING) / size)
+    overall = counts.sparkSession.range(1).select(F.lit(None), F.lit([size / sum(smoothed) for size in smoothed]))
+    return expected.select("word", shares.alias("p")).union(overall)
 
 
 def theme_mixes(model: DataFrame, counts: DataFrame, document: str) -> DataFrame:
@@ -99,20 +103,33 @@ def with_captions(rows: DataFrame, model: DataFrame) -> DataFrame:
 
 def _reestimate(cells: DataFrame, sizes: Sequence[float], rate: float) -> DataFrame:
     """Move each example's chances by ``rate`` towards what the other examples' counts make of its words."""
-    old = [F.col(f"chance{theme}") for theme in range(len(sizes))]
-
-    def fit(theme: int) -> Column:
-        elsewhere = F.col(f"count{theme}") - F.col("n") * old[theme] + _SMOOTHING
-        log_p = F.log(elsewhere / (sizes[theme] - F.col("length") * old[theme]))
-        return F.sum(F.col("n") * log_p).over(Window.partitionBy("example"))
-
-    fitted = cells.withColumn("fits", F.array(*map(fit, range(len(sizes))))).withColumn("best", F.array_max("fits"))
-    odds = {f"odds{theme}": F.exp(F.col("fits")[theme] - F.col("best")) for theme in range(len(sizes))}
-    summed = fitted.withColumns(odds).withColumn("all_odds", reduce(operator.add, map(F.col, odds)))
-    changes = [rate * (F.col(name) / F.col("all_odds") - chance) for name, chance in zip(odds, old)]
-    new = [(old[theme] + change).alias(f"chance{theme}") for theme, change in enumerate(changes)]
-    moved = reduce(operator.add, map(F.abs, changes)) / 2
-    return summed.select("example", "length", "word", "n", *new, moved.alias("moved"))
+    # What changes from pass to pass is applied per example, so the code that Spark generates for the cells is reused.
+    examples = cells.groupBy("example").agg(
+        F.max("length").alias("length"),
+        _per_theme("max(chances[{theme}])", len(sizes)).alias("old"),
+        _per_theme(_SUPPORT, len(sizes)).alias("support"),
+    )
+    length = F.col("length")
+    chance_level = F.zip_with(F.lit(list(sizes)), "old", lambda size, old: length * F.log(size - length * old))
+    fitted = examples.withColumn("fits", F.zip_with("support", chance_level, lambda support, level: support - level))
+    weighed = fitted.withColumn("odds", F.transform("fits", lambda fit: F.exp(fit - F.array_max("fits"))))
+    changes = F.aggregate(
+        "odds",
+        F.lit(0.0),
+        lambda so_far, odds: so_far + odds,
+        lambda all_odds: F.zip_with("odds", "old", lambda odds, old: rate * (odds / all_odds - old)),
+    )
+    return weighed.withColumn("changes", changes).select(
+        "example",
+        "length",
+        F.zip_with("old", "changes", lambda old, change: old + change).alias("chances"),
+        F.aggregate("changes", F.lit(0.0), lambda so_far, change: so_far + F.abs(change) / 2).alias("moved"),
+    )
+
+
+def _per_theme(sql: str, k: int) -> Column:
+    """An array with the expression ``sql`` for each number that ``{theme}`` can stand for."""
+    return F.expr(f"array({', '.join(sql.format(theme=theme) for theme in range(k))})")
 
 
 def _normalized(values: Sequence[Column]) -> list[Column]:

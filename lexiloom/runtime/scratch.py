@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from lexiloom.runtime.filesystem import Location
 from lexiloom.runtime.session import configured
@@ -59,6 +59,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Row]:
+    """``materialize`` the rows, and take the aggregates ``totals`` of them as they are written, in the same job.
+
+    They are taken in the job's last stage, where Spark counts each partition once however often its task is retried.
+    """
+    observation = Observation()
+    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in totals.items())))
+    return table, Row(**observation.get)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of tables that ``materialize`` returned. Nothing may read them afterwards."""
     for table in tables:
