@@ -15,8 +15,8 @@ from lexiloom.llm.license_signatures import NOTICE, SIGNATURES, Signature
 
 # Phrases that are always reported with their labels, whatever the rules make of them.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# A pattern sees this many words on each side of its keyword.
-CONTEXT_WORDS = 16
+# A pattern sees this many words on each side of its keyword, which the longest signature needs.
+CONTEXT_WORDS = 20
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 

@@ -1,14 +1,16 @@
 """All texts built here are made up."""
 
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from lexiloom.llm.jobs import license_scan
 from lexiloom.llm.jobs_sql import BASE_PHRASES_SQL
-from lexiloom.llm.license_scan import CONTEXT_WORDS, scan_licenses
-from lexiloom.llm.license_signatures import SIGNATURES, Signature
-from tests.building import frame, rows_of
+from lexiloom.llm.license_scan import BASE_PHRASES, CONTEXT_WORDS, scan_licenses
+from lexiloom.llm.license_signatures import NOTICE, SIGNATURES, Signature
+from tests.building import arrow_table, frame, rows_of
 from tests.llm.corpus import DOCS, by_id, documents, runs_python, sql_over, with_clashes
 
 NOTICES = {
@@ -28,6 +30,38 @@ NOTICES = {
     "Kaffee mit Milch; an Apache helicopter; the general public; a reserved seat": [],
 }
 
+BY_PRIORITY = [
+    (rule, re.compile(f" (?:{rule.pattern})(?= |$)")) for rule in sorted(SIGNATURES, key=lambda rule: -rule.priority)
+]
+
+
+def wording_of(signature, chance):
+    """One of the texts that a signature's pattern describes."""
+    text = signature.pattern.replace("[^ ]+", "word").replace("[0-9]", "7").replace("@", "")
+    text = re.sub(r"\[(\w+)\]", lambda letters: chance.choice(letters[1]), text)
+    while group := re.search(r"\(\?:([^()]*)\)(\?|\{0,\d\})?", text):
+        options = group[1].split("|") + [""] * bool(group[2])
+        text = text[: group.start()] + chance.choice(options) + text[group.end() :]
+    return re.sub(r"(.)\?", lambda optional: chance.choice([optional[1], ""]), text)
+
+
+def plain_detections(text):
+    """Try every signature at every word of the whole text, then compare all detections with each other."""
+    words, found = text.split(), []
+    for place in range(len(words)):
+        marked = " ".join(["", *words[:place], f"@{words[place]}", *words[place + 1 :]])
+        for rule, pattern in BY_PRIORITY:
+            if match := pattern.search(marked):
+                start = marked.count(" ", 0, match.start())
+                found.append((rule, set(range(start, start + match[0].count(" "))), (rule.priority, -place)))
+                break
+
+    def survives(span, rank):
+        rivals = [(other, its_rank) for _, other, its_rank in found if span & other and not other < span]
+        return not any(span < other or its_rank > rank for other, its_rank in rivals)
+
+    return [(rule, min(span), max(span) + 1) for rule, span, rank in found if survives(span, rank)]
+
 
 def spans(result):
     return [[(one["label"], one["start"], one["end"]) for one in found] for found in by_id(result, "detections")]
@@ -48,6 +82,27 @@ def test_every_signature_has_one_keyword_within_reach():
             assert len(re.sub(r"\(.*\)", "", side).split()) <= CONTEXT_WORDS + 1, signature
 
 
+def test_every_signature_labels_the_wordings_that_it_describes(spark):
+    chance = random.Random(0)
+    examples = sorted({(wording_of(rule, chance), rule.label) for rule in SIGNATURES for _ in range(8)})
+    found = spans(scan_licenses(documents(spark, [text for text, _ in examples])))
+    assert [(example, own) for example, own in zip(examples, found) if [one[0] for one in own] != [example[1]]] == []
+
+
+def test_the_job_equals_trying_every_signature_everywhere(spark, tmp_path):
+    chance = random.Random(1)
+    texts = [" ".join(wording_of(rule, chance) for rule in chance.sample(SIGNATURES, 4)) for _ in range(120)]
+    pq.write_table(arrow_table(DOCS, enumerate(texts)), tmp_path / "documents.parquet")
+    detections, expected = list(map(plain_detections, texts)), []
+    for text, found in zip(texts, detections):
+        base = [(label, NOTICE) for phrase, label in BASE_PHRASES.items() if f" {phrase} " in f" {text} "]
+        labels, priorities = zip(*base, *((rule.label, rule.priority) for rule, *_ in found))
+        expected.append((",".join(sorted(set(labels))), max(priorities) / 100))
+    assert [row[-2:] for row in rows_of(license_scan(spark, tmp_path))] == expected
+    located = [[(rule.label, start, end) for rule, start, end in found] for found in detections]
+    assert spans(scan_licenses(documents(spark, texts))) == located
+
+
 def test_containment_goes_before_priority_and_priority_before_order(spark):
     signatures = [Signature("outer", "@a b c", 1), Signature("inner", "@b", 9), Signature("left", "@x y", 3)]
     signatures += [Signature("right", "y @z", 4), Signature("first", "@p q", 5), Signature("second", "p @q", 5)]
