@@ -6,10 +6,11 @@ import zlib
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
 from lexiloom.llm.jobs import language_id
 from lexiloom.llm.language_id import LanguageModel, fit_languages, identify_languages
-from tests.building import frame, rows_of
+from tests.building import arrow_table, frame, rows_of
 from tests.llm.corpus import DOCS, documents, speech, with_clashes
 
 
@@ -34,6 +35,21 @@ def test_held_out_documents_are_identified_without_their_labels(spark, data_dir,
     assert sum(row.rejected for row in rows) <= 0.02 * len(rows) and all(0 <= row.score <= 1 for row in rows)
 
 
+def test_the_job_equals_compressing_whole_texts_with_all_the_training_text(spark, tmp_path):
+    chance, languages = random.Random(2), ["aa", "mm", "zz"]
+    rows = [(doc_id, lang, speech(chance, chance.randint(8, 300), lang)) for doc_id, lang in enumerate(languages * 40)]
+    pq.write_table(arrow_table("doc_id bigint, lang string, text string", rows), tmp_path / "documents.parquet")
+    taught = [(lang, text) for doc_id, lang, text in rows if zlib.crc32(str(doc_id).encode()) % 4 != 2]
+
+    def size(text, language):
+        content = " ".join(example for lang, example in taught if lang == language).encode()
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(dict_data=dictionary).compress(text.encode()))
+
+    expected = [(doc_id, min(languages, key=lambda lang: size(text, lang)), False) for doc_id, _, text in rows]
+    assert rows_of(language_id(spark, tmp_path).select("doc_id", "lang_pred", "rejected")) == expected
+
+
 def test_dictionaries_are_bounded_and_ignore_unusable_rows(model):
     assert list(model.dictionaries) == ["aa", "zz"]
     assert all(len(content) <= 64 * 193 for content in model.dictionaries.values())

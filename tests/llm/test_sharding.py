@@ -1,7 +1,9 @@
 from collections import Counter
+from itertools import cycle, islice
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lexiloom.llm.jobs import sharding
@@ -10,6 +12,32 @@ from tests.building import frame, rows_of
 from tests.llm.corpus import DOCS, documents, with_clashes
 
 
+def plain_table(shards, slots):
+    """Write out every shard's whole order of preference, and let the shards pick in a circle."""
+
+    def preferences(shard):
+        start, stride = (xxhash.xxh3_64_intdigest(str(shard).encode(), seed) for seed in (0, 1))
+        return iter([(start + turn * (stride % (slots - 1) + 1)) % slots for turn in range(slots)])
+
+    owners, orders = {}, [preferences(shard) for shard in range(shards)]
+    for shard in islice(cycle(range(shards)), slots):
+        owners[next(slot for slot in orders[shard] if slot not in owners)] = shard
+    return owners
+
+
+def plain_slot(doc_id, text, slots):
+    """Spark's hash of several columns: each seeds the next, from 42, and the result is signed."""
+    digest = xxhash.xxh64_digest(text.encode(), xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42))
+    return int.from_bytes(digest, signed=True) % slots
+
+
+def test_the_job_equals_a_plain_table_and_hash(spark, data_dir):
+    owners, source = plain_table(8, 65_537), pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    slots = {row["doc_id"]: plain_slot(row["doc_id"], row["text"], len(owners)) for row in source}
+    placed = sharding(spark, data_dir, shards=8).select("doc_id", "slot", "shard")
+    assert rows_of(placed) == sorted((doc_id, slot, owners[slot]) for doc_id, slot in slots.items())
+
+
 def test_shards_own_equal_or_weighted_shares_of_the_slots():
     assert set(Counter(fill_table(100)).values()) == {655, 656}
     assert Counter(fill_table({7: 1, 3: 3}, slots=1009)) == {7: 252, 3: 757}
