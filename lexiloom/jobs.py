@@ -25,7 +25,7 @@ from lexiloom.plans import (
     unspaced,
     word_weights,
 )
-from lexiloom.streaming import bounded
+from lexiloom.streaming import bounded, index
 from lexiloom.streaming import posts as post_streams
 
 Job = Callable[..., DataFrame]
@@ -50,6 +50,7 @@ MODULES = (
     measurements,
     post_streams,
     bounded,
+    index,
 )
 
 

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexiloom.operators.topics import SINCE
+from lexiloom.operators.topics import HASHTAGS, SINCE
 from lexiloom.plans.common import read_archive, read_feed
 from lexiloom.runtime.filesystem import Location
 from lexiloom.runtime.scratch import output_location
 from lexiloom.sources.archive import admit_deliveries, rejected_deliveries
-from lexiloom.sources.post_index import BUCKETS, PostIndex
+from lexiloom.sources.post_index import BUCKETS, PostIndex, newest_first
 
 
 def indexed_post_search(
@@ -30,12 +30,48 @@ def indexed_post_search(
     applies ``status_feed`` to it, and quarantines what is unusable in ``rejected_deliveries``. Applying the same pull
     again changes nothing. With ``stored_index``, the folder of a ``post_index``, nothing else is read or written.
     """
-    if stored_index:
-        return PostIndex(Location(spark, str(stored_index))).search(hashtags, since, until, limit)
-    output = output_location(spark, output_dir)
+    index = _searchable(spark, data_dir, output_dir, buckets, stored_index)
+    return index.search(hashtags, since, until, limit)
+
+
+def compound_post_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    all_of: Sequence[str] = (),
+    any_of: Sequence[str] = (),
+    none_of: Sequence[str] = (),
+    since: str = SINCE,
+    until: str | None = None,
+    limit: int | None = None,
+    buckets: int = BUCKETS,
+    stored_index: str | None = None,
+) -> DataFrame:
+    """Find the posts with all of some hashtags, any of others and none of a third list, from newest to oldest.
+
+    Without ``all_of`` and ``any_of``, it seeks any of the studied hashtags. Each post comes once, with the wanted
+    ``hashtags`` that it has and its ``rank``. The index is kept, or only read, as by ``indexed_post_search``.
+    """
+    index = _searchable(spark, data_dir, output_dir, buckets, stored_index)
+    return newest_first(index.matching(all_of, any_of if all_of or any_of else HASHTAGS, none_of, since, until), limit)
+
+
+def open_index(output: Location, data_dir: str, buckets: int = BUCKETS) -> PostIndex:
+    """The ``post_index`` of an output folder, which is first built from ``posts`` if there is none."""
     index = PostIndex(output / "post_index")
     if not index.exists():
-        index.build(read_archive(spark, data_dir, "pulled_at"), buckets)
+        index.build(read_archive(output.spark, data_dir, "pulled_at"), buckets)
+    return index
+
+
+def _searchable(
+    spark: SparkSession, data_dir: str, output_dir: str | None, buckets: int, stored_index: str | None
+) -> PostIndex:
+    if stored_index:
+        return PostIndex(Location(spark, str(stored_index)))
+    output = output_location(spark, output_dir)
+    index = open_index(output, data_dir, buckets)
     with admit_deliveries(read_feed(spark, data_dir), rejected_deliveries(output).upsert) as deliveries:
         index.apply(deliveries)
-    return index.search(hashtags, since, until, limit)
+    return index

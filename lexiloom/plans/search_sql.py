@@ -1,4 +1,4 @@
-"""What the job in ``search`` returns, in DuckDB SQL."""
+"""What the jobs in ``search`` return, in DuckDB SQL."""
 
 from lexiloom.plans.common_sql import HASHTAGS
 from lexiloom.plans.loading_sql import UPSERT_POST_ARCHIVE_SQL
@@ -8,3 +8,8 @@ SELECT *, row_number() OVER (PARTITION BY hashtag ORDER BY created DESC, id) AS
 FROM (SELECT unnest({HASHTAGS}) AS hashtag, id, created FROM ({UPSERT_POST_ARCHIVE_SQL}))
 WHERE created >= '2015-01-01'
 """
+
+COMPOUND_POST_SEARCH_SQL = f"""
+SELECT id, created, list(hashtag ORDER BY hashtag) AS hashtags, row_number() OVER (ORDER BY created DESC, id) AS rank
+FROM ({INDEXED_POST_SEARCH_SQL}) WHERE hashtag IN ('plantbased', 'vegetarian', 'protein') GROUP BY id, created
+"""

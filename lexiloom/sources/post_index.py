@@ -71,10 +71,32 @@ class PostIndex(KeyedTable):
         self, hashtags: Sequence[str] = (), since: str = SINCE, until: str | None = None, limit: int | None = None
     ) -> DataFrame:
         """The ``entries`` with their ``rank`` in the hashtag, newest first and ties by id, up to ``limit``."""
-        found, order = self.entries(hashtags, since, until), [F.desc("created"), "id"]
-        if limit is None:
-            return number_rows(found, "rank", order, ["hashtag"])
-        return top_rows(found, limit, order, ["hashtag"]).withColumn("rank", F.col("rank").cast("bigint"))
+        return newest_first(self.entries(hashtags, since, until), limit, ["hashtag"])
+
+    def matching(
+        self,
+        all_of: Sequence[str] = (),
+        any_of: Sequence[str] = (),
+        none_of: Sequence[str] = (),
+        since: str = SINCE,
+        until: str | None = None,
+    ) -> DataFrame:
+        """The ``id`` and ``created`` of each post that meets all three conditions; an empty list sets none.
+
+        ``hashtags`` lists the wanted ones that the post has, sorted. Only the entries of the named hashtags are read,
+        and they meet in one shuffle by post, where no group is larger than the search itself.
+        """
+        required, optional, barred = (topic_names(names) if names else [] for names in (all_of, any_of, none_of))
+        if not required and not optional:
+            raise ValueError("a search needs a hashtag in all_of or any_of: posts without hashtags are not indexed")
+        entries = self.entries([*required, *optional, *barred], since, until)
+        posts = entries.groupBy("id", "created").agg(F.sort_array(F.collect_set("hashtag")).alias("hashtags"))
+
+        def held(names: list[str]) -> Column:
+            return F.size(F.array_intersect("hashtags", F.lit(names).cast("array<string>")))
+
+        wanted = (held(required) == len(required)) & (held(optional) >= min(len(optional), 1))
+        return posts.where(wanted & (held(barred) == 0))
 
     def replace(self, rows: DataFrame, made_from: str | None = None) -> DataFrame:
         return super().replace(rows.where("live"), made_from)
@@ -86,6 +108,14 @@ class PostIndex(KeyedTable):
         return int(self._required_manifest().made_from)
 
 
+def newest_first(found: DataFrame, limit: int | None, per: Sequence[str] = ()) -> DataFrame:
+    """Add each post's ``rank`` in its group, from the newest and with ties by id, and keep ``limit`` if one is set."""
+    order = [F.desc("created"), "id"]
+    if limit is None:
+        return number_rows(found, "rank", order, per)
+    return top_rows(found, limit, order, per).withColumn("rank", F.col("rank").cast("bigint"))
+
+
 def _versions(posts: DataFrame) -> DataFrame:
     """Each id's freshest ``version``: all that the index needs of it, so that no text is shuffled."""
     version = F.struct("created", hashtags_in("text").alias("hashtags"))

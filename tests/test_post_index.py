@@ -1,14 +1,18 @@
 """The index of posts by hashtag and date. All posts and deliveries are made up."""
 
 import random
+from itertools import combinations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from lexiloom.plans.search import indexed_post_search
+from lexiloom.plans.search import compound_post_search, indexed_post_search
 from lexiloom.plans.topics import search_posts
 from lexiloom.runtime.filesystem import Location
 from lexiloom.sources.inputs import read_input
 from lexiloom.sources.post_index import PostIndex
+from lexiloom.sources.tables import read_table
+from lexiloom.streaming.index import stream_post_index
 from tests.building import add_inputs, at, delivery, frame, post, rows_of
 
 VERSIONS = "id string, created timestamp, text string, pulled_at timestamp, delivery_id bigint"
@@ -74,3 +78,45 @@ def test_many_pulls_and_a_compaction_match_a_plain_replay(spark, tmp_path):
     current = {row[0]: row for row in sorted(versions, key=lambda row: row[3:])}
     expected = [(tag[1:], key, row[1].timestamp()) for key, row in current.items() for tag in row[2].split()]
     assert rows_of(index.entries().selectExpr("hashtag", "id", "unix_seconds(created)")) == sorted(expected)
+
+
+def test_compound_searches_match_set_logic(spark, tmp_path):
+    tagged = {"".join(tags): set(tags) for size in range(5) for tags in combinations("abcd", size)}
+    archive = [post(key, " ".join(f"#{tag} #{tag.upper()}" for tag in key)) for key in tagged]
+    indexed_post_search(spark, add_inputs(tmp_path / "in", posts=archive * 2, status_feed=[]), tmp_path, limit=1)
+
+    def search(all_of, any_of, none_of, limit=None):
+        terms = {"all_of": [*all_of], "any_of": [f"#{tag.upper()}" for tag in any_of], "none_of": [*none_of]}
+        found = compound_post_search(spark, "nowhere", stored_index=tmp_path / "post_index", limit=limit, **terms)
+        return rows_of(found.drop("created"))
+
+    for terms in [("ab", "", ""), ("", "ab", "c"), ("a", "bc", "d"), ("aa", "ab", "x"), ("a", "", "a"), ("x", "a", "")]:
+        every, some, barred = map(set, terms)
+        keys = [key for key, has in tagged.items() if every <= has and (has & some or not some) and not has & barred]
+        expected = [(key, sorted(tagged[key] & (every | some)), rank) for rank, key in enumerate(sorted(keys), 1)]
+        assert search(*terms, limit=100) == expected
+    assert search("", "ab", "c", limit=2) == search("", "ab", "c")[:2]
+
+
+def test_a_compound_search_is_pruned_and_needs_a_wanted_hashtag(sample_index):
+    assert folders_read(sample_index.matching(["protein"], [], ["vegetarian"], "2019-01-01", "2020-01-01")) <= [2]
+    with pytest.raises(ValueError, match="needs a hashtag"):
+        sample_index.matching(none_of=["protein"])
+
+
+def test_the_stream_survives_a_crash_after_a_batch_was_indexed(spark, tmp_path, monkeypatch):
+    feed = [delivery(1, "2020-02-12", "1", "#fresh"), delivery(2, "2020-02-12", "2", "#a"), (3, at("2020-02-12"), "{")]
+    data_dir = add_inputs(tmp_path / "in", posts=[post(1, "#old"), post(9, "#kept")], status_feed=feed)
+    apply = PostIndex.apply
+
+    def apply_and_crash(index, deliveries):
+        apply(index, deliveries)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(PostIndex, "apply", apply_and_crash)
+        stream_post_index(spark, data_dir, tmp_path, buckets=2)
+    later = [delivery(4, "2020-02-11", "1", "#stale"), delivery(5, "2020-02-13", "2", "")]
+    add_inputs(tmp_path / "in", status_feed=later)
+    assert rows_of(stream_post_index(spark, data_dir, tmp_path).drop("created")) == [("fresh", "1"), ("kept", "9")]
+    assert rows_of(read_table(spark, tmp_path / "rejected_deliveries").select("delivery_id")) == [(3,)]
