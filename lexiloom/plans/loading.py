@@ -9,6 +9,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiloom.operators.change_points import strongest_changes
 from lexiloom.operators.joins import union_tagged
 from lexiloom.operators.topics import unique_posts
 from lexiloom.plans.common import PostScope, read_feed, read_topic_posts
@@ -18,7 +19,7 @@ from lexiloom.sources.books import check_files, current_editions, split_lines
 from lexiloom.sources.formats import FORMATS, export_files
 from lexiloom.sources.inputs import describe_inputs, read_input
 from lexiloom.sources.lexicons import LEXICON_KINDS, lexicon_entries, parse_lexicon_lines
-from lexiloom.sources.payloads import profile_fields, store_payloads
+from lexiloom.sources.payloads import profile_fields, store_daily_fields, store_payloads
 from lexiloom.sources.quarantine import rejected
 from lexiloom.sources.tables import Table
 
@@ -47,6 +48,23 @@ def status_field_profile(spark: SparkSession, data_dir: str, output_dir: str | N
     return profile_fields(store_payloads(read_feed(spark, data_dir), raw))
 
 
+def status_field_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_evidence: float = 30.0
+) -> DataFrame:
+    """Date the day on which each field of the raw statuses appeared, vanished, changed type or changed in frequency.
+
+    For each ``path`` and ``type`` of ``status_field_profile``, ``changed_on`` is the UTC day of pulling that best
+    parts its share of the deliveries into ``share_before`` and ``share_after``. The field has ``drifted`` if the
+    ``evidence``, a G statistic, reaches ``min_evidence``; chance seldom gives half the default. A feed of a single day
+    gives no rows. Writes ``raw_statuses``, and the counts behind the report as ``daily_fields``.
+    """
+    output = output_location(spark, output_dir)
+    statuses = store_payloads(read_feed(spark, data_dir), output / "raw_statuses")
+    fields = store_daily_fields(statuses, output / "daily_fields").withColumnRenamed("deliveries", "holders")
+    days = fields.where(F.col("path") == "$").groupBy("day").agg(F.sum("holders").alias("units"))
+    return strongest_changes(fields, days, ["path", "type"]).withColumn("drifted", F.col("evidence") >= min_evidence)
+
+
 def upsert_post_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a new pull into the stored post archive, keeping the freshest version of every post.
 

@@ -4,21 +4,49 @@ from lexiloom.plans.common_sql import DELIVERY_STEPS, EDITION_STEPS, POST_STEPS
 
 FLATTEN_POSTS_SQL = f"WITH {DELIVERY_STEPS} FROM deliveries"
 
-STATUS_FIELD_PROFILE_SQL = """
-WITH RECURSIVE fields AS (
+_VALUE_STEPS = """
+fields AS (
     SELECT delivery_id, make_timestamp(epoch_us(pulled_at)) AS utc, '$' AS path, try_cast(payload AS JSON) AS content
     FROM status_feed
     UNION ALL
     SELECT delivery_id, utc, fields.path || if(json_type(content) = 'ARRAY', '[]', '.' || member.key),
            coalesce(member.value, 'null')
     FROM fields, json_each(content) member WHERE json_type(content) IN ('OBJECT', 'ARRAY')
-)
-SELECT path,
-       CASE WHEN content IS NULL THEN 'invalid' WHEN json_type(content) = 'VARCHAR' THEN 'string'
-            WHEN json_type(content) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-            ELSE lower(json_type(content)) END AS type,
+),
+typed_values AS (
+    SELECT delivery_id, utc, path,
+           CASE WHEN content IS NULL THEN 'invalid' WHEN json_type(content) = 'VARCHAR' THEN 'string'
+                WHEN json_type(content) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                ELSE lower(json_type(content)) END AS type
+    FROM fields
+)"""
+
+STATUS_FIELD_PROFILE_SQL = f"""
+WITH RECURSIVE {_VALUE_STEPS}
+SELECT path, type,
        count(*) AS occurrences, count(DISTINCT delivery_id) AS deliveries, min(utc) AS first_seen, max(utc) AS last_seen
-FROM fields GROUP BY ALL
+FROM typed_values GROUP BY ALL
+"""
+
+STATUS_FIELD_DRIFT_SQL = f"""
+WITH RECURSIVE {_VALUE_STEPS},
+daily AS (SELECT path, type, utc::DATE AS day, count(DISTINCT delivery_id)::DOUBLE AS n FROM typed_values GROUP BY ALL),
+parted AS (
+    SELECT path, type, changed_on, sum(if(day < changed_on, n, 0)) AS a, sum(if(day < changed_on, 0, n)) AS b
+    FROM daily, (SELECT DISTINCT day AS changed_on FROM daily) GROUP BY ALL
+),
+sizes AS (SELECT changed_on, sum(a) AS early, sum(b) AS late FROM parted WHERE path = '$' GROUP BY ALL),
+judged AS (
+    SELECT path, type, changed_on, a / early AS share_before, b / late AS share_after,
+           2 * list_sum(list_transform(
+               [[a, early, a + b], [early - a, early, early + late - a - b],
+                [b, late, a + b], [late - b, late, early + late - a - b]],
+               lambda cell: if(cell[1] > 0, cell[1] * ln(cell[1] * (early + late) / (cell[2] * cell[3])), 0)
+           )) AS evidence
+    FROM parted JOIN sizes USING (changed_on) WHERE early > 0
+)
+SELECT *, evidence >= 30 AS drifted FROM judged
+QUALIFY row_number() OVER (PARTITION BY path, type ORDER BY round(evidence, 9) DESC, changed_on) = 1
 """
 
 UPSERT_POST_ARCHIVE_SQL = f"""

@@ -1,11 +1,14 @@
 """Raw payloads as Spark's VARIANT, which keeps every field, known or not, and a walk over all their values."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiloom.functions.times import utc_day
 from lexiloom.runtime.filesystem import Location
 from lexiloom.runtime.scratch import materialize, release
 from lexiloom.runtime.session import configured
@@ -35,7 +38,28 @@ def store_payloads(feed: DataFrame, location: Location) -> DataFrame:
 
 
 def profile_fields(statuses: DataFrame) -> DataFrame:
-    """For each ``path`` and ``type`` at any depth: ``occurrences``, ``deliveries``, ``first_seen``, ``last_seen``.
+    """For each ``path`` and ``type`` at any depth: ``occurrences``, ``deliveries``, ``first_seen``, ``last_seen``."""
+    with _all_values(statuses) as values:
+        return materialize(
+            values.groupBy("path", "type").agg(
+                F.count("*").alias("occurrences"),
+                F.count_distinct("delivery_id").alias("deliveries"),
+                F.min("pulled_at").alias("first_seen"),
+                F.max("pulled_at").alias("last_seen"),
+            )
+        )
+
+
+def store_daily_fields(statuses: DataFrame, location: Location) -> DataFrame:
+    """Store and return how many ``deliveries`` hold each ``path`` and ``type``, per UTC ``day`` of pulling."""
+    with _all_values(statuses) as values:
+        by_day = values.groupBy("path", "type", utc_day("pulled_at").alias("day"))
+        return Table(location).replace(by_day.agg(F.count_distinct("delivery_id").alias("deliveries")))
+
+
+@contextmanager
+def _all_values(statuses: DataFrame) -> Iterator[DataFrame]:
+    """Yield the ``delivery_id``, ``pulled_at``, ``path`` and ``type`` of every value, readable within the block.
 
     Values are unfolded level by level until no container is left. The deeper the levels, the fewer values they have,
     so the more of them share a pass.
@@ -50,17 +74,10 @@ def profile_fields(statuses: DataFrame) -> DataFrame:
         passes.append(materialize(reduce(DataFrame.union, opened, levels[-1])))
         pending, depth = passes[-1].dropna(subset="container"), min(2 * depth, _MAX_LEVELS_PER_PASS)
 
-    values = reduce(DataFrame.union, [level.drop("container") for level in (roots, *passes)])
-    profile = materialize(
-        values.groupBy("path", "type").agg(
-            F.count("*").alias("occurrences"),
-            F.count_distinct("delivery_id").alias("deliveries"),
-            F.min("pulled_at").alias("first_seen"),
-            F.max("pulled_at").alias("last_seen"),
-        )
-    )
-    release(*passes)
-    return profile
+    try:
+        yield reduce(DataFrame.union, [level.drop("container") for level in (roots, *passes)])
+    finally:
+        release(*passes)
 
 
 def _members(values: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Profiling raw payloads. Those built here, broken ones included, are made up."""
 
 import json
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from lexiloom.plans.loading import status_field_profile
+from lexiloom.plans.loading import status_field_drift, status_field_profile
 from lexiloom.sources.tables import read_table
 from tests.building import add_inputs, at, rows_of
 
@@ -48,3 +49,25 @@ def test_awkward_payloads_and_reading_an_unknown_field(spark, tmp_path):
     assert_matches_plain_python(status_field_profile(spark, data_dir, tmp_path), data_dir)
     votes = read_table(spark, tmp_path / "raw_statuses").select(F.variant_get("status", "$.poll.votes", "int"))
     assert rows_of(votes.toDF("votes").dropna()) == [(7,)]
+
+
+def test_planted_changes_are_dated_and_steady_fields_are_not_flagged(spark, tmp_path):
+    chance = random.Random(0)
+
+    def payload(day):
+        rates = {"steady": 0.5, "rare": 0.005, "new": 0.4 * (day >= 9), "gone": day < 4, "up": 0.1 + 0.8 * (day >= 12)}
+        fields = {name: True for name, rate in rates.items() if chance.random() < rate}
+        return json.dumps({"count": 1 if day < 6 else "1", **fields})
+
+    days = [day for day in range(1, 15) if day != 6 for _ in range(60)]
+    feed = [(number, at(f"2020-02-{day:02}T23:30"), payload(day)) for number, day in enumerate(days)]
+    report = status_field_drift(spark, add_inputs(tmp_path, status_feed=feed)).collect()
+    assert {row.path for row in report if not row.drifted} == {"$", "$.steady", "$.rare"}
+    found = {row[:2]: (row.changed_on.day, row.share_after > row.share_before) for row in report if row.drifted}
+    assert found == {
+        ("$.count", "number"): (7, False),
+        ("$.count", "string"): (7, True),
+        ("$.gone", "boolean"): (4, False),
+        ("$.new", "boolean"): (9, True),
+        ("$.up", "boolean"): (12, True),
+    }
