@@ -1,16 +1,22 @@
-"""Words in scripts that are written without spaces."""
+"""Words in text that is written without spaces: whole scripts, and hashtags."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiloom.functions.text import HASHTAG_PATTERN, hashtags_in
 from lexiloom.functions.times import utc_midnight
-from lexiloom.operators.segmentation import UNSPACED_RUN, tokenize_unspaced
-from lexiloom.operators.tokens import count_by
-from lexiloom.plans.common import read_post_words, read_posts
-from lexiloom.runtime.scratch import output_location
+from lexiloom.operators.segmentation import UNSPACED_RUN, split_texts, tokenize_unspaced
+from lexiloom.operators.tokens import count_by, tokenize
+from lexiloom.operators.topics import unique_posts
+from lexiloom.operators.word_discovery import Discovery, discover_words
+from lexiloom.plans.common import read_archive, read_post_words, read_posts
+from lexiloom.runtime.scratch import materialize, output_location
 from lexiloom.sources.inputs import read_stored
 from lexiloom.sources.tables import Table
 
+# Links, mentions and hashtags: what a post holds besides running text.
+_MARKUP = rf"(?i:https?)://\S+|@\w+|{HASHTAG_PATTERN}"
+
 
 def learn_vocabulary(
     spark: SparkSession,
@@ -32,6 +38,27 @@ def learn_vocabulary(
     return Table(output_location(spark, output_dir) / "vocabulary").replace(counts)
 
 
+def discover_vocabulary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    longest_word: int = Discovery.longest_word,
+    min_count: int = Discovery.min_count,
+    min_cohesion: float = Discovery.min_cohesion,
+    min_entropy: float = Discovery.min_entropy,
+) -> DataFrame:
+    """Learn the words of scripts without spaces from whole clauses of the posts, and store them in ``vocabulary``.
+
+    It needs no word list and no word that stands alone; ``Discovery`` explains the bounds. ``segment_words`` takes
+    the table as its ``stored_vocabulary``.
+    """
+    posts = unique_posts(read_archive(spark, data_dir).where(F.col("text").rlike(UNSPACED_RUN)))
+    runs = posts.select(F.explode(F.regexp_extract_all("text", F.lit(UNSPACED_RUN), 0)).alias("text"))
+    vocabulary = discover_words(runs, Discovery(longest_word, min_count, min_cohesion, min_entropy))
+    return Table(output_location(spark, output_dir) / "vocabulary").replace(vocabulary)
+
+
 def segment_words(
     spark: SparkSession,
     data_dir: str,
@@ -50,3 +77,23 @@ def segment_words(
     else:
         vocabulary = learn_vocabulary(spark, data_dir, output_dir, longest_run=longest_run)
     return tokenize_unspaced(read_posts(spark, data_dir).select("id", "text"), vocabulary)
+
+
+def split_hashtags(spark: SparkSession, data_dir: str, *, shortest_word: int = 2) -> DataFrame:
+    """Cut every hashtag into the words that it runs together, so that #plantbased can count as 'plant' and 'based'.
+
+    The words and their frequencies come from the posts' running text, without links, mentions and hashtags. Numbers
+    are words of their own, and underscores part words. A run of letters stays whole if its likeliest split needs
+    a piece under ``shortest_word`` characters, as that of an unknown name does. Returns each ``hashtag``, the number
+    of its ``posts``, and its ``words`` in reading order.
+    """
+    posts = read_posts(spark, data_dir).select("text")
+    vocabulary = count_by(tokenize(posts.withColumn("text", F.regexp_replace("text", _MARKUP, " "))), "word")
+    hashtags = count_by(posts.select(F.explode(hashtags_in("text")).alias("hashtag")), "hashtag")
+    runs = F.posexplode_outer(F.regexp_extract_all("hashtag", F.lit(r"\p{L}+|\p{N}+"), 0)).alias("place", "run")
+    parts = hashtags.select("*", runs).withColumn("text", F.regexp_substr("run", F.lit(r"\p{L}+")))
+    split = split_texts(materialize(parts), vocabulary)
+    plausible = F.forall("pieces", lambda piece: F.length(piece) >= shortest_word)
+    placed = F.struct("place", F.when(plausible, F.col("pieces")).otherwise(F.array("run")).alias("words"))
+    in_order = F.array_compact(F.flatten(F.sort_array(F.collect_list(placed))["words"]))
+    return split.groupBy("hashtag", F.col("n").alias("posts")).agg(in_order.alias("words"))

@@ -6,7 +6,7 @@ import pytest
 
 from lexiloom.operators.segmentation import split_texts, tokenize_unspaced
 from lexiloom.plans.posts import tokenize_words
-from lexiloom.plans.unspaced import learn_vocabulary, segment_words
+from lexiloom.plans.unspaced import learn_vocabulary, segment_words, split_hashtags
 from tests import brute_force
 from tests.building import add_inputs, frame, post, rows_of
 
@@ -51,3 +51,24 @@ def test_posts_in_spaced_scripts_are_unchanged(spark, data_dir):
     others = {post_id for post_id, _, word in plain if max(word) >= "\N{THAI CHARACTER KO KAI}"}
     assert [row for row in segmented if row[0] not in others] == [row for row in plain if row[0] not in others]
     assert "".join(row[2] for row in segmented) == "".join(row[2] for row in plain)
+
+
+def test_long_words_are_looked_up_in_a_very_long_text(spark):
+    words = random.Random(1).choices(["豆腐", "\ufeffスープ", "𝐛ean"], k=100_000)
+    vocabulary = frame(spark, VOCABULARY, [(word, 1) for word in set(words)])
+    assert split_texts(frame(spark, TEXTS, [(1, "".join(words))]), vocabulary, max_broadcast=0).first().pieces == words
+
+
+def test_hashtags_are_cut_into_the_words_of_running_text(spark, tmp_path):
+    texts = ["a plant based meal, no meat, prep", "@mealprep http://t.co/mealprep #MealPrep #plantbased"]
+    texts += ["notable no table", "#PlantBased #plantbased #no_meat2020 #planty #notable #zyx_mealprep #_", None]
+    data_dir = add_inputs(tmp_path, posts=[*map(post, range(5), texts), post(3, texts[3])])
+    assert rows_of(split_hashtags(spark, data_dir)) == [
+        ("_", 1, []),
+        ("mealprep", 1, ["meal", "prep"]),
+        ("no_meat2020", 1, ["no", "meat", "2020"]),
+        ("notable", 1, ["notable"]),
+        ("plantbased", 2, ["plant", "based"]),
+        ("planty", 1, ["planty"]),
+        ("zyx_mealprep", 1, ["zyx", "meal", "prep"]),
+    ]
