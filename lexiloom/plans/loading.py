@@ -55,7 +55,7 @@ def status_field_drift(
 
     For each ``path`` and ``type`` of ``status_field_profile``, ``changed_on`` is the UTC day of pulling that best
     parts its share of the deliveries into ``share_before`` and ``share_after``. The field has ``drifted`` if the
-    ``evidence``, a G statistic, reaches ``min_evidence``; chance seldom gives half the default. A feed of a single day
+    ``evidence``, a G statistic, reaches ``min_evidence``, which is high because every day is tried. A feed of one day
     gives no rows. Writes ``raw_statuses``, and the counts behind the report as ``daily_fields``.
     """
     output = output_location(spark, output_dir)
