@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lexiloom import build_session
 from tests.odd_rows import write_odd_tables
@@ -48,6 +49,20 @@ def as_on_a_cluster(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plan of every table that a test writes, intermediate ones included."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -7,6 +7,7 @@ from itertools import accumulate, groupby, pairwise
 
 import pytest
 
+from lexiloom.operators import segmentation, word_discovery
 from lexiloom.operators.word_discovery import Discovery, discover_words, distinct_runs, word_candidates
 from lexiloom.plans.unspaced import discover_vocabulary, segment_words
 from tests.building import add_inputs, frame, post, rows_of
@@ -43,6 +44,26 @@ def test_candidates_match_brute_force(spark, as_on_a_cluster):
     assert {word: tuple(figures) for word, *figures in found.collect()} == candidates_by_brute_force(texts, bounds)
 
 
+def test_strings_add_up_across_batches_without_a_row_for_each_length(spark, configure, monkeypatch, written_plans):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    monkeypatch.setattr(word_discovery, "_PLACES_PER_TASK", 500)
+    texts, bounds = [*map("".join, clauses(150, seed=4)), "一" * 200], Discovery(longest_word=4, min_count=3)
+    found = word_candidates(distinct_runs(frame(spark, "text string", zip(texts))), bounds)
+    assert {word: tuple(figures) for word, *figures in found.collect()} == candidates_by_brute_force(texts, bounds)
+    # Texts unfold into runs, and runs into places.
+    assert written_plans[0].count("Generate ") == 2
+
+
+def test_a_vocabulary_too_large_to_broadcast_needs_no_row_for_each_place(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(segmentation, "_BLOCK_CHARACTERS", 500)
+    lists = clauses(100, seed=5)
+    texts = frame(spark, "text string", zip(map("".join, lists)))
+    vocabulary = frame(spark, "word string, n bigint", Counter(word for own in lists[:70] for word in own).items())
+    fetched = rows_of(segmentation.split_texts(texts, vocabulary, max_broadcast=40))
+    assert not any("Generate " in plan for plan in written_plans)
+    assert fetched == rows_of(segmentation.split_texts(texts, vocabulary))
+
+
 def test_words_learnt_from_whole_clauses_split_held_out_posts(spark, tmp_path):
     lessons, held_out = ["".join(words) for words in clauses(3000, seed=2)], clauses(200, seed=3)
     lessons += [lessons[0]] * 1500
