@@ -2,24 +2,29 @@
 
 Learning takes a document to be about one theme, which suits posts (Yin and Wang, "A Dirichlet Multinomial Mixture
 Model-based Approach for Short Text Clustering", 2014). Every pass re-estimates each document's chances from the
-expected counts of all other documents. The words are stored once; a pass writes a row per document and one per word.
+expected counts of all other documents. The documents stay in their blocks; a pass shuffles only sums by word.
 
 The model is a table, so its vocabulary can be of any size. It has one row per ``word``, whose array ``p`` holds
 the word's probability in each theme, and one row with a null word that holds the themes' shares of all words.
 """
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+import sys
+from functools import partial
 from itertools import count
+from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.functions.numeric import total
+from lexiloom.models.blocks import Block, WordBlocks, as_block, as_lists, document_sums, with_block
 from lexiloom.operators.joins import attach
 from lexiloom.operators.ranking import top_rows
-from lexiloom.runtime.scratch import materialize, materialize_with_totals, release
+from lexiloom.runtime.scratch import materialize_with_totals, release
 
 # Learning ends when a pass moves less than this share of the words to other themes.
 TOLERANCE = 0.01
@@ -29,8 +34,9 @@ _SMOOTHING = 0.1
 # Documents that move at once can swap places for ever. So they go only part of the way, and less after many passes.
 _RATE, _STEADY_PASSES = 0.8, 15
 _MIXING_STEPS = 3
-# The log of how often a theme has an example's words in all other examples.
-_SUPPORT = f"sum(n * ln(counts[{{theme}}] - n * chances[{{theme}}] + {_SMOOTHING}D))"
+
+# Task code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def learn_themes(counts: DataFrame, document: str, k: int, seed: int = 0, copies_count_once: bool = True) -> DataFrame:
@@ -41,30 +47,33 @@ def learn_themes(counts: DataFrame, document: str, k: int, seed: int = 0, copies
     """
     bags = counts.groupBy(document).agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("bag")).select("bag")
     bags = bags.distinct() if copies_count_once else bags
-    bags = materialize(bags.withColumn("example", F.monotonically_increasing_id()))
+    numbered = bags.withColumn("example", F.monotonically_increasing_id())
+    bags, totals = materialize_with_totals(numbered, cells=total(F.size("bag")))
     # Documents start in the theme of one of their words, so themes differ from the outset at any corpus size.
     first = F.pmod(F.array_min(F.transform("bag.word", lambda word: F.xxhash64(word, F.lit(seed)))), F.lit(k))
-    length = F.aggregate("bag.n", F.lit(0.0), lambda so_far, n: so_far + n).alias("length")
-    certain = _per_theme("double(first = {theme})", k).alias("chances")
-    estimate = bags.withColumn("first", first).select("example", length, certain, F.lit(1.0).alias("moved"))
+    cells = bags.withColumn("first", first).select("example", "first", F.inline("bag"))
+    blocks = WordBlocks(cells, "example", totals.cells)
 
-    moved, sizes = total(F.expr("length * moved")), _per_theme("coalesce(sum(length * chances[{theme}]), 0)", k)
-    in_themes, superseded = _per_theme("sum(n * chances[{theme}])", k).alias("counts"), ()
+    blocks.update(partial(_start, k=k))
     for step in count(1):
-        chances, totals = materialize_with_totals(estimate, moved=moved, sizes=sizes)
-        release(*superseded)
-        cells = bags.join(chances, "example", "left").select("example", "length", "chances", F.inline("bag"))
-        expected, vocabulary = materialize_with_totals(cells.groupBy("word").agg(in_themes), words=F.count("*"))
-        smoothed = [size + _SMOOTHING * max(vocabulary.words, 1) for size in totals.sizes]
-        if totals.moved <= TOLERANCE * sum(totals.sizes):
+        words, moved, *sizes = sum(blocks.summaries(_progress), np.zeros(k + 2))
+        smoothed = np.array(sizes) + _SMOOTHING * max(words, 1)
+        if moved <= TOLERANCE * sum(sizes):
             break
         rate = _RATE * min(_STEADY_PASSES / step, 1)
-        estimate, superseded = _reestimate(attach(cells, expected, ["word"]), smoothed, rate), (chances, expected)
-    release(bags, chances)
+        blocks.exchange(attrgetter("chances"), partial(_reestimate, sizes=smoothed, rate=rate))
+
+    def shares(block: Block) -> dict:
+        p = (block.expected[:, block.owned] + _SMOOTHING) / smoothed[:, None]
+        return {"word": block.words.filter(block.owned), "p": as_lists(p)}
+
+    blocks.exchange(attrgetter("chances"), lambda block, expected: {"expected": expected})
+    model = blocks.table(shares, "word string, p array<double>")
+    blocks.release()
+    release(bags)
 
-    shares = F.zip_with("counts", F.lit(smoothed), lambda in_theme, size: (in_theme + _SMOOTHING) / size)
-    overall = counts.sparkSession.range(1).select(F.lit(None), F.lit([size / sum(smoothed) for size in smoothed]))
-    return expected.select("word", shares.alias("p")).union(overall)
+    overall = counts.sparkSession.range(1).select(F.lit(None), F.lit((smoothed / smoothed.sum()).tolist()))
+    return model.union(overall)
 
 
 def theme_mixes(model: DataFrame, counts: DataFrame, document: str) -> DataFrame:
@@ -73,14 +82,17 @@ def theme_mixes(model: DataFrame, counts: DataFrame, document: str) -> DataFrame
     ``evidence`` counts its words that the model knows; without any, the mix is even.
     """
     k = len(model.first()["p"])
-    cells = attach(counts, model.dropna(), ["word"]).withColumn("n", F.when(F.col("p").isNotNull(), F.col("n")))
-    cells = cells.withColumn("mix", F.lit([1.0] * k))
-    shares = _normalized([F.col("p")[theme] * F.col("mix")[theme] for theme in range(k)])
-    explained = [F.sum(F.col("n") * share) for share in shares]
-    for _ in range(_MIXING_STEPS - 1):
-        cells = cells.withColumn("mix", F.array(*(words.over(Window.partitionBy(document)) for words in explained)))
-    weights = F.array(*(F.coalesce(words / F.sum("n"), F.lit(1 / k)) for words in explained))
-    mixes = cells.groupBy(document).agg(weights.alias("weights"), total("n").alias("evidence"))
+    cells, totals = materialize_with_totals(counts.select(document, "word", "n"), cells=F.count("*"))
+    cells = with_block(cells, document, totals.cells)
+    # A word's probabilities travel once to each block that holds it, not once to each document.
+    needed = cells.select(F.col("_block").alias("_asker"), F.col("word").alias("known")).distinct()
+    known = attach(needed, model.dropna().withColumnRenamed("word", "known"), ["known"], "inner")
+
+    def mix(own: pa.Table, words: pa.Table) -> pa.Table:
+        return _mixes(as_block(own, document), words, k)
+
+    schema = f"`{document}` {dict(counts.dtypes)[document]}, weights array<double>, evidence bigint"
+    mixes = cells.groupBy("_block").cogroup(known.groupBy("_asker")).applyInArrow(mix, schema)
     return mixes.select(document, F.posexplode("weights").alias("theme", "weight"), "evidence")
 
 
@@ -101,37 +113,38 @@ def with_captions(rows: DataFrame, model: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(captions), "theme", "left").select(*rows.columns, "leading_words")
 
 
-def _reestimate(cells: DataFrame, sizes: Sequence[float], rate: float) -> DataFrame:
+def _start(block: Block, k: int) -> dict:
+    certain = block.documents["first"].to_numpy() == np.arange(k)[:, None]
+    return {"chances": certain.astype(float), "moved": block.value.sum()}
+
+
+def _progress(block: Block) -> np.ndarray:
+    """A block's part of the vocabulary's size, of the words that last moved, and of each theme's size."""
+    sizes = (block.chances * document_sums(block, block.value)).sum(axis=1)
+    return np.array([block.owned.sum(), block.moved, *sizes])
+
+
+def _reestimate(block: Block, expected: np.ndarray, sizes: np.ndarray, rate: float) -> dict:
     """Move each example's chances by ``rate`` towards what the other examples' counts make of its words."""
-    # What changes from pass to pass is applied per example, so the code that Spark generates for the cells is reused.
-    examples = cells.groupBy("example").agg(
-        F.max("length").alias("length"),
-        _per_theme("max(chances[{theme}])", len(sizes)).alias("old"),
-        _per_theme(_SUPPORT, len(sizes)).alias("support"),
-    )
-    length = F.col("length")
-    chance_level = F.zip_with(F.lit(list(sizes)), "old", lambda size, old: length * F.log(size - length * old))
-    fitted = examples.withColumn("fits", F.zip_with("support", chance_level, lambda support, level: support - level))
-    weighed = fitted.withColumn("odds", F.transform("fits", lambda fit: F.exp(fit - F.array_max("fits"))))
-    changes = F.aggregate(
-        "odds",
-        F.lit(0.0),
-        lambda so_far, odds: so_far + odds,
-        lambda all_odds: F.zip_with("odds", "old", lambda odds, old: rate * (odds / all_odds - old)),
-    )
-    return weighed.withColumn("changes", changes).select(
-        "example",
-        "length",
-        F.zip_with("old", "changes", lambda old, change: old + change).alias("chances"),
-        F.aggregate("changes", F.lit(0.0), lambda so_far, change: so_far + F.abs(change) / 2).alias("moved"),
-    )
-
-
-def _per_theme(sql: str, k: int) -> Column:
-    """An array with the expression ``sql`` for each number that ``{theme}`` can stand for."""
-    return F.expr(f"array({', '.join(sql.format(theme=theme) for theme in range(k))})")
-
-
-def _normalized(values: Sequence[Column]) -> list[Column]:
-    whole = reduce(operator.add, values)
-    return [value / whole for value in values]
+    n, length, fits = block.value, document_sums(block, block.value), np.empty_like(block.chances)
+    for theme, old in enumerate(block.chances):
+        # The log of how often the theme has an example's words in all other examples.
+        support = document_sums(block, n * np.log(expected[theme][block.column] - n * old[block.row] + _SMOOTHING))
+        fits[theme] = support - length * np.log(sizes[theme] - length * old)
+    odds = np.exp(fits - fits.max(axis=0))
+    changes = rate * (odds / odds.sum(axis=0) - block.chances)
+    return {"chances": block.chances + changes, "moved": (length * np.abs(changes)).sum() / 2}
+
+
+def _mixes(block: Block, model: pa.Table, k: int) -> pa.Table:
+    """The block's documents with their ``weights`` and ``evidence``, from the ``known`` words' probabilities ``p``."""
+    places = pc.index_in(block.words, model["known"].combine_chunks()).fill_null(-1).to_numpy()[block.column]
+    row, n, size = block.row[places >= 0], block.value[places >= 0], len(block.documents)
+    p, places = pc.list_flatten(model["p"]).to_numpy().reshape(-1, k).T.copy(), places[places >= 0]
+    explained, evidence = np.ones((k, size)), np.bincount(row, n, size)
+    for _ in range(_MIXING_STEPS):
+        whole = sum(own[places] * mix[row] for own, mix in zip(p, explained))
+        explained = [np.bincount(row, n * (own[places] * mix[row] / whole), size) for own, mix in zip(p, explained)]
+    weights = np.divide(explained, evidence, out=np.full((k, size), 1 / k), where=evidence > 0)
+    mixes = block.documents.append_column("weights", as_lists(weights))
+    return mixes.append_column("evidence", pa.array(evidence.astype(np.int64)))
