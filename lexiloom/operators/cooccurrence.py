@@ -14,16 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.functions.arrays import head
-from lexiloom.functions.numeric import comparable, phi
+from lexiloom.functions.numeric import comparable, phi, total
 from lexiloom.operators.joins import attach, with_summary
 from lexiloom.operators.tokens import count_by
-from lexiloom.runtime.scratch import materialize
+from lexiloom.runtime.parts import in_parts
+from lexiloom.runtime.scratch import materialize, materialize_with_totals, release
 
 MASK_BITS = 64
 MASKS = [f"mask{place}" for place in range(8)]
 STRIPE_SECTIONS = MASK_BITS * len(MASKS)
 
 _LEADS_PER_ROW = 64
+# A word that leads pairs in more posts than this has them counted by several tasks.
+_POSTS_PER_LEAD = 50_000
 
 
 def section_correlations(tokens: DataFrame, min_count: int, min_share: float) -> DataFrame:
@@ -118,7 +121,7 @@ def _correlate(firsts: DataFrame, seconds: DataFrame, wanted: Column) -> DataFra
 
 
 def post_correlations(
-    tokens: DataFrame, min_count: int, cutoff: float | None = None, per: Sequence[str] = ()
+    tokens: DataFrame, min_count: int, cutoff: float | None = None, per: Sequence[str] = (), counted: bool = False
 ) -> DataFrame:
     """Phi of the recurring words that share a post, from tokens with ``id`` and ``word``.
 
@@ -128,53 +131,65 @@ def post_correlations(
     - posts with the same words, such as reposts, are paired once and carry a weight;
     - a rare and a common word are skipped if even sharing all the rare word's posts would miss the cutoff;
     - a long post is cut into pieces that different tasks pair up.
+
+    Pairs are formed and counted in the task of their rarer word, and there are as many tasks as the pairs need. With
+    ``counted``, the tokens already are one row per post and word, with its occurrences ``n``.
     """
     if cutoff is not None and cutoff < 0:
         raise ValueError("the cutoff cannot be negative: words that never share a post are not compared")
-    pieces = materialize(_pieces(materialize(count_by(tokens, *per, "id", "word")), min_count, per))
-    pieces = with_summary(pieces, pieces.where(F.col("start") == 1), per, units=F.sum("copies"))
-    leads = pieces.select("*", F.posexplode(head("piece", _LEADS_PER_ROW)).alias("offset", "first"))
-    partners = F.explode(F.slice("piece", F.col("offset") + 2, F.size("piece")))
-    met = leads.select(*per, "units", "copies", "first", partners.alias("second")).select(
-        *per,
-        "units",
-        "copies",
-        F.col("first.word").alias("item1"),
-        F.col("second.word").alias("item2"),
-        F.col("first.holders").alias("a"),
-        F.col("second.holders").alias("b"),
-    )
-
-    def qualifies(shared: Column) -> Column:
-        correlation = phi(shared, "a", "b", "units")
+    counts = tokens if counted else count_by(tokens, *per, "id", "word")
+    cells, stored = materialize_with_totals(counts, cells=F.count("*"))
+    size = F.size("piece").cast("bigint")
+    leading = F.least(size, F.lit(_LEADS_PER_ROW))
+    in_piece = F.shiftright(leading * (2 * size - leading - 1), 1)
+    pieces, planned = materialize_with_totals(_pieces(cells, stored.cells, min_count, per), pairs=total(in_piece))
+    release(cells)
+
+    def qualifies(shared: Column | str, partner_holders: Column | str) -> Column:
+        correlation = phi(shared, "a", partner_holders, "units")
         return correlation.isNotNull() if cutoff is None else comparable(correlation) > cutoff
 
+    pieces = with_summary(pieces, pieces.where(F.col("start") == 1), per, units=F.sum("copies"))
+    leads = pieces.select("*", F.posexplode(head("piece", _LEADS_PER_ROW)).alias("offset", "first"))
+    leads = leads.withColumns({"rarer": F.col("first.word"), "a": F.col("first.holders")})
+    following = F.slice("piece", F.col("offset") + 2, F.size("piece"))
+    # Going through a generator stops Catalyst from choosing the partners again in the filter.
+    partners = F.explode(F.array(F.filter(following, lambda second: qualifies("a", second["holders"]))))
+    share = F.pmod("lot", F.ceil(F.col("a") / _POSTS_PER_LEAD))
+    listed = leads.select(*per, "units", "copies", "rarer", "a", share.alias("share"), partners.alias("partners"))
+    dealt = in_parts(listed.where(F.size("partners") > 0), planned.pairs, *per, "rarer", "share")
+    pair = [*per, "rarer", "commoner", "a", "b", "units"]
     pairs = (
-        met.where(qualifies(F.least("a", "b")))
-        .groupBy(*per, "item1", "item2", "a", "b", "units")
+        dealt.select("*", F.inline("partners").alias("b", "commoner"))
+        .groupBy(*pair, "share")
         .agg(F.sum("copies").alias("posts"))
-        .where(qualifies(F.col("posts")))
+        .where((F.col("a") > _POSTS_PER_LEAD) | qualifies("posts", "b"))
+        .groupBy(*pair)
+        .agg(F.sum("posts").alias("posts"))
+        .where(qualifies("posts", "b"))
     )
-    return pairs.select(*per, "item1", "item2", "posts", phi("posts", "a", "b", "units").alias("correlation"))
+    items = F.least("rarer", "commoner").alias("item1"), F.greatest("rarer", "commoner").alias("item2")
+    return pairs.select(*per, *items, "posts", phi("posts", "a", "b", "units").alias("correlation"))
 
 
-def _pieces(cells: DataFrame, min_count: int, per: Sequence[str]) -> DataFrame:
-    """The posts' sorted lists of recurring words from a ``start`` on, each distinct one with its ``copies``.
+def _pieces(cells: DataFrame, size: int, min_count: int, per: Sequence[str]) -> DataFrame:
+    """The posts' lists of recurring words, rarest first, from a ``start`` on, each distinct one with its ``copies``.
 
-    The first words of such a ``piece`` lead the pairs with all that follow them.
+    The first words of such a ``piece`` lead the pairs with all that follow them. ``lot`` is a hash of it.
     """
     recurring = (
         cells.groupBy(*per, "word")
         .agg(F.sum("n").alias("occurrences"), F.count("*").alias("holders"))
         .where(F.col("occurrences") >= min_count)
     )
-    entry = F.when(F.col("holders").isNotNull(), F.struct("word", "holders"))
+    entry = F.when(F.col("holders").isNotNull(), F.struct("holders", "word"))
     return (
-        attach(cells, recurring, [*per, "word"])
+        in_parts(attach(cells, recurring, [*per, "word"]), size, *per, "id")
         .groupBy(*per, "id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .where(F.size("entries") > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(_LEADS_PER_ROW))))
         .groupBy(*per, "start", F.slice("entries", F.col("start"), F.size("entries")).alias("piece"))
         .agg(F.count("*").alias("copies"))
+        .withColumn("lot", F.hash("piece"))
     )

@@ -32,7 +32,15 @@ from lexiloom.operators.topics import (
     topic_names,
     with_topic_share,
 )
-from lexiloom.plans.common import CleanScope, PostScope, WordScope, read_archive, read_topic_posts, read_topic_words
+from lexiloom.plans.common import (
+    CleanScope,
+    PostScope,
+    WordScope,
+    read_archive,
+    read_topic_counts,
+    read_topic_posts,
+    read_topic_words,
+)
 from lexiloom.runtime.scratch import materialize, output_location
 from lexiloom.sources.inputs import read_input
 from lexiloom.sources.tables import Table
@@ -168,7 +176,7 @@ def topic_word_correlations(
     spark: SparkSession, data_dir: str, *, min_count: int = 10, cutoff: float = 0.15, **scope: Unpack[WordScope]
 ) -> DataFrame:
     """Find the words that go together in the posts of each hashtag community."""
-    return post_correlations(read_topic_words(spark, data_dir, **scope), min_count, cutoff, ["topic"])
+    return post_correlations(read_topic_counts(spark, data_dir, **scope), min_count, cutoff, ["topic"], counted=True)
 
 
 def _letter_words(spark: SparkSession, data_dir: str, baseline: str, scope: WordScope) -> tuple[DataFrame, list[str]]:

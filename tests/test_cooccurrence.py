@@ -6,7 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from lexiloom.operators import cooccurrence
 from lexiloom.operators.cooccurrence import post_correlations, section_correlations, seed_correlations
+from lexiloom.runtime import parts
 from tests.building import frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -60,3 +62,16 @@ def test_post_correlations_with_reposts_and_long_posts(spark, cutoff):
         pair: r for pair, r in pearson_of_presence(posts).items() if cutoff is None or round(r, 9) > cutoff
     }
     assert by_pair(post_correlations(rows, 1, cutoff)) == pytest.approx(expected)
+
+
+def test_pairs_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch, capsys):
+    monkeypatch.setattr(parts, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(cooccurrence, "_POSTS_PER_LEAD", 15)
+    chance = random.Random(3)
+    posts = [{f"w{number}" for number in chance.sample(range(40), 10)} for _ in range(60)]
+    rows = frame(spark, "id int, word string", [(number, word) for number, words in enumerate(posts) for word in words])
+    result = post_correlations(rows, 1, 0.1)
+    expected = {pair: r for pair, r in pearson_of_presence(posts).items() if round(r, 9) > 0.1}
+    assert by_pair(result) == pytest.approx(expected)
+    result.explain()
+    assert f", {60 * 45 // 100}), REPARTITION_BY_NUM" in capsys.readouterr().out

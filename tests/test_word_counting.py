@@ -21,6 +21,7 @@ def test_counts_equal_those_of_the_tokens(spark, keep_wordless):
     "job",
     [
         "post_themes",
+        "topic_word_correlations",
     ],
 )
 def test_no_task_groups_by_post_and_word(spark, tmp_path, written_plans, job):
