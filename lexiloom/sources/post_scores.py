@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.functions.numeric import total
 from lexiloom.operators.joins import attach
-from lexiloom.operators.tokens import count_by, tokenize
+from lexiloom.operators.tokens import count_words
 from lexiloom.runtime.filesystem import Location
 from lexiloom.sources.tables import KeyedTable, Table
 
@@ -27,7 +27,7 @@ class StoredScores:
 
     def ensure(self, posts: Callable[[], DataFrame], lexicon: DataFrame, inputs: str) -> None:
         """Score ``posts()``, which have unique ids, under a first edition, unless that was done from these inputs."""
-        counts = self._counts.ensure(lambda: count_by(tokenize(posts(), keep_wordless=True), "id", "word"), inputs)
+        counts = self._counts.ensure(lambda: count_words(posts().select("id", "text"), keep_wordless=True), inputs)
         if self._state().get("inputs") != inputs:
             self._record(lexicon.withColumn("previous", F.col("value")), {"inputs": inputs, "revision": 0})
         self._catch_up(counts)
