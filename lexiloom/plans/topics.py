@@ -139,7 +139,7 @@ def topic_dtm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Unpack[WordScope]
 ) -> DataFrame:
     """Build a sparse post-by-word count matrix per hashtag. Writes ``topic_dtm``, split by topic."""
-    cells = _post_word_counts(spark, data_dir, scope)
+    cells = read_topic_counts(spark, data_dir, **scope)
     return Table(output_location(spark, output_dir) / "topic_dtm", ["topic"]).replace(cells)
 
 
