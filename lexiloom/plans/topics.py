@@ -147,7 +147,7 @@ def cast_dtm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Unpack[WordScope]
 ) -> DataFrame:
     """Give each post a sparse count vector over its topic's words. Writes ``vocabulary``, split by topic."""
-    cells = materialize(_post_word_counts(spark, data_dir, scope))
+    cells = materialize(read_topic_counts(spark, data_dir, **scope))
     table = Table(output_location(spark, output_dir) / "vocabulary", ["topic"])
     return sparse_rows(cells, table.replace(index_vocabulary(cells, ["topic"])), "id", ["topic"])
 
