@@ -154,7 +154,7 @@ def cast_dtm(
 
 def post_tf_idf(spark: SparkSession, data_dir: str, **scope: Unpack[WordScope]) -> DataFrame:
     """Weigh each hashtag's post-by-word matrix by TF-IDF, with its posts as the documents."""
-    return tf_idf(materialize(_post_word_counts(spark, data_dir, scope)), "id", "word", ["topic"])
+    return tf_idf(materialize(read_topic_counts(spark, data_dir, **scope)), "id", "word", ["topic"])
 
 
 def topic_bigram_network(
@@ -184,7 +184,3 @@ def _letter_words(spark: SparkSession, data_dir: str, baseline: str, scope: Word
     topics = topic_names(scope.get("hashtags", HASHTAGS))
     tokens = read_topic_words(spark, data_dir, **{**scope, "hashtags": [*topics, baseline]})
     return tokens.withColumn("word", letters("word")), [name for name in topics if name != topic_name(baseline)]
-
-
-def _post_word_counts(spark: SparkSession, data_dir: str, scope: WordScope) -> DataFrame:
-    return count_by(read_topic_words(spark, data_dir, **scope), "topic", "id", "word")

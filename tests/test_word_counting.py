@@ -25,6 +25,7 @@ def test_counts_equal_those_of_the_tokens(spark, keep_wordless):
         "rescore_posts",
         "topic_dtm",
         "cast_dtm",
+        "post_tf_idf",
     ],
 )
 def test_no_task_groups_by_post_and_word(spark, tmp_path, written_plans, job):
