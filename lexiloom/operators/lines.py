@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.functions.arrays import head, sliding, tail, word_columns
 from lexiloom.functions.text import HEADING_PATTERN, has_word, is_heading, words
+from lexiloom.runtime.scratch import materialize
 
 SECTION_LINES = 80
 
@@ -85,7 +86,8 @@ def ngrams_across_lines(lines: DataFrame, n: int) -> DataFrame:
 def hashed_ngrams_across_lines(lines: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """The n-grams of several sizes in one pass, as 64-bit hashes in the columns ``hash<n>`` beside ``book``.
 
-    Each occurrence has one non-null cell; n-grams that start at the same word mostly share a row.
+    Each occurrence has one non-null cell; n-grams that start at the same word mostly share a row. The words are put in
+    reading order and stored first, so a task that sums up the hashes holds no lines.
     """
     longest, offset, cut = max(sizes), F.col("offset"), F.col("cut")
 
@@ -95,7 +97,9 @@ def hashed_ngrams_across_lines(lines: DataFrame, sizes: Sequence[int]) -> DataFr
         return F.when(is_new & run[-1].isNotNull(), F.xxhash64(*run)).alias(f"hash{n}")
 
     starts = F.posexplode(sliding("words", longest, padded=True)).alias("offset", "run")
-    return _word_runs(lines, longest - 1).select("book", "cut", starts).select("book", *map(hashed, sizes))
+    joined = _word_runs(lines, longest - 1).withColumn("words", F.array_join("words", " "))
+    runs = materialize(joined).where(F.col("words") != "").withColumn("words", F.split("words", " "))
+    return runs.select("book", "cut", starts).select("book", *map(hashed, sizes))
 
 
 def _word_runs(lines: DataFrame, reach: int) -> DataFrame:

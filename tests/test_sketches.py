@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lexiloom.operators.sketches import heavy_hitters
+from lexiloom.operators import sketches
+from lexiloom.operators.sketches import distinct_per_part_and_overall, heavy_hitters
 from lexiloom.plans.audience import approx_topic_reach
 from lexiloom.plans.books import approx_tf_quantiles
 from lexiloom.plans.books_sql import TERM_FREQUENCY_SQL
@@ -41,6 +42,16 @@ def test_ngram_vocabulary(spark, folder):
     assert {row[:2]: row[2:] for row in approx_ngram_vocabulary(spark, folder).collect()} == expected
 
 
+def test_sketches_of_many_parts_are_built_without_sorting_their_rows(spark, monkeypatch):
+    allowed, store = [], sketches.materialize
+    setting = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    monkeypatch.setattr(sketches, "materialize", lambda rows: allowed.append(spark.conf.get(setting)) or store(rows))
+    rows = spark.range(10_000, numPartitions=1).select((F.col("id") % 1000).alias("book"), F.xxhash64("id").alias("h"))
+    found = {row[0]: row[2:] for row in distinct_per_part_and_overall(rows, "book", "n", {1: "h"}).collect()}
+    assert found == {None: (10_000, near(10_000)), **dict.fromkeys(range(1000), (10, 10))}
+    assert int(allowed[0]) > 1000 and spark.conf.get(setting, None) is None
+
+
 def test_frequent_quadrograms(spark, folder):
     counts = Counter(" ".join(row[1:]) for row in sql_rows(QUADROGRAMS_SQL, folder))
     rows = approx_frequent_quadrograms(spark, folder).collect()
