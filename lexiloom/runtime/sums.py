@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# How many partial sums one task, or the driver, adds up.
+# How many partial sums one task adds up.
 FAN_IN = 32
 
 Summary = Callable[[pa.RecordBatch], np.ndarray]
@@ -21,10 +21,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def tree_sum(rows: DataFrame, summarise: Summary) -> np.ndarray:
     """The flattened sum of ``summarise`` over the batches of a stored, non-empty table.
 
-    Each task hands on a single array of doubles, and those are merged in a tree.
+    Each task hands on a single array of doubles, and those are merged in a tree. Only its root reaches the driver.
     """
     sums, tasks = _task_sums(rows, summarise), rows.rdd.getNumPartitions()
-    while tasks > FAN_IN:
+    while tasks > 1:
         tasks = math.ceil(tasks / FAN_IN)
         sums = _task_sums(sums.repartition(tasks), lambda batch: sum(map(np.frombuffer, batch["sum"].to_pylist())))
     return sum(np.frombuffer(row["sum"]) for row in sums.collect())
