@@ -18,4 +18,5 @@ def count_parts(spark: SparkSession, amount: int, most: int) -> int:
 
 def in_parts(rows: DataFrame, amount: int, *together: str) -> DataFrame:
     """Deal out rows that are, or will unfold into, ``amount`` rows; those that agree on ``together`` to one task."""
-    return rows.repartition(count_parts(rows.sparkSession, amount, ROWS_PER_TASK), *together)
+    # Spark forgets the keys of a single partition, and a later join would shuffle it again.
+    return rows.repartition(max(count_parts(rows.sparkSession, amount, ROWS_PER_TASK), 2), *together)

@@ -65,6 +65,12 @@ def test_a_book_with_over_ten_thousand_recurring_words(spark):
     assert candidate_pairs(recurring_stripes(tokens, 5), 0.5).count() < 2 * len(expected)
 
 
+def test_words_are_shuffled_as_masks_rather_than_once_per_section(spark, as_on_a_cluster, written_plans):
+    strong_correlations(tokens_of(spark, {"short": related_words(20, 10, (0.2, 0.6), seed=2)}), 2, 0.5)
+    shuffles = [line for plan in written_plans for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("band" in line for line in shuffles) and not any("(section" in line for line in shuffles)
+
+
 def test_the_network_can_do_without_a_minimum_share(spark, odd_dir):
     edges = correlation_network(spark, odd_dir, cutoff=0.5, min_count=5, min_share=0).where("src < dst")
     expected = sorted(row[:3] for row in sql_rows(SQL["rare_word_correlations"], odd_dir))
