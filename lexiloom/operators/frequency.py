@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from lexiloom.functions.text import words
 from lexiloom.operators.joins import attach, with_summary
 from lexiloom.operators.ranking import number_rows
-from lexiloom.runtime.scratch import materialize
+from lexiloom.operators.tokens import count_items
+from lexiloom.runtime.parts import in_parts
+from lexiloom.runtime.scratch import materialize, materialize_with_totals
 
 # The customary Zipf line for English novels: log10(frequency) = intercept + slope * log10(rank).
 ZIPF_INTERCEPT = -0.62
 ZIPF_SLOPE = -1.1
 
 _RANKS_PER_ROW = 4096
+# At most this many words, of up to this many bytes, have their weights broadcast.
+_COMMON_WORDS, _COMMON_BYTES = 1 << 17, 64
 
 
 def with_totals(counts: DataFrame, document: str) -> DataFrame:
@@ -43,21 +47,31 @@ def tf_idf(counts: DataFrame, document: str, term: str, per: Sequence[str] = ())
 def text_tf_idf(texts: DataFrame, document: str) -> DataFrame:
     """``tf_idf`` of the words of documents that are one row each: ``document``, ``word``, ``n``, ``tf_idf``.
 
-    Such a row knows its own length, and has exactly one first word, which saves every shuffle by document.
+    Such a row knows its own length and counts its own words. A bounded list of the commonest words, which make most
+    rows, is broadcast, and only the others are shuffled to meet their weights. A document ends up in one task.
+    Copies of a row are one document, whose counts add up.
     """
-    split = texts.select(document, words("text").alias("words")).withColumn("total", F.size("words"))
-    counts = materialize(
-        split.select(document, "total", F.posexplode_outer("words").alias("offset", "word"))
-        .where(F.col("word").isNotNull())
-        .groupBy(document, "total", "word")
-        .agg(F.count("*").alias("n"), F.some(F.col("offset") == 0).alias("is_first"))
-    )
-    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
-    rarity = with_summary(holders, counts, [], documents=F.count_if("is_first")).select(
-        "word", F.log(F.col("documents") / F.col("holders")).alias("idf")
-    )
-    weight = F.col("n") / F.col("total") * F.col("idf")
-    return attach(counts, rarity, ["word"]).select(document, "word", "n", weight.alias("tf_idf"))
+    ids = texts.groupBy(document).agg(F.count("*").alias("_rows")).where("_rows > 1").select(document)
+    repeated, found = materialize_with_totals(ids, ids=F.count("*"))
+    cells = _text_cells(attach(texts, repeated, [document], "left_anti") if found.ids else texts, document)
+    if found.ids:
+        copies = _text_cells(attach(texts, repeated, [document], "left_semi"), document)
+        cells = cells.union(copies.groupBy(document, "total", "word").agg(F.sum("n"), F.some("is_first")))
+    counts, totals = materialize_with_totals(cells, cells=F.count("*"), documents=F.count_if("is_first"))
+    holders = materialize(counts.groupBy("word").agg(F.count("*").alias("holders")))
+    short = holders.where(F.octet_length("word") <= _COMMON_BYTES)
+    common = F.broadcast(materialize(short.orderBy(F.desc("holders"), "word").limit(_COMMON_WORDS)))
+    others = attach(counts.join(common, "word", "left_anti"), holders, ["word"])
+    held = in_parts(counts.join(common, "word").unionByName(others), totals.cells, document)
+    weight = F.col("n") / F.col("total") * F.log(totals.documents / F.col("holders"))
+    return held.select(document, "word", "n", weight.alias("tf_idf"))
+
+
+def _text_cells(texts: DataFrame, document: str) -> DataFrame:
+    """Each row's ``total`` of words, and every ``word`` with its count ``n`` and whether it ``is_first`` there."""
+    split = texts.select(document, F.explode(F.array(words("text"))).alias("words"))
+    counted = count_items(split.withColumns({"total": F.size("words"), "_first": F.get("words", 0)}), "words")
+    return counted.select(document, "total", "word", "n", (F.col("word") == F.col("_first")).alias("is_first"))
 
 
 def frequency_histogram(counts: DataFrame, document: str, upper: float, bins: int) -> DataFrame:
