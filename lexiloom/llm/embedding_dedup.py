@@ -3,12 +3,12 @@
 This is the scheme of Abbas et al., "SemDeDup" (2023), with borders. A vector lives in the cell of its nearest centre
 and also visits cells whose border lies within half the linking distance. Of two linked vectors in different cells,
 one is that close to their common border, so visiting them all finds every link. In many dimensions most borders are
-that close, but a near copy hardly ever lies beyond any but the very nearest. So by default only those are visited.
+that close. The cells are then compared in several turns, so that the visits need not all be on disk at once.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,9 @@ _ROUNDING = 1e-9
 class CosineSearch:
     """Vectors link at a cosine of ``threshold`` or more.
 
-    A vector is compared in at most ``max_cells`` cells, its own included, which keeps the shuffle in proportion to the
-    input. None finds every link at any cost. There is a centre for about every ``cell_vectors`` vectors, refined in
-    ``iterations`` passes over all of them. A cell is compared in blocks of about ``block_vectors``.
+    One turn shuffles at most ``max_cells`` visits per vector, and None does all in one turn; every link is found either
+    way. There is a centre for about every ``cell_vectors`` vectors, refined in ``iterations`` passes over all of them.
+    A cell is compared in blocks of about ``block_vectors``.
     """
 
     threshold: float = 0.98
@@ -126,11 +126,28 @@ def _compare(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, search.threshold)
 
-    tiles = _tiles(placed.withColumn("cell", F.explode("cells")), cell, search.block_vectors)
-    compared = tiles.groupBy(*cell, "row", "column").applyInArrow(
-        compare, "digest binary, links long, representative long, root long"
-    )
-    return compared.union(in_core).union(among_copies)
+    visits, found = placed.withColumn("cell", F.explode("cells")), []
+    for first, last in _turns(visits, search.max_cells):
+        tiles = _tiles(visits.where(F.col("cell").between(first, last)), cell, search.block_vectors)
+        compared = tiles.groupBy(*cell, "row", "column").applyInArrow(
+            compare, "digest binary, links long, representative long, root long"
+        )
+        found.append(materialize(compared))
+    return reduce(DataFrame.union, [*found, in_core, among_copies]).toDF("digest", "links", "representative", "root")
+
+
+def _turns(visits: DataFrame, max_cells: int | None) -> list[list[int]]:
+    """Ranges that cover all cells, each with at most ``max_cells`` times as many visits as there are vectors."""
+    # There is one row for each centre.
+    loads = sorted(visits.groupBy("cell").agg(F.count("*"), F.count_if(F.col("cell") == F.col("home"))).collect())
+    allowed = max_cells * sum(residents for *_, residents in loads) if max_cells else math.inf
+    turns, room = [], 0
+    for cell, load, _ in loads:
+        if load > room:
+            turns.append([cell, cell])
+            room = allowed
+        turns[-1][1], room = cell, room - load
+    return turns
 
 
 def _tiles(visits: DataFrame, cell: list[str], block_vectors: int) -> DataFrame:
@@ -178,8 +195,6 @@ def _place(units: np.ndarray, centres: np.ndarray, search: CosineSearch) -> pa.A
     to_border = (best[:, None] - cosines) / np.maximum(apart, _ROUNDING)
     to_border[np.arange(len(units)), home] = -1
     visited = to_border <= math.sqrt(2 - 2 * threshold) / 2 + _ROUNDING
-    if search.max_cells and search.max_cells < len(centres):
-        np.put_along_axis(visited, np.argpartition(to_border, search.max_cells)[:, search.max_cells :], False, axis=1)
     cells = pa.ListArray.from_arrays(offsets_of(visited.sum(axis=1)).astype(np.int32), np.nonzero(visited)[1].copy())
     core = best >= math.sqrt((1 + threshold) / 2) + _ROUNDING
     return pa.StructArray.from_arrays([pa.array(home), pa.array(core), cells], ["home", "core", "cells"])

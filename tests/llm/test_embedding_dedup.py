@@ -35,6 +35,13 @@ def test_no_link_is_lost_at_the_borders_of_cells_and_blocks(spark):
     assert rows_of(near_duplicate_vectors(spark.createDataFrame(table_of(rows)), search)) == expected(rows)
 
 
+def test_cells_beyond_the_allowance_of_one_turn_are_still_compared(spark):
+    vectors = np.random.default_rng(3).normal(size=(400, 3)).tolist()
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors)]
+    search = CosineSearch(cell_vectors=20, iterations=1, max_cells=1)
+    assert rows_of(near_duplicate_vectors(spark.createDataFrame(table_of(rows)), search)) == expected(rows)
+
+
 def test_the_job_finds_planted_near_copies(spark, data_dir, tmp_path):
     random = np.random.default_rng(1)
     rows = [tuple(row.values()) for row in pq.read_table(f"{data_dir}/embeddings.parquet").to_pylist()]
