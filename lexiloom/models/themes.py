@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.functions.numeric import total
-from lexiloom.models.blocks import Block, WordBlocks, as_block, as_lists, document_sums, with_block
-from lexiloom.operators.joins import attach
+from lexiloom.models.blocks import Block, WordBlocks, apply_model, as_lists, document_sums
 from lexiloom.operators.ranking import top_rows
 from lexiloom.runtime.scratch import materialize_with_totals, release
 
@@ -81,18 +80,8 @@ def theme_mixes(model: DataFrame, counts: DataFrame, document: str) -> DataFrame
 
     ``evidence`` counts its words that the model knows; without any, the mix is even.
     """
-    k = len(model.first()["p"])
-    cells, totals = materialize_with_totals(counts.select(document, "word", "n"), cells=F.count("*"))
-    cells = with_block(cells, document, totals.cells)
-    # A word's probabilities travel once to each block that holds it, not once to each document.
-    needed = cells.select(F.col("_block").alias("_asker"), F.col("word").alias("known")).distinct()
-    known = attach(needed, model.dropna().withColumnRenamed("word", "known"), ["known"], "inner")
-
-    def mix(own: pa.Table, words: pa.Table) -> pa.Table:
-        return _mixes(as_block(own, document), words, k)
-
-    schema = f"`{document}` {dict(counts.dtypes)[document]}, weights array<double>, evidence bigint"
-    mixes = cells.groupBy("_block").cogroup(known.groupBy("_asker")).applyInArrow(mix, schema)
+    mix = partial(_mixes, k=len(model.first()["p"]))
+    mixes = apply_model(model.dropna(), counts, document, mix, "weights array<double>, evidence bigint")
     return mixes.select(document, F.posexplode("weights").alias("theme", "weight"), "evidence")
 
 
@@ -137,8 +126,8 @@ def _reestimate(block: Block, expected: np.ndarray, sizes: np.ndarray, rate: flo
 
 
 def _mixes(block: Block, model: pa.Table, k: int) -> pa.Table:
-    """The block's documents with their ``weights`` and ``evidence``, from the ``known`` words' probabilities ``p``."""
-    places = pc.index_in(block.words, model["known"].combine_chunks()).fill_null(-1).to_numpy()[block.column]
+    """The block's documents with their ``weights`` and ``evidence``, from the known words' probabilities ``p``."""
+    places = pc.index_in(block.words, model["word"].combine_chunks()).fill_null(-1).to_numpy()[block.column]
     row, n, size = block.row[places >= 0], block.value[places >= 0], len(block.documents)
     p, places = pc.list_flatten(model["p"]).to_numpy().reshape(-1, k).T.copy(), places[places >= 0]
     explained, evidence = np.ones((k, size)), np.bincount(row, n, size)

@@ -63,6 +63,18 @@ def written_plans(monkeypatch, capsys):
     return plans
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """A function that gives the physical plan of some rows as text."""
+
+    def explain(rows) -> str:
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
