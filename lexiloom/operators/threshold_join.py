rare_word_correlations: drop hopeless words and pairs before they are shuffled

Symptom: On 0.07 GB of books the job wrote 443 MB of shuffle and read 456 MB.
Evidence: 82 MB went to adding up 2.55 million word rows, of which 0.31 million recur. 74 MB went to recounting 129,749 pairs of long books, with the masks of every book shuffled twice to meet them.
Fix: A short book's rare words are dropped where they lie. Only long books' masks are recounted, and only for pairs whose prefix matches plus remaining sections can still reach the cutoff. Per-book tables are stored, so Spark broadcasts them only while they measure small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1427 -> 1357 s, shuffle 6.09 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.64 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 1174 -> 1174 MB; at 6 GB of input CPU 7102 -> 6363 s, shuffle 37.45 -> 25.86 GB, spill 6.36 -> 3.68 GB, read 8.25 -> 10.93 GB, longest task 75 -> 62 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 1350 -> 1229 s, shuffle 6.09 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.64 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 1174 -> 1174 MB.

@@ -9,7 +9,8 @@ pairs out, and none of them loses one:
   Words meet only there.
 - *Signatures.* Folding a word's sections into 512 bits by exclusive or gives an upper bound on c, hence on phi, which
   the join itself tests (Sandes et al., "Bitmap Filter", 2020). In a book of up to 512 sections the bound is c.
-- *Counts.* Slightly longer prefixes must share several sections, which rules out chance meetings of common words.
+- *Counts.* The prefixes are made slightly longer. The sections that they share, and all that follow the one that ends
+  first, are another upper bound on c, which rules out chance meetings of common words.
 
 What is left in longer books is counted exactly, 512 sections at a time. No step groups by book alone, and the
 largest unit of work is one band of one such stripe. Words are shuffled as bit masks, and unfold only there.
@@ -24,7 +25,7 @@ from lexiloom.functions.numeric import comparable, phi, total
 from lexiloom.operators.cooccurrence import MASK_BITS, MASKS, STRIPE_SECTIONS, count_bits, stripe_masks
 from lexiloom.operators.joins import attach, with_summary
 from lexiloom.runtime.parts import in_parts
-from lexiloom.runtime.scratch import materialize
+from lexiloom.runtime.scratch import materialize, release
 from lexiloom.runtime.session import configured
 
 _SIGNATURE = [f"folded_{mask}" for mask in MASKS]
@@ -44,7 +45,8 @@ def strong_correlations(tokens: DataFrame, min_count: int, cutoff: float) -> Dat
     """
     stripes = recurring_stripes(tokens, min_count)
     candidates = materialize(candidate_pairs(stripes, cutoff))
-    counted = candidates.where("not is_long").unionByName(_recount(candidates.where("is_long"), stripes))
+    recounted = _recount(candidates.where("is_long"), stripes.where("is_long"))
+    counted = candidates.where("not is_long").unionByName(recounted)
     pairs = counted.select(
         "book",
         F.least("rarer", "commoner").alias("item1"),
@@ -56,7 +58,16 @@ def strong_correlations(tokens: DataFrame, min_count: int, cutoff: float) -> Dat
 
 
 def recurring_stripes(tokens: DataFrame, min_count: int) -> DataFrame:
-    """The ``stripe_masks`` of recurring words, with each word's ``holders``, signature and sections ``before``."""
+    """The ``stripe_masks`` of recurring words, with each word's ``holders``, signature and sections ``before``.
+
+    A book ``is_long`` if it has words outside stripe 0. In any other, a word's one row holds its whole count, so the
+    many words that are too rare are dropped where they lie.
+    """
+    masks = materialize(stripe_masks(tokens))
+    # Stored, the list has a true size, and Spark broadcasts it only while that is small.
+    long_books = materialize(masks.where("stripe != 0").select("book", F.lit(True).alias("is_long")).distinct())
+    marked = attach(masks, long_books, ["book"]).fillna(False, ["is_long"])
+    may_recur = marked.where(F.col("is_long") | (F.col("n") >= min_count))
     # A word has one row for every 512 sections at most, so these windows stay small.
     whole = Window.partitionBy("book", "word")
     figures = {
@@ -65,8 +76,10 @@ def recurring_stripes(tokens: DataFrame, min_count: int) -> DataFrame:
         "before": F.sum("held").over(whole.orderBy("stripe")) - F.col("held"),
         **{folded: F.bit_xor(mask).over(whole) for mask, folded in zip(MASKS, _SIGNATURE)},
     }
-    stripes = stripe_masks(tokens).withColumn("held", count_bits(MASKS)).withColumns(figures)
-    return materialize(stripes.where(F.col("n") >= min_count).drop("n", "held"))
+    stripes = may_recur.withColumn("held", count_bits(MASKS)).withColumns(figures)
+    recurring = materialize(stripes.where(F.col("n") >= min_count).drop("n", "held"))
+    release(masks, long_books)
+    return recurring
 
 
 def candidate_pairs(stripes: DataFrame, cutoff: float) -> DataFrame:
@@ -75,17 +88,16 @@ def candidate_pairs(stripes: DataFrame, cutoff: float) -> DataFrame:
         raise ValueError("the cutoff must be from 0 to 1: words that never share a section are not compared")
     t = max(cutoff - _SLACK, 0)
     covered = stripes.groupBy("book", "stripe").agg(count_bits([F.bit_or(mask) for mask in MASKS]).alias("covered"))
-    words = with_summary(stripes, covered, ["book"], units=F.sum("covered"), is_long=F.count("*") > 1)
+    words = with_summary(stripes, materialize(covered), ["book"], units=F.sum("covered"))
     holders, units = F.col("holders"), F.col("units")
     share, spread = holders / units, F.sqrt(holders.cast("double") * (units - holders))
     band = F.floor(F.log(F.try_divide(share, 1 - share)) / (-2 * math.log(t))) if t else F.lit(0)
-    words = words.where(holders < units).withColumns(
-        {"spread": spread, "band": band, "meetings": 1 + F.floor(_EXTENSION * t * holders)}
-    )
+    words = words.where(holders < units).withColumn("band", band)
+    derived = {"spread": spread, "meetings": 1 + F.floor(_EXTENSION * t * holders)}
 
     cells, together = stripes.agg(total(count_bits(MASKS))).first()[0], ["band", "stripe", "book"]
     in_both_bands = words.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
-    rarer, commoner = (in_parts(side, cells, *together) for side in (in_both_bands, words))
+    rarer, commoner = (in_parts(side, cells, *together).withColumns(derived) for side in (in_both_bands, words))
     # The least c arises for the rarer word with a partner just as rare, and for the other with the rarest possible.
     rarer = _prefixes(rarer, holders * (t + (1 - t) * share)).alias("x")
     commoner = _prefixes(commoner, F.try_divide(holders * t**2, 1 - share + t**2 * share)).alias("y")
@@ -96,17 +108,19 @@ def candidate_pairs(stripes: DataFrame, cutoff: float) -> DataFrame:
     excess = F.col("x.units").cast("double") * at_most - a.cast("double") * b
     may_reach = excess > t * F.col("x.spread") * F.col("y.spread")
     met = rarer.hint("merge").join(commoner, ["section", *together]).where(in_order & may_reach)
-    pair = ["book", "rarer", "commoner", "a", "b", "units", "is_long", "shared", "meetings"]
-    pairs = met.select(*together, "x.word", "y.word", a, b, "x.units", "x.is_long", at_most, "x.meetings")
+    unseen = F.greatest(a - F.col("x.length"), b - F.col("y.length"), F.lit(0))
+    pair = ["book", "rarer", "commoner", "a", "b", "units", "is_long", "shared", "unseen"]
+    pairs = met.select(*together, "x.word", "y.word", a, b, "x.units", "x.is_long", at_most, unseen)
     with configured(stripes.sparkSession, _JOIN_IN_PLACE):
         by_stripe = pairs.toDF("band", "stripe", *pair).groupBy("band", "stripe", *pair).count()
         by_stripe = materialize(by_stripe.drop("band", "stripe"))
     added_up = by_stripe.where("is_long").groupBy(pair).agg(F.sum("count").alias("count"))
-    return by_stripe.where("not is_long").union(added_up).where("count >= meetings").drop("count", "meetings")
+    met_enough = phi(F.col("count") + F.col("unseen"), "a", "b", "units") > t
+    return by_stripe.where("not is_long").union(added_up).where(met_enough).drop("count", "unseen")
 
 
 def _prefixes(words: DataFrame, too_few: Column) -> DataFrame:
-    """A row for each of a word's first sections: enough to hold ``meetings`` of any more than ``too_few`` of them."""
+    """A row for each of a word's first ``length`` sections, which hold ``meetings`` of any more than ``too_few``."""
     masks = [
         F.struct(
             F.col(mask).alias("mask"),
@@ -119,7 +133,7 @@ def _prefixes(words: DataFrame, too_few: Column) -> DataFrame:
     held = measured.select("*", F.inline(F.array(*masks))).where("mask != 0 and passed < length")
     bits = held.withColumn("bit", F.explode(F.lit(list(range(MASK_BITS))))).where("bit_get(mask, bit) = 1")
     early = bits.where(f"passed + bit_count(shiftleft(mask, {MASK_BITS - 1} - bit)) <= length")
-    return early.select(*words.drop(*MASKS).columns, (F.col("first_section") + F.col("bit")).alias("section"))
+    return early.select(*measured.drop(*MASKS).columns, (F.col("first_section") + F.col("bit")).alias("section"))
 
 
 def _recount(candidates: DataFrame, stripes: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lexiloom.operators import threshold_join
 from lexiloom.operators.threshold_join import candidate_pairs, recurring_stripes, strong_correlations
 from lexiloom.plans.correlations import correlation_network
-from tests.building import rows_of
+from tests.building import frame, rows_of
 from tests.comparing import SQL, sql_rows
 
 
@@ -71,6 +72,36 @@ def test_words_are_shuffled_as_masks_rather_than_once_per_section(spark, as_on_a
     assert any("band" in line for line in shuffles) and not any("(section" in line for line in shuffles)
 
 
+def test_rare_words_of_short_books_are_dropped_before_they_are_shuffled_by_word(spark, written_plans):
+    recurring_stripes(tokens_of(spark, {"short": related_words(20, 10, (0.2, 0.6), seed=2)}), 5)
+    below_the_shuffle = written_plans[-1].partition("Exchange hashpartitioning(book")[2]
+    assert ">= 5" in below_the_shuffle and "Exchange hashpartitioning" not in below_the_shuffle
+
+
+def test_chance_meetings_of_common_words_in_a_long_book_are_not_recounted(spark, monkeypatch):
+    books = {"serial": related_words(3000, 200, (0.1, 0.3), seed=3), "short": related_words(90, 20, (0.1, 0.3), seed=4)}
+    recount, seen = threshold_join._recount, {}
+
+    def record(candidates, stripes):
+        seen.update(pairs=candidates.count(), books=rows_of(stripes.select("book").distinct()))
+        return recount(candidates, stripes)
+
+    monkeypatch.setattr(threshold_join, "_recount", record)
+    assert_same_pairs(rows_of(strong_correlations(tokens_of(spark, books), 5, 0.5)), by_brute_force(books, 5, 0.5))
+    assert seen["books"] == [("serial",)]
+    assert seen["pairs"] < 200 * 199 / 2 * 0.4
+
+
+def test_words_that_recur_only_across_stripes_or_in_repeated_rows(spark, as_on_a_cluster):
+    rows = [("long", section, word) for section in (1, 600, 1200) for word in ("a", "b")]
+    rows += [("long", 2, "c")] * 3 + [("long", 3, "rare"), ("long", 4, None)]
+    rows += [("late", section, word) for section, word in [(700, "a"), (700, "b"), (701, "c")] * 3]
+    rows += [(None, section, word) for section, word in [(1, "a"), (1, "b"), (600, "c")] * 3]
+    tokens = frame(spark, "book string, section bigint, word string", rows)
+    assert rows_of(strong_correlations(tokens, 3, 0.5)) == [("late", "a", "b", 1, 1.0), ("long", "a", "b", 3, 1.0)]
+    assert rows_of(strong_correlations(tokens.limit(0), 3, 0.5)) == []
+
+
 def test_the_network_can_do_without_a_minimum_share(spark, odd_dir):
     edges = correlation_network(spark, odd_dir, cutoff=0.5, min_count=5, min_share=0).where("src < dst")
     expected = sorted(row[:3] for row in sql_rows(SQL["rare_word_correlations"], odd_dir))
