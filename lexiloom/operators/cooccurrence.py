topic_word_correlations: list pairs in as many tasks as they need

Symptom: A few tasks listed all word pairs. Beyond 200 shuffle partitions Spark holds such output in memory, and spills it.
Evidence: On 0.03 GB of posts, 3 tasks turned 47 MB into 261 MB of pairs, the longest in 21 s. The join with the recurring words also sorted every occurrence, 84 MB in a task.
Fix: Posts are dealt out by the number of pairs before they unfold, and partners are chosen by a bound on their frequency. The join keeps only the recurring words in memory and drops the other words at once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1246 -> 1228 s, shuffle 6.06 -> 6.39 GB, spill 1.16 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 214 -> 14 s, peak JVM execution memory of a task 3657 -> 172 MB; at 6 GB of input CPU 6666 -> 5635 s, shuffle 34.76 -> 39.01 GB, spill 16.97 -> 0.16 GB, read 5.25 -> 5.25 GB, longest task 1164 -> 26 s, peak JVM execution memory of a task 3657 -> 872 MB; with hot keys, at 1 GB of input CPU 1309 -> 1184 s, shuffle 6.06 -> 6.39 GB, spill 1.16 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 211 -> 12 s, peak JVM execution memory of a task 3657 -> 172 MB.

@@ -27,6 +27,8 @@ STRIPE_SECTIONS = MASK_BITS * len(MASKS)
 _LEADS_PER_ROW = 64
 # A word that leads pairs in more posts than this has them counted by several tasks.
 _POSTS_PER_LEAD = 50_000
+# Partners are chosen with a cutoff that is lower by this much, so that rounding never costs a pair.
+_SLACK = 1e-6
 
 
 def section_correlations(tokens: DataFrame, min_count: int, min_share: float) -> DataFrame:
@@ -132,8 +134,8 @@ def post_correlations(
     - a rare and a common word are skipped if even sharing all the rare word's posts would miss the cutoff;
     - a long post is cut into pieces that different tasks pair up.
 
-    Pairs are formed and counted in the task of their rarer word, and there are as many tasks as the pairs need. With
-    ``counted``, the tokens already are one row per post and word, with its occurrences ``n``.
+    Pairs are counted in the task of their rarer word. Both listing and counting them get as many tasks as the pairs
+    need. With ``counted``, the tokens already are one row per post and word, with its occurrences ``n``.
     """
     if cutoff is not None and cutoff < 0:
         raise ValueError("the cutoff cannot be negative: words that never share a post are not compared")
@@ -149,15 +151,12 @@ def post_correlations(
         correlation = phi(shared, "a", partner_holders, "units")
         return correlation.isNotNull() if cutoff is None else comparable(correlation) > cutoff
 
-    pieces = with_summary(pieces, pieces.where(F.col("start") == 1), per, units=F.sum("copies"))
-    leads = pieces.select("*", F.posexplode(head("piece", _LEADS_PER_ROW)).alias("offset", "first"))
-    leads = leads.withColumns({"rarer": F.col("first.word"), "a": F.col("first.holders")})
-    following = F.slice("piece", F.col("offset") + 2, F.size("piece"))
-    # Going through a generator stops Catalyst from choosing the partners again in the filter.
-    partners = F.explode(F.array(F.filter(following, lambda second: qualifies("a", second["holders"]))))
-    share = F.pmod("lot", F.ceil(F.col("a") / _POSTS_PER_LEAD))
-    listed = leads.select(*per, "units", "copies", "rarer", "a", share.alias("share"), partners.alias("partners"))
-    dealt = in_parts(listed.where(F.size("partners") > 0), planned.pairs, *per, "rarer", "share")
+    # Stored, these few totals have a true size, so the pieces are not shuffled by group to meet them.
+    posts = materialize(pieces.where(F.col("start") == 1).groupBy(*per).agg(F.sum("copies").alias("posts")))
+    pieces = with_summary(pieces, posts, per, units=F.sum("posts"))
+    # A piece unfolds into many times its size, and the task that lists its pairs holds them until they are shuffled.
+    listed = _partners(in_parts(pieces, planned.pairs, "lot"), cutoff or 0, per)
+    dealt = in_parts(listed, planned.pairs, *per, "rarer", "share")
     pair = [*per, "rarer", "commoner", "a", "b", "units"]
     pairs = (
         dealt.select("*", F.inline("partners").alias("b", "commoner"))
@@ -172,6 +171,26 @@ def post_correlations(
     return pairs.select(*per, *items, "posts", phi("posts", "a", "b", "units").alias("correlation"))
 
 
+def _partners(pieces: DataFrame, cutoff: float, per: Sequence[str]) -> DataFrame:
+    """For each ``rarer`` word that leads in a piece: the ``partners`` after it that could reach the cutoff with it.
+
+    If all of its ``a`` posts held the partner too, phi² would be a (N - b) / (b (N - a)). That bounds b.
+    """
+    a, units = F.col("a"), F.col("units")
+    bound = a.cast("double") * units / (a + max(cutoff - _SLACK, 0) ** 2 * (units - a))
+
+    def within_reach(partner: Column) -> Column:
+        return partner["holders"] <= F.least(F.ceil(bound), units - 1)
+
+    leads = pieces.select("*", F.posexplode(head("piece", _LEADS_PER_ROW)).alias("offset", "first"))
+    leads = leads.withColumns({"rarer": F.col("first.word"), "a": F.col("first.holders")})
+    # Words are in order of rarity, so a lead has partners only if the next word is one.
+    leads = leads.where(within_reach(F.get("piece", F.col("offset") + 1)))
+    partners = F.filter(F.slice("piece", F.col("offset") + 2, F.size("piece")), within_reach)
+    share = F.pmod("lot", F.ceil(a / _POSTS_PER_LEAD))
+    return leads.select(*per, "units", "copies", "rarer", "a", share.alias("share"), partners.alias("partners"))
+
+
 def _pieces(cells: DataFrame, size: int, min_count: int, per: Sequence[str]) -> DataFrame:
     """The posts' lists of recurring words, rarest first, from a ``start`` on, each distinct one with its ``copies``.
 
@@ -182,12 +201,12 @@ def _pieces(cells: DataFrame, size: int, min_count: int, per: Sequence[str]) ->
         .agg(F.sum("n").alias("occurrences"), F.count("*").alias("holders"))
         .where(F.col("occurrences") >= min_count)
     )
-    entry = F.when(F.col("holders").isNotNull(), F.struct("holders", "word"))
+    # A task holds one row for each of its recurring words, where a merge join would sort all their occurrences.
+    kept = attach(cells, recurring.hint("shuffle_hash"), [*per, "word"], "inner")
     return (
-        in_parts(attach(cells, recurring, [*per, "word"]), size, *per, "id")
+        in_parts(kept, size, *per, "id")
         .groupBy(*per, "id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .where(F.size("entries") > 0)
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "word"))).alias("entries"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(_LEADS_PER_ROW))))
         .groupBy(*per, "start", F.slice("entries", F.col("start"), F.size("entries")).alias("piece"))
         .agg(F.count("*").alias("copies"))

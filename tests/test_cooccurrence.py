@@ -9,7 +9,7 @@ import pytest
 from lexiloom.operators import cooccurrence
 from lexiloom.operators.cooccurrence import post_correlations, section_correlations, seed_correlations
 from lexiloom.runtime import parts
-from tests.building import frame
+from tests.building import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -75,3 +75,29 @@ def test_pairs_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch, cap
     assert by_pair(result) == pytest.approx(expected)
     result.explain()
     assert f", {60 * 45 // 100}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_no_task_sorts_the_occurrences_or_lists_the_pairs_of_a_whole_group(spark, monkeypatch, written_plans, plan_of):
+    monkeypatch.setattr(parts, "ROWS_PER_TASK", 100)
+    chance = random.Random(4)
+    rows = [("t", number, f"w{word}") for number in range(60) for word in chance.sample(range(40), 10)]
+    result = post_correlations(frame(spark, "topic string, id int, word string", rows), 1, 0.1, ["topic"])
+    assert not any("SortMergeJoin" in plan for plan in written_plans)
+    shuffle_below_listing = plan_of(result).partition("Generate posexplode")[2].partition("Exchange")[2].splitlines()[0]
+    assert "(lot#" in shuffle_below_listing and f", {60 * 45 // 100}), REPARTITION_BY_NUM" in shuffle_below_listing
+
+
+@pytest.mark.parametrize(("cutoff", "found"), [(0.499999999, True), (0.5, False)])
+def test_a_partner_on_the_edge_of_the_cutoff(spark, cutoff, found):
+    rows = [(0, "rare"), (0, "common"), (1, "common"), (2, "other")]
+    result = post_correlations(frame(spark, "id int, word string", rows), 1, cutoff)
+    assert rows_of(result) == [("common", "rare", 1, 0.5)] * found
+
+
+@pytest.mark.parametrize("cutoff", [None, 0, 0.5])
+def test_null_keys_repeated_rows_and_posts_without_recurring_words(spark, cutoff):
+    rows = [(None, post, word) for post in (None, 1) for word in ("a", "b", "everywhere")]
+    rows += [(None, 2, None), (None, 2, None), (None, 2, "everywhere"), (None, 3, "once"), ("t", 1, "a")]
+    tokens = frame(spark, "topic string, id int, word string", rows)
+    assert rows_of(post_correlations(tokens, 2, cutoff, ["topic"])) == [(None, "a", "b", 2, 1.0)]
+    assert rows_of(post_correlations(tokens.limit(0), 2, cutoff, ["topic"])) == []
